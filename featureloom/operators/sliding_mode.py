@@ -1,0 +1,140 @@
+"""The most frequent value in a window that slides along each key's timeline.
+
+Every value has a *standing*, its count and its oldest occurrence, which changes only when one of
+its own observations enters or leaves the window. The mode is the best current standing. A
+tournament finds it without pairing probes with values: values are seated in groups of a few, a
+running window keeps the current standing of every seat, and each group's winner takes a seat at
+the next level. All levels share one shuffle.
+"""
+
+from __future__ import annotations
+
+import itertools
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from featureloom.operators.rows import stack
+from featureloom.operators.skew import Slices
+from featureloom.operators.timeline import (
+    AT,
+    BEGINNING,
+    END,
+    IS_PROBE,
+    SLICE,
+    place_changes,
+    place_probes,
+    slice_timelines,
+    span_changes,
+)
+
+_MAX_GROUP_SIZE = 8
+
+
+def _bracket(seats: int) -> tuple[int, int]:
+    """The fewest levels, and then the smallest group size, that leave one winner of ``seats``."""
+    levels = next(n for n in itertools.count(1) if _MAX_GROUP_SIZE**n >= seats)
+    return levels, next(size for size in itertools.count(2) if size**levels >= seats)
+
+
+def _handovers(hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows that carry a value's standing across the cuts at which it is inside the window.
+
+    The slice after a cut opens with the value's count. The slice before it closes with the time at
+    which the value's next observation leaves.
+    """
+    by_value = Window.partitionBy(*keys, "_value")
+    onward = by_value.orderBy(SLICE)
+    later = by_value.orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+    at_cuts = (
+        hot.groupBy(*keys, "_value", SLICE)
+        .agg(F.sum("_step").alias("_step"), F.min("_leaves").alias("_leaves"))
+        .withColumns(
+            {
+                "_step": F.sum("_step").over(onward),
+                "_leaves": F.min("_leaves").over(later),
+                "_next_slice": F.lead(SLICE).over(onward),
+            }
+        )
+        .where("_step > 0")
+        .withColumn(SLICE, F.explode(F.sequence(SLICE, F.col("_next_slice") - 1)))
+    )
+    opens = F.col("_opens")
+    return at_cuts.withColumn("_opens", F.explode(F.lit([True, False]))).select(
+        *keys,
+        "_value",
+        (F.col(SLICE) + opens.cast("int")).alias(SLICE),
+        F.when(opens, BEGINNING).otherwise(END).alias(AT),
+        F.when(opens, F.col("_step")).alias("_step"),
+        F.when(~opens, F.col("_leaves")).alias("_leaves"),
+    )
+
+
+def _with_standings(rows: DataFrame, timeline: Sequence[str]) -> DataFrame:
+    """Seat every value and give the last change of each instant the standing it results in.
+
+    A smaller standing is a better one. The observation that leaves next is the oldest.
+    """
+    along_value = Window.partitionBy(*timeline, "_value").orderBy(AT)
+    standing = F.struct(
+        (-F.sum("_step").over(along_value)).alias("minus_count"),
+        F.expr("lead(_leaves) IGNORE NULLS").over(along_value).alias("oldest_leaves"),
+        F.col("_value").alias("value"),
+    )
+    ends_instant = ~F.lead(AT).over(along_value).eqNullSafe(F.col(AT))
+    seat = F.dense_rank().over(Window.partitionBy(*timeline).orderBy("_value")) - 1
+    return (
+        rows.withColumn("_standing", F.when(F.col("_value").isNotNull() & ends_instant, standing))
+        .withColumn("_seat", seat)
+        .drop("_value", "_step", "_leaves")
+    )
+
+
+def _play_level(rows: DataFrame, timeline: Sequence[str], size: int) -> DataFrame:
+    """Replace each standing by the best current one in its group of ``size`` seats."""
+    so_far = Window.partitionBy(*timeline, "_group").orderBy(AT)
+    current = [
+        F.last(F.when(F.col("_seat") % size == seat, F.col("_standing")), True).over(so_far)
+        for seat in range(size)
+    ]
+    grouped = rows.withColumn("_group", F.expr(f"_seat DIV {size}"))
+    return grouped.withColumns({"_standing": F.least(*current), "_seat": F.col("_group")})
+
+
+def sliding_mode(
+    probes: DataFrame,
+    observations: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    length: int,
+    slices: Slices | None = None,
+) -> DataFrame:
+    """Add ``mode`` and ``mode_count``: the most frequent ``value`` in the ``length`` up to a probe.
+
+    The window includes both ends, and null values are ignored. Ties go to the value that occurs
+    first in the window, then to the smallest. Both columns are null for an empty window.
+    """
+    observed = observations.select(*keys, AT, F.col(value).alias("_value")).dropna()
+    at = F.col(AT)
+    changes = span_changes(observed, [*keys, "_value"], at, at + length, {"_step": F.lit(1)})
+    changes = changes.withColumn("_leaves", F.when(F.col("_step") < 0, at))
+    slices = slices or slice_timelines(keys, probes, changes)
+    if slices.cuts:
+        merges = {"_step": F.sum, "_leaves": F.min}
+        ordinary, hot = place_changes(changes, [*keys, "_value"], merges, slices)
+        placed = stack(ordinary, hot, _handovers(hot, keys))
+    else:
+        placed = changes.withColumn(SLICE, F.lit(0))
+
+    timeline = [*keys, SLICE]
+    rows = stack(place_probes(probes, slices), placed).repartition(*timeline)
+    rows = _with_standings(rows, timeline)
+    # The probes, whose value is null, take one seat of their own.
+    levels, size = _bracket(observed.select("_value").distinct().count() + 1)
+    for _ in range(levels):
+        rows = _play_level(rows, timeline, size)
+    winner = F.when(F.col("_standing.minus_count") < 0, F.col("_standing"))
+    return rows.where(IS_PROBE).select(
+        *probes.columns, winner["value"].alias("mode"), (-winner["minus_count"]).alias("mode_count")
+    )
