@@ -6,12 +6,16 @@ keeps both distinctions, and writes its keys back in sorted order.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from featureloom.functions.evaluation import once
 from featureloom.functions.times import ISO_FORMAT
 
+_SEAL = uuid.uuid4().hex
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": ISO_FORMAT}
 
 # Spark's names for the types that parsed JSON can have, and JSON's own.
@@ -41,13 +45,11 @@ def with_json_object(rows: DataFrame, text: Column, name: str, shape: str = "var
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores whatever follows the first value. Parsing ``[text, seal]`` and finding the
     # seal in second place proves that the text was exactly one value.
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":0}}]'))
     parsed = rows.withColumn("_sealed", F.when(text.rlike(r"\A\s*\{"), F.try_parse_json(sealed)))
-    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
+    intact = F.try_variant_get("_sealed", f"$[1].{_SEAL}", "variant").isNotNull()
     value = F.when(intact, F.try_variant_get("_sealed", "$[0]", shape))
-    # Filters cannot be pushed through a generator, so they never repeat the parse.
-    return parsed.withColumn(name, F.explode_outer(F.array(value))).drop("_sealed")
+    return parsed.withColumn(name, once(value)).drop("_sealed")
 
 
 def json_type(member: Column) -> Column:
@@ -66,17 +68,17 @@ def as_string(member: Column) -> Column:
     return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
 
 
-def as_number(member: Column, kind: str = "double") -> Column:
-    """The member as ``kind`` if it is a JSON number, else null. Nothing is coerced."""
+def as_number(member: Column) -> Column:
+    """The member as a double if it is a JSON number, else null. Nothing is coerced."""
     is_number = F.schema_of_variant(member).rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, member.try_cast(kind))
+    return F.when(is_number, member.try_cast("double"))
 
 
 def as_whole_number(member: Column) -> Column:
     """The member if it is a number with a whole 64-bit value, such as ``3`` or ``3.0``."""
-    whole = as_number(member, "bigint")
-    exact = member.try_cast("decimal(38,18)") == whole
-    return F.when(exact & (member.try_cast("double") == whole), whole)
+    kind, whole = F.schema_of_variant(member), member.try_cast("bigint")
+    has_no_fraction = kind.rlike(r"\A(BIGINT|DECIMAL\(\d+,0\))")
+    return F.when(has_no_fraction | ((kind == "DOUBLE") & (member.try_cast("double") == whole)), whole)
 
 
 def empty_object() -> Column:

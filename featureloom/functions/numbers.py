@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 MONEY_DECIMALS = 2
 RATIO_DECIMALS = 4
+# The type that Spark gives to a sum of :func:`money`.
+MONEY_TOTAL = "decimal(38,10)"
 
 
 def is_finite(number: Column) -> Column:

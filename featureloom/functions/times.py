@@ -6,11 +6,13 @@ input to the session's time zone. Those here do not, so no result depends on tha
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import MAXYEAR, MINYEAR, UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from featureloom.functions.evaluation import bind
+
 MICROSECOND = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -18,10 +20,7 @@ DAY = timedelta(days=1)
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_ISO_TIME = (
-    r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)"
-    r"(?:Z|([+-](?:[01]\d|2[0-3]):[0-5]\d))?\z"
-)
+_ISO_TIME = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 
 
 def instant(moment: datetime | None) -> Column:
@@ -80,16 +79,21 @@ def within(time: Column, end: Column, length: timedelta) -> Column:
     return time.between(end - interval(length), end)
 
 
+def _iso_to_utc(text: Column) -> Column:
+    local = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
+    offset = F.substring(text, -6, 6)
+    shifted = local - offset.try_cast("interval hour to minute")
+    return F.when(offset.rlike(r"\A[+-]"), shifted).otherwise(local)
+
+
 def parse_iso(text: Column) -> Column:
     """Read ``yyyy-MM-ddTHH:mm:ss[.fraction][Z|+HH:mm]`` as UTC; null for anything else.
 
     A plain cast would also accept a bare year or a date. Times outside the years 1 to 9999 are
     refused because Python cannot hold them.
     """
-    local = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
-    offset = F.nullif(F.regexp_extract(text, _ISO_TIME, 2), F.lit(""))
-    utc = local - F.coalesce(offset.try_cast("interval hour to minute"), interval(timedelta()))
-    return F.when(utc.between(instant(datetime.min), instant(datetime.max)), utc)
+    utc = bind(text, _iso_to_utc)
+    return bind(utc, lambda time: F.when(F.year(time).between(MINYEAR, MAXYEAR), time))
 
 
 def format_iso(time: Column) -> Column:

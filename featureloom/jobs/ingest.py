@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import astuple, dataclass
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom import schemas
+from featureloom.jobs.parallel import concurrently
 from featureloom.operators.rows import cached, latest_per_key, stack
 from featureloom.plans import attributes, messages, versions
 from featureloom.settings import DEFAULTS, Settings
@@ -39,31 +41,32 @@ class Consumed:
         return Consumed(*map(sum, zip(astuple(self), astuple(other))))
 
 
-def _route(decoded: DataFrame, stores: Stores, gate: Settings | None, batch: BatchId | None) -> Consumed:
-    is_valid = F.isnull("reason")
-    passes = messages.is_supported(gate) if gate else F.lit(True)
-    outcomes = [is_valid & passes, is_valid & ~passes, ~is_valid]
-    consumed = Consumed(*decoded.agg(*map(F.count_if, outcomes)).collect()[0])
-    if consumed.invalid:
-        stores.invalid.hold(messages.invalid(decoded), batch)
-    if consumed.unsupported:
-        held = decoded.where(is_valid & ~passes).withColumn("reason", F.lit("unsupported_version"))
-        stores.unsupported.hold(held, batch)
-    if consumed.accepted:
-        stores.events.put(messages.valid(decoded).where(passes), batch)
-    return consumed
-
-
-def ingest(
-    records: DataFrame, stores: Stores, gate: Settings | None = None, batch: BatchId | None = None
+def route(
+    decoded: DataFrame, stores: Stores, gate: Settings | None = None, batch: BatchId | None = None
 ) -> Consumed:
-    """Upsert the valid ``records`` into the event store and quarantine the others.
+    """Upsert the valid ``decoded`` records into the event store and quarantine the others.
 
     Every schema version is accepted unless ``gate`` says which are supported; the rest are then
-    kept whole, apart from the invalid records, until :func:`upgrade_versions` replays them.
+    kept whole, apart from the invalid records, until :func:`upgrade_versions` replays them. The
+    records are read several times, so they should be cached.
     """
+    is_valid = F.isnull("reason")
+    passes = messages.is_supported(gate) if gate else F.lit(True)
+    counts = decoded.agg(*map(F.count_if, [is_valid & passes, is_valid & ~passes, ~is_valid])).collect()[0]
+    unsupported = decoded.where(is_valid & ~passes).withColumn("reason", F.lit("unsupported_version"))
+    writes = [
+        lambda: stores.events.put(decoded.where(is_valid & passes), batch),
+        lambda: stores.unsupported.hold(unsupported, batch),
+        lambda: stores.invalid.hold(decoded.where(~is_valid), batch),
+    ]
+    concurrently(decoded.sparkSession, *compress(writes, counts))
+    return Consumed(*counts)
+
+
+def ingest(records: DataFrame, stores: Stores, gate: Settings | None = None) -> Consumed:
+    """Decode a batch of topic ``records`` and :func:`route` them."""
     with cached(messages.decode(records)) as decoded:
-        return _route(decoded, stores, gate, batch)
+        return route(decoded, stores, gate)
 
 
 def ingest_strictly(records: DataFrame, store: EventStore, *, fail_on_halt: bool = False) -> DataFrame:
@@ -88,7 +91,7 @@ def merge_backlog(records: DataFrame, stores: Stores) -> DataFrame:
     with cached(messages.decode(records)) as decoded:
         incoming = messages.last_arrivals(messages.valid(decoded))
         changes = staged(messages.merge_changes(incoming, stores.events.current()))
-        _route(decoded, stores, gate=None, batch=None)
+        route(decoded, stores)
     stores.events.compact()
     return changes
 
@@ -122,6 +125,7 @@ def repair_attributes(events: DataFrame, store: EventStore, unreadable: Location
     listed in ``unreadable``.
     """
     repairs = staged(attributes.with_repairs(events))
-    write_parquet(repairs.where("form = 'unreadable'").select("event_id", "attributes_json"), unreadable)
-    store.seed(repairs.withColumn("attributes_json", F.coalesce("repaired_json", "attributes_json")))
+    broken = repairs.where("form = 'unreadable'").select("event_id", "attributes_json")
+    repaired = repairs.withColumn("attributes_json", F.coalesce("repaired_json", "attributes_json"))
+    concurrently(events.sparkSession, lambda: write_parquet(broken, unreadable), lambda: store.seed(repaired))
     return attributes.repair_report(repairs)

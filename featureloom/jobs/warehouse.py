@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from featureloom import schemas
 from featureloom.functions.times import parse_iso
+from featureloom.jobs.parallel import concurrently
 from featureloom.operators.rows import literal_rows, stack
 from featureloom.plans import warehouse
 from featureloom.plans.history import compacted
@@ -86,8 +88,7 @@ def export_bundle(events: DataFrame, bundle: Location, settings: Settings = DEFA
     definitions, and last of all ``summary.json``. The manifest is measured on the written files.
     """
     assets, definitions = _assets(events, settings), _definitions(settings)
-    for asset in assets:
-        write_jsonl(asset.rows, bundle / asset.name)
+    concurrently(bundle.spark, *(partial(write_jsonl, asset.rows, bundle / asset.name) for asset in assets))
     for name, content in definitions.items():
         (bundle / name).write_text(content)
 
@@ -107,9 +108,12 @@ def load_events(events: DataFrame, table: Location, rejects: Location) -> DataFr
     checked = warehouse.with_null_columns(events.select(*schemas.EVENT.names))
     complete = F.array_size("null_columns") == 0
     loadable = checked.where(complete).drop("null_columns")
-    loaded = write_dated_parquet(loadable, table, EVENT_DATES, [*EVENT_CLUSTER, "event_id"])
-    failing = checked.where(~complete).withColumn(EVENT_DATES.column, F.col("event_ts").cast("date"))
-    return warehouse.event_load_report(loaded, write_parquet(failing, rejects))
+    loaded, quarantined = concurrently(
+        events.sparkSession,
+        lambda: write_dated_parquet(loadable, table, EVENT_DATES, [*EVENT_CLUSTER, "event_id"]),
+        lambda: write_parquet(EVENT_DATES.add_to(checked.where(~complete)), rejects),
+    )
+    return warehouse.event_load_report(loaded, quarantined)
 
 
 def load_snapshots(history: DataFrame, table: Location) -> DataFrame:

@@ -1,23 +1,46 @@
-"""Several jobs in a row: the everyday chain, disaster recovery and the cold start."""
+"""Several jobs in a row: migration, the everyday chain, disaster recovery and the cold start."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from featureloom.jobs import publishing
 from featureloom.jobs.ingest import ingest
 from featureloom.jobs.materialize import materialize
+from featureloom.jobs.parallel import concurrently
 from featureloom.jobs.training import Export, export_latest
 from featureloom.plans import app_events
 from featureloom.settings import DEFAULTS, Settings
+from featureloom.sources.datasets import load
 from featureloom.sources.stores import Stores
 from featureloom.sources.topics import Topic
 from featureloom.streaming.consumer import consume
 from featureloom.streaming.runner import StreamRun
 
 
+def _require_unused(stores: Stores) -> None:
+    if any(table.exists() for table in (stores.events, stores.history, stores.online)):
+        raise ValueError(f"{stores.root.path} is in use; choose a new location")
+
+
+def import_tables(
+    data_dir: str, stores: Stores, tables: Iterable[str] = ("raw_events", "feature_snapshots", "online_features")
+) -> None:
+    """Copy the input ``tables`` of ``data_dir`` into new ``stores``, the history uncompacted."""
+    _require_unused(stores)
+    spark = stores.root.spark
+    fill = {
+        "raw_events": stores.events.seed,
+        "feature_snapshots": stores.history.append,
+        "online_features": stores.online.overwrite,
+    }
+    concurrently(spark, *(partial(fill[table], load(spark, data_dir, table)) for table in tables))
+
+
 @dataclass(frozen=True)
 class ChainCounts:
     """The messages published and consumed, and the snapshots built, by :func:`run_chain`."""
@@ -42,8 +65,7 @@ def rebuild(records: DataFrame, stores: Stores, settings: Settings = DEFAULTS) -
     The records are read as one batch, so no consumer's saved position plays a role. The damaged
     stores are not touched: switch over once the new ones are in order.
     """
-    if not all(table.is_empty() for table in (stores.events, stores.history, stores.online)):
-        raise ValueError(f"{stores.root.path} is in use; rebuild into a new location")
+    _require_unused(stores)
     ingest(records, stores)
     stores.events.compact()
     events = stores.events.current()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -19,13 +19,14 @@ from pyspark.sql.types import ArrayType, StructType
 MIN_SLICE_ROWS = "spark.featureloom.minSliceRows"
 
 _DEFAULT_MIN_SLICE_ROWS = 20_000
+_LARGE_SLICE_ROWS = 1_000_000
 _SLICES_PER_PARTITION = 4
-_MAX_SLICES = 16_384
-_SAMPLES_PER_SLICE = 24
+_MAX_SLICES = 1 << 18
+_SAMPLES_PER_SLICE = 16
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _slices_for_parallelism(rows: DataFrame) -> int:
+    return _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -44,33 +45,39 @@ class Slices:
 
     Attributes:
         keys: The columns that make up the key.
+        count: How many slices the rows of all keys together would fill.
         cuts: Sorted positions ``(key hash, *order)`` at which a new slice begins.
         position_type: The type of one position.
     """
 
     keys: tuple[str, ...]
-    cuts: tuple[tuple, ...]
-    position_type: StructType
+    count: int
+    cuts: tuple[tuple, ...] = ()
+    position_type: StructType | None = None
+
+    @classmethod
+    def uncut(cls, rows: DataFrame, keys: Sequence[str], total: int) -> Slices:
+        """Slices for ``total`` rows of which no key needs splitting."""
+        smallest = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+        wanted = max(_slices_for_parallelism(rows), total // _LARGE_SLICE_ROWS)
+        return cls(tuple(keys), max(1, min(wanted, total // smallest, _MAX_SLICES)))
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()) -> Slices:
         """Sample ``rows`` and cut its hot keys along ``order``: non-null integers or strings.
 
-        The sample has ``_SAMPLES_PER_SLICE`` rows per slice, so its size is set by the number of
-        shuffle partitions and does not grow with the data.
+        The sample has a few rows per slice, so the limit on slices bounds what is collected.
         """
-        positions = rows.select(_position(keys, order))
-        smallest = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-        wanted = min(_SLICES_PER_PARTITION * _shuffle_partitions(rows), _MAX_SLICES)
         total = rows.count()
-        slice_rows = max(smallest, total // wanted)
-        if total <= slice_rows:
-            return cls(tuple(keys), (), positions.schema)
-        stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        marks = sorted(map(tuple, positions.sample(stride / slice_rows, seed=1).collect()))[::stride]
+        uncut = cls.uncut(rows, keys, total)
+        if uncut.count == 1:
+            return uncut
+        stride = min(_SAMPLES_PER_SLICE, total // uncut.count)
+        sample = rows.sample(stride * uncut.count / total, seed=1).select(_position(keys, order))
+        marks = sorted(map(tuple, sample.collect()))[::stride]
         # A key that spans two consecutive marks fills at least one whole slice.
         cuts = {mark for earlier, mark in pairwise(marks) if earlier[0] == mark[0]}
-        return cls(tuple(keys), tuple(sorted(cuts)), positions.schema)
+        return replace(uncut, cuts=tuple(sorted(cuts)), position_type=sample.schema)
 
     @property
     def is_hot(self) -> Column:
@@ -79,20 +86,23 @@ class Slices:
             return F.lit(False)
         return _key_hash(self.keys).isin(sorted({cut[0] for cut in self.cuts}))
 
-    def number(self, *order: Column) -> Column:
-        """A row's slice: 0 for an ordinary key, rising with ``order`` for a hot one."""
+    def assign(self, rows: DataFrame, name: str, *order: Column) -> DataFrame:
+        """Add a row's slice as column ``name``: 0 for an ordinary key, else rising with ``order``."""
         if not self.cuts:
-            return F.lit(0)
+            return rows.withColumn(name, F.lit(0))
         named = [dict(zip(self.position_type.names, cut)) for cut in self.cuts]
-        cuts = F.from_json(F.lit(json.dumps(named)), ArrayType(self.position_type))
-        position = F.struct(*_position(self.keys, order))
-        strides = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
-
-        def bisect(passed: Column, stride: Column) -> Column:
-            reached = F.get(cuts, passed + stride - 1) <= position
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return F.when(self.is_hot, F.aggregate(F.lit(strides), F.lit(0), bisect)).otherwise(0)
+        searching = rows.select(
+            "*",
+            F.from_json(F.lit(json.dumps(named)), ArrayType(self.position_type)).alias("_cuts"),
+            F.when(self.is_hot, F.struct(*_position(self.keys, order))).alias("_position"),
+            F.lit(0).alias(name),
+        )
+        # A binary search for the number of cuts at or before the position, one bit per projection.
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            further = f"{name} + {1 << bit}"
+            step = f"if(get(_cuts, {further} - 1) <= _position, {further}, {name})"
+            searching = searching.withColumn(name, F.expr(step))
+        return searching.drop("_cuts", "_position")
 
 
 def lookup_join(
@@ -108,7 +118,7 @@ def lookup_join(
     slices = Slices.measure(rows, keys)
     if not slices.cuts:
         return rows.join(table, list(keys), how)
-    salts = F.when(slices.is_hot, _SLICES_PER_PARTITION * _shuffle_partitions(rows)).otherwise(1)
+    salts = F.when(slices.is_hot, _slices_for_parallelism(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")

@@ -11,6 +11,9 @@ Times are integers, usually microseconds, in the column named by :data:`AT`.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -28,8 +31,9 @@ BEGINNING, END = -(2**63), 2**63 - 1
 Aggregates = Mapping[str, Callable[[str], Column]]
 
 
-def _grouped(aggregates: Aggregates) -> list[Column]:
-    return [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
+def aggregate_by(rows: DataFrame, groups: Sequence[str], aggregates: Aggregates) -> DataFrame:
+    """One row per group, in which each column of ``aggregates`` is replaced by its aggregate."""
+    return rows.groupBy(*groups).agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
 
 
 def _running(aggregates: Aggregates, window: WindowSpec) -> dict[str, Column]:
@@ -51,31 +55,27 @@ def slice_timelines(keys: Sequence[str], *parts: DataFrame) -> Slices:
 
 def place_probes(probes: DataFrame, slices: Slices) -> DataFrame:
     """Mark ``probes`` as such and give each its slice."""
-    return probes.withColumns({SLICE: slices.number(*_probe_order(probes)), IS_PROBE: F.lit(True)})
+    return slices.assign(probes, SLICE, *_probe_order(probes)).withColumn(IS_PROBE, F.lit(True))
 
 
-def place_changes(
-    changes: DataFrame, groups: Sequence[str], aggregates: Aggregates, slices: Slices
-) -> tuple[DataFrame, DataFrame]:
-    """Give each change its slice; return those of ordinary keys and those of hot keys.
-
-    The changes of a hot key are merged to one row per instant, which goes to the first slice that
-    holds probes of that instant.
-    """
-    ordinary = changes.where(~slices.is_hot).withColumn(SLICE, F.lit(0))
-    merged = changes.where(slices.is_hot).groupBy(*groups, AT).agg(*_grouped(aggregates))
-    return ordinary, merged.withColumn(SLICE, slices.number(F.col(AT), F.lit(BEGINNING)))
+def merge_crowds(rows: DataFrame, times: Sequence[str], aggregates: Aggregates, slices: Slices) -> DataFrame:
+    """Merge the rows of any instant that would fill a slice alone, since no cut can part them."""
+    crowded = sorted({cut[1] for earlier, cut in pairwise(slices.cuts) if earlier[:2] == cut[:2]})
+    if not crowded:
+        return rows
+    in_crowd = reduce(or_, (F.col(time).isin(crowded) for time in times))
+    groups = [name for name in rows.columns if name not in aggregates]
+    return stack(rows.where(~in_crowd), aggregate_by(rows.where(in_crowd), groups, aggregates))
 
 
-def _openings(hot: DataFrame, aggregates: Aggregates, slices: Slices) -> DataFrame:
+def _openings(placed: DataFrame, aggregates: Aggregates, slices: Slices) -> DataFrame:
     """For each slice of a hot key, one change that stands for all those of earlier slices."""
     so_far = Window.partitionBy(*slices.keys).orderBy(SLICE)
-    last_slice = slices.number(F.lit(END), F.lit(END))
+    totals = aggregate_by(placed.where(slices.is_hot), [*slices.keys, SLICE], aggregates)
     return (
-        hot.groupBy(*slices.keys, SLICE)
-        .agg(*_grouped(aggregates))
+        slices.assign(totals, "_last", F.lit(END), F.lit(END))
         .withColumns(_running(aggregates, so_far))
-        .withColumn("_until", F.coalesce(F.lead(SLICE).over(so_far), last_slice))
+        .withColumn("_until", F.coalesce(F.lead(SLICE).over(so_far), "_last"))
         .where(F.col("_until") > F.col(SLICE))
         .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, "_until")))
         .select(*slices.keys, SLICE, F.lit(BEGINNING).alias(AT), *aggregates)
@@ -91,16 +91,16 @@ def accumulate(
 ) -> DataFrame:
     """Add to each probe the ``aggregates`` of its key's changes at or before its time.
 
-    They are null without such a change, and so for a probe whose key or time is null. Pass
-    ``slices`` measured on cheaper rows of the same shape to spare the inputs a sampling pass.
+    Every change must have a key and a time. The aggregates are null without a change, and so for a
+    probe that lacks either. Pass ``slices`` measured on cheaper rows of the same shape to spare the
+    inputs a sampling pass.
     """
-    changes = changes.select(*keys, AT, *aggregates).dropna(subset=[*keys, AT])
+    changes = changes.select(*keys, AT, *aggregates)
     slices = slices or slice_timelines(keys, probes, changes)
+    # A change goes to the first of the slices that hold probes of its instant.
+    placed = slices.assign(merge_crowds(changes, [AT], aggregates, slices), SLICE, F.col(AT), F.lit(BEGINNING))
     if slices.cuts:
-        ordinary, hot = place_changes(changes, keys, aggregates, slices)
-        placed = stack(ordinary, hot, _openings(hot, aggregates, slices))
-    else:
-        placed = changes.withColumn(SLICE, F.lit(0))
+        placed = stack(placed, _openings(placed, aggregates, slices))
     return (
         stack(place_probes(probes, slices), placed)
         .withColumns(_running(aggregates, Window.partitionBy(*keys, SLICE).orderBy(AT)))
@@ -134,7 +134,7 @@ def as_of_join(
     without such a version keeps its row and gets nulls.
     """
     payload = [name for name in versions.columns if name not in (*keys, *version_order)]
-    changes = versions.select(
+    changes = versions.dropna(subset=[*keys, version_order[0]]).select(
         *keys,
         to_micros(F.col(version_order[0])).alias(AT),
         F.struct(*version_order, *payload).alias("_version"),
@@ -157,10 +157,10 @@ def over_preceding(
     ordering columns is the previous row, which makes this a ``lag`` that splits hot keys.
     """
     slices = slices or Slices.measure(rows, keys, order)
-    placed = rows.withColumns({SLICE: slices.number(*order), "_order": F.struct(*order)})
+    placed = slices.assign(rows, SLICE, *order).withColumn("_order", F.struct(*order))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     if slices.cuts:
-        totals = placed.where(slices.is_hot).groupBy(*keys, SLICE).agg(*_grouped(aggregates))
+        totals = aggregate_by(placed.where(slices.is_hot), [*keys, SLICE], aggregates)
         openings = totals.withColumns(_running(aggregates, earlier.partitionBy(*keys).orderBy(SLICE)))
         placed = stack(placed, openings)
     in_slice = earlier.partitionBy(*keys, SLICE).orderBy(F.asc_nulls_first("_order"))

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.numbers import or_zero
 from featureloom.functions.times import to_micros
+from featureloom.operators.skew import lookup_join
 from featureloom.operators.timeline import AT, accumulate, slice_timelines, span_changes
-from featureloom.plans.features import as_snapshots, attributable
+from featureloom.plans.features import INPUT_COLUMNS, as_snapshots, attributable
 from featureloom.plans.history import current_version, difference_counts, differing
-from featureloom.plans.point_in_time import DAY_MICROS, ENTITY, features_at, timed
+from featureloom.plans.point_in_time import DAY_MICROS, ENTITY, features_at_anchors, timed
 from featureloom.schemas import FEATURES
+from featureloom.sources.scratch import staged
 
 
 def _stored_values(history: DataFrame) -> DataFrame:
@@ -33,16 +35,17 @@ def overtaken_snapshots(history: DataFrame, events: DataFrame) -> DataFrame:
 
 def recompute(overtaken: DataFrame, events: DataFrame) -> DataFrame:
     """Fresh snapshots for :func:`overtaken_snapshots`, and whether each ``changed``."""
+    own = lookup_join(events.select(*INPUT_COLUMNS), overtaken.select(ENTITY).distinct(), ENTITY, "semi")
+    # An overtaken snapshot has an event in its window, so its newest event is there too.
+    fresh = features_at_anchors(overtaken, own, overtaken).withColumnRenamed("last_in_window_ts", "last_active_ts")
     stored = F.col("stored")
     other_values = F.array_size(differing(stored, F.struct(*FEATURES))) > 0
     changed = other_values | (stored["last_active_ts"] != F.col("last_active_ts"))
-    fresh = features_at(overtaken, events, "as_of_ts").withColumn("changed", changed)
-    return as_snapshots(fresh, "late_events", "changed")
+    return as_snapshots(fresh.withColumn("changed", changed), "late_events", "changed")
 
 
-def _expected_entities(history: DataFrame, events: DataFrame) -> DataFrame:
+def _expected_entities(history: DataFrame, debuts: DataFrame) -> DataFrame:
     """For each anchor in the history, how many entities had had an event by then."""
-    debuts = attributable(events).groupBy("entity_id").agg(F.min("event_ts").alias("debut"))
     changes = timed(debuts, "debut").withColumn("expected", F.lit(1))
     anchors = timed(history.select("as_of_ts").distinct(), "as_of_ts")
     counted = accumulate(anchors, changes, [], {"expected": F.sum})
@@ -51,8 +54,9 @@ def _expected_entities(history: DataFrame, events: DataFrame) -> DataFrame:
 
 def audit_runs(history: DataFrame, events: DataFrame) -> DataFrame:
     """For each stored run, the entities it lacks, those it has in excess and those it got wrong."""
-    recomputed = features_at(_stored_values(history), events, "as_of_ts", sample_from=history)
-    fresh = F.when(F.isnotnull("last_active_ts"), F.struct(*FEATURES))
+    debuts = staged(attributable(events).groupBy("entity_id").agg(F.min("event_ts").alias("debut")))
+    recomputed = features_at_anchors(_stored_values(history), events, history).join(debuts, ENTITY, "left")
+    fresh = F.when(F.col("debut") <= F.col("as_of_ts"), F.struct(*FEATURES))
     runs = (
         recomputed.withColumn("names", differing(F.col("stored"), fresh))
         .groupBy("as_of_ts")
@@ -62,7 +66,7 @@ def audit_runs(history: DataFrame, events: DataFrame) -> DataFrame:
             F.struct(*difference_counts(F.col("names"))).alias("differences"),
         )
     )
-    return runs.join(_expected_entities(history, events), "as_of_ts").selectExpr(
+    return runs.join(_expected_entities(history, debuts), "as_of_ts").selectExpr(
         "as_of_ts",
         "stored",
         "expected",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from typing import NamedTuple
@@ -13,20 +14,19 @@ from pyspark.sql.types import DateType
 from featureloom import schemas
 from featureloom.functions.times import DAY, MICROSECOND, ceil_to, floor_to, from_micros, to_micros
 from featureloom.operators.rows import literal_rows
+from featureloom.operators.skew import Slices
 from featureloom.operators.timeline import AT
-from featureloom.plans.features import (
-    anchor_of,
-    as_snapshots,
-    attributable,
-    in_window,
-    window_features,
+from featureloom.plans.features import anchor_of, as_snapshots, attributable, in_windows_of, window_features
+from featureloom.plans.point_in_time import (
+    DAY_MICROS,
+    HOUR_MICROS,
+    MAX_ANCHORS_PER_DAY,
+    sweep_features,
+    timed,
 )
-from featureloom.plans.point_in_time import DAY_MICROS, features_at, timed
 
 RUN = schemas.struct(run_date=DateType(), as_of_ts=schemas.TIME)
 
-# Up to this many windows per event, copying the event into each is cheaper than sorting timelines.
-_MAX_COPIES = 4
 _SNAPSHOT_OF = ["entity_id", "as_of_ts"]
 
 
@@ -37,17 +37,41 @@ def _at_each_anchor(rows: DataFrame, first: Column, last: Column, step: timedelt
     return repeated.withColumn("as_of_ts", from_micros(F.col("as_of_ts")))
 
 
-def _grid(known: DataFrame, end: Column, step: timedelta, idle: bool) -> DataFrame:
-    """The entities and anchors that get a snapshot, with ``last_active_ts``."""
-    active = known.groupBy("entity_id", ceil_to(F.col(AT), step).alias("anchor")).agg(
-        F.max("event_ts").alias("last_active_ts"), F.max(AT).alias(AT)
-    )
+def _turns(changes: DataFrame, end: Column, step: timedelta) -> DataFrame:
+    """The first anchor at or after each change, with ``last_active_ts`` and ``until`` when it holds."""
+    by_anchor = changes.groupBy("entity_id", ceil_to(F.col(AT), step).alias(AT))
+    anchors = by_anchor.agg(F.max("event_ts").alias("newest"))
     # An entity has one row per anchor at most here, however many events it has.
-    following = F.lead("anchor").over(Window.partitionBy("entity_id").orderBy("anchor"))
-    horizon = end if idle else F.least(end, F.col(AT) + DAY_MICROS)
-    stretches = active.withColumn("until", F.least(following - 1, horizon))
-    grid = _at_each_anchor(stretches, F.col("anchor"), F.col("until"), step)
-    return grid.select(*_SNAPSHOT_OF, "last_active_ts")
+    so_far = Window.partitionBy("entity_id").orderBy(AT)
+    until = F.least(F.lead(AT).over(so_far) - 1, end).alias("until")
+    return anchors.select("entity_id", AT, F.max("newest").over(so_far).alias("last_active_ts"), until)
+
+
+def _fill(turns: DataFrame, step: timedelta, idle: bool) -> DataFrame:
+    """Repeat each turn at the anchors for which it holds."""
+    until = F.col("until") if idle else F.least("until", to_micros(F.col("last_active_ts")) + DAY_MICROS)
+    return _at_each_anchor(turns, F.col(AT), until, step)
+
+
+def _coarse_grid(known: DataFrame, end: Column, step: timedelta, idle: bool) -> DataFrame:
+    """Copy each event into the few windows that hold it, and aggregate."""
+    at = F.col(AT)
+    recent = _at_each_anchor(known, ceil_to(at, step), F.least(at + DAY_MICROS, end), step)
+    return _fill(_turns(known, end, step), step, idle).join(window_features(recent), _SNAPSHOT_OF, "left")
+
+
+def _fine_grid(known: DataFrame, end: Column, step: timedelta, idle: bool) -> DataFrame:
+    """Compute features only at the anchors where an event enters or leaves, and repeat them.
+
+    No window begins or ends inside a tick, so the events of one tick move to its middle and merge.
+    That bounds the length of any entity's timeline by the calendar, and none needs slicing.
+    """
+    at, tick = F.col(AT), math.gcd(step // MICROSECOND, HOUR_MICROS) * MICROSECOND
+    merged = known.withColumn(AT, F.shiftright(floor_to(at, tick) + ceil_to(at, tick), 1))
+    moves = F.explode(F.array(at, at + HOUR_MICROS + 1, at + DAY_MICROS + 1))
+    turns = _turns(merged.withColumn(AT, moves), end, step)
+    slices = Slices.uncut(known, ["entity_id"], known.count())
+    return _fill(sweep_features(turns, merged, slices, merge=True), step, idle)
 
 
 def grid_snapshots(events: DataFrame, step: timedelta, *, idle: bool) -> DataFrame:
@@ -56,15 +80,9 @@ def grid_snapshots(events: DataFrame, step: timedelta, *, idle: bool) -> DataFra
     With ``idle`` an entity gets one at every anchor from its first event on; without, only while
     it has an event in the 24-hour window.
     """
-    end = to_micros(anchor_of(events))
+    build = _coarse_grid if DAY / step <= MAX_ANCHORS_PER_DAY else _fine_grid
     known = timed(attributable(events), "event_ts")
-    grid = _grid(known, end, step, idle)
-    if DAY / step > _MAX_COPIES:
-        like_grid = known.selectExpr("entity_id", "event_ts AS as_of_ts")
-        return as_snapshots(features_at(grid.select(_SNAPSHOT_OF), events, "as_of_ts", like_grid))
-    at = F.col(AT)
-    recent = _at_each_anchor(known, ceil_to(at, step), F.least(at + DAY_MICROS, end), step)
-    return as_snapshots(grid.join(window_features(recent), _SNAPSHOT_OF, "left"))
+    return as_snapshots(build(known, to_micros(anchor_of(events)), step, idle))
 
 
 class Run(NamedTuple):
@@ -113,14 +131,8 @@ def run_snapshots(events: DataFrame, runs: Sequence[Run]) -> DataFrame:
         .withColumn("ingest_date", F.col("ingested_at").cast("date"))
         .where(F.col("ingest_date") <= effective[-1].run_date)
     )
+    schedule = literal_rows(spark, effective, RUN)
+    recent = in_windows_of(known, schedule).where("ingest_date <= run_date")
     # The schedule has one row per calendar day at most.
-    schedule = F.broadcast(literal_rows(spark, effective, RUN))
-    anchor_date = F.col("as_of_ts").cast("date")
-    windows = schedule.withColumn("event_date", F.explode(F.array(anchor_date - 1, anchor_date)))
-    recent = (
-        known.withColumn("event_date", F.col("event_ts").cast("date"))
-        .join(windows, "event_date")
-        .where(in_window(F.col("as_of_ts"), DAY) & F.expr("ingest_date <= run_date"))
-    )
-    entities = _last_active_by_run(known, effective).join(schedule, "run_date")
+    entities = _last_active_by_run(known, effective).join(F.broadcast(schedule), "run_date")
     return as_snapshots(entities.join(window_features(recent), _SNAPSHOT_OF, "left"))

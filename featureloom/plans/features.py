@@ -55,13 +55,25 @@ def in_window(anchor: Column, length: timedelta) -> Column:
     return within(F.col("event_ts"), anchor, length)
 
 
+def in_windows_of(events: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Each event once for every row of ``anchors`` whose day up to ``as_of_ts`` holds it.
+
+    ``anchors`` is broadcast, so it must be a literal list. A window touches two dates, which makes
+    this an equi-join.
+    """
+    anchor_date = F.col("as_of_ts").cast("date")
+    windows = anchors.withColumn("_date", F.explode(F.array(anchor_date - 1, anchor_date)))
+    dated = events.withColumn("_date", F.col("event_ts").cast("date"))
+    return dated.join(F.broadcast(windows), "_date").where(in_window(F.col("as_of_ts"), DAY))
+
+
 def standing(value: str) -> Column:
     """Orders counted values, best first: most ``events``, earliest ``first_ts``, smallest text."""
     return F.struct((-F.col("events")).alias("minus_events"), "first_ts", F.col(value).alias("value"))
 
 
 def window_features(recent: DataFrame) -> DataFrame:
-    """The six features and ``events_24h`` for each ``entity_id`` and ``as_of_ts`` in ``recent``.
+    """The six features, ``events_24h`` and ``last_in_window_ts`` for each entity and anchor.
 
     ``recent`` holds events, each with an ``as_of_ts`` whose 24-hour window contains it. One pass
     groups them both by category and by session, so neither set is ever gathered per entity.
@@ -72,6 +84,7 @@ def window_features(recent: DataFrame) -> DataFrame:
         (F.grouping("category") == 0).alias("by_category"),
         F.count("*").alias("events"),
         F.min("event_ts").alias("first_ts"),
+        F.max("event_ts").alias("last_ts"),
         F.count_if(is_type(CLICK) & in_window(F.col("as_of_ts"), HOUR)).alias("clicks_1h"),
         count_of(CLICK).alias("clicks"),
         count_of(PAGE_VIEW).alias("views"),
@@ -86,6 +99,7 @@ def window_features(recent: DataFrame) -> DataFrame:
     with_category = F.sum(F.when(categorised, F.col("events")))
     return cells.groupBy(*keys).agg(
         total("events").alias("events_24h"),
+        F.max("last_ts").alias("last_in_window_ts"),
         total("clicks_1h").alias("clicks_1h"),
         F.count("session_id").alias("sessions_24h"),
         cents_half_even(total("spend")).alias("purchase_value_24h"),

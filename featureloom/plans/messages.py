@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom import schemas
+from featureloom.functions.evaluation import named, once
 from featureloom.functions.json_values import (
     as_number,
     as_string,
@@ -29,15 +30,15 @@ def declared_version(member: Column) -> Column:
     return F.when(member.isNull(), schemas.DEFAULT_SCHEMA_VERSION).otherwise(as_string(member))
 
 
-def _typed_fields(event: Column) -> dict[str, Column]:
-    """The flat columns of a parsed message, each null unless its member has the right type."""
-    metadata = event["metadata"]
-    return {
-        "event_id": as_string(event["event_id"]),
-        "entity_id": as_string(event["entity_id"]),
-        "event_type": as_string(event["event_type"]),
-        "event_ts": as_string(event["event_ts"]),
-        "schema_version": declared_version(event["schema_version"]),
+def _flatten(message: Column) -> Column:
+    """The flat event in a parsed message, each field null unless its member has the right type."""
+    metadata = message["metadata"]
+    fields = {
+        "event_id": as_string(message["event_id"]),
+        "entity_id": as_string(message["entity_id"]),
+        "event_type": as_string(message["event_type"]),
+        "event_ts": parse_iso(as_string(message["event_ts"])),
+        "schema_version": declared_version(message["schema_version"]),
         "session_id": as_string(metadata["session_id"]),
         "page": as_string(metadata["page"]),
         "product_id": as_string(metadata["product_id"]),
@@ -45,25 +46,26 @@ def _typed_fields(event: Column) -> dict[str, Column]:
         "price": as_number(metadata["price"]),
         "attributes_json": F.coalesce(F.to_json(metadata["attributes"]), F.lit("{}")),
     }
-
-
-def _first_fault(event: Column) -> Column:
-    """The name of the first check that a parsed message and its flat columns fail."""
-    metadata = event["metadata"]
-    checks = {
-        "json": event.isNotNull(),
-        "event_id": F.isnotnull("event_id"),
-        "entity_id": F.isnotnull("entity_id"),
-        "event_type": F.isnotnull("event_type") & F.col("event_type").isin(*schemas.EVENT_TYPES),
-        "event_ts": F.isnotnull("event_ts"),
-        "schema_version": F.isnotnull("schema_version"),
-        "metadata": metadata.isNotNull(),
-        "session_id": F.isnotnull("session_id"),
-        "page": F.isnotnull("page"),
-        **{name: F.isnotnull(name) | is_blank(metadata[name]) for name in _OPTIONAL},
-        "attributes": F.col("attributes_json").startswith("{"),
+    return named(fields)
+
+
+def _first_fault(message: Column, event: Column) -> Column:
+    """The name of the first check that a parsed message and its flat event fail."""
+    metadata = message["metadata"]
+    faults = {
+        "json": message.isNull(),
+        "event_id": event["event_id"].isNull(),
+        "entity_id": event["entity_id"].isNull(),
+        "event_type": event["event_type"].isNull() | ~event["event_type"].isin(*schemas.EVENT_TYPES),
+        "event_ts": event["event_ts"].isNull(),
+        "schema_version": event["schema_version"].isNull(),
+        "metadata": metadata.isNull(),
+        "session_id": event["session_id"].isNull(),
+        "page": event["page"].isNull(),
+        **{name: event[name].isNull() & ~is_blank(metadata[name]) for name in _OPTIONAL},
+        "attributes": ~event["attributes_json"].startswith("{"),
     }
-    return F.coalesce(*(F.when(~passed, name) for name, passed in checks.items()))
+    return F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -73,13 +75,12 @@ def decode(records: DataFrame) -> DataFrame:
     columns must not be used. Nothing is coerced: a numeric id is as invalid as a missing one. The
     JSON is parsed once, inside the JVM.
     """
-    event = F.col("_event")
+    message, event = F.col("_message"), F.col("_event")
     return (
-        with_json_object(records, F.col("message_value"), "_event", _WIRE_SHAPE)
-        .withColumns(_typed_fields(event))
-        .withColumn("event_ts", parse_iso(F.col("event_ts")))
-        .withColumn("reason", _first_fault(event))
-        .drop("_event")
+        with_json_object(records, F.col("message_value"), "_message", _WIRE_SHAPE)
+        .withColumn("_event", _flatten(message))
+        .withColumn("reason", once(_first_fault(message, event)))
+        .select(*records.columns, "_event.*", "reason")
     )
 
 

@@ -6,26 +6,29 @@ once, however many of the probes' windows overlap.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureloom import schemas
-from featureloom.functions.numbers import MONEY_DECIMALS, cents_half_even, or_zero, ratio
-from featureloom.functions.times import DAY, HOUR, MICROSECOND, floor_to, seconds_between, to_micros
-from featureloom.operators.rows import stack
+from featureloom.functions.numbers import MONEY_DECIMALS, MONEY_TOTAL, cents_half_even, ratio
+from featureloom.functions.times import DAY, HOUR, MICROSECOND, floor_to, seconds_between, to_micros, within
+from featureloom.operators.rows import literal_rows, stack
 from featureloom.operators.skew import Slices
-from featureloom.operators.sliding_mode import sliding_mode
-from featureloom.operators.timeline import AT, accumulate, as_of_join, slice_timelines, span_changes
-from featureloom.plans.features import attributable, is_type, spend
-from featureloom.schemas import CLICK, PAGE_VIEW
+from featureloom.operators.spans import over_open_spans
+from featureloom.operators.timeline import AT, aggregate_by, as_of_join, slice_timelines, span_changes
+from featureloom.plans.features import attributable, in_windows_of, is_type, spend, window_features
+from featureloom.schemas import CLICK, PAGE_VIEW, PURCHASE
 
 ENTITY = ["entity_id"]
-DAY_MICROS = DAY // MICROSECOND
+HOUR_MICROS, DAY_MICROS = HOUR // MICROSECOND, DAY // MICROSECOND
+
+# Up to this many anchors a day, copying each event into its windows is cheaper than sorting.
+MAX_ANCHORS_PER_DAY = 4
+_MAX_LISTED_ANCHORS = 10_000
 
-_ACTIVITY = {
-    **dict.fromkeys(["clicks_1h", "sessions_24h", "_clicks", "_views", "_categorised", "_spend"], F.sum),
-    "last_active_ts": F.max,
-}
+_AMOUNTS = ["clicks_1h", "sessions_24h", "_clicks", "_views", "_spend"]
 
 
 def timed(rows: DataFrame, time: str) -> DataFrame:
@@ -33,24 +36,34 @@ def timed(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn(AT, to_micros(F.col(time)))
 
 
-def _day_changes(events: DataFrame) -> DataFrame:
-    amounts = {
-        "_clicks": is_type(CLICK).cast("int"),
-        "_views": is_type(PAGE_VIEW).cast("int"),
-        "_categorised": F.isnotnull("category").cast("int"),
-        "_spend": spend(),
-    }
-    active, at = events.withColumnRenamed("event_ts", "last_active_ts"), F.col(AT)
-    return span_changes(active, [*ENTITY, "last_active_ts"], at, at + DAY_MICROS, amounts)
-
-
-def _hour_changes(events: DataFrame) -> DataFrame:
-    clicks, at = events.where(is_type(CLICK)), F.col(AT)
-    return span_changes(clicks, ENTITY, at, at + HOUR // MICROSECOND, {"clicks_1h": F.lit(1)})
+def _event_spans(events: DataFrame, merge: bool) -> DataFrame:
+    """A day-long span for each event, and an hour-long one besides for each click."""
+    moments = events.select(
+        *ENTITY,
+        F.col(AT).alias("start"),
+        F.col("category").alias("value"),
+        F.col("event_ts").alias("first"),
+        F.isnotnull("category").cast("long").alias("weight"),
+        is_type(CLICK).cast("long").alias("_clicks"),
+        is_type(PAGE_VIEW).cast("long").alias("_views"),
+        spend().cast(MONEY_TOTAL).alias("_spend"),
+    )
+    summed = ["weight", "_clicks", "_views", "_spend"]
+    if merge:
+        merges = dict.fromkeys(summed, F.sum) | {"first": F.min}
+        moments = aggregate_by(moments, [*ENTITY, "start", "value"], merges)
+    lengths = moments.selectExpr("*", "explode(if(_clicks > 0, array(true, false), array(true))) AS is_day")
+    return lengths.selectExpr(
+        *ENTITY,
+        "start",
+        f"start + if(is_day, {DAY_MICROS}, {HOUR_MICROS}) AS end",
+        *(f"if(is_day, {name}, NULL) AS {name}" for name in ["value", "first", *summed]),
+        "if(is_day, NULL, _clicks) AS clicks_1h",
+    )
 
 
-def _session_changes(events: DataFrame) -> DataFrame:
-    """Count each session while any of its events is in the window, so a sum counts distinct ones.
+def _session_spans(events: DataFrame) -> DataFrame:
+    """Spans during which a session has an event in the window, so that a sum counts distinct ones.
 
     A session's events of one calendar day keep it in the window without a gap. Starting each day's
     span after the end of the previous one keeps the spans of one session from overlapping.
@@ -61,47 +74,73 @@ def _session_changes(events: DataFrame) -> DataFrame:
         .agg(F.min(AT).alias("first"), (F.max(AT) + DAY_MICROS).alias("end"))
     )
     previous_end = F.lag("end").over(Window.partitionBy(*ENTITY, "session_id").orderBy("day"))
-    spans = days.withColumn("start", F.greatest("first", previous_end + 1))
-    return span_changes(spans, ENTITY, F.col("start"), F.col("end"), {"sessions_24h": F.lit(1)})
+    start = F.greatest("first", previous_end + 1).alias("start")
+    return days.select(*ENTITY, start, "end", F.expr("1L AS sessions_24h"))
 
 
-def _with_activity(probes: DataFrame, events: DataFrame, slices: Slices) -> DataFrame:
-    changes = stack(_day_changes(events), _hour_changes(events), _session_changes(events))
-    return accumulate(probes, changes, ENTITY, _ACTIVITY, slices).withColumns(
+def sweep_features(probes: DataFrame, events: DataFrame, slices: Slices, *, merge: bool = False) -> DataFrame:
+    """Add the six features to ``probes``, from attributable ``events``. Both must be :func:`timed`.
+
+    ``merge`` combines the events that share a place on the timeline first, which pays if many do.
+    """
+    sessions = _session_spans(events)
+    if merge:
+        sessions = aggregate_by(sessions, [*ENTITY, "start", "end"], {"sessions_24h": F.sum})
+    features = over_open_spans(probes, stack(_event_spans(events, merge), sessions), _AMOUNTS, slices).withColumns(
         {
-            "clicks_1h": or_zero("clicks_1h"),
-            "sessions_24h": or_zero("sessions_24h"),
             "purchase_value_24h": cents_half_even(F.col("_spend")),
             "click_to_impression_ratio_24h": ratio(F.col("_clicks"), F.col("_views")),
+            "dominant_category": F.col("mode"),
+            "dominant_category_share": ratio(F.col("mode_weight"), F.col("weight")),
         }
     )
+    return features.select(*probes.columns, *schemas.FEATURES)
 
 
-def activity_at(probes: DataFrame, events: DataFrame, time: str) -> DataFrame:
-    """Add ``clicks_1h``, ``sessions_24h`` and ``purchase_value_24h`` as of each probe's ``time``."""
-    points, known = timed(probes, time), timed(attributable(events), "event_ts")
-    active = _with_activity(points, known, slice_timelines(ENTITY, points, _day_changes(known)))
-    return active.select(*probes.columns, "clicks_1h", "sessions_24h", "purchase_value_24h")
+def features_at(probes: DataFrame, events: DataFrame, time: str) -> DataFrame:
+    """The probes that have an entity and a ``time``, each with the six features as of that time."""
+    points = timed(probes.dropna(subset=[*ENTITY, time]), time)
+    known = timed(attributable(events), "event_ts")
+    ends = _event_spans(known, merge=False).withColumn(AT, F.explode(F.array("start", "end")))
+    return sweep_features(points, known, slice_timelines(ENTITY, points, ends)).drop(AT)
 
 
-def features_at(
-    probes: DataFrame, events: DataFrame, time: str, sample_from: DataFrame | None = None
-) -> DataFrame:
-    """Add the six features and ``last_active_ts`` as of each probe's ``time``.
+def activity_at(probes: DataFrame, events: DataFrame, time: str) -> DataFrame:
+    """Add ``clicks_1h``, ``sessions_24h`` and ``purchase_value_24h`` as of each probe's ``time``.
 
-    ``last_active_ts`` is null where the entity had no event yet. If ``probes`` are costly to
-    compute, ``sample_from`` may name cheaper rows with about the same entities and times, in which
-    to look for hot entities.
+    These are plain sums, so unlike :func:`features_at` this stays inside the JVM.
     """
-    known = timed(attributable(events), "event_ts")
-    slices = slice_timelines(ENTITY, timed(sample_from or probes, time), _day_changes(known))
-    with_mode = sliding_mode(timed(probes, time), known, ENTITY, "category", DAY_MICROS, slices)
-    share = ratio(F.col("mode_count"), F.col("_categorised"))
-    return (
-        _with_activity(with_mode, known, slices)
-        .withColumns({"dominant_category": F.col("mode"), "dominant_category_share": share})
-        .select(*probes.columns, *schemas.FEATURES, "last_active_ts")
+    points, known, at = timed(probes, time), timed(attributable(events), "event_ts"), F.col(AT)
+    changes = stack(
+        span_changes(known.where(is_type(CLICK)), ENTITY, at, at + HOUR_MICROS, {"clicks_1h": F.lit(1)}),
+        span_changes(known.where(is_type(PURCHASE)), ENTITY, at, at + DAY_MICROS, {"_spend": spend()}),
+        span_changes(_session_spans(known), ENTITY, F.col("start"), F.col("end"), {"sessions_24h": F.lit(1)}),
     )
+    slices = slice_timelines(ENTITY, points, span_changes(known, ENTITY, at, at + DAY_MICROS, {}))
+    counts = ["clicks_1h", "sessions_24h"]
+    summed = accumulate(points, changes, ENTITY, dict.fromkeys([*counts, "_spend"], F.sum), slices)
+    value = cents_half_even(F.col("_spend")).alias("purchase_value_24h")
+    return summed.fillna(0, counts).select(*probes.columns, *counts, value)
+
+
+def features_at_anchors(probes: DataFrame, events: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Add the six features and ``last_in_window_ts`` to probes whose ``as_of_ts`` are ``anchors``.
+
+    If those are few and far between, as the runs of a daily job are, aggregating does the work.
+    Otherwise this falls back on :func:`features_at`.
+    """
+    listed = anchors.select("as_of_ts").distinct().limit(_MAX_LISTED_ANCHORS + 1).collect()
+    per_day = Counter(as_of.date() for (as_of,) in listed)
+    if len(listed) > _MAX_LISTED_ANCHORS or max(per_day.values(), default=0) > MAX_ANCHORS_PER_DAY:
+        times = attributable(events).selectExpr("entity_id", "event_ts AS last")
+        latest = as_of_join(features_at(probes, events, "as_of_ts"), times, ENTITY, "as_of_ts", ["last"])
+        in_window = within(F.col("last"), F.col("as_of_ts"), DAY)
+        features = latest.withColumn("last_in_window_ts", F.when(in_window, F.col("last")))
+    else:
+        runs = literal_rows(events.sparkSession, listed, schemas.struct(as_of_ts=schemas.TIME))
+        active = window_features(in_windows_of(attributable(events), runs))
+        features = probes.join(active, [*ENTITY, "as_of_ts"], "left").fillna(0, list(schemas.NUMERIC_FEATURES))
+    return features.select(*probes.columns, *schemas.FEATURES, "last_in_window_ts")
 
 
 def features_at_each_event(events: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureloom.functions.evaluation import once
 from featureloom.functions.times import instant
 from featureloom.operators.rows import newest, side_by_side, stack
 from featureloom.plans.history import comparable, differing
@@ -30,7 +31,7 @@ def compare(offline: DataFrame, online: DataFrame, settings: Settings = DEFAULTS
     )
     return (
         fetch_online(offline, online, settings)
-        .withColumn("differing", differing(F.col("offline"), F.col("online")))
+        .withColumn("differing", once(differing(F.col("offline"), F.col("online"))))
         .withColumn("outcome", outcome)
         .drop("store_value")
     )

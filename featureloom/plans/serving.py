@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom import schemas
+from featureloom.functions.evaluation import named, once
 from featureloom.functions.json_values import (
     as_number,
     as_string,
@@ -46,10 +47,10 @@ def own_entries(online: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return online.where(ours).select(entity, "store_value")
 
 
-def _typed_fields(value: Column) -> dict[str, Column]:
+def _typed_fields(value: Column) -> Column:
     """The fields of a parsed value, each null unless its member has the right type."""
     version, share = value["feature_version"], value["dominant_category_share"]
-    return {
+    fields = {
         "entity_id": as_string(value["entity_id"]),
         "as_of_ts": parse_iso(as_string(value["as_of_ts"])),
         "feature_version": F.nvl2(version, as_string(version), F.lit(schemas.FEATURE_VERSION)),
@@ -61,6 +62,7 @@ def _typed_fields(value: Column) -> dict[str, Column]:
         "dominant_category": as_string(value["dominant_category"]),
         "dominant_category_share": F.nvl2(share, as_number(share), F.lit(0.0)),
     }
+    return named(fields)
 
 
 def with_online_snapshot(rows: DataFrame) -> DataFrame:
@@ -69,13 +71,15 @@ def with_online_snapshot(rows: DataFrame) -> DataFrame:
     Other writers share the store, so nothing is taken on trust: a value with a missing or mistyped
     member is corrupt as a whole. Unknown members are ignored.
     """
-    parsed = with_json_object(rows, F.col("store_value"), "_value", members(*SNAPSHOT.names))
-    fields = _typed_fields(F.col("_value"))
-    typed = parsed.withColumns({f"_{name}": field for name, field in fields.items()})
-    required = " AND ".join(f"_{name} IS NOT NULL" for name in fields if name != "dominant_category")
-    category_fits = F.isnotnull("_dominant_category") | is_blank(F.col("_value.dominant_category"))
-    snapshot = F.struct(*(F.col(f"_{name}").alias(name) for name in SNAPSHOT_FIELDS))
-    return typed.select(*rows.columns, F.when(F.expr(required) & category_fits, snapshot).alias("online"))
+    value, fields = F.col("_value"), F.col("_fields")
+    required = (f"_fields.{name} IS NOT NULL" for name in SNAPSHOT.names if name != "dominant_category")
+    category_fits = fields["dominant_category"].isNotNull() | is_blank(value["dominant_category"])
+    snapshot = F.when(F.expr(" AND ".join(required)) & category_fits, fields.dropFields("entity_id"))
+    return (
+        with_json_object(rows, F.col("store_value"), "_value", members(*SNAPSHOT.names))
+        .withColumn("_fields", _typed_fields(value))
+        .select(*rows.columns, once(snapshot).alias("online"))
+    )
 
 
 def latest_offline(history: DataFrame) -> DataFrame:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from types import ModuleType
 
 from featureloom.queries import (
     features,
@@ -19,9 +18,15 @@ from featureloom.queries import (
     workflows,
 )
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (ingest, features, history, serving, training, quality, warehouse, workflows, streams)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that ``modules`` define themselves, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = public_functions(ingest, features, history, serving, training, quality, warehouse, workflows, streams)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from featureloom import schemas
 from featureloom.functions.json_values import from_document
 from featureloom.jobs import ingest, publishing
+from featureloom.operators.rows import cached
 from featureloom.plans import app_events, messages, topic_profile
 from featureloom.queries.workspace import log, message_stream, scratch_stores
 from featureloom.settings import DEFAULTS, Settings
@@ -86,9 +87,9 @@ def strict_ingest(spark: SparkSession, data_dir: str, fail_on_halt: bool = False
 
 def version_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Ingest only the supported schema versions; return what became of each record."""
-    records = _records(spark, data_dir)
-    log.info("%s", ingest.ingest(records, scratch_stores(spark, data_dir), gate=settings))
-    return messages.gate_outcomes(messages.decode(records), settings)
+    with cached(messages.decode(_records(spark, data_dir))) as decoded:
+        log.info("%s", ingest.route(decoded, scratch_stores(spark, data_dir), gate=settings))
+        return staged(messages.gate_outcomes(decoded, settings))
 
 
 def merge_event_changes(spark: SparkSession, data_dir: str) -> DataFrame:

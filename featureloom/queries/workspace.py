@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featureloom.jobs.workflows import import_tables
 from featureloom.sources.datasets import load
 from featureloom.sources.replay import replay
 from featureloom.sources.scratch import scratch_folder
@@ -17,13 +18,7 @@ log = logging.getLogger("featureloom")
 def scratch_stores(spark: SparkSession, data_dir: str, *copied: str) -> Stores:
     """New stores that are empty but for a copy of each of the input tables named in ``copied``."""
     stores = Stores(scratch_folder(spark, "stores"))
-    fill = {
-        "raw_events": stores.events.seed,
-        "feature_snapshots": stores.history.append,
-        "online_features": stores.online.overwrite,
-    }
-    for table in copied:
-        fill[table](load(spark, data_dir, table))
+    import_tables(data_dir, stores, copied)
     return stores
 
 

@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from featureloom import schemas
@@ -43,10 +42,15 @@ def read_jsonl(source: Location, schema: StructType) -> DataFrame:
     return reader.json(source.path, mode="FAILFAST")
 
 
+def read_parquet(source: Location, schema: StructType) -> DataFrame:
+    """Read the columns in ``schema`` from plain Parquet."""
+    return source.spark.read.schema(schema).parquet(source.path)
+
+
 def write_parquet(rows: DataFrame, target: Location) -> DataFrame:
     """Write plain Parquet and return the rows as written."""
     rows.write.mode("overwrite").parquet(target.path)
-    return target.spark.read.schema(rows.schema).parquet(target.path)
+    return read_parquet(target, rows.schema)
 
 
 def write_dated_parquet(
@@ -58,7 +62,7 @@ def write_dated_parquet(
     the leading columns spread over several files and tasks.
     """
     (
-        rows.withColumn(dates.column, F.col(dates.source).cast("date"))
+        dates.add_to(rows)
         .repartitionByRange(dates.column, *order)
         .sortWithinPartitions(dates.column, *order)
         .write.mode("overwrite")
@@ -67,4 +71,4 @@ def write_dated_parquet(
         .parquet(target.path)
     )
     schema = schemas.struct(rows.schema, **{dates.column: DateType()})
-    return target.spark.read.schema(schema).parquet(target.path)
+    return read_parquet(target, schema)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import filterfalse
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from featureloom import schemas
-from featureloom.operators.rows import latest_per_key, literal_rows
+from featureloom.operators.rows import latest_per_key, literal_rows, stack
 from featureloom.sources.files import Location
 
 _COMMIT = "commit"
@@ -41,6 +42,10 @@ class Dates(NamedTuple):
     column: str
     source: str
 
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their date."""
+        return rows.withColumn(self.column, F.col(self.source).cast("date"))
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -60,6 +65,11 @@ class Layout:
     dates: Dates | None = None
     cluster: Sequence[str] = ()
 
+    @property
+    def key_fixes_date(self) -> bool:
+        """Whether the table is partitioned and all rows that share a key lie on the same date."""
+        return self.dates is not None and self.dates.source in self.key
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -75,7 +85,7 @@ def _commit_of(folder: str) -> str:
 
 
 def _date_of(folder: str) -> str:
-    """The date of ``commit=N/column=date``, or ``''`` for a folder of an unpartitioned table."""
+    """The date of ``commit=N/column=date``, or ``''`` for a folder that is not partitioned."""
     return folder.partition("/")[2].partition("=")[2]
 
 
@@ -100,9 +110,13 @@ class Table:
         manifest = self._manifest()
         return self._resolve(manifest.settled, manifest.appended)
 
+    def exists(self) -> bool:
+        """Whether any write has been completed."""
+        return self._latest_commit() is not None
+
     def is_empty(self) -> bool:
         """Whether the table is missing or has no rows."""
-        return self.stored().isEmpty()
+        return not self.exists() or self.stored().isEmpty()
 
     def has_taken(self, batch: BatchId | None) -> bool:
         """Whether ``batch`` has been written already."""
@@ -113,7 +127,7 @@ class Table:
         if self.has_taken(batch):
             return self._scan([]).drop(_COMMIT)
         before = self._manifest()
-        commit, written = self._write(rows)
+        commit, written = self._write(rows, by_date=self.layout.key_fixes_date)
         self._publish(commit, replace(before, appended=before.appended + written), batch)
         return self._scan(written).drop(_COMMIT)
 
@@ -146,7 +160,7 @@ class Table:
         before = self._manifest()
         if not before.appended:
             return
-        dates = set(map(_date_of, before.appended)) | self._dates_of_older_copies(before)
+        dates = self._affected_dates(before)
         affected = [folder for folder in before.settled if _date_of(folder) in dates]
         commit, written = self._write(self._resolve(affected, before.appended))
         settled = _without_dates(before.settled, dates) + written
@@ -161,14 +175,15 @@ class Table:
         older = commits[: commits.index(latest)] if latest else []
         return [(self.location / commit).path for commit in older if commit not in live]
 
-    def _dates_of_older_copies(self, manifest: _Manifest) -> set[str]:
-        """Where appended keys lie now, for tables in which a correction can change a row's date."""
+    def _affected_dates(self, manifest: _Manifest) -> set[str]:
+        """The dates of the appended rows and of the settled rows that they may replace."""
         dates, key = self.layout.dates, list(self.layout.key)
-        if not manifest.settled or dates is None or dates.source in key:
-            return set()
-        keys = self._scan(manifest.appended).select(key).distinct()
-        found = self._scan(manifest.settled).join(keys, key, "semi").select(dates.column).distinct()
-        return {str(date or _NULL_DATE) for (date,) in found.collect()}
+        if dates is None or self.layout.key_fixes_date or not manifest.settled:
+            return set(map(_date_of, manifest.appended))
+        new = self._scan(manifest.appended)
+        rivals = self._scan(manifest.settled).join(new.select(key).distinct(), key, "semi")
+        found = stack(new, rivals).select(dates.column).distinct().collect()
+        return {str(date or _NULL_DATE) for (date,) in found}
 
     def _resolve(self, settled: list[str], appended: list[str]) -> DataFrame:
         """Pick winners among the appended keys only; the other settled rows pass unsorted."""
@@ -179,31 +194,37 @@ class Table:
         if not settled:
             return latest_per_key(new, key, order).drop(_COMMIT)
         old, keys = self._scan(settled), new.select(key).distinct()
-        winners = latest_per_key(new.unionByName(old.join(keys, key, "semi")), key, order)
-        return winners.unionByName(old.join(keys, key, "anti")).drop(_COMMIT)
+        rivals = stack(new, old.join(keys, key, "semi")) if self.layout.precedence else new
+        return stack(latest_per_key(rivals, key, order), old.join(keys, key, "anti")).drop(_COMMIT)
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        spark, dates = self.location.spark, self.layout.dates
-        partitions = {_COMMIT: schemas.COUNT} | ({dates.column: DateType()} if dates else {})
-        schema = schemas.struct(self.layout.schema, **partitions)
+        dates = self.layout.dates
+        schema = schemas.struct(self.layout.schema, **{_COMMIT: schemas.COUNT})
+        if dates is None:
+            return self._read(folders, schema)
+        dated = self._read(list(filter(_date_of, folders)), schemas.struct(schema, **{dates.column: DateType()}))
+        flat = list(filterfalse(_date_of, folders))
+        return stack(dated, dates.add_to(self._read(flat, schema))) if flat else dated
+
+    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
-            return literal_rows(spark, [], schema)
-        reader = spark.read.schema(schema).option("basePath", self.location.path)
+            return literal_rows(self.location.spark, [], schema)
+        reader = self.location.spark.read.schema(schema).option("basePath", self.location.path)
         return reader.parquet(*((self.location / folder).path for folder in folders))
 
-    def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
+    def _write(self, rows: DataFrame, by_date: bool = True) -> tuple[str, list[str]]:
         """Write ``rows`` to an unused commit; return its name and its data folders."""
         commits, dates = self._commits(), self.layout.dates
         commit = f"{_COMMIT}={int(commits[-1].partition('=')[2]) + 1 if commits else 1:010d}"
         target = self.location / commit
-        rows = rows.select(*self.layout.schema.names).to(self.layout.schema)
-        if dates is None:
+        rows = rows.selectExpr(*self.layout.schema.names).to(self.layout.schema)
+        if dates is None or not by_date:
             ordered = rows.sortWithinPartitions(*self.layout.cluster) if self.layout.cluster else rows
             ordered.write.parquet(target.path)
             return commit, [commit]
         # Rebalancing gathers small dates into few files and splits a large one over many tasks.
         (
-            rows.withColumn(dates.column, F.col(dates.source).cast("date"))
+            dates.add_to(rows)
             .hint("rebalance", dates.column)
             .sortWithinPartitions(dates.column, *self.layout.cluster)
             .write.partitionBy(dates.column)

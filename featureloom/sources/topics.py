@@ -45,7 +45,7 @@ class FolderTopic:
 
     location: Location
     partitions: int = 16
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
 
     def publish(self, messages: DataFrame) -> None:
         """Append ``messages``, all stamped with the time of this call."""
@@ -63,9 +63,7 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         """The records as a stream, oldest files first."""
-        reader = self.location.spark.readStream.schema(RECORD)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = self.location.spark.readStream.schema(RECORD).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.location.path)
 
 
@@ -100,7 +98,7 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str = "raw-events"
-    records_per_batch: int | None = None
+    records_per_batch: int = 50_000_000
 
     def publish(self, messages: DataFrame) -> None:
         """Send ``messages``. A broker orders by receipt, so each key goes through one sender."""
@@ -114,9 +112,7 @@ class KafkaTopic:
     def stream(self) -> DataFrame:
         """The records as a stream, from the earliest offset unless a checkpoint says otherwise."""
         reader = self.spark.readStream.format("kafka").options(**self._source())
-        if self.records_per_batch:
-            reader = reader.option("maxOffsetsPerTrigger", self.records_per_batch)
-        return from_kafka_rows(reader.load())
+        return from_kafka_rows(reader.option("maxOffsetsPerTrigger", self.records_per_batch).load())
 
     def _source(self) -> dict[str, str]:
         return {

@@ -7,12 +7,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from featureloom.jobs.ingest import Consumed, ingest
+from featureloom.jobs.ingest import Consumed, route
 from featureloom.jobs.materialize import write_snapshots
+from featureloom.operators.rows import cached
+from featureloom.plans import messages
 from featureloom.settings import DEFAULTS, Settings
 from featureloom.sources.stores import Stores
 from featureloom.sources.table import BatchId
-from featureloom.streaming.runner import StreamRun
+from featureloom.streaming.runner import Handler, StreamRun
+
+
+def for_each_decoded_batch(records: DataFrame, run: StreamRun, handle: Handler) -> None:
+    """Pass each micro-batch of topic ``records`` to ``handle``, decoded once and cached."""
+
+    def with_cache(rows: DataFrame, batch: BatchId) -> None:
+        with cached(rows) as decoded:
+            handle(decoded, batch)
+
+    run.for_each_batch(messages.decode(records), with_cache)
 
 
 def consume(records: DataFrame, stores: Stores, run: StreamRun, gate: Settings | None = None) -> Consumed:
@@ -20,14 +32,19 @@ def consume(records: DataFrame, stores: Stores, run: StreamRun, gate: Settings |
 
     A micro-batch writes only its own rows, so its cost does not grow with the store.
     """
-    batches: list[Consumed] = []
-    run.for_each_batch(records, lambda rows, batch: batches.append(ingest(rows, stores, gate, batch)))
-    return sum(batches, Consumed())
+    total = Consumed()
+
+    def store(decoded: DataFrame, batch: BatchId) -> None:
+        nonlocal total
+        total += route(decoded, stores, gate, batch)
+
+    for_each_decoded_batch(records, run, store)
+    return total
 
 
-def refresh(records: DataFrame, batch: BatchId, stores: Stores, settings: Settings = DEFAULTS) -> None:
-    """Take one micro-batch all the way: event store, offline history, online store."""
-    if ingest(records, stores, batch=batch).accepted or stores.history.is_empty():
+def refresh(decoded: DataFrame, batch: BatchId, stores: Stores, settings: Settings = DEFAULTS) -> None:
+    """Take one decoded micro-batch all the way: event store, offline history, online store."""
+    if route(decoded, stores, batch=batch).accepted or batch.number == 0:
         write_snapshots(stores.events.current(), stores.history, stores.online, settings, batch)
 
 
@@ -39,4 +56,4 @@ def consume_and_materialize(
     All entities share one anchor, so any new event moves every window and each micro-batch
     rewrites every snapshot. ``rolling_features`` is the incremental alternative.
     """
-    run.for_each_batch(records, lambda rows, batch: refresh(rows, batch, stores, settings))
+    for_each_decoded_batch(records, run, lambda decoded, batch: refresh(decoded, batch, stores, settings))

@@ -24,6 +24,7 @@ from featureloom.settings import DEFAULTS, Settings
 from featureloom.sources.files import Location
 from featureloom.sources.stores import Stores
 from featureloom.sources.table import BatchId, Layout, Table
+from featureloom.streaming.consumer import for_each_decoded_batch
 from featureloom.streaming.runner import Handler, StreamRun
 
 UNSERVED = "unserved_events"
@@ -100,9 +101,9 @@ def watch_gaps(
         offline = serving.latest_offline(stores.history.stored())
         compared = reconciliation.compare(offline, stores.online.current(), settings)
         with cached(compared.selectExpr("entity_id", "outcome", "online.as_of_ts AS served_as_of")) as pairs:
-            arrivals = messages.valid(messages.decode(rows))
+            arrivals = messages.valid(rows)
             now = instant(newest(rows, "broker_ts"))
             gaps.upsert(advance(gaps.current().where("NOT resolved"), arrivals, pairs, now, settings), batch)
 
-    run.for_each_batch(records, check)
+    for_each_decoded_batch(records, run, check)
     return gaps.current().where("severity != 'ok'").drop("awaited_ts")
