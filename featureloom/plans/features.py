@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureloom import schemas
-from featureloom.functions.numbers import cents_half_even, money, or_zero, ratio
+from featureloom.functions.numbers import cents_half_even, money, ratio
 from featureloom.functions.times import DAY, HOUR, instant, interval, seconds_between, within
 from featureloom.operators.rows import newest
 from featureloom.schemas import ADD_TO_CART, CLICK, PAGE_VIEW, PURCHASE

@@ -17,7 +17,14 @@ from featureloom.functions.times import DAY, HOUR, MICROSECOND, floor_to, second
 from featureloom.operators.rows import literal_rows, stack
 from featureloom.operators.skew import Slices
 from featureloom.operators.spans import over_open_spans
-from featureloom.operators.timeline import AT, aggregate_by, as_of_join, slice_timelines, span_changes
+from featureloom.operators.timeline import (
+    AT,
+    accumulate,
+    aggregate_by,
+    as_of_join,
+    slice_timelines,
+    span_changes,
+)
 from featureloom.plans.features import attributable, in_windows_of, is_type, spend, window_features
 from featureloom.schemas import CLICK, PAGE_VIEW, PURCHASE
 

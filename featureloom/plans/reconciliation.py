@@ -18,7 +18,7 @@ EXAMPLES = 5
 
 
 def compare(offline: DataFrame, online: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Pair ``latest_offline`` rows with their online values and judge each pair.
+    """Pair ``latest_offline`` rows with their online values and classify each pair.
 
     ``outcome`` is missing, corrupt, mismatch or match; ``differing`` names the features at odds.
     Times and version are not compared, since equal values serve equally well.

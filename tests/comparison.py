@@ -68,3 +68,25 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     types = [[(field.name, field.type) for field in table.schema] for table in (got, wanted)]
     assert types[0] == types[1], types
     assert_same_rows(got.to_pylist(), wanted.to_pylist())
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or the sorted tuples of several."""
+    found = [tuple(row) if len(columns) > 1 else row[0] for row in rows.select(*columns).collect()]
+    return sorted(found, key=repr)
+
+
+def by_key(rows: DataFrame, key: str) -> dict:
+    found = records(rows)
+    keyed = {row[key]: row for row in found}
+    assert len(keyed) == len(found), f"{key} repeats"
+    return keyed
+
+
+def only(rows: DataFrame) -> dict:
+    (row,) = records(rows)
+    return row
+
+
+def assert_has(row: dict, **expected) -> None:
+    assert {name: row[name] for name in expected} == expected, row
