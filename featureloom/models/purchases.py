@@ -36,15 +36,16 @@ TRAINING_ENDS = 120 * HOUR
 TESTING_BEGINS = 96 * HOUR
 
 _SHRINKAGE = 0.01
+_TOLERANCE = 1e-3
 
 
-def _tamed(column: str) -> str:
-    """SQL for ``column`` with null, negative and non-finite values as 0."""
-    return f"if({column} > 0 AND {column} < double('inf'), {column}, 0)"
+def _tamed(value: str) -> str:
+    """SQL for ``value`` with null, negative and absurdly large values taken as 0."""
+    return f"if({value} BETWEEN 0 AND 1e15, {value}, 0)"
 
 
-_LOG_FEATURES = {f"log_{name}": f"log1p({_tamed(name)})" for name in NUMERIC_FEATURES}
-_LOG_IDLE_HOURS = {"log_idle_hours": f"log1p({_tamed('idle_seconds')} / 3600)"}
+_FEATURE_INPUTS = {f"log_{name}": f"log1p({_tamed(name)})" for name in NUMERIC_FEATURES}
+_IDLE_INPUT = {"log_idle_hours": f"log1p({_tamed('idle_seconds')} / 3600)"}
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,8 @@ class Evaluation:
     quality: Mapping[str, float | None]
 
 
-def _fit(examples: DataFrame, inputs: Mapping[str, str], learner: Estimator) -> PipelineModel:
-    """Fit ``learner`` to ``label`` and ``weight``, on the ``inputs`` given as SQL expressions."""
+def _fit(examples: DataFrame, inputs: Mapping[str, str], learner: Estimator, weight: str = "1D") -> PipelineModel:
+    """Fit ``learner`` to the ``label`` column. The ``inputs`` and the ``weight`` are SQL expressions."""
     # Two feather-light idle examples keep the fit defined when a label, or every row, is missing.
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1e-6 AS weight")
     derived = ", ".join(f"{expression} AS {name}" for name, expression in inputs.items())
@@ -65,11 +66,7 @@ def _fit(examples: DataFrame, inputs: Mapping[str, str], learner: Estimator) ->
         VectorAssembler(inputCols=list(inputs), outputCol="features"),
         learner.setWeightCol("weight").setRegParam(_SHRINKAGE),
     ]
-    return Pipeline(stages=stages).fit(stack(examples, prior))
-
-
-def _fit_classifier(examples: DataFrame, inputs: Mapping[str, str]) -> PipelineModel:
-    return _fit(examples.withColumn("weight", F.lit(1.0)), inputs, LogisticRegression(tol=1e-4))
+    return Pipeline(stages=stages).fit(stack(examples.withColumn("weight", F.expr(weight)), prior))
 
 
 def _score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -113,7 +110,7 @@ def _save(model: PipelineModel, evaluation: Evaluation, target: Location) -> Eva
 def train_propensity(history: DataFrame, events: DataFrame, target: Location) -> Evaluation:
     """Model the probability of a purchase within 24 hours; save model and quality under ``target``."""
     train, test = _periods(history, events, "purchased_next_24h")
-    model = _fit_classifier(train, _LOG_FEATURES | _LOG_IDLE_HOURS)
+    model = _fit(train, _FEATURE_INPUTS | _IDLE_INPUT, LogisticRegression(tol=_TOLERANCE))
     scored = _score(model, test)
     quality = _squared_errors(train, scored, "score") | {
         "roc_auc": _roc_auc(scored, "score"),
@@ -130,10 +127,11 @@ def train_spend(history: DataFrame, events: DataFrame, target: Location) -> Eval
     """
     train, test = _periods(history, events, "purchase_value_next_24h")
     sessions = _tamed("sessions_24h")
-    inputs = {"sessions": sessions, "buying_sessions": f"if(purchase_value_24h > 0, {sessions}, 0)"}
-    weighted = train.withColumn("weight", F.expr(f"1 / (1D + {sessions})"))
-    model = _fit(weighted, inputs | _LOG_IDLE_HOURS, LinearRegression(solver="normal"))
-    predicted = model.transform(test).select("entity_id", "as_of_ts", "label", "prediction")
+    inputs = {"sessions": sessions} | _IDLE_INPUT
+    model = _fit(train, inputs, LinearRegression(solver="normal"), weight=f"1 / (1D + {sessions})")
+    predicted = model.transform(test).selectExpr(
+        "entity_id", "as_of_ts", "label", "greatest(prediction, 0) AS prediction"
+    )
     return _save(model, Evaluation(predicted, _squared_errors(train, predicted, "prediction")), target)
 
 
@@ -143,7 +141,8 @@ def train_scorer(history: DataFrame, events: DataFrame, target: Location) -> Non
     snapshots = latest_per_key(final, ["entity_id", "as_of_ts"], ["write_seq"])
     labelled = with_forward_labels(snapshots, events, "as_of_ts", sample_from=final)
     examples = staged(labelled.selectExpr(*FEATURES, "purchased_next_24h AS label"))
-    _fit_classifier(examples, _LOG_FEATURES).write().overwrite().save(target.path)
+    model = _fit(examples, _FEATURE_INPUTS, LogisticRegression(tol=_TOLERANCE))
+    model.write().overwrite().save(target.path)
 
 
 def score_both_stores(

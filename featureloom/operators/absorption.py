@@ -8,20 +8,19 @@ is left of 1 bounds the error.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom import schemas
-from featureloom.operators.rows import literal_rows
+from featureloom.operators.rows import literal_rows, stack
 from featureloom.operators.skew import lookup_join
 from featureloom.sources.scratch import staged
 
 CORE_STATES = 1024
 RELATIVE_ERROR = 1e-5
 
+_ROUNDING_ERROR = 1e-12
 _CHANCES = schemas.struct(state=schemas.TEXT, win=schemas.NUMBER, loss=schemas.NUMBER)
 
 
@@ -35,40 +34,57 @@ def _expected_visits(moves: np.ndarray) -> np.ndarray:
     return visits
 
 
-@dataclass(frozen=True)
-class _Core:
-    """The busiest ``states``, and the expected ``visits`` among them before a walk leaves them."""
+def _is_in(column: str, core: list[str]) -> Column:
+    return F.col(column).isin(core)
+
 
-    states: list[str]
-    visits: np.ndarray
+def _core_visits(links: DataFrame, core: list[str]) -> np.ndarray:
+    """The expected visits among the ``core`` states before a walk leaves them."""
+    position = {state: index for index, state in enumerate(core)}
+    moves = np.zeros((len(core), len(core)))
+    for state, target, share in links.where(_is_in("state", core) & _is_in("target", core)).collect():
+        moves[position[state], position[target]] = share
+    return _expected_visits(moves)
 
-    @classmethod
-    def of(cls, states: DataFrame, links: DataFrame, size: int) -> _Core:
-        busiest = states.orderBy(F.desc("weight"), "state").select("state").limit(size)
-        names = [name for (name,) in busiest.collect()]
-        position = {name: index for index, name in enumerate(names)}
-        inside = links.where(F.col("state").isin(names) & F.col("target").isin(names))
-        moves = np.zeros((len(names), len(names)))
-        for state, target, share in inside.select("state", "target", "share").collect():
-            moves[position[state], position[target]] = share
-        return cls(names, _expected_visits(moves))
 
-    def settle(self, exits: DataFrame) -> DataFrame:
-        """Given the chances by way of moves that leave the core, add those by way of the core."""
-        member = F.col("state").isin(self.states)
-        known = {state: chances for state, *chances in exits.where(member).collect()}
-        solved = self.visits @ np.reshape([known[state] for state in self.states], (-1, 2))
-        rows = [(state, *chances) for state, chances in zip(self.states, solved.tolist())]
-        return exits.where(~member).unionByName(literal_rows(exits.sparkSession, rows, _CHANCES))
+def _settle_core(exits: DataFrame, core: list[str], visits: np.ndarray) -> DataFrame:
+    """Given the chances by way of moves that leave the core, add those by way of the core."""
+    known = {state: chances for state, *chances in exits.where(_is_in("state", core)).collect()}
+    solved = visits @ np.reshape([known[state] for state in core], (-1, 2))
+    rows = [(state, *chances) for state, chances in zip(core, solved.tolist())]
+    return stack(exits.where(~_is_in("state", core)), literal_rows(exits.sparkSession, rows, _CHANCES))
 
 
 def _one_move(direct: DataFrame, links: DataFrame, chances: DataFrame) -> DataFrame:
+    """The ``direct`` chances plus those of following one of ``links`` to a state with ``chances``."""
     targets = chances.withColumnRenamed("state", "target")
     onward = lookup_join(links, targets, ["target"], "inner").selectExpr(
         "state", "share * win AS win", "share * loss AS loss"
     )
-    by_state = direct.unionByName(onward).groupBy("state")
-    return by_state.agg(F.sum("win").alias("win"), F.sum("loss").alias("loss"))
+    return stack(direct, onward).groupBy("state").agg(F.sum("win").alias("win"), F.sum("loss").alias("loss"))
+
+
+def _bypass_corridors(direct: DataFrame, links: DataFrame, core: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Lead every link past the states outside the core that have at most one link of their own.
+
+    That adds no links and halves a chain of such states with each pass, where iterating would take
+    one pass per state of the chain.
+    """
+    while True:
+        onward = links.groupBy("state").agg(
+            F.count("*").alias("links"), F.min("target").alias("beyond"), F.sum("share").alias("through")
+        )
+        outside = direct.where(~_is_in("state", core)).join(onward, "state", "left")
+        corridors = outside.where("links IS NULL OR links = 1").selectExpr(
+            "state AS target", "beyond", "coalesce(through, 0) AS through"
+        )
+        marked = staged(lookup_join(links, corridors, ["target"]))
+        entering = marked.where("through IS NOT NULL")
+        if entering.isEmpty():
+            return direct, links
+        direct = staged(_one_move(direct, entering, direct))
+        led_past = marked.selectExpr("state", "nvl(beyond, target) AS target", "share * nvl(through, 1) AS share")
+        links = staged(led_past.where("share > 0").groupBy("state", "target").agg(F.sum("share").alias("share")))
 
 
 def win_chances(states: DataFrame, links: DataFrame, core_size: int = CORE_STATES) -> DataFrame:
@@ -80,16 +96,21 @@ def win_chances(states: DataFrame, links: DataFrame, core_size: int = CORE_STATE
         links: ``state``, ``target`` and the ``share`` of the state's moves that go there.
         core_size: The most states to solve as a matrix.
     """
-    core = _Core.of(states, links, core_size)
+    busiest = states.orderBy(F.desc("weight"), "state").select("state").limit(core_size + 1).collect()
+    core, exact = [state for (state,) in busiest[:core_size]], len(busiest) <= core_size
     direct = states.select(*_CHANCES.names)
-    outside = links.where(~(F.col("state").isin(core.states) & F.col("target").isin(core.states)))
-    chances = core.settle(direct)
-    done, winnable = outside.isEmpty(), None
+    if not exact:
+        direct, links = _bypass_corridors(direct, links, core)
+    visits = _core_visits(links, core)
+    outside = links.where(~(_is_in("state", core) & _is_in("target", core)))
+
+    chances, done, winnable = _settle_core(direct, core, visits), exact, None
     while not done:
-        chances = core.settle(staged(_one_move(direct, outside, chances)))
+        chances = _settle_core(staged(_one_move(direct, outside, chances)), core, visits)
         progress = chances.where("win > 0").selectExpr(
-            "count(*)", f"count_if(1 - win - loss > greatest({RELATIVE_ERROR} * win, 1e-14))"
+            "count(*)", f"count_if(1 - win - loss > greatest({RELATIVE_ERROR} * win, {_ROUNDING_ERROR}))"
         )
-        before, (winnable, uncertain) = winnable, progress.collect()[0]
-        done = winnable == before and not uncertain
+        previously_winnable = winnable
+        winnable, uncertain = progress.collect()[0]
+        done = winnable == previously_winnable and not uncertain
     return chances.selectExpr("state", "least(win, 1D) AS chance")

@@ -8,6 +8,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from featureloom.sources.scratch import staged
+
 # Bins are this many to each factor of e, so a bin is about 0.1% of its values wide.
 _BINS_PER_UNIT = 1024
 
@@ -43,8 +45,8 @@ def exact_quantiles(
         .select(*keys, "_bin", "_quantile", "_position")
     )
 
-    # One row per key and quantile, as many as the result has cells.
-    candidates = binned.join(F.broadcast(targets), [*keys, "_bin"])
+    # Once the targets are written Spark knows how few they are, and broadcasts them.
+    candidates = binned.join(staged(targets), [*keys, "_bin"])
     upward = Window.partitionBy(*keys, "_quantile").orderBy(value)
     reached = (
         candidates.groupBy(*keys, "_quantile", "_position", value)

@@ -17,6 +17,7 @@ from featureloom.functions.json_values import (
 from featureloom.functions.times import parse_iso
 from featureloom.operators.rows import latest_per_key
 from featureloom.settings import DEFAULTS, Settings
+from featureloom.sources.scratch import staged
 
 _WIRE_SHAPE = members(
     *schemas.EVENT_HEADER.names, metadata=members(*schemas.EVENT_DETAILS.names, "attributes")
@@ -95,8 +96,8 @@ def invalid(decoded: DataFrame) -> DataFrame:
 
 
 def once_each(records: DataFrame) -> DataFrame:
-    """Drop redeliveries: rows that repeat a partition and offset."""
-    return records.dropDuplicates(list(schemas.RECORD_KEY))
+    """Drop redeliveries: they repeat a partition and offset, and with them the whole row."""
+    return records.distinct()
 
 
 def last_arrivals(events: DataFrame) -> DataFrame:
@@ -126,8 +127,8 @@ def gate_outcomes(decoded: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 def with_halts(decoded: DataFrame) -> DataFrame:
     """Add ``halted_at``, the partition's first invalid offset, and whether the row is ``blocked``."""
     halts = invalid(decoded).groupBy("partition_id").agg(F.min("message_offset").alias("halted_at"))
-    # One row per topic partition at most, a number that the broker's configuration fixes.
-    marked = decoded.join(F.broadcast(halts), "partition_id", "left")
+    # Once the halts are written Spark knows how few they are, and broadcasts them.
+    marked = decoded.join(staged(halts), "partition_id", "left")
     return marked.withColumn("blocked", F.expr("coalesce(message_offset >= halted_at, false)"))
 
 

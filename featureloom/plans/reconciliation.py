@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.evaluation import once
+from featureloom.functions.numbers import or_zero
 from featureloom.functions.times import instant
-from featureloom.operators.rows import newest, side_by_side, stack
+from featureloom.operators.rows import newest, stack
 from featureloom.plans.history import comparable, differing
 from featureloom.plans.serving import fetch_online, latest_offline, own_entries, store_key
 from featureloom.schemas import FEATURES
 from featureloom.settings import DEFAULTS, Settings
 
+OUTCOMES = ("missing", "corrupt", "mismatch", "match")
 SPOT_CHECK_ENTITIES = 25
 EXAMPLES = 5
 
@@ -20,7 +22,7 @@ EXAMPLES = 5
 def compare(offline: DataFrame, online: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Pair ``latest_offline`` rows with their online values and classify each pair.
 
-    ``outcome`` is missing, corrupt, mismatch or match; ``differing`` names the features at odds.
+    ``outcome`` is one of :data:`OUTCOMES`; ``differing`` names the features at odds.
     Times and version are not compared, since equal values serve equally well.
     """
     outcome = (
@@ -58,21 +60,28 @@ def verdict(history: DataFrame, online: DataFrame, settings: Settings = DEFAULTS
     An entity that is absent online is no mismatch, since lookups fall back to the history.
     """
     pairs = compare(latest_offline(history), online, settings)
-    counts = pairs.selectExpr(
-        "count(*) AS checked_entities",
-        "count_if(outcome IN ('match', 'mismatch')) AS online_entities_found",
-        "count_if(outcome = 'corrupt') AS undecodable",
-        "count_if(outcome = 'mismatch') AS mismatch_count",
+    example = F.struct("entity_id", *(F.struct(*_values(side)).alias(side) for side in ("offline", "online")))
+    # Every pair is tallied under a null example, and a mismatch is listed besides. The tallies sort
+    # first, so one short top-k holds them and the examples, and the stores are read once.
+    listed = F.when(F.col("outcome") == "mismatch", F.array(F.lit(None), example))
+    tallies = pairs.select("outcome", F.explode_outer(listed).alias("example")).groupBy("example", "outcome").count()
+
+    def tally(*outcomes: str) -> Column:
+        return or_zero(F.sum(F.when(F.isnull("example") & F.col("outcome").isin(*outcomes), F.col("count"))))
+
+    totals = tallies.orderBy("example").limit(len(OUTCOMES) + EXAMPLES).agg(
+        tally(*OUTCOMES).alias("checked_entities"),
+        tally("mismatch", "match").alias("online_entities_found"),
+        tally("corrupt").alias("undecodable"),
+        tally("mismatch").alias("mismatch_count"),
+        F.slice(F.sort_array(F.collect_list("example")), 1, EXAMPLES).alias("mismatches"),
     )
-    first_few = pairs.where("outcome = 'mismatch'").orderBy("entity_id").limit(EXAMPLES)
-    sides = (F.struct(*_values(side)).alias(side) for side in ("offline", "online"))
-    examples = F.sort_array(F.collect_list(F.struct("entity_id", *sides))).alias("mismatches")
     status = F.expr(
         "CASE WHEN checked_entities = 0 THEN 'empty'"
         " WHEN online_entities_found = 0 THEN 'skipped'"
         " WHEN mismatch_count > 0 THEN 'mismatch' ELSE 'ok' END"
     )
-    return side_by_side(counts, first_few.agg(examples)).select(status.alias("status"), "*")
+    return totals.select(status.alias("status"), "*")
 
 
 def spot_check(

@@ -32,15 +32,16 @@ class Topic(Protocol):
 def _in_partition_order(messages: DataFrame, partitions: int) -> DataFrame:
     partition = F.pmod(F.xxhash64("message_key"), F.lit(partitions))
     placed = messages.withColumn("partition_id", partition)
-    return placed.sortWithinPartitions("partition_id", "emit_seq")
+    order = ["partition_id", "emit_seq"]
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files in a folder.
 
-    A message's offset is its ``emit_seq``, so a key's order holds without a shuffle and without one
-    task having to write a whole hot key.
+    A message's offset is its ``emit_seq``. Each file holds one ordered stretch of the log, so a key's
+    order holds without one task having to write all of a hot key.
     """
 
     location: Location

@@ -44,7 +44,7 @@ def _relabel(arrived: DataFrame, seen: DataFrame) -> DataFrame:
     """Labels for the requests that just ``arrived`` or that a purchase among those may concern."""
     first, last = map(instant, arrived.agg(F.min("event_ts"), F.max("event_ts")).collect()[0])
     nearby = seen.where(F.col("event_ts").between(first - interval(DAY), last + interval(DAY)))
-    requests = nearby.where("request_id IS NOT NULL").selectExpr(
+    requests = nearby.where(F.isnotnull("request_id") & (F.col("event_ts") <= last)).selectExpr(
         "request_id", "entity_id", "event_ts AS request_ts"
     )
     concerned = lookup_join(requests, arrived.select("entity_id").distinct(), ["entity_id"], "semi")

@@ -116,7 +116,8 @@ def test_the_spend_model_finds_the_big_spenders(history_and_events, medium_data,
 @pytest.mark.parametrize("train", [purchases.train_propensity, purchases.train_spend])
 def test_models_cope_with_no_training_rows_and_wild_values(spark, folder, train):
     wild = snapshot(clicks_1h=-5, purchase_value_24h=float("nan"), click_to_impression_ratio_24h=float("inf"))
-    history, events = frame(spark, "feature_snapshots", [wild]), frame(spark, "raw_events", [event("click", at(days=2))])
+    history = frame(spark, "feature_snapshots", [wild])
+    events = frame(spark, "raw_events", [event("click", at(days=2))])
     (row,) = train(history, events, folder).predictions.collect()
     assert np.isfinite(row[-1])
 

@@ -150,7 +150,8 @@ def test_audits_fall_back_to_sorting_when_runs_are_frequent(spark, awkward_data,
 def test_late_events_replace_only_the_snapshots_they_overtook(spark, stores):
     untouched = [snapshot("bob"), snapshot(feature_version="v2")]
     stores.history.append(frame(spark, "feature_snapshots", [snapshot(), *untouched]))
-    events = frame(spark, "raw_events", [event("click", at(minutes=-5), ingested_at=at(hours=1)), event(entity_id="bob")])
+    late = event("click", at(minutes=-5), ingested_at=at(hours=1))
+    events = frame(spark, "raw_events", [late, event(entity_id="bob")])
     assert_has(only(materialize.repair_late_snapshots(events, stores.history)), late_events=1, changed=True)
     stored = values(stores.history.stored(), "entity_id", "feature_version", "clicks_1h")
     assert stored == [("ann", "v1", 1), ("ann", "v2", 2), ("bob", "v1", 2)]

@@ -11,12 +11,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from featureloom.operators import absorption
 from featureloom.operators.absorption import win_chances
 from featureloom.operators.components import connected_components
 from featureloom.operators.quantiles import exact_quantiles
 from featureloom.operators.skew import Slices, lookup_join
 from featureloom.operators.spans import over_open_spans
 from featureloom.operators.timeline import accumulate, over_preceding, place_probes, slice_timelines
+from featureloom.sources.scratch import staged
 from tests.builders import table_of
 
 KEYS = ["hot"] * 6 + ["warm"] * 3 + ["a", "b", ""]
@@ -155,3 +157,17 @@ def test_win_chances_solve_the_linear_system(spark, core_size):
     chances = [chance for _, chance in sorted(found.collect())]
     assert chances == pytest.approx(np.linalg.solve(np.eye(size) - shares[:, :size], shares[:, size]), rel=1e-5)
     assert chances[hopeless] == [0.0, 0.0]
+
+
+def test_a_long_corridor_of_states_takes_few_passes(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(absorption, "staged", lambda rows: passes.append(1) or staged(rows))
+    names = [f"s{n:02d}" for n in range(40)]
+    states = [(name, 1, 0.0, 0.1) for name in names[:-1]] + [(names[-1], 1, 1.0, 0.0)]
+    found = win_chances(
+        table_of(spark, "state string, weight long, win double, loss double", states),
+        table_of(spark, "state string, target string, share double", [(*pair, 0.9) for pair in pairwise(names)]),
+        core_size=2,
+    )
+    assert [chance for _, chance in sorted(found.collect())] == pytest.approx(0.9 ** np.arange(40)[::-1])
+    assert len(passes) < 25

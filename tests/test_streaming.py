@@ -142,6 +142,7 @@ def test_either_side_of_a_label_may_arrive_first(folder, run):
     asked.deliver({"request_id": 2, "entity_id": "ann", "request_ts": NOON})
     events.deliver(event("click", at(hours=1)))
     events.deliver(event("purchase", at(days=-19), price=2.0))
+    events.deliver(event("purchase", at(hours=-1), price=9.0))
     labels = requests.label_requests(asked.stream, events.stream, folder / "labels", run)
     assert values(labels, "request_id", "purchases", "purchase_value") == [(1, 2, 3.0), (2, 1, 5.0)]
 
