@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from featureloom.functions.evaluation import once
 from featureloom.functions.times import ISO_FORMAT
 
+_OBJECT_START = r'\A\s*\{\s*["}]'
 _SEAL = uuid.uuid4().hex
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": ISO_FORMAT}
 
@@ -46,7 +47,7 @@ def with_json_object(rows: DataFrame, text: Column, name: str, shape: str = "var
     # The parser ignores whatever follows the first value. Parsing ``[text, seal]`` and finding the
     # seal in second place proves that the text was exactly one value.
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":0}}]'))
-    parsed = rows.withColumn("_sealed", F.when(text.rlike(r"\A\s*\{"), F.try_parse_json(sealed)))
+    parsed = rows.withColumn("_sealed", F.when(text.rlike(_OBJECT_START), F.try_parse_json(sealed)))
     intact = F.try_variant_get("_sealed", f"$[1].{_SEAL}", "variant").isNotNull()
     value = F.when(intact, F.try_variant_get("_sealed", "$[0]", shape))
     return parsed.withColumn(name, once(value)).drop("_sealed")
@@ -70,15 +71,16 @@ def as_string(member: Column) -> Column:
 
 def as_number(member: Column) -> Column:
     """The member as a double if it is a JSON number, else null. Nothing is coerced."""
-    is_number = F.schema_of_variant(member).rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, member.try_cast("double"))
+    # Only the text of a number casts, since a string keeps its quotes.
+    return F.to_json(member).try_cast("double")
 
 
 def as_whole_number(member: Column) -> Column:
     """The member if it is a number with a whole 64-bit value, such as ``3`` or ``3.0``."""
-    kind, whole = F.schema_of_variant(member), member.try_cast("bigint")
-    has_no_fraction = kind.rlike(r"\A(BIGINT|DECIMAL\(\d+,0\))")
-    return F.when(has_no_fraction | ((kind == "DOUBLE") & (member.try_cast("double") == whole)), whole)
+    # A number is written back without trailing zeros, unless it came with an exponent.
+    whole = member.try_cast("bigint")
+    whole_with_exponent = (F.schema_of_variant(member) == "DOUBLE") & (as_number(member) == whole)
+    return F.coalesce(F.to_json(member).try_cast("bigint"), F.when(whole_with_exponent, whole))
 
 
 def empty_object() -> Column:
