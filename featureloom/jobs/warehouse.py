@@ -65,7 +65,12 @@ def _assets(events: DataFrame, settings: Settings) -> list[_Asset]:
 
 def _definitions(settings: Settings) -> dict[str, str]:
     """File name to content for what the receiving side has to create."""
-    topic = {"name": settings.topic_path, "message_format": "json", "ordering_key_field": "entity_id"}
+    topic = {
+        "name": settings.topic_path,
+        "message_format": "json",
+        "ordering_enabled": True,
+        "ordering_key_field": "entity_id",
+    }
     return {
         "topic.json": json.dumps(topic, indent=2),
         "event_table.sql": warehouse.table_definition(

@@ -140,8 +140,9 @@ def train_scorer(history: DataFrame, events: DataFrame, target: Location) -> Non
     final = history.where(label_window_complete("as_of_ts", anchor_of(events)))
     snapshots = latest_per_key(final, ["entity_id", "as_of_ts"], ["write_seq"])
     labelled = with_forward_labels(snapshots, events, "as_of_ts", sample_from=final)
-    examples = staged(labelled.selectExpr(*FEATURES, "purchased_next_24h AS label"))
-    model = _fit(examples, _FEATURE_INPUTS, LogisticRegression(tol=_TOLERANCE))
+    # Most snapshots are of idle entities and alike, so equal examples are fitted as one weighted row.
+    examples = staged(labelled.groupBy(*NUMERIC_FEATURES, F.col("purchased_next_24h").alias("label")).count())
+    model = _fit(examples, _FEATURE_INPUTS, LogisticRegression(tol=_TOLERANCE), weight="double(count)")
     model.write().overwrite().save(target.path)
 
 

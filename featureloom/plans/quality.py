@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from featureloom import schemas
 from featureloom.functions.numbers import or_zero
@@ -225,6 +226,17 @@ def report(
     )
 
 
+def report_metrics(full_report: DataFrame) -> DataFrame:
+    """Every number of a :func:`report` as a ``section``, ``metric`` and ``value`` row, for charting."""
+    figures = [
+        f"struct('{section.name}' AS section, '{field.name}' AS metric, double({section.name}.{field.name}) AS value)"
+        for section in full_report.schema
+        for field in section.dataType
+        if isinstance(field.dataType, NumericType)
+    ]
+    return full_report.select(F.inline(F.array(*map(F.expr, figures))))
+
+
 def headlines(full_report: DataFrame) -> DataFrame:
     """The main figures of a :func:`report` as one flat row."""
     missing = " + ".join(f"validations.null_{name}_count" for name in REQUIRED_COLUMNS)

@@ -10,7 +10,7 @@ from featureloom.functions.numbers import or_zero
 from featureloom.functions.times import instant
 from featureloom.operators.rows import newest, stack
 from featureloom.plans.history import comparable, differing
-from featureloom.plans.serving import fetch_online, latest_offline, own_entries, store_key
+from featureloom.plans.serving import latest_offline, online_snapshots, own_entries, store_key
 from featureloom.schemas import FEATURES
 from featureloom.settings import DEFAULTS, Settings
 
@@ -26,16 +26,16 @@ def compare(offline: DataFrame, online: DataFrame, settings: Settings = DEFAULTS
     Times and version are not compared, since equal values serve equally well.
     """
     outcome = (
-        F.when(F.isnull("store_value"), "missing")
+        F.when(F.isnull("has_entry"), "missing")
         .when(F.isnull("online"), "corrupt")
         .when(F.array_size("differing") > 0, "mismatch")
         .otherwise("match")
     )
     return (
-        fetch_online(offline, online, settings)
+        offline.join(online_snapshots(online, settings), "entity_id", "left")
         .withColumn("differing", once(differing(F.col("offline"), F.col("online"))))
         .withColumn("outcome", outcome)
-        .drop("store_value")
+        .drop("has_entry")
     )
 
 

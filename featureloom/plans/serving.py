@@ -87,8 +87,14 @@ def latest_offline(history: DataFrame) -> DataFrame:
     return latest(history).select("entity_id", F.struct(*SNAPSHOT_FIELDS).alias("offline"))
 
 
+def online_snapshots(online: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``entity_id`` and ``online`` for each of our entries; ``has_entry`` tells corrupt from missing."""
+    decoded = with_online_snapshot(own_entries(online, settings))
+    return decoded.selectExpr("entity_id", "true AS has_entry", "online")
+
+
 def fetch_online(entities: DataFrame, online: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add each distinct entity's ``store_value`` and, decoded from it, ``online``."""
+    """Add each distinct entity's ``store_value`` and ``online``. No other entry is decoded."""
     return with_online_snapshot(entities.join(own_entries(online, settings), "entity_id", "left"))
 
 
@@ -116,8 +122,7 @@ def servable(history: DataFrame, online: DataFrame, settings: Settings = DEFAULT
     A value that decodes wins even when it is stale. Snapshots are chosen whole, so a null online
     category is never filled in from the history.
     """
-    decoded = with_online_snapshot(own_entries(online, settings)).drop("store_value")
-    both = decoded.join(latest_offline(history), "entity_id", "full")
+    both = online_snapshots(online, settings).join(latest_offline(history), "entity_id", "full")
     chosen = both.withColumn("chosen", F.coalesce("online", "offline"))
     return chosen.select("entity_id", answering_source(), "chosen.*")
 

@@ -22,16 +22,24 @@ def _with_joined_lists(report: DataFrame) -> DataFrame:
     return report.withColumns({name: F.array_join(name, ",") for name in lists})
 
 
-def quality_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write the combined health report; return its main figures as one row."""
-    report = reports.write_quality_report(
+def _written_report(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return reports.write_quality_report(
         load(spark, data_dir, "raw_events"),
         load_if_readable(spark, data_dir, "feature_snapshots"),
-        load_if_readable(spark, data_dir, "online_features"),
+        load_if_readable(spark, data_dir, "online_features", spread=True),
         scratch_folder(spark, "report"),
         settings,
     )
-    return quality.headlines(report)
+
+
+def quality_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Write the combined health report; return its main figures as one row."""
+    return quality.headlines(_written_report(spark, data_dir, settings))
+
+
+def quality_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Write the combined health report; return each of its numbers as a row, for dashboards."""
+    return quality.report_metrics(_written_report(spark, data_dir, settings))
 
 
 def store_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

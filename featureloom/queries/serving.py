@@ -13,8 +13,8 @@ from featureloom.settings import DEFAULTS, Settings
 from featureloom.sources.datasets import load, load_if_readable
 
 
-def _both_stores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load(spark, data_dir, "feature_snapshots"), load(spark, data_dir, "online_features")
+def _both_stores(spark: SparkSession, data_dir: str, *, spread: bool = False) -> tuple[DataFrame, DataFrame]:
+    return load(spark, data_dir, "feature_snapshots"), load(spark, data_dir, "online_features", spread=spread)
 
 
 def materialize_online(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -37,7 +37,7 @@ def online_read(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def feature_lookup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each request answered from the online store, or else from the offline history."""
     requests = load(spark, data_dir, "lookup_requests").select("request_id", "entity_id")
-    return serving.answer(requests, serving.servable(*_both_stores(spark, data_dir), settings))
+    return serving.answer(requests, serving.servable(*_both_stores(spark, data_dir, spread=True), settings))
 
 
 def online_repair(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -48,13 +48,13 @@ def online_repair(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def reconciliation_diffs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every entity whose online features disagree with its latest snapshot, with both sides."""
-    return reconciliation.mismatches(*_both_stores(spark, data_dir), settings)
+    return reconciliation.mismatches(*_both_stores(spark, data_dir, spread=True), settings)
 
 
 def reconciliation_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One verdict on whether the online store agrees with the history, over all entities."""
     history = load_if_readable(spark, data_dir, "feature_snapshots")
-    online = load_if_readable(spark, data_dir, "online_features")
+    online = load_if_readable(spark, data_dir, "online_features", spread=True)
     return reports.reconcile(spark, history, online, settings).selectExpr(
         "* EXCEPT (mismatches)", "array_join(mismatches.entity_id, '|') AS example_entities"
     )

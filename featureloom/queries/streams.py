@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featureloom.plans import serving
 from featureloom.plans.features import INPUT_COLUMNS
-from featureloom.queries.workspace import event_stream, message_stream, scratch_stores
+from featureloom.queries.workspace import event_stream, message_stream, request_stream, scratch_stores
 from featureloom.settings import DEFAULTS, Settings
 from featureloom.sources.datasets import load
 from featureloom.sources.files import Location
 from featureloom.sources.replay import replay
 from featureloom.sources.scratch import scratch_folder
+from featureloom.sources.stores import OnlineStore
 from featureloom.streaming import aggregates, consumer, requests
 from featureloom.streaming.gap_alerts import watch_gaps
 from featureloom.streaming.hot_entities import hot_entities
@@ -22,13 +23,10 @@ from featureloom.streaming.runner import StreamRun
 from featureloom.streaming.topic_quality import monitor_topic
 
 
-def _target_and_run(spark: SparkSession) -> tuple[Location, StreamRun]:
+def _target_and_run(spark: SparkSession, *, keyed_state: bool = False) -> tuple[Location, StreamRun]:
     folder = scratch_folder(spark, "stream")
-    return folder / "output", StreamRun(folder / "checkpoint")
-
-
-def _request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(load(spark, data_dir, "lookup_requests"), "request_id")
+    one_per_core = spark.sparkContext.defaultParallelism if keyed_state else None
+    return folder / "output", StreamRun(folder / "checkpoint", state_partitions=one_per_core)
 
 
 def stream_materialize(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -58,14 +56,14 @@ def stream_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per entity, revised as late events come in."""
-    events = event_stream(spark, data_dir, "entity_id", "event_type", "event_ts", "price")
-    return aggregates.daily_totals(events, *_target_and_run(spark))
+    stored = load(spark, data_dir, "raw_events").select("entity_id", "event_type", "event_ts", "price", "ingested_at")
+    return aggregates.daily_totals(replay(stored, "ingested_at"), *_target_and_run(spark, keyed_state=True))
 
 
 def stream_category_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity per category in hour-long windows that start every 15 minutes."""
     events = event_stream(spark, data_dir, "category", "event_type", "event_ts", "price")
-    return aggregates.category_windows(events, *_target_and_run(spark))
+    return aggregates.category_windows(events, *_target_and_run(spark, keyed_state=True))
 
 
 def approx_hot_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,22 +73,22 @@ def approx_hot_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_online_publish(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed an empty online store from the offline writes; return its entries, also parsed."""
-    stores = scratch_stores(spark, data_dir)
-    writes = replay(load(spark, data_dir, "feature_snapshots"), "write_seq")
-    aggregates.publish_online(writes, stores.online, StreamRun(stores.checkpoint("publish")), settings)
-    parsed = stores.online.current().withColumn("snapshot", serving.written_snapshot())
+    target, run = _target_and_run(spark, keyed_state=True)
+    online = OnlineStore(target)
+    aggregates.publish_online(replay(load(spark, data_dir, "feature_snapshots"), "write_seq"), online, run, settings)
+    parsed = online.current().withColumn("snapshot", serving.written_snapshot())
     return parsed.select("store_key", "store_value", "snapshot.*")
 
 
 def stream_feature_lookup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Answer the stream of requests; return how many each store answered per hour."""
-    history, online = load(spark, data_dir, "feature_snapshots"), load(spark, data_dir, "online_features")
-    served = serving.servable(history, online, settings)
-    answers = requests.answer_requests(_request_stream(spark, data_dir), served, *_target_and_run(spark))
+    online = load(spark, data_dir, "online_features", spread=True)
+    served = serving.servable(load(spark, data_dir, "feature_snapshots"), online, settings)
+    answers = requests.answer_requests(request_stream(spark, data_dir), served, *_target_and_run(spark))
     return serving.hourly_sources(answers)
 
 
 def stream_request_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with the purchases that followed it within 24 hours, from two streams."""
     events = event_stream(spark, data_dir, "entity_id", "event_type", "event_ts", "price")
-    return requests.label_requests(_request_stream(spark, data_dir), events, *_target_and_run(spark))
+    return requests.label_requests(request_stream(spark, data_dir), events, *_target_and_run(spark))

@@ -1,4 +1,4 @@
-"""Private stores in scratch space, on which queries run the jobs that write."""
+"""What queries run their jobs on: private stores in scratch space, and input tables as streams."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from featureloom.jobs.workflows import import_tables
-from featureloom.sources.datasets import load
-from featureloom.sources.replay import replay
+from featureloom.sources.replay import stream_table
 from featureloom.sources.scratch import scratch_folder
 from featureloom.sources.stores import Stores
 
@@ -23,10 +22,15 @@ def scratch_stores(spark: SparkSession, data_dir: str, *copied: str) -> Stores:
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic backlog as a stream of several micro-batches, in the order the broker took it."""
-    return replay(load(spark, data_dir, "event_messages"), "broker_ts")
+    """The topic backlog as a stream of several micro-batches."""
+    return stream_table(spark, data_dir, "event_messages", "broker_ts")
 
 
 def event_stream(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """These ``columns`` of the stored events as a stream, in the order of their ingestion."""
-    return replay(load(spark, data_dir, "raw_events").select(*columns, "ingested_at"), "ingested_at")
+    """These ``columns`` of the stored events as a stream of several micro-batches."""
+    return stream_table(spark, data_dir, "raw_events", "ingested_at", *columns)
+
+
+def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookup requests as a stream of several micro-batches."""
+    return stream_table(spark, data_dir, "lookup_requests", "request_id")

@@ -24,7 +24,8 @@ TABLES = {
 _BYTES_TO_FILL_A_CORE = 8 << 20
 
 
-def _locate(spark: SparkSession, data_dir: str, name: str) -> Location:
+def locate(spark: SparkSession, data_dir: str, name: str) -> Location:
+    """Where a table lies, or would lie. The data folder itself must exist."""
     folder = Location(spark, data_dir)
     if not folder.exists():
         raise FileNotFoundError(data_dir)
@@ -37,7 +38,7 @@ def load(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False)
     ``spread`` is for work that costs much more than reading, such as parsing JSON: a table too
     small to give every core a file split is dealt out over the cores. Larger ones are left alone.
     """
-    table = _locate(spark, data_dir, name)
+    table = locate(spark, data_dir, name)
     if not table.exists():
         return literal_rows(spark, [], TABLES[name])
     rows = spark.read.schema(TABLES[name]).parquet(table.path)
@@ -45,10 +46,10 @@ def load(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False)
     return rows.repartition(cores) if spread and table.size() < cores * _BYTES_TO_FILL_A_CORE else rows
 
 
-def load_if_readable(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+def load_if_readable(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame | None:
     """Like :func:`load`, but None if the table is missing, is not Parquet or lacks columns."""
     try:
-        found = spark.read.parquet(_locate(spark, data_dir, name).path).columns
+        found = spark.read.parquet(locate(spark, data_dir, name).path).columns
     except (PySparkException, Py4JJavaError):
         return None
-    return load(spark, data_dir, name) if set(TABLES[name].names) <= set(found) else None
+    return load(spark, data_dir, name, spread=spread) if set(TABLES[name].names) <= set(found) else None

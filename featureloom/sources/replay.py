@@ -2,34 +2,53 @@
 
 from __future__ import annotations
 
+import math
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from featureloom.sources.datasets import TABLES, load, locate
+from featureloom.sources.files import Location
 from featureloom.sources.scratch import scratch_folder
 
+BATCHES = 3
+
 _MIN_FILES_PER_BATCH = 4
 
 
-def replay(rows: DataFrame, order: str, batches: int = 3) -> DataFrame:
-    """The ``rows`` of a file scan as a stream of about ``batches`` equal micro-batches along ``order``.
+def _file_stream(folder: Location, schema: StructType, files: int) -> DataFrame:
+    reader = folder.spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", max(1, math.ceil(files / BATCHES))).parquet(folder.path)
 
-    A batch has as many files as the table has splits, so it is read with the same parallelism.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
-    files_per_batch = max(rows.rdd.getNumPartitions(), _MIN_FILES_PER_BATCH)
+
+def replay(rows: DataFrame, order: str) -> DataFrame:
+    """The ``rows`` of a file scan as a stream of a few equal micro-batches that follow ``order``."""
+    folder = scratch_folder(rows.sparkSession, "replay")
+    splits, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    wanted = max(splits, BATCHES * max(min(splits, cores), _MIN_FILES_PER_BATCH))
     # The input split breaks ties, so that any number of equal rows still spread over many files.
-    placed = rows.withColumn("_split", F.spark_partition_id())
-    ranges = placed.repartitionByRange(batches * files_per_batch, order, "_split").drop("_split")
-    ranges.write.mode("append").parquet(folder.path)
+    ranges = rows.withColumn("_split", F.spark_partition_id()).repartitionByRange(wanted, order, "_split")
+    ranges.drop("_split").write.mode("append").parquet(folder.path)
 
     # The file source goes by modification time, but the range of a file shows only in its name.
     files = folder.names("part-")
     now = int(time.time() * 1000)
     for age, name in enumerate(reversed(files)):
         (folder / name).set_modified(now - age)
-    per_trigger = max(1, -(-len(files) // batches))
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_trigger)
-    return reader.parquet(folder.path)
+    return _file_stream(folder, rows.schema, len(files))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, order: str, *columns: str) -> DataFrame:
+    """An input table, or just ``order`` and these ``columns``, as a stream of a few micro-batches.
+
+    A table of many files is streamed where it lies, oldest files first. One of too few files to
+    divide is first rewritten along ``order``.
+    """
+    rows = load(spark, data_dir, name)
+    selected = [order, *columns] if columns else rows.columns
+    files = len(rows.inputFiles())
+    if files >= BATCHES * _MIN_FILES_PER_BATCH:
+        return _file_stream(locate(spark, data_dir, name), TABLES[name], files).select(*selected)
+    return replay(rows.select(*selected), order)

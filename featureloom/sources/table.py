@@ -123,9 +123,9 @@ class Table:
         return batch is not None and self._manifest().batches.get(batch.stream, -1) >= batch.number
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> DataFrame:
-        """Add ``rows`` and return them as written. A replayed ``batch`` adds and returns nothing."""
+        """Add ``rows`` and return them as written. A replayed ``batch`` is returned but not added."""
         if self.has_taken(batch):
-            return self._scan([]).drop(_COMMIT)
+            return rows
         before = self._manifest()
         commit, written = self._write(rows, by_date=self.layout.key_fixes_date)
         self._publish(commit, replace(before, appended=before.appended + written), batch)

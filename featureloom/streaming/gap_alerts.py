@@ -16,12 +16,13 @@ from pyspark.sql.types import BooleanType
 
 from featureloom import schemas
 from featureloom.functions.times import instant, seconds_between
-from featureloom.operators.rows import cached, newest, stack
+from featureloom.operators.rows import newest, stack
 from featureloom.plans import messages, reconciliation, serving
 from featureloom.plans.quality import lag_status
 from featureloom.schemas import NUMBER, TEXT, TIME
 from featureloom.settings import DEFAULTS, Settings
 from featureloom.sources.files import Location
+from featureloom.sources.scratch import staged
 from featureloom.sources.stores import Stores
 from featureloom.sources.table import BatchId, Layout, Table
 from featureloom.streaming.consumer import for_each_decoded_batch
@@ -100,10 +101,9 @@ def watch_gaps(
             updater(rows, batch)
         offline = serving.latest_offline(stores.history.stored())
         compared = reconciliation.compare(offline, stores.online.current(), settings)
-        with cached(compared.selectExpr("entity_id", "outcome", "online.as_of_ts AS served_as_of")) as pairs:
-            arrivals = messages.valid(rows)
-            now = instant(newest(rows, "broker_ts"))
-            gaps.upsert(advance(gaps.current().where("NOT resolved"), arrivals, pairs, now, settings), batch)
+        pairs = staged(compared.selectExpr("entity_id", "outcome", "online.as_of_ts AS served_as_of"))
+        open_gaps, now = gaps.current().where("NOT resolved"), instant(newest(rows, "broker_ts"))
+        gaps.upsert(advance(open_gaps, messages.valid(rows), pairs, now, settings), batch)
 
     for_each_decoded_batch(records, run, check)
     return gaps.current().where("severity != 'ok'").drop("awaited_ts")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from featureloom.sources.files import Location
 from featureloom.sources.table import BatchId
@@ -16,13 +17,21 @@ Handler = Callable[[DataFrame, BatchId], None]
 _POLL_SECONDS = 0.05
 
 
-def _run_one_batch(writer: DataStreamWriter) -> None:
-    """Run the next micro-batch, if there is one, and stop between batches.
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    setting = "spark.sql.shuffle.partitions"
+    if count is None:
+        yield
+        return
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
-    The once-trigger would ignore the source's batch size. A timed trigger fires at once and then,
-    with an interval like this, never again.
-    """
-    query = writer.trigger(processingTime="36500 days").start()
+
+def _stop_when_waiting(query: StreamingQuery) -> None:
     try:
         while not query.status["message"].startswith("Waiting"):
             if query.awaitTermination(_POLL_SECONDS):
@@ -39,11 +48,14 @@ class StreamRun:
         checkpoint: Where position and state are kept; the next run continues from there.
         every: Keep running, with a micro-batch at this interval, such as ``"30 seconds"``.
         limit: Stop early, at the end of the micro-batch that brings the rows read to this many.
+        state_partitions: Into how many stores Spark splits a job's state, if not into the session's
+            shuffle partitions. The first run fixes it, and each costs a commit per micro-batch.
     """
 
     checkpoint: Location
     every: str | None = None
     limit: int | None = None
+    state_partitions: int | None = None
 
     def for_each_batch(self, stream: DataFrame, handle: Handler, mode: str = "append") -> None:
         """Pass each micro-batch to ``handle``, which may see the last one again after a crash."""
@@ -56,14 +68,19 @@ class StreamRun:
             if self.limit is not None:
                 sizes.append(rows.count())
 
-        writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
-        writer = writer.option("checkpointLocation", self.checkpoint.path)
+        def start(**trigger: object) -> StreamingQuery:
+            writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
+            # A query copies the session's settings as it starts.
+            with _shuffle_partitions(stream.sparkSession, self.state_partitions):
+                return writer.start(checkpointLocation=self.checkpoint.path)
+
         if self.limit is None:
-            trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-            writer.trigger(**trigger).start().awaitTermination()
+            query = start(processingTime=self.every) if self.every else start(availableNow=True)
+            query.awaitTermination()
             return
         while sum(sizes) < self.limit:
             batches_before = len(sizes)
-            _run_one_batch(writer)
+            # The once-trigger would ignore the source's batch size. This one also fires only once.
+            _stop_when_waiting(start(processingTime="36500 days"))
             if len(sizes) == batches_before:
                 return

@@ -13,7 +13,6 @@ from pyspark.sql.types import BooleanType
 
 from featureloom import schemas
 from featureloom.functions.times import hour_start, instant, seconds_between
-from featureloom.operators.rows import cached
 from featureloom.plans import messages
 from featureloom.schemas import COUNT, TEXT, TIME
 from featureloom.settings import DEFAULTS, Settings
@@ -73,9 +72,8 @@ def monitor_topic(
     judged = messages.decode(records).select(hour, *schemas.RECORD_KEY, *_faults(settings))
 
     def update(rows: DataFrame, batch: BatchId) -> None:
-        with cached(rows.groupBy(*rows.columns).agg(F.count("*").alias("deliveries"))) as entries:
-            ledger.append(entries, batch)
-            touched = [instant(start) for (start,) in entries.select("hour_start").distinct().collect()]
+        entries = ledger.append(rows.groupBy(*rows.columns).agg(F.count("*").alias("deliveries")), batch)
+        touched = [instant(start) for (start,) in entries.select("hour_start").distinct().collect()]
         hours.upsert(_by_hour(ledger.stored().where(F.col("hour_start").isin(touched))), batch)
 
     run.for_each_batch(judged, update)

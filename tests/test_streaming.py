@@ -10,7 +10,7 @@ from featureloom.jobs.ingest import Consumed
 from featureloom.jobs.materialize import repair_online
 from featureloom.plans import serving
 from featureloom.sources.datasets import TABLES
-from featureloom.sources.replay import replay
+from featureloom.sources.replay import replay, stream_table
 from featureloom.streaming import aggregates, consumer, requests
 from featureloom.streaming.gap_alerts import watch_gaps
 from featureloom.streaming.hot_entities import hot_entities
@@ -57,6 +57,16 @@ def test_replay_delivers_every_row_in_order_of_batches(spark, run):
     assert sum(batches, []) == list(range(300))
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, folder, run):
+    table = folder / "lookup_requests.parquet"
+    spark.range(0, 60, numPartitions=12).selectExpr("id AS request_id").write.parquet(table.path)
+    stream = stream_table(spark, folder.path, "lookup_requests", "request_id")
+    batches = []
+    run.for_each_batch(stream.selectExpr("input_file_name() AS file"), lambda rows, _: batches.append(rows.collect()))
+    assert list(map(len, batches)) == [20, 20, 20]
+    assert all(table.path in row.file for batch in batches for row in batch)
+
+
 def test_the_consumer_stops_resumes_and_absorbs_a_replay(folder, stores, run):
     feed = Feed(folder, "event_messages")
     older, newer = message(payload(event_id="x", price=1)), message(payload(event_id="x", price=2))
