@@ -13,7 +13,8 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+
+LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
 # Session setting: a key is not split into slices of fewer rows than this.
 MIN_SLICE_ROWS = "spark.featureloom.minSliceRows"
@@ -29,12 +30,17 @@ def _slices_for_parallelism(rows: DataFrame) -> int:
     return _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *keys])})"
+
+
+def scatter() -> Column:
+    """A stand-in for a hash of the row when measuring: as evenly spread, but it reads no column."""
+    return F.xxhash64(F.monotonically_increasing_id())
 
 
 def _position(keys: Sequence[str], order: Sequence[Column]) -> list[Column]:
-    return [part.alias(f"_{i}") for i, part in enumerate([_key_hash(keys), *order])]
+    return [part.alias(f"_{i}") for i, part in enumerate([F.expr(_key_hash(keys)), *order])]
 
 
 @dataclass(frozen=True)
@@ -53,7 +59,7 @@ class Slices:
     keys: tuple[str, ...]
     count: int
     cuts: tuple[tuple, ...] = ()
-    position_type: StructType | None = None
+    position_type: str = ""
 
     @classmethod
     def uncut(cls, rows: DataFrame, keys: Sequence[str], total: int) -> Slices:
@@ -77,25 +83,22 @@ class Slices:
         marks = sorted(map(tuple, sample.collect()))[::stride]
         # A key that spans two consecutive marks fills at least one whole slice.
         cuts = {mark for earlier, mark in pairwise(marks) if earlier[0] == mark[0]}
-        return replace(uncut, cuts=tuple(sorted(cuts)), position_type=sample.schema)
+        return replace(uncut, cuts=tuple(sorted(cuts)), position_type=sample.schema.simpleString())
 
     @property
     def is_hot(self) -> Column:
         """Whether a row's key is one of those that are split."""
-        if not self.cuts:
-            return F.lit(False)
-        return _key_hash(self.keys).isin(sorted({cut[0] for cut in self.cuts}))
+        hashes = ", ".join(f"{key_hash}L" for key_hash in sorted({cut[0] for cut in self.cuts}))
+        return F.expr(f"{_key_hash(self.keys)} IN ({hashes})" if self.cuts else "false")
 
     def assign(self, rows: DataFrame, name: str, *order: Column) -> DataFrame:
         """Add a row's slice as column ``name``: 0 for an ordinary key, else rising with ``order``."""
         if not self.cuts:
             return rows.withColumn(name, F.lit(0))
-        named = [dict(zip(self.position_type.names, cut)) for cut in self.cuts]
-        searching = rows.select(
-            "*",
-            F.from_json(F.lit(json.dumps(named)), ArrayType(self.position_type)).alias("_cuts"),
-            F.when(self.is_hot, F.struct(*_position(self.keys, order))).alias("_position"),
-            F.lit(0).alias(name),
+        cuts = json.dumps([{f"_{i}": part for i, part in enumerate(cut)} for cut in self.cuts])
+        position = F.when(self.is_hot, F.struct(*_position(self.keys, order))).cast(self.position_type)
+        searching = rows.withColumns(
+            {"_cuts": F.from_json(F.lit(cuts), f"array<{self.position_type}>"), "_position": position, name: F.lit(0)}
         )
         # A binary search for the number of cuts at or before the position, one bit per projection.
         for bit in reversed(range(len(self.cuts).bit_length())):
@@ -110,15 +113,14 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``table`` with one row per key.
 
-    The rows of a hot key are salted over all shuffle partitions, and only that key's row of
-    ``table`` is replicated. Adaptive execution cannot do this when ``table`` comes straight from
-    an aggregation, which is the usual case here. ``how`` may be any join that keeps only matches
-    or rows of the left side.
+    Each hot key gets as many salts as it has slices' worth of rows, and only its row of ``table`` is
+    replicated. Adaptive execution cannot split a key when ``table`` comes straight from an
+    aggregation, which is the usual case here. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
-    slices = Slices.measure(rows, keys)
+    slices = Slices.measure(rows, keys, [scatter()])
     if not slices.cuts:
         return rows.join(table, list(keys), how)
-    salts = F.when(slices.is_hot, _slices_for_parallelism(rows)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = slices.assign(rows, "_salt", F.xxhash64(*rows.columns))
+    ranged = slices.assign(slices.assign(table, "_salt", F.lit(LOWEST)), "_last_salt", F.lit(HIGHEST))
+    replicated = ranged.withColumn("_salt", F.explode(F.sequence("_salt", "_last_salt"))).drop("_last_salt")
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")

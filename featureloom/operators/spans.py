@@ -21,18 +21,8 @@ from pyspark.sql import functions as F
 
 from featureloom import schemas
 from featureloom.operators.rows import stack
-from featureloom.operators.skew import Slices
-from featureloom.operators.timeline import (
-    AT,
-    BEGINNING,
-    END,
-    IS_PROBE,
-    SLICE,
-    Aggregates,
-    aggregate_by,
-    merge_crowds,
-    place_probes,
-)
+from featureloom.operators.skew import HIGHEST, LOWEST, Slices
+from featureloom.operators.timeline import AT, IS_PROBE, SLICE, Aggregates, aggregate_by, merge_crowds, place_probes
 
 # Ship the array functions with the task, so that workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -129,8 +119,8 @@ def _place_spans(spans: DataFrame, merges: Aggregates, slices: Slices) -> DataFr
     if not slices.cuts:
         return spans.withColumn(SLICE, F.lit(0))
     merged = merge_crowds(spans, ["start", "end"], merges, slices)
-    reach = slices.assign(merged, "_from", F.col("start"), F.lit(BEGINNING))
-    reach = slices.assign(reach, "_to", F.col("end"), F.lit(END))
+    reach = slices.assign(merged, "_from", F.col("start"), F.lit(LOWEST))
+    reach = slices.assign(reach, "_to", F.col("end"), F.lit(HIGHEST))
     edges = reach.withColumn(SLICE, F.expr("explode(if(_from = _to, array(_from), array(_from, _to)))"))
 
     passing = aggregate_by(reach.where(slices.is_hot), [*slices.keys, "value", "_from", "_to"], merges)
@@ -139,7 +129,7 @@ def _place_spans(spans: DataFrame, merges: Aggregates, slices: Slices) -> DataFr
         SLICE, F.expr("explode(if(_to - _from > 1, sequence(_from + 1, _to - 1), NULL))")
     )
     throughout = aggregate_by(between, [*slices.keys, "value", SLICE], merges)
-    return stack(edges.drop("_from", "_to"), throughout.withColumns({"start": F.lit(BEGINNING), "end": F.lit(END)}))
+    return stack(edges.drop("_from", "_to"), throughout.withColumns({"start": F.lit(LOWEST), "end": F.lit(HIGHEST)}))
 
 
 def over_open_spans(probes: DataFrame, spans: DataFrame, amounts: Sequence[str], slices: Slices) -> DataFrame:

@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.times import to_micros
 from featureloom.operators.rows import stack
-from featureloom.operators.skew import Slices
+from featureloom.operators.skew import HIGHEST, LOWEST, Slices, scatter
 
 AT = "_at"
 SLICE = "_slice"
 IS_PROBE = "_is_probe"
-BEGINNING, END = -(2**63), 2**63 - 1
 
 # Column name to an aggregate that can be applied again to its own results: sum, min or max.
 Aggregates = Mapping[str, Callable[[str], Column]]
@@ -40,22 +39,22 @@ def _running(aggregates: Aggregates, window: WindowSpec) -> dict[str, Column]:
     return {name: aggregate(name).over(window) for name, aggregate in aggregates.items()}
 
 
-def _probe_order(probes: DataFrame) -> list[Column]:
-    """Time, then a hash of the row, so that even the probes of one instant can be cut apart."""
-    time = F.coalesce(AT, F.lit(BEGINNING))
-    return [time.alias(AT), F.xxhash64(*probes.columns).alias("_spread")]
+def _time_or_lowest() -> Column:
+    return F.coalesce(AT, F.lit(LOWEST))
 
 
 def slice_timelines(keys: Sequence[str], *parts: DataFrame) -> Slices:
-    """Slices that balance the timelines made of the probes and changes in ``parts``."""
-    points = stack(*(part.select(*keys, AT) for part in parts))
-    numbered = points.withColumn("_row", F.monotonically_increasing_id())
-    return Slices.measure(numbered, keys, _probe_order(numbered))
+    """Slices that balance the timelines made of the probes and changes in ``parts``.
+
+    They are cut by time and then by a hash, so that even the probes of one instant can be parted.
+    """
+    return Slices.measure(stack(*(part.select(*keys, AT) for part in parts)), keys, [_time_or_lowest(), scatter()])
 
 
 def place_probes(probes: DataFrame, slices: Slices) -> DataFrame:
     """Mark ``probes`` as such and give each its slice."""
-    return slices.assign(probes, SLICE, *_probe_order(probes)).withColumn(IS_PROBE, F.lit(True))
+    placed = slices.assign(probes, SLICE, _time_or_lowest(), F.xxhash64(*probes.columns))
+    return placed.withColumn(IS_PROBE, F.lit(True))
 
 
 def merge_crowds(rows: DataFrame, times: Sequence[str], aggregates: Aggregates, slices: Slices) -> DataFrame:
@@ -73,12 +72,12 @@ def _openings(placed: DataFrame, aggregates: Aggregates, slices: Slices) -> Data
     so_far = Window.partitionBy(*slices.keys).orderBy(SLICE)
     totals = aggregate_by(placed.where(slices.is_hot), [*slices.keys, SLICE], aggregates)
     return (
-        slices.assign(totals, "_last", F.lit(END), F.lit(END))
+        slices.assign(totals, "_last", F.lit(HIGHEST), F.lit(HIGHEST))
         .withColumns(_running(aggregates, so_far))
         .withColumn("_until", F.coalesce(F.lead(SLICE).over(so_far), "_last"))
         .where(F.col("_until") > F.col(SLICE))
         .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, "_until")))
-        .select(*slices.keys, SLICE, F.lit(BEGINNING).alias(AT), *aggregates)
+        .select(*slices.keys, SLICE, F.lit(LOWEST).alias(AT), *aggregates)
     )
 
 
@@ -98,7 +97,7 @@ def accumulate(
     changes = changes.select(*keys, AT, *aggregates)
     slices = slices or slice_timelines(keys, probes, changes)
     # A change goes to the first of the slices that hold probes of its instant.
-    placed = slices.assign(merge_crowds(changes, [AT], aggregates, slices), SLICE, F.col(AT), F.lit(BEGINNING))
+    placed = slices.assign(merge_crowds(changes, [AT], aggregates, slices), SLICE, F.col(AT), F.lit(LOWEST))
     if slices.cuts:
         placed = stack(placed, _openings(placed, aggregates, slices))
     return (

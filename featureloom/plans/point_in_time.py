@@ -27,6 +27,7 @@ from featureloom.operators.timeline import (
 )
 from featureloom.plans.features import attributable, in_windows_of, is_type, spend, window_features
 from featureloom.schemas import CLICK, PAGE_VIEW, PURCHASE
+from featureloom.sources.scratch import staged
 
 ENTITY = ["entity_id"]
 HOUR_MICROS, DAY_MICROS = HOUR // MICROSECOND, DAY // MICROSECOND
@@ -140,9 +141,9 @@ def features_at_anchors(probes: DataFrame, events: DataFrame, anchors: DataFrame
     per_day = Counter(as_of.date() for (as_of,) in listed)
     if len(listed) > _MAX_LISTED_ANCHORS or max(per_day.values(), default=0) > MAX_ANCHORS_PER_DAY:
         times = attributable(events).selectExpr("entity_id", "event_ts AS last")
-        latest = as_of_join(features_at(probes, events, "as_of_ts"), times, ENTITY, "as_of_ts", ["last"])
-        in_window = within(F.col("last"), F.col("as_of_ts"), DAY)
-        features = latest.withColumn("last_in_window_ts", F.when(in_window, F.col("last")))
+        with_last = staged(as_of_join(probes, times, ENTITY, "as_of_ts", ["last"]))
+        last_in_window = F.when(within(F.col("last"), F.col("as_of_ts"), DAY), F.col("last"))
+        features = features_at(with_last, events, "as_of_ts").withColumn("last_in_window_ts", last_in_window)
     else:
         runs = literal_rows(events.sparkSession, listed, schemas.struct(as_of_ts=schemas.TIME))
         active = window_features(in_windows_of(attributable(events), runs))

@@ -14,6 +14,8 @@ _TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The jobs generate more distinct classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Arrow batches stay limited in rows. Limiting their bytes too has them measured after every row.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

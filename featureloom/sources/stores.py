@@ -37,7 +37,8 @@ class EventStore(Table):
 
     def __init__(self, location: Location) -> None:
         schema = schemas.struct(schemas.INGESTED_EVENT, PROVENANCE)
-        layout = Layout(schema, ["event_id"], PROVENANCE.names, EVENT_DATES, EVENT_CLUSTER)
+        # Corrections can touch any date, so compacting this store is costly and done rarely.
+        layout = Layout(schema, ["event_id"], PROVENANCE.names, EVENT_DATES, EVENT_CLUSTER, max_appends=1024)
         super().__init__(location, layout)
 
     def seed(self, events: DataFrame) -> None:

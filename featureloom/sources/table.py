@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from itertools import filterfalse
+from itertools import chain, filterfalse
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -26,7 +26,6 @@ from featureloom.sources.files import Location
 _COMMIT = "commit"
 _MANIFEST = "_manifest.json"
 _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
-_UPSERTS_PER_COMPACTION = 16
 
 
 class BatchId(NamedTuple):
@@ -57,6 +56,7 @@ class Layout:
         precedence: Of rows that share a key, the greatest by these wins, then the last written.
         dates: How it is partitioned, if at all.
         cluster: The order of rows within files, which lets filters skip row groups.
+        max_appends: How many appends may pile up before the next one compacts the table first.
     """
 
     schema: StructType
@@ -64,6 +64,7 @@ class Layout:
     precedence: Sequence[str] = ()
     dates: Dates | None = None
     cluster: Sequence[str] = ()
+    max_appends: int = 16
 
     @property
     def key_fixes_date(self) -> bool:
@@ -73,13 +74,18 @@ class Layout:
 
 @dataclass(frozen=True)
 class _Manifest:
-    """Folders with one row per key, folders appended since, and each stream's last batch."""
+    """As of ``commit``: folders with one row per key, folders appended since, each stream's last batch."""
 
+    commit: str | None = None
     settled: list[str] = field(default_factory=list)
     appended: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer changed a table during a write, which was therefore abandoned."""
+
+
 def _commit_of(folder: str) -> str:
     return folder.partition("/")[0]
 
@@ -127,15 +133,18 @@ class Table:
         if self.has_taken(batch):
             return rows
         before = self._manifest()
+        if len(set(map(_commit_of, before.appended))) >= self.layout.max_appends:
+            self.compact()
+            before = self._manifest()
         commit, written = self._write(rows, by_date=self.layout.key_fixes_date)
         self._publish(commit, replace(before, appended=before.appended + written), batch)
         return self._scan(written).drop(_COMMIT)
 
     def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        """Let ``rows`` compete for their keys. Writes only them, and compacts now and then."""
+        """Let ``rows`` compete for their keys. Only they are written; readers pick the winners."""
+        if not self.layout.key:
+            raise ValueError(f"{self.location.path} has no key to upsert by")
         self.append(rows, batch)
-        if len(set(map(_commit_of, self._manifest().appended))) >= _UPSERTS_PER_COMPACTION:
-            self.compact()
 
     def overwrite(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Make ``rows``, which must have distinct keys, the whole table, unless this is a replay."""
@@ -156,24 +165,27 @@ class Table:
         return self._scan(written).drop(_COMMIT)
 
     def compact(self) -> None:
-        """Leave one stored row per key, rewriting only the dates that appended rows affect."""
+        """Leave one stored row per key, rewriting only the dates that appended rows affect.
+
+        In a log without a key this merely gathers the appended rows into one folder.
+        """
         before = self._manifest()
         if not before.appended:
             return
-        dates = self._affected_dates(before)
+        dates = self._affected_dates(before) if self.layout.key else set()
         affected = [folder for folder in before.settled if _date_of(folder) in dates]
         commit, written = self._write(self._resolve(affected, before.appended))
         settled = _without_dates(before.settled, dates) + written
         self._publish(commit, replace(before, settled=settled, appended=[]))
 
     def superseded(self) -> list[str]:
-        """Paths of the commits that the table no longer needs, once running readers are done."""
+        """Paths of the folders that the table no longer needs, once running readers are done."""
         manifest = self._manifest()
-        live = set(map(_commit_of, manifest.settled + manifest.appended))
-        commits = self._commits()
-        latest = self._latest_commit()
-        older = commits[: commits.index(latest)] if latest else []
-        return [(self.location / commit).path for commit in older if commit not in live]
+        live = set(manifest.settled + manifest.appended)
+        in_use = set(map(_commit_of, live))
+        older = [commit for commit in self._commits() if commit < (manifest.commit or "")]
+        folders = chain.from_iterable(self._date_folders(commit) if commit in in_use else [commit] for commit in older)
+        return [(self.location / folder).path for folder in folders if folder not in live]
 
     def _affected_dates(self, manifest: _Manifest) -> set[str]:
         """The dates of the appended rows and of the settled rows that they may replace."""
@@ -187,8 +199,8 @@ class Table:
 
     def _resolve(self, settled: list[str], appended: list[str]) -> DataFrame:
         """Pick winners among the appended keys only; the other settled rows pass unsorted."""
-        if not appended:
-            return self._scan(settled).drop(_COMMIT)
+        if not appended or not self.layout.key:
+            return self._scan(settled + appended).drop(_COMMIT)
         key, order = list(self.layout.key), [*self.layout.precedence, _COMMIT]
         new = self._scan(appended)
         if not settled:
@@ -230,7 +242,10 @@ class Table:
             .write.partitionBy(dates.column)
             .parquet(target.path)
         )
-        return commit, [f"{commit}/{name}" for name in target.names(f"{dates.column}=")]
+        return commit, self._date_folders(commit)
+
+    def _date_folders(self, commit: str) -> list[str]:
+        return [f"{commit}/{name}" for name in (self.location / commit).names() if "=" in name]
 
     def _commits(self) -> list[str]:
         return self.location.names(f"{_COMMIT}=")
@@ -246,6 +261,8 @@ class Table:
         return _Manifest(**json.loads((self.location / commit / _MANIFEST).read_text()))
 
     def _publish(self, commit: str, manifest: _Manifest, batch: BatchId | None = None) -> None:
-        if batch:
-            manifest = replace(manifest, batches=manifest.batches | {batch.stream: batch.number})
-        (self.location / commit / _MANIFEST).publish_text(json.dumps(asdict(manifest), indent=1))
+        if self._latest_commit() != manifest.commit:
+            raise ConcurrentWrite(f"{self.location.path} changed while {commit} was being written")
+        batches = manifest.batches | ({batch.stream: batch.number} if batch else {})
+        text = json.dumps(asdict(replace(manifest, commit=commit, batches=batches)), indent=1)
+        (self.location / commit / _MANIFEST).publish_text(text)

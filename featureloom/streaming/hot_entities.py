@@ -1,52 +1,39 @@
-"""The entities that dominate a stream, from a Misra-Gries summary with a fixed number of counters.
+"""The entities that dominate a stream, from a frequent-items sketch with a fixed number of counters.
 
-Summaries merge without losing their guarantee (Agarwal et al., "Mergeable Summaries", 2012): with
-``k`` counters, each is short of its true count by at most the number of events over ``k + 1``.
+Each task summarises its own rows and only the summaries are shuffled, so no step keeps a count for
+every entity. The state is one sketch. With ``k`` counters an estimate is never below the true count
+and at most ``3 / k`` of all events above it, in whatever order the events arrive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom import schemas
 from featureloom.schemas import COUNT, TEXT
 from featureloom.sources.files import Location
-from featureloom.sources.table import BatchId, Layout, Table
+from featureloom.sources.table import Layout, Table
 from featureloom.streaming.runner import StreamRun
 
-_SUMMARY = Layout(schemas.struct(entity_id=TEXT, estimated_events=COUNT, total_events=COUNT), ["entity_id"])
-
-
-def _merge(summary: DataFrame, events: DataFrame, counters: int) -> DataFrame:
-    """Add ``events`` to the counters, then take the first count that does not fit off all of them."""
-    total = (summary.agg(F.max("total_events")).collect()[0][0] or 0) + events.count()
-    largest = (
-        summary.select("entity_id", "estimated_events")
-        .unionByName(events.selectExpr("entity_id", "1L AS estimated_events"))
-        .groupBy("entity_id")
-        .agg(F.sum("estimated_events").alias("count"))
-        .orderBy(F.desc("count"), "entity_id")
-        .limit(counters + 1)
-    )
-    kept = Window.partitionBy()
-    overflow = F.when(F.count("*").over(kept) > counters, F.min("count").over(kept)).otherwise(0)
-    return largest.select(
-        "entity_id", (F.col("count") - overflow).alias("estimated_events"), F.lit(total).alias("total_events")
-    )
+_HOT = Layout(schemas.struct(entity_id=TEXT, estimated_events=COUNT, total_events=COUNT), ["entity_id"])
 
 
 def hot_entities(
-    events: DataFrame, target: Location, run: StreamRun, share: float = 0.005, counters: int = 2000
+    events: DataFrame, target: Location, run: StreamRun, share: float = 0.005, counters: int = 6000
 ) -> DataFrame:
-    """Maintain the summary at ``target``; return every entity that may have ``share`` of all events."""
-    if share * (counters + 1) <= 1:
-        raise ValueError(f"{counters} counters cannot detect a share of {share}")
-    summary = Table(target, _SUMMARY)
-
-    def update(rows: DataFrame, batch: BatchId) -> None:
-        summary.overwrite(_merge(summary.current(), rows, counters), batch)
-
-    run.for_each_batch(events.select("entity_id").dropna(), update)
-    threshold = F.col("total_events") * (share - 1 / (counters + 1))
-    return summary.current().where(F.col("estimated_events") >= threshold)
+    """Maintain at ``target`` every entity that may have ``share`` of all events, and return them."""
+    error = 3 / counters
+    if error > share / 2:
+        raise ValueError(f"{counters} counters are too few to detect a share of {share}")
+    most_possible = math.ceil(1 / (share - error))
+    summary = events.where("entity_id IS NOT NULL").selectExpr(
+        f"approx_top_k(entity_id, {most_possible}, {counters}) AS top", "count(*) AS total_events"
+    )
+    estimates = summary.select(F.inline("top").alias("entity_id", "estimated_events"), "total_events")
+    hot = estimates.where(F.col("estimated_events") / F.col("total_events") >= share)
+    table = Table(target, _HOT)
+    run.for_each_batch(hot, lambda rows, _: table.overwrite(rows), mode="complete")
+    return table.current()

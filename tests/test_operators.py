@@ -56,6 +56,7 @@ def test_lookup_join_spreads_a_hot_key_and_keeps_every_row(spark, tiny_slices):
     assert sorted(joined.select("id", "found").collect()) == sorted(
         rows.join(table, "key", "left").select("id", "found").collect()
     )
+    assert lookup_join(rows, table, ["key"], "anti").count() == rows.join(table, "key", "anti").count()
     assert len(Slices.measure(rows, ["key"]).cuts) == 2
 
 

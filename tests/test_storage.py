@@ -12,7 +12,7 @@ from featureloom.sources import exports
 from featureloom.sources.datasets import load, load_if_readable
 from featureloom.sources.scratch import scratch_folder, staged
 from featureloom.sources.stores import EventStore
-from featureloom.sources.table import BatchId, Layout, Table
+from featureloom.sources.table import BatchId, ConcurrentWrite, Layout, Table
 from featureloom.sources.topics import from_kafka_rows, to_kafka_rows
 from tests.builders import NOON, at, event, frame, snapshot, table_of
 from tests.comparison import assert_has, only, values
@@ -63,6 +63,28 @@ def test_a_failed_write_leaves_the_table_readable_and_writable(spark, table):
     assert values(table.current(), "n") == [2]
 
 
+@pytest.mark.parametrize(("key", "expected"), [(["key"], [3, 4]), ([], [0, 1, 2, 3, 4])])
+def test_appends_do_not_pile_up(spark, table, key, expected):
+    eager = Table(table.location, Layout(table.layout.schema, key, max_appends=2))
+    for n in range(5):
+        eager.append(rows_of(spark, a=n))
+    assert values(eager.stored(), "n") == expected
+    assert len({Path(file).parent for file in eager.stored().inputFiles()}) <= 3
+
+
+def test_a_write_that_another_overtook_is_abandoned(spark, table, monkeypatch):
+    rival, write = Table(table.location, table.layout), table._write
+
+    def overtaken(rows):
+        rival.upsert(rows_of(spark, rival=1))
+        return write(rows)
+
+    monkeypatch.setattr(table, "_write", overtaken)
+    with pytest.raises(ConcurrentWrite):
+        table.overwrite(rows_of(spark, a=1))
+    assert values(table.current(), "key") == ["rival"]
+
+
 def test_a_correction_moves_an_event_and_compaction_rewrites_only_its_dates(spark, folder):
     store = EventStore(folder / "events")
     moved, untimed, still = event(event_ts=at(days=-5)), event(event_ts=None), event(event_ts=at(days=-9))
@@ -74,6 +96,8 @@ def test_a_correction_moves_an_event_and_compaction_rewrites_only_its_dates(spar
     assert values(store.stored(), "event_date") == [date(2026, 4, 15), date(2026, 4, 24), date(2026, 4, 24)]
     (kept,) = before & set(store.stored().inputFiles())
     assert "event_date=2026-04-15" in kept
+    assert len(store.superseded()) == 3
+    assert not any(path in file for path in store.superseded() for file in store.stored().inputFiles())
 
 
 def test_a_range_excludes_its_end_and_does_not_open_other_dates(spark, stores):

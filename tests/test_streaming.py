@@ -168,13 +168,16 @@ def test_the_monitor_recognises_a_copy_from_an_earlier_run(folder, run):
 
 def test_hot_entities_are_found_with_far_fewer_counters_than_entities(folder, run):
     feed = Feed(folder, "raw_events")
-    for batch, hot in enumerate([{"early": 60, "steady": 20}, {"steady": 20}, {"steady": 20, "minor": 10}]):
-        names = [name for name, count in hot.items() for _ in range(count)] + [f"{batch}-{n}" for n in range(150)]
+    for batch, hot in enumerate([{"early": 600, "": 200}, {"": 200}, {"": 200, "minor": 100}]):
+        names = [name for name, count in hot.items() for _ in range(count)] + [f"{batch}-{n}" for n in range(1500)]
         feed.deliver(*(event(entity_id=name) for name in [*names, None]))
-    found = by_key(hot_entities(feed.stream, folder / "summary", run, share=0.1, counters=20), "entity_id")
-    assert set(found) == {"early", "steady"}
-    assert all(row["total_events"] == 580 and 0 <= 60 - row["estimated_events"] <= 580 / 21 for row in found.values())
-    assert all(pq.read_table(commit).num_rows <= 21 for commit in Path(folder.path).glob("summary/commit=*"))
+        reported = hot_entities(feed.stream, folder / "hot", run, share=0.1, counters=90)
+        crash_before_commit(run)
+    found = by_key(reported, "entity_id")
+    assert set(found) == {"early", ""}
+    for row in found.values():
+        assert row["total_events"] == 5800
+        assert 600 <= row["estimated_events"] <= 600 + 5800 * 3 / 90
 
 
 def test_only_gaps_that_outlast_the_limits_raise_alerts(spark, folder, stores, run):
