@@ -36,6 +36,8 @@ _OPTIONS = {
     "offline_only": {"action": "store_true", "help": "do not publish to the online store"},
     "step_hours": {"type": float, "default": 24, "help": "hours between snapshots"},
     "active_only": {"action": "store_true", "help": "skip entities that were idle for 24 hours"},
+    "window_hours": {"type": int, "nargs": "+", "help": "the lengths of the windows"},
+    "shared_ids": {"nargs": "*", "help": "entity ids that many unrelated visitors use"},
     "entity_id": {"help": "the entity to fetch"},
     "as_of": {"type": datetime.fromisoformat, "help": "the time to compute features for, in UTC"},
     "start": {"type": datetime.fromisoformat, "help": "the start of the range, included"},

@@ -71,15 +71,17 @@ def as_string(member: Column) -> Column:
 
 def as_number(member: Column) -> Column:
     """The member as a double if it is a JSON number, else null. Nothing is coerced."""
-    # Only the text of a number casts, since a string keeps its quotes.
-    return F.to_json(member).try_cast("double")
+    # Going through the text is faster than a cast, and a string fails by its quotes. So would a
+    # number too large for a double, which is written as "Infinity".
+    overflowed = F.when(F.schema_of_variant(member) == "DOUBLE", member.try_cast("double"))
+    return F.coalesce(F.to_json(member).try_cast("double"), overflowed)
 
 
 def as_whole_number(member: Column) -> Column:
     """The member if it is a number with a whole 64-bit value, such as ``3`` or ``3.0``."""
     # A number is written back without trailing zeros, unless it came with an exponent.
     whole = member.try_cast("bigint")
-    whole_with_exponent = (F.schema_of_variant(member) == "DOUBLE") & (as_number(member) == whole)
+    whole_with_exponent = (F.schema_of_variant(member) == "DOUBLE") & (member.try_cast("double") == whole)
     return F.coalesce(F.to_json(member).try_cast("bigint"), F.when(whole_with_exponent, whole))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from featureloom.jobs.parallel import concurrently
 from featureloom.operators.rows import cached
 from featureloom.plans import app_events
 from featureloom.sources.exports import read_jsonl, write_jsonl
@@ -24,6 +25,10 @@ def read_archive(archive: Location) -> DataFrame:
 def publish(events: DataFrame, topic: Topic, archive: Location) -> int:
     """Archive application ``events``, publish each keyed by its entity, and return how many."""
     with cached(app_events.documents(events)) as documents:
-        write_jsonl(documents.drop("emit_seq"), archive)
-        topic.publish(app_events.to_messages(documents))
-        return documents.count()
+        count = documents.count()
+        concurrently(
+            events.sparkSession,
+            lambda: write_jsonl(documents.drop("emit_seq"), archive),
+            lambda: topic.publish(app_events.to_messages(documents)),
+        )
+    return count

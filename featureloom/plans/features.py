@@ -23,6 +23,7 @@ from featureloom.schemas import ADD_TO_CART, CLICK, PAGE_VIEW, PURCHASE
 
 # The columns of an event that its entity's features depend on.
 INPUT_COLUMNS = ("entity_id", "event_type", "event_ts", "session_id", "category", "price")
+WINDOW_HOURS = (1, 24, 168)
 
 
 def is_type(event_type: str) -> Column:
@@ -128,7 +129,7 @@ def entity_features(events: DataFrame, as_of: datetime | None = None) -> DataFra
     return as_snapshots(joined.withColumn("as_of_ts", anchor))
 
 
-def windowed_counts(events: DataFrame, window_hours: Sequence[int] = (1, 24, 168)) -> DataFrame:
+def windowed_counts(events: DataFrame, window_hours: Sequence[int] = WINDOW_HOURS) -> DataFrame:
     """Counts and sums for every entity and window length, with zeros where it was idle."""
     anchor = anchor_of(events)
     known = attributable(events)

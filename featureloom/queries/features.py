@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,11 @@ def features_as_of(
     return features.entity_features(load(spark, data_dir, "raw_events"), as_of)
 
 
-def windowed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entity's counts and sums over the last hour, day and week."""
-    return features.windowed_counts(load(spark, data_dir, "raw_events"))
+def windowed_counts(
+    spark: SparkSession, data_dir: str, window_hours: Sequence[int] = features.WINDOW_HOURS
+) -> DataFrame:
+    """Every entity's counts and sums over each window, by default the last hour, day and week."""
+    return features.windowed_counts(load(spark, data_dir, "raw_events"), window_hours)
 
 
 def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +93,9 @@ def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.session_features(load(spark, data_dir, "raw_events"))
 
 
-def linked_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of entity ids that shared sessions connect."""
-    return journeys.linked_entities(load(spark, data_dir, "raw_events"))
+def linked_entities(spark: SparkSession, data_dir: str, shared_ids: Sequence[str] = journeys.SHARED_IDS) -> DataFrame:
+    """The groups of entity ids that shared sessions connect, leaving out the known ``shared_ids``."""
+    return journeys.linked_entities(load(spark, data_dir, "raw_events"), shared_ids)
 
 
 def page_purchase_chance(spark: SparkSession, data_dir: str) -> DataFrame:

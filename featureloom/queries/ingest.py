@@ -12,7 +12,7 @@ from featureloom.functions.json_values import from_document
 from featureloom.jobs import ingest, publishing
 from featureloom.operators.rows import cached
 from featureloom.plans import app_events, messages, topic_profile
-from featureloom.queries.workspace import log, message_stream, scratch_stores
+from featureloom.queries.workspace import log, scratch_stores, stores_and_messages
 from featureloom.settings import DEFAULTS, Settings
 from featureloom.sources.datasets import load
 from featureloom.sources.scratch import scratch_folder, staged
@@ -63,16 +63,15 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consume_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the topic into the event store; return the store, with each row's ``origin``."""
-    stores = scratch_stores(spark, data_dir, "raw_events")
-    run = StreamRun(stores.checkpoint("consume"))
-    log.info("%s", consume(message_stream(spark, data_dir), stores, run))
+    stores, records = stores_and_messages(spark, data_dir, "raw_events")
+    log.info("%s", consume(records, stores, StreamRun(stores.checkpoint("consume"))))
     origin = "if(broker_ts IS NULL, 'store', 'topic') AS origin"
     return stores.events.current().selectExpr(*schemas.EVENT.names, origin)
 
 
 def consume_resume(spark: SparkSession, data_dir: str, first_run_limit: int = 1) -> DataFrame:
     """Stop the consumer early and restart it; return the store, with the record behind each event."""
-    stores, records = scratch_stores(spark, data_dir), message_stream(spark, data_dir)
+    stores, records = stores_and_messages(spark, data_dir)
     for limit in (first_run_limit, None):
         log.info("%s", consume(records, stores, StreamRun(stores.checkpoint("consume"), limit=limit)))
     columns = ["event_id", "entity_id", "event_type", "event_ts", "category", "price"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featureloom.plans import serving
 from featureloom.plans.features import INPUT_COLUMNS
-from featureloom.queries.workspace import event_stream, message_stream, request_stream, scratch_stores
+from featureloom.queries.workspace import event_stream, message_stream, request_stream, stores_and_messages
 from featureloom.settings import DEFAULTS, Settings
 from featureloom.sources.datasets import load
 from featureloom.sources.files import Location
@@ -31,17 +31,16 @@ def _target_and_run(spark: SparkSession, *, keyed_state: bool = False) -> tuple[
 
 def stream_materialize(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Consume the topic and materialize after every micro-batch; return the last snapshots."""
-    stores = scratch_stores(spark, data_dir, "raw_events")
-    run = StreamRun(stores.checkpoint("materialize"))
-    consumer.consume_and_materialize(message_stream(spark, data_dir), stores, run, settings)
+    stores, records = stores_and_messages(spark, data_dir, "raw_events")
+    consumer.consume_and_materialize(records, stores, StreamRun(stores.checkpoint("materialize")), settings)
     return stores.history.last_write()
 
 
 def stream_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Watch the stores while the topic updates them; return the gaps that outlasted the limits."""
-    stores = scratch_stores(spark, data_dir, "raw_events", "feature_snapshots", "online_features")
+    stores, records = stores_and_messages(spark, data_dir, "raw_events", "feature_snapshots", "online_features")
     updater = partial(consumer.refresh, stores=stores, settings=settings)
-    return watch_gaps(message_stream(spark, data_dir), stores, *_target_and_run(spark), settings, updater)
+    return watch_gaps(records, stores, *_target_and_run(spark), settings, updater)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -68,7 +67,7 @@ def stream_category_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entities with about half a percent of all events or more, with estimated counts."""
-    return hot_entities(event_stream(spark, data_dir, "entity_id"), *_target_and_run(spark))
+    return hot_entities(event_stream(spark, data_dir, "entity_id"), *_target_and_run(spark, keyed_state=True))
 
 
 def stream_online_publish(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featureloom.jobs.parallel import concurrently
 from featureloom.jobs.workflows import import_tables
 from featureloom.sources.replay import stream_table
 from featureloom.sources.scratch import scratch_folder
@@ -26,6 +27,14 @@ def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "event_messages", "broker_ts")
 
 
+def stores_and_messages(spark: SparkSession, data_dir: str, *copied: str) -> tuple[Stores, DataFrame]:
+    """:func:`scratch_stores` and the :func:`message_stream` to feed them, prepared side by side."""
+    stores, records = concurrently(
+        spark, lambda: scratch_stores(spark, data_dir, *copied), lambda: message_stream(spark, data_dir)
+    )
+    return stores, records
+
+
 def event_stream(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """These ``columns`` of the stored events as a stream of several micro-batches."""
     return stream_table(spark, data_dir, "raw_events", "ingested_at", *columns)

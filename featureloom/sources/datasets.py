@@ -21,17 +21,24 @@ TABLES = {
     "events": schemas.struct(event_id=COUNT, ts=TIME, user_id=COUNT, event_type=TEXT, value=NUMBER),
 }
 
+_BYTES_WORTH_A_TASK = 32 << 10
 _BYTES_TO_FILL_A_CORE = 8 << 20
 
 
 def locate(spark: SparkSession, data_dir: str, name: str) -> Location:
     """Where a table lies, or would lie. The data folder itself must exist."""
-    folder = Location(spark, data_dir)
+    folder = Location(spark, str(data_dir))
     if not folder.exists():
         raise FileNotFoundError(data_dir)
     return folder / f"{name}.parquet"
 
 
+def _spread(rows: DataFrame, size: int) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_TO_FILL_A_CORE else rows
+
+
 def load(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read a table with its declared schema. A table that the folder lacks is empty.
 
@@ -42,8 +49,7 @@ def load(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False)
     if not table.exists():
         return literal_rows(spark, [], TABLES[name])
     rows = spark.read.schema(TABLES[name]).parquet(table.path)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if spread and table.size() < cores * _BYTES_TO_FILL_A_CORE else rows
+    return _spread(rows, table.size()) if spread else rows
 
 
 def load_if_readable(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame | None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import DateType, StructType
 
 from featureloom import schemas
@@ -14,12 +14,21 @@ from featureloom.sources.files import Location
 from featureloom.sources.table import Dates
 
 _CSV = {"header": True, "escape": '"', "lineSep": "\n", "timestampNTZFormat": ISO_FORMAT}
+_WRITTEN_BY_SPARK = ("part-", "_SUCCESS", "_temporary")
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def _replacing(rows: DataFrame, target: Location) -> DataFrameWriter:
+    """A writer that replaces an earlier export at ``target``, and refuses to replace anything else."""
+    foreign = [name for name in target.names() if not name.startswith(_WRITTEN_BY_SPARK)]
+    if foreign:
+        raise FileExistsError(f"{target.path} is not an earlier export: it holds {foreign[0]}")
+    return rows.write.mode("overwrite")
+
+
 def write_csv(rows: DataFrame, target: Location) -> None:
     """Write CSV files with a header. A null is an empty field and the empty string is ``""``."""
-    rows.write.mode("overwrite").options(**_CSV, **_KEEP_SPACES).csv(target.path)
+    _replacing(rows, target).options(**_CSV, **_KEEP_SPACES).csv(target.path)
 
 
 def read_csv(source: Location, schema: StructType) -> DataFrame:
@@ -32,7 +41,7 @@ def read_csv(source: Location, schema: StructType) -> DataFrame:
 
 def write_jsonl(rows: DataFrame, target: Location) -> None:
     """Write one UTF-8 JSON object per line, keeping nulls and microseconds."""
-    writer = rows.write.mode("overwrite").option("timestampNTZFormat", ISO_FORMAT)
+    writer = _replacing(rows, target).option("timestampNTZFormat", ISO_FORMAT)
     writer.json(target.path, ignoreNullFields=False)
 
 
@@ -49,7 +58,7 @@ def read_parquet(source: Location, schema: StructType) -> DataFrame:
 
 def write_parquet(rows: DataFrame, target: Location) -> DataFrame:
     """Write plain Parquet and return the rows as written."""
-    rows.write.mode("overwrite").parquet(target.path)
+    _replacing(rows, target).parquet(target.path)
     return read_parquet(target, rows.schema)
 
 

@@ -99,6 +99,12 @@ def test_only_exactly_one_json_object_parses(spark):
     assert dict(parsed.select("x", F.to_json("value")).collect()) == expected
 
 
+def test_numbers_are_never_read_from_strings(spark):
+    expected = {"3": 3.0, "0.1": 0.1, "-2.5e-7": -2.5e-7, "0.30000000000000004": 0.1 + 0.2, "1e999": float("inf")}
+    expected |= dict.fromkeys(['"3"', '"Infinity"', "true", "null", "[3]"])
+    assert apply(spark, lambda x: json_values.as_number(F.parse_json(x)), TEXT, expected) == expected
+
+
 def test_whole_numbers(spark):
     expected = {"3": 3, "3.0": 3, "300.00": 300, "3e2": 300, "-0.0": 0, str(2**63 - 1): 2**63 - 1}
     expected |= dict.fromkeys(["3.5", "35e-1", str(2**63), "1e30", '"3"', "true", "null", "[3]"])

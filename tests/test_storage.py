@@ -136,6 +136,14 @@ def test_csv_keeps_every_text_and_is_plain_csv(spark, folder):
         assert [line["name"] for line in csv.DictReader(lines)] == [text or "" for text in texts]
 
 
+def test_an_export_refuses_a_folder_that_holds_something_else(spark, folder):
+    (folder / "notes.txt").write_text("keep")
+    for target in (folder, folder / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            exports.write_jsonl(spark.range(1), target)
+    assert (folder / "notes.txt").read_text() == "keep"
+
+
 def test_input_tables_that_are_missing_or_broken(spark, tmp_path):
     (tmp_path / "online_features.parquet").write_text("made up for the test: not Parquet")
     assert load(spark, str(tmp_path), "raw_events").isEmpty()
