@@ -5,6 +5,8 @@ A parameter's name decides its option, and whatever a command returns is printed
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 
 from featureloom import schemas
@@ -85,8 +87,9 @@ def materialize(stores: Stores, settings: Settings, offline_only: bool) -> dict:
 
 
 def materialize_daily(stores: Stores) -> dict:
-    """Do one materialization for each day of arrivals that has not had one."""
-    runs = snapshots.run_schedule(stores.events.current(), stores.history, snapshots.RunLog(stores.root / "runs"))
+    """Do one materialization for each finished day of arrivals that has not had one."""
+    log, today = snapshots.RunLog(stores.root / "runs"), datetime.now(UTC).date()
+    runs = snapshots.run_schedule(stores.events.current(), stores.history, log, before=today)
     return {"run_dates": [run.run_date for run in runs]}
 
 

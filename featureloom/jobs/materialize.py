@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,16 +78,14 @@ class RunLog(Table):
         return labelled.select(*schemas.SNAPSHOT.names, "run_date")
 
 
-def run_schedule(
-    events: DataFrame, history: History, log: RunLog, max_runs: int | None = None
-) -> list[backfill.Run]:
-    """Do the daily runs that ``log`` lacks, oldest first, and return them.
+def run_schedule(events: DataFrame, history: History, log: RunLog, before: date = date.max) -> list[backfill.Run]:
+    """Do the daily runs ``before`` a date that ``log`` lacks, and return them, oldest first.
 
     However many are due, they share one pass over the events. They are logged after their
     snapshots are written, so a stop in between repeats them and compaction drops the repeats.
     """
     done = {run_date for (run_date,) in log.current().select("run_date").collect()}
-    due = [run for run in backfill.daily_runs(events) if run.run_date not in done][:max_runs]
+    due = [run for run in backfill.daily_runs(events) if run.run_date < before and run.run_date not in done]
     if due:
         history.record(backfill.run_snapshots(events, due))
         log.upsert(literal_rows(events.sparkSession, due, backfill.RUN))

@@ -16,14 +16,15 @@ from featureloom.functions.times import DAY, MICROSECOND, ceil_to, floor_to, fro
 from featureloom.operators.rows import literal_rows
 from featureloom.operators.skew import Slices
 from featureloom.operators.timeline import AT
-from featureloom.plans.features import anchor_of, as_snapshots, attributable, in_windows_of, window_features
-from featureloom.plans.point_in_time import (
-    DAY_MICROS,
-    HOUR_MICROS,
+from featureloom.plans.features import (
     MAX_ANCHORS_PER_DAY,
-    sweep_features,
-    timed,
+    anchor_of,
+    as_snapshots,
+    attributable,
+    in_windows_of,
+    window_features,
 )
+from featureloom.plans.point_in_time import DAY_MICROS, HOUR_MICROS, sweep_features, timed
 
 RUN = schemas.struct(run_date=DateType(), as_of_ts=schemas.TIME)
 

@@ -24,6 +24,8 @@ from featureloom.schemas import ADD_TO_CART, CLICK, PAGE_VIEW, PURCHASE
 # The columns of an event that its entity's features depend on.
 INPUT_COLUMNS = ("entity_id", "event_type", "event_ts", "session_id", "category", "price")
 WINDOW_HOURS = (1, 24, 168)
+# Up to this many anchors a day, copying each event into its windows is cheaper than sorting timelines.
+MAX_ANCHORS_PER_DAY = 4
 
 
 def is_type(event_type: str) -> Column:

@@ -146,15 +146,20 @@ def halt_report(marked: DataFrame) -> DataFrame:
     )
 
 
+def _arrival(events: DataFrame) -> Column:
+    parts = (F.col(f.name) if f.name in events.columns else F.lit(None).cast(f.dataType) for f in schemas.ARRIVAL)
+    return named(dict(zip(schemas.ARRIVAL.names, parts)))
+
+
 def merge_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Whether each ``incoming`` event, one per id, is new to the store, differs or is the same.
+    """Whether each ``incoming`` event, one per id, is new to the store, replaces its row or leaves it.
 
     Attributes are not compared, because equal attributes can be spelled in many ways.
     """
-    before = stored.select("event_id", F.struct(*_COMPARED).alias("old"))
+    before = stored.select("event_id", F.struct(*_COMPARED, _arrival(stored).alias("arrival")).alias("old"))
     old = F.col("old")
     differing = (F.when(~F.col(name).eqNullSafe(old[name]), name) for name in _COMPARED)
-    changed = F.when(old.isNull(), "").otherwise(F.concat_ws(",", *differing))
+    changed = F.when(old["arrival"] <= _arrival(incoming), F.concat_ws(",", *differing)).otherwise("")
     action = F.when(old.isNull(), "inserted").when(changed == "", "unchanged").otherwise("replaced")
     return incoming.join(before, "event_id", "left").select(
         "event_id",

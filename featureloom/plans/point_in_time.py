@@ -6,36 +6,22 @@ once, however many of the probes' windows overlap.
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureloom import schemas
 from featureloom.functions.numbers import MONEY_DECIMALS, MONEY_TOTAL, cents_half_even, ratio
-from featureloom.functions.times import DAY, HOUR, MICROSECOND, floor_to, seconds_between, to_micros, within
-from featureloom.operators.rows import literal_rows, stack
+from featureloom.functions.times import DAY, HOUR, MICROSECOND, floor_to, seconds_between, to_micros
+from featureloom.operators.rows import stack
 from featureloom.operators.skew import Slices
 from featureloom.operators.spans import over_open_spans
-from featureloom.operators.timeline import (
-    AT,
-    accumulate,
-    aggregate_by,
-    as_of_join,
-    slice_timelines,
-    span_changes,
-)
-from featureloom.plans.features import attributable, in_windows_of, is_type, spend, window_features
+from featureloom.operators.timeline import AT, accumulate, aggregate_by, as_of_join, slice_timelines, span_changes
+from featureloom.plans.features import attributable, is_type, spend
 from featureloom.schemas import CLICK, PAGE_VIEW, PURCHASE
-from featureloom.sources.scratch import staged
 
 ENTITY = ["entity_id"]
 HOUR_MICROS, DAY_MICROS = HOUR // MICROSECOND, DAY // MICROSECOND
 
-# Up to this many anchors a day, copying each event into its windows is cheaper than sorting.
-MAX_ANCHORS_PER_DAY = 4
-_MAX_LISTED_ANCHORS = 10_000
-
 _AMOUNTS = ["clicks_1h", "sessions_24h", "_clicks", "_views", "_spend"]
 
 
@@ -131,26 +117,6 @@ def activity_at(probes: DataFrame, events: DataFrame, time: str) -> DataFrame:
     return summed.fillna(0, counts).select(*probes.columns, *counts, value)
 
 
-def features_at_anchors(probes: DataFrame, events: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Add the six features and ``last_in_window_ts`` to probes whose ``as_of_ts`` are ``anchors``.
-
-    If those are few and far between, as the runs of a daily job are, aggregating does the work.
-    Otherwise this falls back on :func:`features_at`.
-    """
-    listed = anchors.select("as_of_ts").distinct().limit(_MAX_LISTED_ANCHORS + 1).collect()
-    per_day = Counter(as_of.date() for (as_of,) in listed)
-    if len(listed) > _MAX_LISTED_ANCHORS or max(per_day.values(), default=0) > MAX_ANCHORS_PER_DAY:
-        times = attributable(events).selectExpr("entity_id", "event_ts AS last")
-        with_last = staged(as_of_join(probes, times, ENTITY, "as_of_ts", ["last"]))
-        last_in_window = F.when(within(F.col("last"), F.col("as_of_ts"), DAY), F.col("last"))
-        features = features_at(with_last, events, "as_of_ts").withColumn("last_in_window_ts", last_in_window)
-    else:
-        runs = literal_rows(events.sparkSession, listed, schemas.struct(as_of_ts=schemas.TIME))
-        active = window_features(in_windows_of(attributable(events), runs))
-        features = probes.join(active, [*ENTITY, "as_of_ts"], "left").fillna(0, list(schemas.NUMERIC_FEATURES))
-    return features.select(*probes.columns, *schemas.FEATURES, "last_in_window_ts")
-
-
 def features_at_each_event(events: DataFrame) -> DataFrame:
     """The features that each event's entity had at the moment of that event, the event included."""
     probes = attributable(events).select("event_id", "entity_id", "event_ts")

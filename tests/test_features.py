@@ -8,7 +8,7 @@ import pytest
 
 from featureloom.functions.times import DAY
 from featureloom.jobs import materialize
-from featureloom.plans import audit, backfill, features, journeys, point_in_time, training
+from featureloom.plans import audit, backfill, features, journeys, training
 from featureloom.queries.check_sql import check_sql
 from featureloom.settings import Settings
 from featureloom.sources.datasets import load
@@ -132,15 +132,16 @@ def test_grids_of_any_step(spark, awkward_data, minutes, idle):
 
 def test_the_schedule_continues_with_the_first_unfinished_date(spark, awkward_data, stores, folder):
     events, log = load(spark, awkward_data, "raw_events"), materialize.RunLog(folder / "runs")
-    first = materialize.run_schedule(events, stores.history, log, max_runs=4)
+    runs = backfill.daily_runs(events)
+    first = materialize.run_schedule(events, stores.history, log, before=runs[4].run_date)
     rest = materialize.run_schedule(events, stores.history, log)
-    assert len(first) == 4 and first + rest == backfill.daily_runs(events)
+    assert (first, rest) == (runs[:4], runs[4:])
     assert materialize.run_schedule(events, stores.history, log) == []
     assert_matches_sql(log.label(stores.history.current()), check_sql("scheduled_materialize"), awkward_data)
 
 
 def test_audits_fall_back_to_sorting_when_runs_are_frequent(spark, awkward_data, monkeypatch):
-    monkeypatch.setattr(point_in_time, "MAX_ANCHORS_PER_DAY", 0)
+    monkeypatch.setattr(audit, "MAX_ANCHORS_PER_DAY", 0)
     history, events = load(spark, awkward_data, "feature_snapshots"), load(spark, awkward_data, "raw_events")
     assert_matches_sql(audit.audit_runs(history, events), check_sql("backfill_validation"), awkward_data)
     repaired = audit.recompute(audit.overtaken_snapshots(history, events), events)

@@ -73,6 +73,8 @@ def test_merging_twice_changes_nothing(spark, stores):
     assert changes == [("inserted", ""), ("replaced", "event_ts,price")]
     assert values(ingest.merge_backlog(records, stores), "action") == ["unchanged", "unchanged"]
     assert values(stores.events.stored(), "event_id") == ["x", "y"]
+    outdated = messages.decode(topic_of(spark, message(payload(event_id="x"), broker_ts=at(days=-1))))
+    assert values(messages.merge_changes(outdated, stores.events.current()), "action") == ["unchanged"]
 
 
 def test_the_gate_trims_its_setting_but_not_the_events(spark, stores):
