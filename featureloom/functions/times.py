@@ -51,7 +51,9 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def to_micros(time: Column) -> Column:
     """Microseconds since 1970."""
-    return micros_between(F.expr(_EPOCH), time)
+    # The cast is several times cheaper but only right in UTC. Spark picks the branch while planning.
+    in_utc = F.expr("current_timezone() IN ('UTC', 'Etc/UTC')")
+    return F.when(in_utc, F.unix_micros(time.cast("timestamp_ltz"))).otherwise(micros_between(F.expr(_EPOCH), time))
 
 
 def from_micros(micros: Column) -> Column:

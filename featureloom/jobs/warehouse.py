@@ -15,19 +15,13 @@ from featureloom.jobs.parallel import concurrently
 from featureloom.operators.rows import literal_rows, stack
 from featureloom.plans import warehouse
 from featureloom.plans.history import compacted
+from featureloom.schemas import COUNT, TEXT, TIME
 from featureloom.settings import DEFAULTS, Settings
 from featureloom.sources.exports import read_jsonl, write_dated_parquet, write_jsonl, write_parquet
 from featureloom.sources.files import Location
 from featureloom.sources.stores import EVENT_CLUSTER, EVENT_DATES, SNAPSHOT_CLUSTER, SNAPSHOT_DATES
 
-_MANIFEST = schemas.struct(
-    asset=schemas.TEXT,
-    row_count=schemas.COUNT,
-    entities=schemas.COUNT,
-    min_ts=schemas.TIME,
-    max_ts=schemas.TIME,
-    null_categories=schemas.COUNT,
-)
+_MANIFEST = schemas.struct(asset=TEXT, row_count=COUNT, entities=COUNT, min_ts=TIME, max_ts=TIME, null_categories=COUNT)
 
 
 class _Asset(NamedTuple):
@@ -40,16 +34,19 @@ class _Asset(NamedTuple):
     category: str
 
     def measure(self, bundle: Location) -> DataFrame:
-        lines = read_jsonl(bundle / self.name, self.rows.schema)
-        is_text = lines.select(self.time).schema[0].dataType == schemas.TEXT
-        span = [F.min(self.time), F.max(self.time)]
-        return lines.agg(
+        """The manifest's row, from these three members of the written lines."""
+        members = (path.partition(".") for path in (self.entity, self.time, self.category))
+        wanted = {name: schemas.struct(**{inner: TEXT}) if inner else TEXT for name, _, inner in members}
+        lines = read_jsonl(bundle / self.name, schemas.struct(**wanted))
+        measured = lines.withColumn("time", parse_iso(F.col(self.time))).agg(
             F.lit(self.name),
             F.count("*"),
             F.count_distinct(self.entity),
-            *(map(parse_iso, span) if is_text else span),
+            F.min("time"),
+            F.max("time"),
             F.count_if(F.isnull(self.category)),
-        ).toDF(*_MANIFEST.names)
+        )
+        return measured.toDF(*_MANIFEST.names)
 
 
 def _assets(events: DataFrame, settings: Settings) -> list[_Asset]:

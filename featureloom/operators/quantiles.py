@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from featureloom.functions.evaluation import once
 from featureloom.sources.scratch import staged
 
 # Bins are this many to each factor of e, so a bin is about 0.1% of its values wide.
@@ -26,7 +27,7 @@ def exact_quantiles(
     """
     magnitude = F.floor(F.log1p(F.abs(F.col(value).cast("double"))) * _BINS_PER_UNIT)
     signed = F.when(F.col(value) < 0, -magnitude).otherwise(magnitude)
-    binned = rows.select(*keys, value, signed.alias("_bin")).dropna()
+    binned = rows.select(*keys, value, once(signed).alias("_bin")).where("_bin IS NOT NULL")
 
     group = Window.partitionBy(*keys)
     bins = binned.groupBy(*keys, "_bin").count().select(

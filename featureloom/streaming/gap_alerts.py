@@ -1,8 +1,8 @@
 """Alerts for gaps between the topic, the offline history and the online store that last too long.
 
 While updates are in flight the stores are bound to disagree for a moment, so a gap alone means
-nothing; its age does. A gap lasts until the first check that finds it closed. The clock is the
-broker's, which makes a replay raise the same alerts. The kinds of gap are:
+nothing; its age does. The age runs to the last check that found the gap open, so an alert is never
+raised on suspicion alone. The clock is the broker's. The kinds of gap are:
 
 * ``unserved_events``: the topic has an event of the entity that is newer than its online snapshot.
 * ``missing``, ``corrupt`` and ``mismatch``: the online value is not the latest offline snapshot.
@@ -16,13 +16,13 @@ from pyspark.sql.types import BooleanType
 
 from featureloom import schemas
 from featureloom.functions.times import instant, seconds_between
-from featureloom.operators.rows import newest, stack
+from featureloom.operators.rows import cached, newest, stack
+from featureloom.operators.skew import lookup_join
 from featureloom.plans import messages, reconciliation, serving
 from featureloom.plans.quality import lag_status
 from featureloom.schemas import NUMBER, TEXT, TIME
 from featureloom.settings import DEFAULTS, Settings
 from featureloom.sources.files import Location
-from featureloom.sources.scratch import staged
 from featureloom.sources.stores import Stores
 from featureloom.sources.table import BatchId, Layout, Table
 from featureloom.streaming.consumer import for_each_decoded_batch
@@ -35,7 +35,7 @@ _GAPS = Layout(
         entity_id=TEXT,
         gap=TEXT,
         opened_at=TIME,
-        checked_at=TIME,
+        last_seen_at=TIME,
         open_seconds=NUMBER,
         severity=TEXT,
         resolved=BooleanType(),
@@ -45,42 +45,49 @@ _GAPS = Layout(
 )
 
 
-def advance(
-    open_gaps: DataFrame, arrivals: DataFrame, pairs: DataFrame, now: Column, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """The gaps that were open or have opened since, as they stand ``now``.
-
-    Args:
-        open_gaps: The unresolved gaps of the previous check.
-        arrivals: The valid events delivered since then.
-        pairs: Each entity's ``outcome`` of comparing the stores, and its online ``served_as_of``.
-        now: The time of this check.
-        settings: The limits by which the age of a gap is graded.
-    """
-    sightings = stack(
-        open_gaps,
-        arrivals.selectExpr("entity_id", f"'{UNSERVED}' AS gap", "broker_ts AS opened_at", "event_ts AS awaited_ts"),
-        pairs.where("outcome != 'match'").select("entity_id", F.col("outcome").alias("gap"), now.alias("opened_at")),
+def _unserved(arrivals: DataFrame, online: DataFrame, settings: Settings) -> DataFrame:
+    """A gap for each entity with ``arrivals`` that ``online`` is behind on, since the first of those."""
+    served = serving.online_snapshots(online, settings).selectExpr("entity_id", "online.as_of_ts AS served_as_of")
+    beside = lookup_join(arrivals.select("entity_id", "broker_ts", "event_ts"), served, ["entity_id"])
+    by_entity = beside.where("(served_as_of >= event_ts) IS NOT TRUE").groupBy("entity_id")
+    return by_entity.agg(
+        F.lit(UNSERVED).alias("gap"), F.min("broker_ts").alias("opened_at"), F.max("event_ts").alias("awaited_ts")
     )
-    # A gap that is already on record keeps its start, which is part of its key.
-    recorded_start = F.min(F.when(F.isnotnull("checked_at"), F.col("opened_at")))
-    gaps = sightings.groupBy("entity_id", "gap").agg(
-        F.coalesce(recorded_start, F.min("opened_at")).alias("opened_at"),
-        F.greatest(F.max("checked_at"), now).alias("checked_at"),
+
+
+def _merge(open_gaps: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Continue the ``open_gaps`` that were sighted again, and start the others.
+
+    A disagreement stays one gap. Newly unserved events are a gap of their own, or a busy entity
+    would never seem to catch up.
+    """
+    occasion = F.when(F.col("gap") == UNSERVED, F.col("opened_at")).alias("occasion")
+    both = stack(open_gaps.withColumn("recorded_start", F.col("opened_at")), sightings)
+    return both.groupBy("entity_id", "gap", occasion).agg(
+        F.coalesce(F.min("recorded_start"), F.min("opened_at")).alias("opened_at"),
+        F.max("last_seen_at").alias("last_seen_at"),
         F.max("awaited_ts").alias("awaited_ts"),
-        recorded_start.isNotNull().alias("on_record"),
     )
+
+
+def _grade(gaps: DataFrame, pairs: DataFrame, now: Column, settings: Settings) -> DataFrame:
+    """Close the ``gaps`` that the stores' ``pairs`` no longer show, and grade all of them by age."""
     resolved = F.expr(f"if(gap = '{UNSERVED}', served_as_of >= awaited_ts, NOT outcome <=> gap) IS TRUE")
     return (
         gaps.join(pairs, "entity_id", "left")
         .withColumn("resolved", resolved)
-        .withColumn("open_seconds", seconds_between(F.col("opened_at"), F.col("checked_at")))
+        .withColumn("last_seen_at", F.greatest("last_seen_at", F.when(~F.col("resolved"), now)))
+        .withColumn("open_seconds", seconds_between(F.col("opened_at"), F.col("last_seen_at")))
         .withColumn("severity", lag_status(F.col("open_seconds"), settings))
-        .where("on_record OR NOT resolved OR severity != 'ok'")
-        .select(*_GAPS.schema.names)
     )
 
 
+def _store_pairs(stores: Stores, settings: Settings) -> DataFrame:
+    offline = serving.latest_offline(stores.history.stored())
+    compared = reconciliation.compare(offline, stores.online.current(), settings)
+    return compared.selectExpr("entity_id", "outcome", "online.as_of_ts AS served_as_of")
+
+
 def watch_gaps(
     records: DataFrame,
     stores: Stores,
@@ -97,13 +104,16 @@ def watch_gaps(
     gaps = Table(target, _GAPS)
 
     def check(rows: DataFrame, batch: BatchId) -> None:
+        now = instant(newest(rows, "broker_ts"))
+        # This keeps reading the store as it is now, before the update.
+        unserved = _unserved(messages.valid(rows), stores.online.current(), settings)
         if updater:
             updater(rows, batch)
-        offline = serving.latest_offline(stores.history.stored())
-        compared = reconciliation.compare(offline, stores.online.current(), settings)
-        pairs = staged(compared.selectExpr("entity_id", "outcome", "online.as_of_ts AS served_as_of"))
-        open_gaps, now = gaps.current().where("NOT resolved"), instant(newest(rows, "broker_ts"))
-        gaps.upsert(advance(open_gaps, messages.valid(rows), pairs, now, settings), batch)
+        with cached(_store_pairs(stores, settings)) as pairs:
+            at_odds = pairs.where("outcome != 'match'").selectExpr("entity_id", "outcome AS gap")
+            sightings = stack(unserved, at_odds.withColumn("opened_at", now)).withColumn("last_seen_at", now)
+            merged = _merge(gaps.current().where("NOT resolved"), sightings)
+            gaps.upsert(_grade(merged, pairs, now, settings), batch)
 
     for_each_decoded_batch(records, run, check)
     return gaps.current().where("severity != 'ok'").drop("awaited_ts")

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from featureloom.queries.check_sql import check_sql
 from featureloom.sources.datasets import TABLES
 
 # Columns that hold JSON, which is compared by content because its spelling is free.
@@ -29,6 +30,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def stated(query: str, data_dir: str) -> list[dict]:
+    """The rows of ``query`` according to its SQL."""
+    return run_sql(check_sql(query), data_dir).to_pylist()
+
+
 def _canonical(column: str, value: object) -> object:
     if isinstance(value, float):
         return "NaN" if math.isnan(value) else value + 0.0

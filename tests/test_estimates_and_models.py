@@ -11,15 +11,10 @@ from pyspark.ml import PipelineModel
 from featureloom.models import purchases, segments
 from featureloom.plans import sketches
 from featureloom.queries import features, quality, streams, training
-from featureloom.queries.check_sql import check_sql
 from featureloom.schemas import NUMERIC_FEATURES
 from featureloom.sources.datasets import load
 from tests.builders import at, event, frame, read_table, snapshot
-from tests.comparison import by_key, records, run_sql, values
-
-
-def stated(name, data_dir):
-    return run_sql(check_sql(name), data_dir).to_pylist()
+from tests.comparison import by_key, records, stated, values
 
 
 def test_entity_coverage_beyond_the_exact_range_of_the_sketch(spark):

@@ -2,6 +2,7 @@ import json
 from datetime import datetime, timedelta, timezone
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from featureloom import schemas
@@ -69,7 +70,15 @@ def test_iso_times_are_parsed_strictly(spark):
     assert apply(spark, times.parse_iso, TEXT, expected) == expected
 
 
-def test_time_functions_ignore_the_session_zone(spark):
+@pytest.fixture(params=["UTC", "Pacific/Chatham"])
+def any_zone(request, spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_time_functions_ignore_the_session_zone(spark, any_zone):
     skipped_by_daylight_saving = datetime(2025, 9, 28, 3, 10, 0, 120)
     moments = [skipped_by_daylight_saving, datetime(1969, 12, 31, 23, 59, 58, 250000), datetime(9999, 1, 1)]
     x = F.col("x")

@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from featureloom.jobs.ingest import Consumed
-from featureloom.jobs.materialize import repair_online
 from featureloom.plans import serving
 from featureloom.sources.datasets import TABLES
 from featureloom.sources.replay import replay, stream_table
@@ -182,19 +181,23 @@ def test_hot_entities_are_found_with_far_fewer_counters_than_entities(folder, ru
 
 def test_only_gaps_that_outlast_the_limits_raise_alerts(spark, folder, stores, run):
     feed = Feed(folder, "event_messages")
-    history = frame(spark, "feature_snapshots", [snapshot("brief"), snapshot("stuck"), snapshot("busy")])
+    history = frame(spark, "feature_snapshots", [snapshot(name) for name in ("brief", "stuck", "slow", "busy")])
     stores.history.append(history)
-    stores.online.overwrite(frame(spark, "online_features", [entry("stuck", clicks_1h=9), entry("busy")]))
 
-    def alerts_at(seconds, value=None):
-        feed.deliver(message(value, broker_ts=at(seconds=seconds)))
+    def serve(*entries):
+        stores.online.upsert(frame(spark, "online_features", list(entries)))
+
+    def alerts_at(seconds, *active):
+        now = at(seconds=seconds)
+        feed.deliver(*(message(payload(entity_id=name, event_ts=now), broker_ts=now) for name in ["busy", *active]))
         alerts = watch_gaps(feed.stream, stores, folder / "gaps", run)
+        serve(entry("busy", as_of_ts=now))
         return values(alerts, "entity_id", "gap", "open_seconds", "severity", "resolved")
 
-    assert alerts_at(10, payload(entity_id="busy", event_ts=at(seconds=5))) == []
-    repair_online(history.where("entity_id = 'brief'"), stores.online)
-    assert alerts_at(70) == []
-    stores.online.upsert(frame(spark, "online_features", [entry("busy", as_of_ts=at(seconds=5))]))
-    served_late = ("busy", "unserved_events", 300.0, "warning", True)
-    assert alerts_at(310) == [served_late, ("stuck", "mismatch", 300.0, "warning", False)]
-    assert alerts_at(1810) == [served_late, ("stuck", "mismatch", 1800.0, "error", False)]
+    serve(entry("stuck", clicks_1h=9), entry("slow"), entry("busy"))
+    assert alerts_at(10, "slow") == []
+    serve(entry("brief"))
+    slow = ("slow", "unserved_events", 300.0, "warning")
+    assert alerts_at(310) == [(*slow, False), ("stuck", "mismatch", 300.0, "warning", False)]
+    serve(entry("slow", as_of_ts=at(seconds=10)))
+    assert alerts_at(1810) == [(*slow, True), ("stuck", "mismatch", 1800.0, "error", False)]
