@@ -29,6 +29,7 @@ _OPTIONS = {
     "events": {"required": True, "help": "Parquet table of application events"},
     "requests": {"required": True, "help": "Parquet table of lookup requests"},
     "output": {"required": True, "help": "folder to write to"},
+    "entity": {"required": True, "help": "the id of an entity"},
     "every": {"help": "keep running, with a micro-batch at this interval, such as '30 seconds'"},
     "limit": {"type": int, "help": "stop after the micro-batch that reaches this many messages"},
     "gate": {"action": "store_true", "help": "hold back unsupported schema versions"},

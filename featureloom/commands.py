@@ -118,6 +118,11 @@ def compact(stores: Stores) -> dict:
     return {"superseded": [path for table in tables for path in table.superseded()]}
 
 
+def get_features(entity: str, stores: Stores, settings: Settings) -> DataFrame:
+    """Show what one entity is served, and from which store."""
+    return serving.answer_one(entity, stores.history.stored(), stores.online.current(), settings)
+
+
 def lookup(requests: Location, stores: Stores, output: Location, settings: Settings) -> DataFrame:
     """Answer a table of requests from the online store, falling back to the history."""
     served = serving.servable(stores.history.stored(), stores.online.current(), settings)

@@ -1 +1,5 @@
-"""The logic of the feature store as functions from DataFrames to DataFrames."""
+"""The logic of the feature store as functions from DataFrames to DataFrames.
+
+No plan changes a store. Some run small Spark jobs while they are built, to find an anchor time or the
+hot keys, or put an intermediate result in scratch space.
+"""

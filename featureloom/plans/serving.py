@@ -18,6 +18,7 @@ from featureloom.functions.json_values import (
     with_json_object,
 )
 from featureloom.functions.times import hour_start, parse_iso
+from featureloom.operators.rows import literal_rows
 from featureloom.operators.skew import lookup_join
 from featureloom.plans.history import latest
 from featureloom.schemas import SNAPSHOT, SNAPSHOT_FIELDS
@@ -133,6 +134,14 @@ def answer(requests: DataFrame, served: DataFrame) -> DataFrame:
     return answered.select(*requests.columns, "source", *SNAPSHOT_FIELDS)
 
 
+def answer_one(entity_id: str, history: DataFrame, online: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The answer for a single entity. Both stores are filtered at the scan."""
+    own_history = history.where(F.col("entity_id") == entity_id)
+    own_entry = online.where(F.col("store_key") == settings.key_prefix + entity_id)
+    request = literal_rows(history.sparkSession, [[entity_id]], schemas.struct(entity_id=schemas.TEXT))
+    return answer(request, servable(own_history, own_entry, settings))
+
+
 def hourly_sources(answers: DataFrame) -> DataFrame:
     """How many requests each store answered per hour, and the oldest snapshot that it served."""
     timed = answers.where("request_ts IS NOT NULL")

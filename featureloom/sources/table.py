@@ -206,7 +206,9 @@ class Table:
         if not settled:
             return latest_per_key(new, key, order).drop(_COMMIT)
         old, keys = self._scan(settled), new.select(key).distinct()
-        rivals = stack(new, old.join(keys, key, "semi")) if self.layout.precedence else new
+        # A settled row without any precedence loses to every later write, so it need not be fetched.
+        can_win = " OR ".join(f"{name} IS NOT NULL" for name in self.layout.precedence) or "false"
+        rivals = stack(new, old.where(can_win).join(keys, key, "semi"))
         return stack(latest_per_key(rivals, key, order), old.join(keys, key, "anti")).drop(_COMMIT)
 
     def _scan(self, folders: list[str]) -> DataFrame:

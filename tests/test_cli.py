@@ -35,6 +35,8 @@ def test_from_events_to_lookups_and_recovery(cli, tmp_path):
     assert cli("consume", topic=topic, stores=stores) == [{"accepted": 0, "unsupported": 0, "invalid": 0}]
     (report,) = cli("report", stores=stores, output=tmp_path / "report", key_prefix="f:")
     assert report["reconciliation"]["status"] == "ok"
+    (served,) = cli("get-features", entity="ann", stores=stores, key_prefix="f:")
+    assert (served["source"], served["clicks_1h"]) == ("online", 1)
     answered = cli("lookup", requests=tmp_path / "lookup_requests.parquet", stores=stores, output=tmp_path / "out")
     assert answered == [{"source": "offline", "count": 1}]
 

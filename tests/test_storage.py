@@ -154,9 +154,10 @@ def test_input_tables_that_are_missing_or_broken(spark, tmp_path):
 
 
 def test_scratch_space_lies_in_the_configured_checkpoint_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert scratch_folder(spark, "a").path.startswith(shared)
-    assert all(shared in file for file in staged(spark.range(3)).inputFiles())
+    path = scratch_folder(spark, "a").path
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert path.startswith(shared)
+    assert all(shared.removeprefix("file:") in file for file in staged(spark.range(3)).inputFiles())
 
 
 def test_messages_survive_the_kafka_row_layout(spark):
