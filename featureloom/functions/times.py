@@ -20,7 +20,7 @@ DAY = timedelta(days=1)
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_ISO_TIME = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
+_ISO_TIME = r"\A(?!0000)(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 
 
 def instant(moment: datetime | None) -> Column:
@@ -85,7 +85,8 @@ def _iso_to_utc(text: Column) -> Column:
     local = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
     offset = F.substring(text, -6, 6)
     shifted = local - offset.try_cast("interval hour to minute")
-    return F.when(offset.rlike(r"\A[+-]"), shifted).otherwise(local)
+    in_range = F.when(F.year(shifted).between(MINYEAR, MAXYEAR), shifted)
+    return F.when(offset.rlike(r"\A[+-](?!00:00)"), in_range).otherwise(local)
 
 
 def parse_iso(text: Column) -> Column:
@@ -94,8 +95,7 @@ def parse_iso(text: Column) -> Column:
     A plain cast would also accept a bare year or a date. Times outside the years 1 to 9999 are
     refused because Python cannot hold them.
     """
-    utc = bind(text, _iso_to_utc)
-    return bind(utc, lambda time: F.when(F.year(time).between(MINYEAR, MAXYEAR), time))
+    return bind(text, _iso_to_utc)
 
 
 def format_iso(time: Column) -> Column:

@@ -50,7 +50,9 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructTy
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. Their lineage stays, so a lost executor costs only time."""
+    # As one struct the rows are stored as they are; Spark would try to compress every text column.
+    packed = rows.select(F.struct("*").alias("row")).persist()
     try:
-        yield rows.persist()
+        yield packed.select("row.*")
     finally:
-        rows.unpersist()
+        packed.unpersist()
