@@ -14,6 +14,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureloom.operators.rows import literal_rows
+from featureloom.schemas import COUNT, struct
+
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
 # Session setting: a key is not split into slices of fewer rows than this.
@@ -24,6 +27,16 @@ _LARGE_SLICE_ROWS = 1_000_000
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 1 << 18
 _SAMPLES_PER_SLICE = 16
+_MAX_HOT_KEYS = 1 << 16
+_SALTS = struct(_hot_key=COUNT, _salts=COUNT)
+
+
+def _slice_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+
+
+def _sampling_rate(rows: DataFrame) -> float:
+    return min(1.0, _SAMPLES_PER_SLICE / _slice_rows(rows))
 
 
 def _slices_for_parallelism(rows: DataFrame) -> int:
@@ -108,19 +121,56 @@ class Slices:
         return searching.drop("_cuts", "_position")
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys of a table that fill several slices, each with a number of salts.
+
+    They decide only how evenly a join is spread and never its result, so one measurement can serve
+    every iteration or micro-batch that has similar keys.
+
+    Attributes:
+        salts: Pairs of a key's hash and its number of salts, for the largest keys only.
+    """
+
+    salts: tuple[tuple[int, int], ...] = ()
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
+        """Read the hot keys off a table that has each key's number of rows in column ``count``."""
+        return cls._largest(counts.select(F.expr(_key_hash(keys)).alias("key"), F.col(count).alias("rows")))
+
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Find the hot keys of ``rows`` in one pass, by counting a thin sample."""
+        rate = _sampling_rate(rows)
+        sampled = rows.select(F.expr(_key_hash(keys)).alias("key")).sample(rate, seed=1)
+        return cls._largest(sampled.groupBy("key").agg((F.count("*") / rate).alias("rows")))
+
+    @classmethod
+    def _largest(cls, sizes: DataFrame) -> HotKeys:
+        salts = F.least(F.floor(F.col("rows") / _slice_rows(sizes)), F.lit(_slices_for_parallelism(sizes)))
+        hot = sizes.withColumn("salts", salts).where("salts > 1").orderBy(F.desc("rows")).limit(_MAX_HOT_KEYS)
+        return cls(tuple((row.key, row.salts) for row in hot.collect()))
+
+
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
-    """Join ``rows``, which may have hot keys, to a ``table`` with one row per key.
+    """Join ``rows``, which may have hot keys, to a ``table`` with few rows per key.
 
-    Each hot key gets as many salts as it has slices' worth of rows, and only its row of ``table`` is
-    replicated. Adaptive execution cannot split a key when ``table`` comes straight from an
-    aggregation, which is the usual case here. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    Each hot key is dealt over its salts, and only its rows of ``table`` are replicated. Adaptive
+    execution cannot split a key when ``table`` comes straight from an aggregation, which is the usual
+    case here. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Without ``hot``, ``rows`` are measured.
     """
-    slices = Slices.measure(rows, keys, [scatter()])
-    if not slices.cuts:
+    hot = hot or HotKeys.measure(rows, keys)
+    if not hot.salts:
         return rows.join(table, list(keys), how)
-    salted = slices.assign(rows, "_salt", F.xxhash64(*rows.columns))
-    ranged = slices.assign(slices.assign(table, "_salt", F.lit(LOWEST)), "_last_salt", F.lit(HIGHEST))
-    replicated = ranged.withColumn("_salt", F.explode(F.sequence("_salt", "_last_salt"))).drop("_last_salt")
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    salts = F.broadcast(literal_rows(rows.sparkSession, hot.salts, _SALTS))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(salts, F.expr(f"{_key_hash(keys)} = _hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop(*_SALTS.names)
+
+    dealt = salted(rows, F.when(F.isnull("_salts"), 0).otherwise(F.pmod(F.xxhash64(F.struct("*")), "_salts")))
+    replicated = salted(table, F.explode(F.expr("sequence(0L, coalesce(_salts, 1) - 1)")))
+    return dealt.join(replicated, [*keys, "_salt"], how).drop("_salt")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -28,6 +30,11 @@ class Location:
     def _system(self) -> JavaObject:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute URI, with the scheme and host that Spark would assume for a bare path."""
+        return self._system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._system.exists(self._hadoop_path)
@@ -76,3 +83,13 @@ class Location:
         self._system.mkdirs(child._hadoop_path)
         self._system.deleteOnExit(child._hadoop_path)
         return child
+
+    @contextmanager
+    def borrowed_child(self, label: str) -> Iterator[Location]:
+        """Make a :meth:`temporary_child` that goes away as soon as the block ends."""
+        child = self.temporary_child(label)
+        try:
+            yield child
+        finally:
+            self._system.delete(child._hadoop_path, True)
+            self._system.cancelDeleteOnExit(child._hadoop_path)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,11 +28,17 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
     return Location(spark, _shared_folder(spark)).temporary_child(label)
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def working_folder(spark: SparkSession, label: str) -> AbstractContextManager[Location]:
+    """A new, empty folder that lasts until the ``with`` block ends."""
+    return Location(spark, _shared_folder(spark)).borrowed_child(label)
+
+
+def staged(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Cut the lineage of ``rows`` by writing them to scratch space and reading them back.
 
-    The result survives lost executors, and Spark knows its true size when it picks a join.
+    The result survives lost executors, and Spark knows its true size when it picks a join. It lasts
+    as long as ``folder``, by default until the application ends.
     """
-    path = scratch_folder(rows.sparkSession, "stage").path
-    rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    place = folder / f"stage-{uuid.uuid4().hex}" if folder else scratch_folder(rows.sparkSession, "stage")
+    rows.write.mode("append").parquet(place.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(place.path)
