@@ -6,18 +6,29 @@ Every query takes ``(spark, data_dir)``. The tables are ``documents`` (doc_id, t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.llm.corpus import one_per_id
 from featureloom.llm.decontamination import contamination
+from featureloom.llm.kneser_ney import KneserNeyModel
 from featureloom.llm.line_dedup import dedup_lines
 from featureloom.llm.mixing import cycled_weights, plan_mixture
+from featureloom.llm.passages import repeated_passages
+from featureloom.llm.quality_classifier import classify_quality
 from featureloom.llm.quality_rules import judge_quality
 from featureloom.llm.simhash import near_duplicates
+from featureloom.llm.token_counts import count_tokens
+from featureloom.llm.warc import WarcArchive
 from featureloom.sources.datasets import locate
+from featureloom.sources.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
+TOKENIZER_FILE = "byte_bpe_50k.json"
+CONTEXT_TOKENS = 1024
+MIN_QUALITY_SCORE = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +36,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(locate(spark, data_dir, name).path)
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the words and items that it shares with the benchmark in ten-word windows."""
     report = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -33,6 +48,32 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated", "n_near")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model of six sevenths of the corpus, and a baseline."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 7)
+    model = KneserNeyModel.train(docs.where(~held_out), scratch_folder(spark, "language-model").path)
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it overflows the context.
+
+    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    counts = count_tokens(read_table(spark, data_dir, "documents"), path)
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -40,6 +81,23 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("n_removed", F.size("removed_lines").cast("long"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages as WARC, read every record back through the index, and describe what was read."""
+    archive = WarcArchive.write(read_table(spark, data_dir, "pages"), scratch_folder(spark, "warc").path)
+    size = F.octet_length("payload").cast("long").alias("payload_bytes")
+    digest = F.sha2("payload", 256).alias("payload_digest")
+    return archive.read().select("page_id", size, digest, "record_type", "refers_to")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality, learnt from the labels of four fifths of the corpus."""
+    held_out = _in_fold(0, 5)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scores = classify_quality(read_table(spark, data_dir, "documents"), labels)
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the sources, weighted 1, 2, 3 in turn, takes from each document."""
     docs = one_per_id(read_table(spark, data_dir, "documents"))
@@ -54,6 +112,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality", "objections")
 
 
+def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of 50 words or more that a document repeats, exactly or nearly, from an earlier one."""
+    return repeated_passages(read_table(spark, data_dir, "documents"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and its group of fingerprints linked within three bits."""
     groups = near_duplicates(read_table(spark, data_dir, "documents"))
