@@ -19,15 +19,16 @@ from featureloom.llm.text import ascii_lower, words
 from featureloom.sources.files import Location
 from featureloom.sources.scratch import working_folder
 
-# A run of ASCII digits, lower-case ASCII letters and characters beyond ASCII.
-_TOKEN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A run of ASCII letters and digits and characters beyond ASCII. Java tests listed characters faster than ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_TOKEN = f"[^{_SEPARATORS}]+"
 _POSTINGS = "term long, doc_id long, position int"
 _CANDIDATE = ("phrase_id", "doc_id", "start")
 
 
 def tokens(text: Column) -> Column:
     """The words under which a text is indexed: A to Z in lower case, split at other ASCII characters."""
-    return words(ascii_lower(text), _TOKEN)
+    return F.transform(words(text, _TOKEN), ascii_lower)
 
 
 @dataclass(frozen=True)
@@ -44,8 +45,8 @@ class PositionalIndex:
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> PositionalIndex:
         """Index every word of ``docs`` into the new folder ``path``."""
-        placed = texts(docs).select("doc_id", F.posexplode_outer(tokens(F.col("text"))).alias("position", "word"))
-        term = F.when(F.col("word").isNotNull(), F.xxhash64("word"))
+        placed = texts(docs).select("doc_id", F.posexplode_outer(words(F.col("text"), _TOKEN)).alias("position", "word"))
+        term = F.when(F.col("word").isNotNull(), F.xxhash64(ascii_lower(F.col("word"))))
         postings = placed.select(term.alias("term"), "doc_id", "position")
         postings.sortWithinPartitions("term").write.parquet(path, compression="zstd")
         return cls.open(docs.sparkSession, path)

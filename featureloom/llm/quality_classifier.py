@@ -26,10 +26,9 @@ _SHARES = (
     ("n_symbols", "n_words"),
     ("n_outbursts", "n_words"),
     ("n_stop_words", "n_words"),
-    ("n_letter_words", "n_words"),
+    ("n_letterless_words", "n_words"),
     ("n_repeat_words", "n_words"),
     ("n_capitals", "word_chars"),
-    ("n_digits", "word_chars"),
     ("n_non_letters", "word_chars"),
     ("n_dup_lines", "n_lines"),
     ("n_ended_lines", "n_lines"),

@@ -61,7 +61,7 @@ def prose_rules() -> list[Rule]:
         low("outbursts", share("n_outbursts", "n_words"), 0.01, 0.05),
         low("repeated_lines", share("n_dup_lines", "n_lines"), 0.3, 0.5),
         low("repeated_phrases", share("n_repeat_words", "n_words"), 0.4, 0.5),
-        high("letter_words", share("n_letter_words", "n_words"), 0.9, 0.8),
+        low("letterless_words", share("n_letterless_words", "n_words"), 0.1, 0.2),
         high("stop_words", share("n_stop_words", "n_words"), 0.05, 0.02),
         high("sentence_ends", share("n_ended_lines", "n_lines"), 0.4, 0.2),
         high("word_variety", word_variety(), 0.8, 0.7),

@@ -8,13 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A run of anything but ASCII white space. ``bytes.split`` finds the same words in Python.
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"\S+"
 
 
-def ascii_lower(text: Column) -> Column:
-    """``text`` with A to Z in lower case and every other character unchanged."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+def ascii_lower(word: Column) -> Column:
+    """``word`` with A to Z in lower case and every other character unchanged."""
+    # Translating is slow, so it is left for the few words that mix capitals with other scripts.
+    translated = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    is_ascii = F.octet_length(word) == F.length(word)
+    return F.when(is_ascii, F.lower(word)).when(word.rlike("[A-Z]"), translated).otherwise(word)
 
 
 def words(text: Column, pattern: str = WORD) -> Column:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.evaluation import bind, once
+from featureloom.functions.evaluation import bind, named, once
 from featureloom.llm.corpus import texts
 from featureloom.llm.text import has_word, words
 
@@ -23,33 +25,44 @@ STOP_WORDS = (
 _PATTERN_COUNTS = {
     "n_symbols": r"[#*$%&|<>]",
     "n_capitals": r"\p{Lu}",
-    "n_digits": r"[0-9]",
-    "n_non_letters": r"[^\p{L}\p{M}\x20\x09-\x0D]",
-    "n_letter_words": r"\p{L}[^\x20\x09-\x0D]*",
+    "n_non_letters": r"[^\p{L}\s\p{M}]",
+    "n_letterless_words": r"[^\p{L}\s](?<!\S\S)[^\p{L}\s]*+(?!\S)",
     "n_outbursts": r"[!?]{2,}",
 }
 _SENTENCE_END = r"""[.!?…。！？]["'”’»)]?\s*$"""
 
 
+def _with_a_twin(items: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
+    """The ``items`` that have a twin beside them once they are sorted."""
+
+    def twinned(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return are_twins(item, F.get(ordered, at - 1)) | are_twins(item, F.get(ordered, at + 1))
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(items), twinned)
+
+
 def _repeated_words(tokens: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting puts equal windows side by side."""
-    count = F.size(tokens) - (REPEAT_WINDOW - 1)
-    fields = [f"word{i}" for i in range(REPEAT_WINDOW)]
-    shifted = [F.slice(tokens, i + 1, count).alias(field) for i, field in enumerate(fields)]
-    windows = F.sort_array(F.arrays_zip(*shifted, F.sequence(F.lit(1), count).alias("start")))
+    """How many words lie in a window that occurs twice or more.
+
+    Numbers made of a window's hash and its start sort fast, and leave few windows to compare word by word.
+    """
 
-    def covered(ordered: Column) -> Column:
-        def equals(window: Column, at: Column) -> Column:
-            same = F.lit(True)
-            for field in reversed(fields):
-                same &= window[field] == F.get(ordered, at)[field]
-            return same
+    def window(start: Column) -> list[Column]:
+        return [F.get(tokens, start + offset) for offset in range(REPEAT_WINDOW)]
 
-        repeated = F.filter(ordered, lambda window, at: equals(window, at - 1) | equals(window, at + 1))
-        spans = F.transform(repeated["start"], lambda start: F.array(*(start + i for i in range(REPEAT_WINDOW))))
-        return F.size(F.array_distinct(F.flatten(spans)))
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND((1 << 32) - 1).cast("int")
+        return named({"words": F.concat_ws(" ", *window(start)), "start": start})
 
-    return F.when(count > 1, bind(windows, covered)).otherwise(0)
+    # The windows that run off the end are shorter than all others, and so equal none.
+    numbers = F.transform(tokens, lambda _, start: F.shiftleft(F.xxhash64(*window(start)), 32) + start)
+    suspects = _with_a_twin(numbers, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
+    repeated = _with_a_twin(F.transform(suspects, spelled_out), lambda one, other: one["words"] == other["words"])
+    spans = F.transform(repeated["start"], lambda start: F.array(*(start + i for i in range(REPEAT_WINDOW))))
+    return F.size(F.array_distinct(F.flatten(spans)))
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -57,11 +70,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     Words are separated by ASCII white space. Lines are separated by line feeds and hold a word.
 
-    - ``n_words``, ``n_distinct_words``, ``n_stop_words``, ``n_letter_words`` (words with a letter).
+    - ``n_words``, ``n_distinct_words``, ``n_stop_words``, ``n_letterless_words``.
     - ``n_repeat_words``: words in three-word windows found twice or more, the first time included.
     - ``n_lines``, ``n_dup_lines`` (equal to an earlier line), ``n_ended_lines`` (ending a sentence).
-    - ``word_chars``: code points in words. Among them ``n_symbols``, ``n_capitals``, ``n_digits`` and
-      ``n_non_letters``.
+    - ``word_chars``: code points in words. Among them ``n_symbols``, ``n_capitals`` and ``n_non_letters``.
     - ``n_outbursts``: runs of several exclamation or question marks.
     """
     text, tokens, lines = F.col("text"), F.col("words"), F.col("lines")
