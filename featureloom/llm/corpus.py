@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +19,10 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     total, distinct = keyed.agg(F.count(key), F.count_distinct(key)).collect()[0]
     if total == distinct:
         return keyed
-    packed = keyed.select(F.struct("*").alias("row"))
-    greatest_first = Window.partitionBy(f"row.{key}").orderBy(F.desc(f"row.{content}"), F.to_json("row").desc())
-    return packed.withColumn("rank", F.row_number().over(greatest_first)).where("rank = 1").select("row.*")
+    rank, whole = f"rank_{uuid.uuid4().hex}", f"row_{uuid.uuid4().hex}"
+    greatest_first = Window.partitionBy(key).orderBy(F.desc(content), F.desc(whole))
+    ranked = keyed.withColumn(whole, F.to_json(F.struct("*"))).withColumn(rank, F.row_number().over(greatest_first))
+    return ranked.where(F.col(rank) == 1).drop(rank, whole)
 
 
 def texts(docs: DataFrame, *others: str) -> DataFrame:
