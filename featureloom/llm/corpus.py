@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureloom.llm.joins import lookup
@@ -36,6 +37,12 @@ def packed(docs: DataFrame) -> DataFrame:
     return one_per_id(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("doc"))
 
 
+def unpacked(rows: DataFrame, changes: Mapping[str, Column]) -> DataFrame:
+    """The documents in :func:`packed` rows, with the columns in ``changes`` replaced or added."""
+    own = {name: F.col("doc")[name] for name in rows.schema["doc"].dataType.names}
+    return rows.select(*(value.alias(name) for name, value in {**own, **changes}.items()))
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``rejected``, with all their columns."""
     return lookup(packed(docs), rejected.select("doc_id"), ["doc_id"], "anti").select("doc.*")

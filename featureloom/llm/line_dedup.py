@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.evaluation import bind, named, once
-from featureloom.llm.corpus import packed, texts
+from featureloom.llm.corpus import packed, texts, unpacked
 from featureloom.llm.joins import lookup, tiles
 from featureloom.llm.staging import stage
 from featureloom.llm.text import has_word
@@ -221,12 +221,15 @@ def dedup_lines(
     the removed lines. Null and repeated ids and empty tables follow the rules of :mod:`featureloom.llm`.
     """
     survivors = surviving_lines(docs, similarity).groupBy("doc_id").agg(F.collect_list("line_no").alias("survivors"))
-    lines, removed = F.col("lines"), F.col("removed")
-    split = packed(docs).join(survivors, "doc_id", "left").withColumn("lines", once(F.split("doc.text", "\n")))
-    with_words = F.array_compact(F.transform(lines, lambda line, number: F.when(has_word(line), number)))
-    marked = split.withColumn("removed", once(F.array_except(with_words, F.coalesce("survivors", F.array()))))
-    staying = F.array_except(F.transform(lines, lambda _, number: number), removed)
-    doc = F.col("doc").withField("text", F.array_join(F.transform(staying, lambda number: lines[number]), "\n"))
-    if removed_column:
-        doc = doc.withField(removed_column, F.coalesce(removed, F.array()))
-    return marked.select(doc.alias("doc")).select("doc.*")
+
+    def rewrite(lines: Column) -> Column:
+        def without(removed: Column) -> Column:
+            staying = F.array_except(F.transform(lines, lambda _, number: number), removed)
+            text = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+            return named({"text": text, "removed": F.coalesce(removed, F.array())})
+
+        with_words = F.array_compact(F.transform(lines, lambda line, number: F.when(has_word(line), number)))
+        return bind(F.array_except(with_words, F.coalesce("survivors", F.array())), without)
+
+    joined = packed(docs).join(survivors, "doc_id", "left").withColumn("new", bind(F.split("doc.text", "\n"), rewrite))
+    return unpacked(joined, {"text": F.col("new.text")} | ({removed_column: F.col("new.removed")} if removed_column else {}))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureloom.functions.evaluation import named
-from featureloom.llm.corpus import packed, texts
+from featureloom.llm.corpus import packed, texts, unpacked
 from featureloom.llm.joins import lookup
 from featureloom.llm.staging import stage
 from featureloom.llm.text import words
@@ -129,4 +129,4 @@ def repeat_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """
     taken = lookup(packed(docs), stage(plan.where("repeats > 0").select("doc_id", "repeats")), ["doc_id"])
     copies = taken.select("doc", F.explode(F.sequence(F.lit(0), F.col("repeats") - 1)).alias("epoch"))
-    return copies.select(F.col("doc").withField("epoch", F.col("epoch")).alias("doc")).select("doc.*")
+    return unpacked(copies, {"epoch": F.col("epoch")})

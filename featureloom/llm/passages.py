@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from featureloom.functions.evaluation import named, once
 from featureloom.llm.chaining import Match, Passage, align, best_stretches, collinear_chains, merge_diagonals
-from featureloom.llm.corpus import packed, texts
+from featureloom.llm.corpus import packed, texts, unpacked
 from featureloom.llm.joins import lookup
 from featureloom.llm.staging import stage
 from featureloom.llm.text import WORD, words
@@ -288,4 +288,4 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     removed = "flatten(transform(spans, span -> sequence(span.start, span.end - 1)))"
     staying = F.expr(f"transform(array_except(sequence(0L, size(pieces) - 1), {removed}), at -> get(pieces, at))")
     text = F.when(F.isnull("spans"), F.col("doc.text")).otherwise(F.array_join(staying, ""))
-    return split.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    return unpacked(split, {"text": text})
