@@ -1,4 +1,4 @@
-"""Money and ratios whose value does not depend on the order in which rows are added."""
+"""Finite numbers, exactly rounded ratios and counts that default to zero."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 MONEY_DECIMALS = 2
 RATIO_DECIMALS = 4
-# The type that Spark gives to a sum of :func:`money`.
-MONEY_TOTAL = "decimal(38,10)"
 
 
 def is_finite(number: Column) -> Column:
@@ -21,24 +19,6 @@ def finite(number: Column) -> Column:
     return F.when(is_finite(number), number)
 
 
-def money(price: Column) -> Column:
-    """``price`` as an exact decimal for summing; null if it is no amount of money.
-
-    That covers NaN, the infinities and magnitudes from 1e26, which leaves sums room to grow.
-    """
-    return price.try_cast("decimal(36,10)")
-
-
-def cents_half_even(total: Column) -> Column:
-    """A sum of :func:`money` as a feature value: two decimals, ties to even, 0 for null."""
-    return F.coalesce(F.bround(total, MONEY_DECIMALS).cast("double"), F.lit(0.0))
-
-
-def cents_half_up(total: Column) -> Column:
-    """A sum of :func:`money` as a label: two decimals, ties away from zero, 0 for null."""
-    return F.coalesce(F.round(total, MONEY_DECIMALS).cast("double"), F.lit(0.0))
-
-
 def ratio(part: Column, whole: Column) -> Column:
     """The exact quotient of two counts at four decimals, ties to even; 0 if it is undefined.
 

@@ -1,116 +1,118 @@
 """The chance that an absorbing Markov chain ends in a win, from each of its states.
 
-Most moves, and nearly all loops, run among a few busy states. That *core* has a fixed maximum size
-and is solved exactly as a small matrix. The other states, however many, stay in Spark, where their
-chances are iterated. Chances of winning and of losing both rise towards their true values, so what
-is left of 1 bounds the error.
+This is block Jacobi iteration. The states are cut into blocks of bounded size, with the busiest together
+in one, since most moves and nearly all loops run among those. In each round a task solves a block
+exactly, given the chances that the other blocks had before. Beside the chance of a win, a round carries
+the chance that is still undecided, which bounds the error.
 """
 
 from __future__ import annotations
 
+import math
+import sys
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom import schemas
-from featureloom.operators.rows import literal_rows, stack
-from featureloom.operators.skew import lookup_join
-from featureloom.sources.scratch import staged
-
-CORE_STATES = 1024
-RELATIVE_ERROR = 1e-5
-
-_ROUNDING_ERROR = 1e-12
-_CHANCES = schemas.struct(state=schemas.TEXT, win=schemas.NUMBER, loss=schemas.NUMBER)
-
-
-def _expected_visits(moves: np.ndarray) -> np.ndarray:
-    """The sum of all powers of ``moves``. Doubling never subtracts, so a zero stays exactly zero."""
-    visits, power = np.eye(len(moves)), moves
-    for _ in range(64):
-        if not power.any():
-            break
-        visits, power = visits + power @ visits, power @ power
-    return visits
-
+from featureloom.operators.rows import stack
+from featureloom.operators.skew import HotKeys, lookup_join
+from featureloom.sources.files import Location
+from featureloom.sources.scratch import staged, working_folder
 
-def _is_in(column: str, core: list[str]) -> Column:
-    return F.col(column).isin(core)
+# Ship the array functions with the task, so that workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BLOCK_STATES = 512
+RELATIVE_ERROR = 1e-5
 
-def _core_visits(links: DataFrame, core: list[str]) -> np.ndarray:
-    """The expected visits among the ``core`` states before a walk leaves them."""
-    position = {state: index for index, state in enumerate(core)}
-    moves = np.zeros((len(core), len(core)))
-    for state, target, share in links.where(_is_in("state", core) & _is_in("target", core)).collect():
-        moves[position[state], position[target]] = share
-    return _expected_visits(moves)
-
-
-def _settle_core(exits: DataFrame, core: list[str], visits: np.ndarray) -> DataFrame:
-    """Given the chances by way of moves that leave the core, add those by way of the core."""
-    known = {state: chances for state, *chances in exits.where(_is_in("state", core)).collect()}
-    solved = visits @ np.reshape([known[state] for state in core], (-1, 2))
-    rows = [(state, *chances) for state, chances in zip(core, solved.tolist())]
-    return stack(exits.where(~_is_in("state", core)), literal_rows(exits.sparkSession, rows, _CHANCES))
-
+_OUTCOMES = ("win", "loss", "undecided")
+_CHANCES = "state string, win double, loss double, undecided double"
 
-def _one_move(direct: DataFrame, links: DataFrame, chances: DataFrame) -> DataFrame:
-    """The ``direct`` chances plus those of following one of ``links`` to a state with ``chances``."""
-    targets = chances.withColumnRenamed("state", "target")
-    onward = lookup_join(links, targets, ["target"], "inner").selectExpr(
-        "state", "share * win AS win", "share * loss AS loss"
-    )
-    return stack(direct, onward).groupBy("state").agg(F.sum("win").alias("win"), F.sum("loss").alias("loss"))
 
+def _solve_block(rows: pa.Table) -> pa.Table:
+    """The outcomes of a block's states, from the links among them and the outcomes of their other moves.
 
-def _bypass_corridors(direct: DataFrame, links: DataFrame, core: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Lead every link past the states outside the core that have at most one link of their own.
+    States are eliminated one by one without ever subtracting, so tiny chances stay accurate and 0 stays 0.
+    """
+    links, states = rows.filter(rows["target"].is_valid()), rows.filter(rows["target"].is_null())
+    names, size = states["state"].combine_chunks(), len(states)
+    moves = np.column_stack([np.zeros((size, size)), *(states[outcome].to_numpy() for outcome in _OUTCOMES)])
+    moves[tuple(pc.index_in(links[end], names).to_numpy() for end in ("state", "target"))] = links["share"].to_numpy()
+    for state, onward in enumerate(moves):
+        onward[state] = 0
+        onward /= onward.sum()
+        entering = np.flatnonzero(moves[:, state])
+        moves[entering] += np.outer(moves[entering, state], onward)
+        moves[entering, state] = 0
+    return pa.table([names, *moves[:, size:].T.copy()], ["state", *_OUTCOMES])
+
+
+def _one_move(direct: DataFrame, links: DataFrame, chances: DataFrame, hot: HotKeys) -> DataFrame:
+    """The ``direct`` outcomes plus those of following one of ``links`` to a state with ``chances``."""
+    reached = lookup_join(links, chances.withColumnRenamed("state", "target"), ["target"], "inner", hot)
+    onward = reached.selectExpr("state", *(f"share * {outcome} AS {outcome}" for outcome in _OUTCOMES))
+    return stack(direct, onward).groupBy("state").agg(*(F.sum(outcome).alias(outcome) for outcome in _OUTCOMES))
+
+
+def _bypass_corridors(
+    direct: DataFrame, links: DataFrame, busiest: list[str], hot: HotKeys, work: Location
+) -> tuple[DataFrame, DataFrame]:
+    """Lead every link past the quiet states that have at most one link of their own.
 
     That adds no links and halves a chain of such states with each pass, where iterating would take
-    one pass per state of the chain.
+    one round per state of the chain.
     """
     while True:
         onward = links.groupBy("state").agg(
             F.count("*").alias("links"), F.min("target").alias("beyond"), F.sum("share").alias("through")
         )
-        outside = direct.where(~_is_in("state", core)).join(onward, "state", "left")
-        corridors = outside.where("links IS NULL OR links = 1").selectExpr(
+        quiet = direct.where(~F.col("state").isin(busiest)).join(onward, "state", "left")
+        corridors = quiet.where("links IS NULL OR links = 1").selectExpr(
             "state AS target", "beyond", "coalesce(through, 0) AS through"
         )
-        marked = staged(lookup_join(links, corridors, ["target"]))
+        marked = staged(lookup_join(links, corridors, ["target"], hot=hot), work)
         entering = marked.where("through IS NOT NULL")
         if entering.isEmpty():
             return direct, links
-        direct = staged(_one_move(direct, entering, direct))
+        direct = staged(_one_move(direct, entering, direct, hot), work)
         led_past = marked.selectExpr("state", "nvl(beyond, target) AS target", "share * nvl(through, 1) AS share")
-        links = staged(led_past.where("share > 0").groupBy("state", "target").agg(F.sum("share").alias("share")))
+        links = staged(led_past.where("share > 0").groupBy("state", "target").agg(F.sum("share").alias("share")), work)
 
 
-def win_chances(states: DataFrame, links: DataFrame, core_size: int = CORE_STATES) -> DataFrame:
+def win_chances(states: DataFrame, links: DataFrame, block_size: int = BLOCK_STATES) -> DataFrame:
     """``state`` and ``chance``: exactly 0 if no win is reachable, else within the relative error.
 
     Args:
         states: ``state``, its ``weight`` in moves, and its chances of an immediate ``win`` or
             ``loss``. An end must be reachable from every state.
         links: ``state``, ``target`` and the ``share`` of the state's moves that go there.
-        core_size: The most states to solve as a matrix.
+        block_size: About how many states one task solves together.
     """
-    busiest = states.orderBy(F.desc("weight"), "state").select("state").limit(core_size + 1).collect()
-    core, exact = [state for (state,) in busiest[:core_size]], len(busiest) <= core_size
-    direct = states.select(*_CHANCES.names)
-    if not exact:
-        direct, links = _bypass_corridors(direct, links, core)
-    visits = _core_visits(links, core)
-    outside = links.where(~(_is_in("state", core) & _is_in("target", core)))
-
-    chances, done, winnable = _settle_core(direct, core, visits), exact, None
-    while not done:
-        chances = _settle_core(staged(_one_move(direct, outside, chances)), core, visits)
-        progress = chances.where("win > 0").selectExpr(
-            "count(*)", f"count_if(1 - win - loss > greatest({RELATIVE_ERROR} * win, {_ROUNDING_ERROR}))"
-        )
-        previously_winnable = winnable
-        winnable, uncertain = progress.collect()[0]
-        done = winnable == previously_winnable and not uncertain
-    return chances.selectExpr("state", "least(win, 1D) AS chance")
+    busiest = [state for (state,) in states.orderBy(F.desc("weight"), "state").select("state").take(block_size)]
+    blocks, hot = math.ceil(states.count() / block_size), HotKeys.measure(links, ["target"])
+
+    def block_of(column: str) -> Column:
+        return F.when(F.col(column).isin(busiest), -1).otherwise(F.pmod(F.xxhash64(column), F.lit(blocks)))
+
+    direct = states.selectExpr("state", "win", "loss", "0D AS undecided")
+    chances = states.selectExpr("state", "0D AS win", "0D AS loss", "1D AS undecided")
+    with working_folder(states.sparkSession, "chances") as work:
+        direct, links = _bypass_corridors(direct, links, busiest, hot, work)
+        is_inner, winnable = block_of("state") == block_of("target"), None
+        while True:
+            moves = stack(links.where(is_inner), _one_move(direct, links.where(~is_inner), chances, hot))
+            by_block = moves.withColumn("block", block_of("state")).groupBy("block")
+            chances = staged(by_block.applyInArrow(_solve_block, _CHANCES), work)
+            previously_winnable = winnable
+            winnable, inexact, unknown = chances.selectExpr(
+                "count_if(win > 0)",
+                f"count_if(win > 0 AND undecided > {RELATIVE_ERROR} * win)",
+                "count_if(win = 0 AND undecided > 0)",
+            ).collect()[0]
+            # Once a round lets no further state reach a win, no later round will.
+            if not inexact and (not unknown or winnable == previously_winnable):
+                return staged(chances.selectExpr("state", "least(win, 1D) AS chance"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.operators.skew import lookup_join
-from featureloom.sources.scratch import staged
+from featureloom.sources.scratch import staged, working_folder
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -45,7 +45,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     oriented = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = staged(oriented.where("high != low").distinct())
-    while not _are_stars(edges):
-        edges = staged(_large_star(staged(_small_star(edges))))
-    return edges.selectExpr("high AS node", "low AS component")
+    with working_folder(links.sparkSession, "components") as work:
+        edges = staged(oriented.where("high != low").distinct(), work)
+        while not _are_stars(edges):
+            edges = staged(_large_star(staged(_small_star(edges), work)), work)
+        return staged(edges.selectExpr("high AS node", "low AS component"))

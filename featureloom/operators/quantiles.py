@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureloom.functions.evaluation import once
+from featureloom.operators.skew import lookup_join
 from featureloom.sources.scratch import staged
 
 # Bins are this many to each factor of e, so a bin is about 0.1% of its values wide.
@@ -46,12 +47,11 @@ def exact_quantiles(
         .select(*keys, "_bin", "_quantile", "_position")
     )
 
-    # Once the targets are written Spark knows how few they are, and broadcasts them.
-    candidates = binned.join(staged(targets), [*keys, "_bin"])
+    candidates = lookup_join(binned.groupBy(binned.columns).count(), staged(targets), [*keys, "_bin"], "inner")
     upward = Window.partitionBy(*keys, "_quantile").orderBy(value)
     reached = (
         candidates.groupBy(*keys, "_quantile", "_position", value)
-        .count()
+        .agg(F.sum("count").alias("count"))
         .withColumn("_reached", F.sum("count").over(upward))
         .where("_reached >= _position")
     )

@@ -7,6 +7,7 @@ combines rows before the shuffle. Windows and joins do not: they send a whole ke
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -14,7 +15,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.operators.rows import literal_rows
+from featureloom.operators.rows import cached, literal_rows
 from featureloom.schemas import COUNT, struct
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
@@ -25,7 +26,6 @@ MIN_SLICE_ROWS = "spark.featureloom.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 20_000
 _LARGE_SLICE_ROWS = 1_000_000
 _SLICES_PER_PARTITION = 4
-_MAX_SLICES = 1 << 18
 _SAMPLES_PER_SLICE = 16
 _MAX_HOT_KEYS = 1 << 16
 _SALTS = struct(_hot_key=COUNT, _salts=COUNT)
@@ -76,24 +76,26 @@ class Slices:
 
     @classmethod
     def uncut(cls, rows: DataFrame, keys: Sequence[str], total: int) -> Slices:
-        """Slices for ``total`` rows of which no key needs splitting."""
-        smallest = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-        wanted = max(_slices_for_parallelism(rows), total // _LARGE_SLICE_ROWS)
-        return cls(tuple(keys), max(1, min(wanted, total // smallest, _MAX_SLICES)))
+        """Slices for ``total`` rows of which no key needs splitting. None exceeds a million rows."""
+        wanted = max(_slices_for_parallelism(rows), math.ceil(total / _LARGE_SLICE_ROWS))
+        return cls(tuple(keys), max(1, min(wanted, total // _slice_rows(rows))))
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()) -> Slices:
-        """Sample ``rows`` and cut its hot keys along ``order``: non-null integers or strings.
+        """Sample ``rows`` in one pass and cut its hot keys along ``order``: non-null integers or strings.
 
-        The sample has a few rows per slice, so the limit on slices bounds what is collected.
+        Only the hot keys' samples are collected, a few for each of their slices.
         """
-        total = rows.count()
-        uncut = cls.uncut(rows, keys, total)
-        if uncut.count == 1:
-            return uncut
-        stride = min(_SAMPLES_PER_SLICE, total // uncut.count)
-        sample = rows.sample(stride * uncut.count / total, seed=1).select(_position(keys, order))
-        marks = sorted(map(tuple, sample.collect()))[::stride]
+        rate = _sampling_rate(rows)
+        with cached(rows.select(_position(keys, order)).sample(rate, seed=1)) as sample:
+            size = sample.count()
+            uncut = cls.uncut(rows, keys, round(size / rate))
+            if uncut.count == 1:
+                return uncut
+            stride = min(_SAMPLES_PER_SLICE, size // uncut.count)
+            thinned = sample.sample(stride * uncut.count / size, seed=2)
+            hot = thinned.groupBy("_0").count().where(F.col("count") > stride)
+            marks = sorted(map(tuple, thinned.join(hot, "_0", "semi").collect()))[::stride]
         # A key that spans two consecutive marks fills at least one whole slice.
         cuts = {mark for earlier, mark in pairwise(marks) if earlier[0] == mark[0]}
         return replace(uncut, cuts=tuple(sorted(cuts)), position_type=sample.schema.simpleString())

@@ -75,19 +75,21 @@ def _open_mode(ranges: _Ranges, spans: pa.Table) -> list[pa.Array]:
     """The value with the most weight among each probe's open spans, and that weight."""
     counted = np.flatnonzero(spans["value"].is_valid().to_numpy() & (ranges.low < ranges.high))
     value, first = _ranks(spans["value"]), spans["first"].to_numpy()
-    order = counted[np.lexsort([key[counted] for key in (first, ranges.low, value)])]
+    order = counted[np.argsort(first[counted], kind="stable")]
     base = value[order] * (ranges.size + 1)
-    opens, closes = base + ranges.low[order], base + ranges.high[order]
-    weight_before = np.concatenate([[0], spans["weight"].take(order).to_numpy().cumsum()])
-
-    # Wherever a span opens or closes, its value makes a claim: it has at least this weight until its
-    # oldest open span closes. The best claim on a position is the true standing of the winner.
-    turns = np.sort(np.concatenate([opens, closes]), kind="stable")
-    closed = closes.searchsorted(turns, "right")
-    weight = weight_before[opens.searchsorted(turns, "right")] - weight_before[closed]
-    turns, oldest, weight = turns[weight > 0], order[closed[weight > 0]], weight[weight > 0]
+
+    # Between two turns, at which one of its spans opens or closes, a value's standing does not change.
+    # Each such stretch is a claim on its positions, and the best claim on a position wins.
+    turns, places = np.unique(
+        np.concatenate([base + ranges.low[order], base + ranges.high[order]]), return_inverse=True
+    )
+    stretches = _Ranges(places[: len(order)], places[len(order) :], len(turns))
+    weight = stretches.sum(spans["weight"].take(order).to_numpy())
+    held = np.flatnonzero(weight > 0)
+    oldest, weight = order[stretches.first_covering()[held]], weight[held]
     best_first = np.lexsort([value[oldest], first[oldest], -weight])
-    claims = _Ranges(turns[best_first] % (ranges.size + 1), ranges.high[oldest[best_first]], ranges.size)
+    positions = turns % (ranges.size + 1)
+    claims = _Ranges(positions[held[best_first]], positions[held[best_first] + 1], ranges.size)
     winner = claims.first_covering()
     won = pa.array(best_first).take(pa.array(winner, mask=winner == len(best_first)))
     return [spans["value"].take(oldest).take(won), pa.array(weight).take(won)]
@@ -141,8 +143,7 @@ def over_open_spans(probes: DataFrame, spans: DataFrame, amounts: Sequence[str],
     Args:
         probes: Rows with the keys of ``slices`` and a time, none of them null.
         spans: The keys, ``start`` and ``end``, both included, and the ``amounts``; optionally a
-            ``value`` with its ``weight`` and when it was ``first`` seen. The spans that have a value
-            must open and close in the order of ``first``.
+            ``value`` with its ``weight`` and when it was ``first`` seen.
         amounts: Columns of type bigint or decimal, wide enough for their sums.
         slices: Slices measured on the probes and on both ends of the spans.
     """

@@ -1,71 +1,34 @@
 """Checking stored snapshots against what the event store says now.
 
-The runs of a daily job are few and far between, so each event is simply copied into the windows that
-hold it. A history with more frequent runs is handled on sorted timelines instead.
+Events and snapshots are sorted into one timeline per entity, so the cost does not depend on how often the
+runs were or how much their windows overlap.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom import schemas
 from featureloom.functions.numbers import or_zero
-from featureloom.functions.times import DAY, to_micros, within
-from featureloom.operators.rows import literal_rows
+from featureloom.functions.times import to_micros
 from featureloom.operators.skew import lookup_join
 from featureloom.operators.timeline import AT, accumulate, as_of_join, slice_timelines, span_changes
-from featureloom.plans.features import (
-    INPUT_COLUMNS,
-    MAX_ANCHORS_PER_DAY,
-    as_snapshots,
-    attributable,
-    in_windows_of,
-    window_features,
-)
+from featureloom.plans.features import INPUT_COLUMNS, as_snapshots, attributable
 from featureloom.plans.history import current_version, difference_counts, differing
 from featureloom.plans.point_in_time import DAY_MICROS, ENTITY, features_at, timed
 from featureloom.schemas import FEATURES
 from featureloom.sources.scratch import staged
 
-_MAX_LISTED_RUNS = 10_000
-_SNAPSHOT_OF = ["entity_id", "as_of_ts"]
-
-
-def _sparse_runs(snapshots: DataFrame) -> DataFrame | None:
-    """The distinct anchors of ``snapshots`` as a literal list, unless they are too many or too close."""
-    listed = snapshots.select("as_of_ts").distinct().limit(_MAX_LISTED_RUNS + 1).collect()
-    busiest_day = max(Counter(as_of.date() for (as_of,) in listed).values(), default=0)
-    if len(listed) > _MAX_LISTED_RUNS or busiest_day > MAX_ANCHORS_PER_DAY:
-        return None
-    return literal_rows(snapshots.sparkSession, listed, schemas.struct(as_of_ts=schemas.TIME))
-
 
 def _stored_values(history: DataFrame) -> DataFrame:
     values = F.struct(*FEATURES, "last_active_ts").alias("stored")
-    return current_version(history).select(*_SNAPSHOT_OF, values)
-
-
-def _with_fresh_features(stored: DataFrame, events: DataFrame, runs: DataFrame | None) -> DataFrame:
-    """Add the six features and ``last_in_window_ts`` as the ``events`` give them."""
-    if runs is not None:
-        active = window_features(in_windows_of(attributable(events), runs))
-        return stored.join(active, _SNAPSHOT_OF, "left").fillna(0, list(schemas.NUMERIC_FEATURES))
-    times = events.selectExpr("entity_id", "event_ts AS last")
-    with_last = staged(as_of_join(stored, times, ENTITY, "as_of_ts", ["last"]))
-    last_in_window = F.when(within(F.col("last"), F.col("as_of_ts"), DAY), F.col("last"))
-    return features_at(with_last, events, "as_of_ts").withColumn("last_in_window_ts", last_in_window)
+    return current_version(history).select("entity_id", "as_of_ts", values)
 
 
 def overtaken_snapshots(history: DataFrame, events: DataFrame) -> DataFrame:
     """The snapshots whose window holds ``late_events``: events that arrived after their anchor."""
-    stored, runs = _stored_values(history), _sparse_runs(history)
+    stored = _stored_values(history)
     delayed = attributable(events).where("ingested_at > event_ts")
-    if runs is not None:
-        late = in_windows_of(delayed, runs).where("ingested_at > as_of_ts")
-        return stored.join(late.groupBy(*_SNAPSHOT_OF).agg(F.count("*").alias("late_events")), _SNAPSHOT_OF)
     # An event is late for the anchors from its own time until it arrives or leaves the window.
     until = F.least(F.col(AT) + DAY_MICROS, to_micros(F.col("ingested_at")) - 1)
     changes = span_changes(timed(delayed, "event_ts"), ENTITY, F.col(AT), until, {"late_events": F.lit(1)})
@@ -76,10 +39,9 @@ def overtaken_snapshots(history: DataFrame, events: DataFrame) -> DataFrame:
 
 def recompute(overtaken: DataFrame, events: DataFrame) -> DataFrame:
     """Fresh snapshots for :func:`overtaken_snapshots`, and whether each ``changed``."""
-    own = lookup_join(events.select(*INPUT_COLUMNS), overtaken.select(ENTITY).distinct(), ENTITY, "semi")
-    recomputed = _with_fresh_features(overtaken, own, _sparse_runs(overtaken))
-    # An overtaken snapshot has an event in its window, so its newest event is there too.
-    fresh = recomputed.withColumnRenamed("last_in_window_ts", "last_active_ts")
+    own = staged(lookup_join(events.select(*INPUT_COLUMNS), overtaken.select(ENTITY).distinct(), ENTITY, "semi"))
+    times = own.selectExpr("entity_id", "event_ts AS last_active_ts")
+    fresh = features_at(staged(as_of_join(overtaken, times, ENTITY, "as_of_ts", ["last_active_ts"])), own, "as_of_ts")
     stored = F.col("stored")
     other_values = F.array_size(differing(stored, F.struct(*FEATURES))) > 0
     changed = other_values | (stored["last_active_ts"] != F.col("last_active_ts"))
@@ -97,7 +59,7 @@ def _expected_entities(history: DataFrame, debuts: DataFrame) -> DataFrame:
 def audit_runs(history: DataFrame, events: DataFrame) -> DataFrame:
     """For each stored run, the entities it lacks, those it has in excess and those it got wrong."""
     debuts = staged(attributable(events).groupBy("entity_id").agg(F.min("event_ts").alias("debut")))
-    recomputed = _with_fresh_features(_stored_values(history), events, _sparse_runs(history))
+    recomputed = features_at(staged(_stored_values(history)), events, "as_of_ts")
     fresh = F.when(F.col("debut") <= F.col("as_of_ts"), F.struct(*FEATURES))
     runs = (
         recomputed.join(debuts, ENTITY, "left")

@@ -8,18 +8,22 @@ no more costly than a quiet one.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom import schemas
-from featureloom.functions.numbers import cents_half_even, money, ratio
-from featureloom.functions.times import DAY, HOUR, instant, interval, seconds_between, within
+from featureloom.functions import money
+from featureloom.functions.numbers import or_zero, ratio
+from featureloom.functions.times import DAY, HOUR, instant, interval, seconds_between, to_micros, within
 from featureloom.operators.rows import newest
+from featureloom.operators.skew import HotKeys, lookup_join
+from featureloom.operators.timeline import over_preceding
 from featureloom.schemas import ADD_TO_CART, CLICK, PAGE_VIEW, PURCHASE
+from featureloom.sources.scratch import staged
 
 # The columns of an event that its entity's features depend on.
 INPUT_COLUMNS = ("entity_id", "event_type", "event_ts", "session_id", "category", "price")
@@ -39,8 +43,13 @@ def count_of(event_type: str) -> Column:
 
 
 def spend() -> Column:
-    """The exact price of a purchase; null for other events."""
-    return F.when(is_type(PURCHASE), money(F.col("price")))
+    """The price of a purchase; null for other events."""
+    return F.when(is_type(PURCHASE), F.col("price"))
+
+
+def purchase_value() -> Column:
+    """The sum of the prices of a group's purchases, as a feature value."""
+    return money.sum_of(spend())
 
 
 def attributable(events: DataFrame) -> DataFrame:
@@ -81,7 +90,7 @@ def window_features(recent: DataFrame) -> DataFrame:
     ``recent`` holds events, each with an ``as_of_ts`` whose 24-hour window contains it. One pass
     groups them both by category and by session, so neither set is ever gathered per entity.
     """
-    keys = ["entity_id", "as_of_ts"]
+    keys, spent = ["entity_id", "as_of_ts"], money.group_terms(spend())
     sets = [[*keys, "category"], [*keys, "session_id"]]
     cells = recent.groupingSets(sets, *keys, "category", "session_id").agg(
         (F.grouping("category") == 0).alias("by_category"),
@@ -91,7 +100,7 @@ def window_features(recent: DataFrame) -> DataFrame:
         F.count_if(is_type(CLICK) & in_window(F.col("as_of_ts"), HOUR)).alias("clicks_1h"),
         count_of(CLICK).alias("clicks"),
         count_of(PAGE_VIEW).alias("views"),
-        F.sum(spend()).alias("spend"),
+        *(F.sum(term).alias(name) for name, term in spent.items()),
     )
 
     def total(name: str) -> Column:
@@ -105,7 +114,7 @@ def window_features(recent: DataFrame) -> DataFrame:
         F.max("last_ts").alias("last_in_window_ts"),
         total("clicks_1h").alias("clicks_1h"),
         F.count("session_id").alias("sessions_24h"),
-        cents_half_even(total("spend")).alias("purchase_value_24h"),
+        money.total([total(name) for name in spent]).alias("purchase_value_24h"),
         ratio(total("clicks"), total("views")).alias("click_to_impression_ratio_24h"),
         leader["value"].alias("dominant_category"),
         ratio(-leader["minus_events"], with_category).alias("dominant_category_share"),
@@ -118,15 +127,16 @@ def as_snapshots(features: DataFrame, *extra: str) -> DataFrame:
     return labelled.fillna(0, list(schemas.NUMERIC_FEATURES)).select(*schemas.SNAPSHOT.names, *extra)
 
 
-def entity_features(events: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def entity_features(events: DataFrame, as_of: datetime | None = None, activity: DataFrame | None = None) -> DataFrame:
     """One snapshot for every entity seen up to ``as_of``, by default the newest event.
 
-    Of the history before the window, only the entity and time columns are read.
+    Of the history before the window, only the entity and time columns are read. ``activity`` can stand in
+    for that history: any rows that include each entity's last ``event_ts``.
     """
     anchor = anchor_of(events, as_of)
-    known = attributable(events).where(F.col("event_ts") <= anchor)
+    known = attributable(activity or events).where(F.col("event_ts") <= anchor)
     entities = known.groupBy("entity_id").agg(F.max("event_ts").alias("last_active_ts"))
-    recent = known.where(in_window(anchor, DAY)).withColumn("as_of_ts", anchor)
+    recent = attributable(events).where(in_window(anchor, DAY)).withColumn("as_of_ts", anchor)
     joined = entities.join(window_features(recent), "entity_id", "left")
     return as_snapshots(joined.withColumn("as_of_ts", anchor))
 
@@ -148,7 +158,7 @@ def windowed_counts(events: DataFrame, window_hours: Sequence[int] = WINDOW_HOUR
             count_of(ADD_TO_CART).alias("cart_adds"),
             count_of(PURCHASE).alias("purchases"),
             F.count_distinct("session_id").alias("sessions"),
-            cents_half_even(F.sum(spend())).alias("purchase_value"),
+            purchase_value().alias("purchase_value"),
             ratio(count_of(CLICK), count_of(PAGE_VIEW)).alias("click_ratio"),
         )
     )
@@ -159,15 +169,16 @@ def windowed_counts(events: DataFrame, window_hours: Sequence[int] = WINDOW_HOUR
 def category_mix(events: DataFrame) -> DataFrame:
     """Each entity's categories of the last 24 hours, ranked; rank 1 is its dominant category."""
     recent = attributable(events).where(in_window(anchor_of(events), DAY) & F.isnotnull("category"))
-    counts = recent.groupBy("entity_id", "category").agg(
-        F.count("*").alias("events"), F.min("event_ts").alias("first_ts")
-    )
-    # After the aggregation an entity has one row per category of the catalogue at most.
-    entity = Window.partitionBy("entity_id")
-    return counts.select(
-        "*",
-        ratio(F.col("events"), F.sum("events").over(entity)).alias("share"),
-        F.row_number().over(entity.orderBy(standing("category"))).alias("category_rank"),
+    by_category = recent.groupBy("entity_id", "category")
+    counts = staged(by_category.agg(F.count("*").alias("events"), F.min("event_ts").alias("first_ts")))
+    # Categories are free text, so a hot entity may have any number of them.
+    order = [-F.col("events"), to_micros(F.col("first_ts")), F.col("category")]
+    ranked = over_preceding(counts.withColumn("ahead", F.lit(1)), ["entity_id"], order, {"ahead": F.sum})
+    totals = counts.groupBy("entity_id").agg(F.sum("events").alias("total"))
+    return lookup_join(ranked, totals, ["entity_id"], hot=HotKeys.measure(counts, ["entity_id"])).select(
+        *counts.columns,
+        ratio(F.col("events"), F.col("total")).alias("share"),
+        (or_zero("ahead") + 1).cast("int").alias("category_rank"),
     )
 
 
@@ -190,22 +201,53 @@ def entity_recency(events: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Feature:
+    """A trailing-window feature of one's own.
+
+    Attributes:
+        aggregate: Any aggregate that skips nulls, such as ``F.count_distinct`` or ``money.sum_of``.
+        value: What it aggregates, as a column of the events.
+        window: How far back from the anchor events count.
+    """
+
+    aggregate: Callable[[Column], Column]
+    value: Column
+    window: timedelta = DAY
+
+
+def custom_features(
+    events: DataFrame, key: str, features: Mapping[str, Feature], as_of: datetime | None = None
+) -> DataFrame:
+    """``as_of_ts``, the named ``features`` and ``last_active_ts`` for every value of ``key`` seen by then.
+
+    An idle key gets 0 for a number, and null for anything else.
+    """
+    anchor = anchor_of(events, as_of)
+    known = events.where(F.isnotnull(key) & (F.col("event_ts") <= anchor))
+    recent = known.where(in_window(anchor, max(feature.window for feature in features.values())))
+    values = (
+        feature.aggregate(F.when(in_window(anchor, feature.window), feature.value)).alias(name)
+        for name, feature in features.items()
+    )
+    keys = known.groupBy(key).agg(F.max("event_ts").alias("last_active_ts"))
+    joined = keys.join(recent.groupBy(key).agg(*values), key, "left").fillna(0)
+    return joined.select(key, anchor.alias("as_of_ts"), *features, "last_active_ts")
+
+
 def product_features(events: DataFrame) -> DataFrame:
     """Trailing-window features of every product ever seen, for ranking models."""
-    anchor = anchor_of(events)
-    known = events.where("event_ts IS NOT NULL AND product_id != ''")
-    products = known.groupBy("product_id").agg(F.max("event_ts").alias("last_active_ts"))
-    by_product = known.where(in_window(anchor, DAY)).groupBy("product_id")
-    recent = by_product.agg(
-        F.count_if(is_type(CLICK) & in_window(anchor, HOUR)).alias("clicks_1h"),
-        count_of(ADD_TO_CART).alias("cart_adds_24h"),
-        count_of(PURCHASE).alias("purchases_24h"),
-        F.count_distinct("entity_id").alias("entities_24h"),
-        cents_half_even(F.sum(spend())).alias("purchase_value_24h"),
-        ratio(count_of(CLICK), count_of(PAGE_VIEW)).alias("click_to_impression_ratio_24h"),
-    )
-    joined = products.join(recent, "product_id", "left").fillna(0)
-    return joined.select("product_id", anchor.alias("as_of_ts"), *recent.columns[1:], "last_active_ts")
+    features = {
+        "clicks_1h": Feature(F.count_if, is_type(CLICK), HOUR),
+        "cart_adds_24h": Feature(F.count_if, is_type(ADD_TO_CART)),
+        "purchases_24h": Feature(F.count_if, is_type(PURCHASE)),
+        "entities_24h": Feature(F.count_distinct, F.col("entity_id")),
+        "purchase_value_24h": Feature(money.sum_of, spend()),
+    }
+    counts = {"clicks": Feature(F.count_if, is_type(CLICK)), "views": Feature(F.count_if, is_type(PAGE_VIEW))}
+    click_ratio = ratio(F.col("clicks"), F.col("views")).alias("click_to_impression_ratio_24h")
+    products = custom_features(events, "product_id", features | counts).where("product_id != ''")
+    return products.select("product_id", "as_of_ts", *features, click_ratio, "last_active_ts")
 
 
 @dataclass(frozen=True)

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.numbers import cents_half_even, or_zero
+from featureloom.functions.numbers import or_zero
 from featureloom.functions.times import seconds_between, to_micros
-from featureloom.operators.absorption import CORE_STATES, win_chances
+from featureloom.operators.absorption import BLOCK_STATES, win_chances
 from featureloom.operators.components import connected_components
 from featureloom.operators.skew import Slices, lookup_join
 from featureloom.operators.timeline import over_preceding
-from featureloom.plans.features import attributable, count_of, is_type, spend
+from featureloom.plans.features import attributable, count_of, is_type, purchase_value
 from featureloom.schemas import CLICK, PURCHASE
 from featureloom.sources.scratch import staged
 
@@ -30,7 +30,7 @@ def session_features(events: DataFrame) -> DataFrame:
         F.count("*").alias("events"),
         count_of(CLICK).alias("clicks"),
         count_of(PURCHASE).alias("purchases"),
-        cents_half_even(F.sum(spend())).alias("purchase_value"),
+        purchase_value().alias("purchase_value"),
         F.min(F.struct("event_ts", "event_id", "page"))["page"].alias("entry_page"),
     )
     order = [to_micros(F.col("start_ts")), F.col("session_id")]
@@ -87,7 +87,7 @@ def _page_arrivals(events: DataFrame) -> DataFrame:
     return until_purchase.groupBy(F.col("previous.page").alias("source"), "target").count()
 
 
-def page_purchase_chance(events: DataFrame, core_size: int = CORE_STATES) -> DataFrame:
+def page_purchase_chance(events: DataFrame, block_size: int = BLOCK_STATES) -> DataFrame:
     """For each page, the chance that a visit now on it goes on to a purchase.
 
     Visits are taken as a Markov chain over pages that ends in a purchase or an exit.
@@ -114,5 +114,5 @@ def page_purchase_chance(events: DataFrame, core_size: int = CORE_STATES) -> Dat
     between_pages = arrivals.dropna().withColumnRenamed("source", "state")
     weighted = lookup_join(between_pages, states, ["state"])
     links = staged(weighted.selectExpr("state", "target", "count / weight AS share"))
-    chances = win_chances(states, links, core_size)
+    chances = win_chances(states, links, block_size)
     return pages.join(chances.selectExpr("state AS page", "chance AS purchase_chance"), "page")

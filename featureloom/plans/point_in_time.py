@@ -6,11 +6,14 @@ once, however many of the probes' windows overlap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureloom import schemas
-from featureloom.functions.numbers import MONEY_DECIMALS, MONEY_TOTAL, cents_half_even, ratio
+from featureloom.functions import money
+from featureloom.functions.numbers import MONEY_DECIMALS, ratio
 from featureloom.functions.times import DAY, HOUR, MICROSECOND, floor_to, seconds_between, to_micros
 from featureloom.operators.rows import stack
 from featureloom.operators.skew import Slices
@@ -22,7 +25,7 @@ from featureloom.schemas import CLICK, PAGE_VIEW, PURCHASE
 ENTITY = ["entity_id"]
 HOUR_MICROS, DAY_MICROS = HOUR // MICROSECOND, DAY // MICROSECOND
 
-_AMOUNTS = ["clicks_1h", "sessions_24h", "_clicks", "_views", "_spend"]
+_COUNTS = ["clicks_1h", "sessions_24h", "_clicks", "_views"]
 
 
 def timed(rows: DataFrame, time: str) -> DataFrame:
@@ -30,19 +33,27 @@ def timed(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn(AT, to_micros(F.col(time)))
 
 
-def _event_spans(events: DataFrame, merge: bool) -> DataFrame:
+def spend_terms(events: DataFrame) -> dict[str, Column]:
+    """The money terms of a purchase, as many as the prices of ``events`` need."""
+    return money.terms(spend(), money.places_needed(events))
+
+
+def day_amounts(spent: Mapping[str, Column]) -> dict[str, Column]:
+    """What an event adds to the sums of a 24-hour window for as long as it lies in it."""
+    flags = {"weight": F.isnotnull("category"), "_clicks": is_type(CLICK), "_views": is_type(PAGE_VIEW)}
+    return {name: flag.cast("long") for name, flag in flags.items()} | dict(spent)
+
+
+def _event_spans(events: DataFrame, spent: Mapping[str, Column], merge: bool) -> DataFrame:
     """A day-long span for each event, and an hour-long one besides for each click."""
+    summed = day_amounts(spent)
     moments = events.select(
         *ENTITY,
         F.col(AT).alias("start"),
         F.col("category").alias("value"),
         F.col("event_ts").alias("first"),
-        F.isnotnull("category").cast("long").alias("weight"),
-        is_type(CLICK).cast("long").alias("_clicks"),
-        is_type(PAGE_VIEW).cast("long").alias("_views"),
-        spend().cast(MONEY_TOTAL).alias("_spend"),
+        *(amount.alias(name) for name, amount in summed.items()),
     )
-    summed = ["weight", "_clicks", "_views", "_spend"]
     if merge:
         merges = dict.fromkeys(summed, F.sum) | {"first": F.min}
         moments = aggregate_by(moments, [*ENTITY, "start", "value"], merges)
@@ -80,22 +91,28 @@ def sweep_features(probes: DataFrame, events: DataFrame, slices: Slices, *, merg
     sessions = _session_spans(events)
     if merge:
         sessions = aggregate_by(sessions, [*ENTITY, "start", "end"], {"sessions_24h": F.sum})
-    features = over_open_spans(probes, stack(_event_spans(events, merge), sessions), _AMOUNTS, slices).withColumns(
+    spent = spend_terms(events)
+    return span_features(probes, stack(_event_spans(events, spent, merge), sessions), list(spent), slices)
+
+
+def span_features(probes: DataFrame, spans: DataFrame, spent: Sequence[str], slices: Slices, *counts: str) -> DataFrame:
+    """Add further ``counts`` and the six features to ``probes``, from the ``spans`` that are open at each."""
+    features = over_open_spans(probes, spans, [*counts, *_COUNTS, *spent], slices).withColumns(
         {
-            "purchase_value_24h": cents_half_even(F.col("_spend")),
+            "purchase_value_24h": money.total(spent),
             "click_to_impression_ratio_24h": ratio(F.col("_clicks"), F.col("_views")),
             "dominant_category": F.col("mode"),
             "dominant_category_share": ratio(F.col("mode_weight"), F.col("weight")),
         }
     )
-    return features.select(*probes.columns, *schemas.FEATURES)
+    return features.select(*probes.columns, *counts, *schemas.FEATURES)
 
 
 def features_at(probes: DataFrame, events: DataFrame, time: str) -> DataFrame:
     """The probes that have an entity and a ``time``, each with the six features as of that time."""
     points = timed(probes.dropna(subset=[*ENTITY, time]), time)
     known = timed(attributable(events), "event_ts")
-    ends = _event_spans(known, merge=False).withColumn(AT, F.explode(F.array("start", "end")))
+    ends = _event_spans(known, {}, merge=False).withColumn(AT, F.explode(F.array("start", "end")))
     return sweep_features(points, known, slice_timelines(ENTITY, points, ends)).drop(AT)
 
 
@@ -105,15 +122,16 @@ def activity_at(probes: DataFrame, events: DataFrame, time: str) -> DataFrame:
     These are plain sums, so unlike :func:`features_at` this stays inside the JVM.
     """
     points, known, at = timed(probes, time), timed(attributable(events), "event_ts"), F.col(AT)
+    spent = spend_terms(events)
     changes = stack(
         span_changes(known.where(is_type(CLICK)), ENTITY, at, at + HOUR_MICROS, {"clicks_1h": F.lit(1)}),
-        span_changes(known.where(is_type(PURCHASE)), ENTITY, at, at + DAY_MICROS, {"_spend": spend()}),
+        span_changes(known.where(is_type(PURCHASE)), ENTITY, at, at + DAY_MICROS, spent),
         span_changes(_session_spans(known), ENTITY, F.col("start"), F.col("end"), {"sessions_24h": F.lit(1)}),
     )
     slices = slice_timelines(ENTITY, points, span_changes(known, ENTITY, at, at + DAY_MICROS, {}))
     counts = ["clicks_1h", "sessions_24h"]
-    summed = accumulate(points, changes, ENTITY, dict.fromkeys([*counts, "_spend"], F.sum), slices)
-    value = cents_half_even(F.col("_spend")).alias("purchase_value_24h")
+    summed = accumulate(points, changes, ENTITY, dict.fromkeys([*counts, *spent], F.sum), slices)
+    value = money.total(list(spent)).alias("purchase_value_24h")
     return summed.fillna(0, counts).select(*probes.columns, *counts, value)
 
 

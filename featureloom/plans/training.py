@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom import schemas
-from featureloom.functions.numbers import cents_half_up, money, or_zero, ratio
+from featureloom.functions import money
+from featureloom.functions.numbers import or_zero, ratio
 from featureloom.functions.times import DAY, interval, to_micros
 from featureloom.operators.timeline import AT, accumulate, slice_timelines, span_changes
 from featureloom.plans.features import anchor_of, attributable, is_type
@@ -29,7 +30,7 @@ def lifetime_labels(events: DataFrame) -> DataFrame:
     by_entity = events.where("entity_id IS NOT NULL").groupBy("entity_id")
     return by_entity.agg(
         (F.count_if(is_type(PURCHASE)) > 0).cast("long").alias("purchased_24h"),
-        cents_half_up(F.sum(money(F.col("price")))).alias("purchase_value_24h_label"),
+        money.sum_of(F.col("price"), F.round).alias("purchase_value_24h_label"),
     )
 
 
@@ -62,26 +63,27 @@ def with_forward_labels(
     """Add what each probe's entity bought after ``time`` and at most 24 hours later.
 
     That is ``purchases``, ``first_purchase_ts`` and the :data:`FORWARD_LABELS`. Probes are never
-    paired with purchases, so an entity may have any number of both. ``sample_from`` is as for
-    ``features_at``.
+    paired with purchases, so an entity may have any number of both. ``sample_from`` are rows that
+    are cheaper to read than the probes and have the same hot entities.
     """
     bought = _mirrored(attributable(events).where(is_type(PURCHASE)), "event_ts")
+    spent = money.terms(F.col("price"), money.places_needed(bought))
     changes = span_changes(
         bought.withColumnRenamed("event_ts", "first_purchase_ts"),
         [*ENTITY, "first_purchase_ts"],
         F.col(AT) + 1,
         F.col(AT) + DAY_MICROS,
-        {"purchases": F.lit(1), "_spend": money(F.col("price"))},
+        {"purchases": F.lit(1), **spent},
     )
     slices = slice_timelines(ENTITY, _mirrored(sample_from or probes, time), changes)
-    aggregates = {"purchases": F.sum, "_spend": F.sum, "first_purchase_ts": F.min}
+    aggregates = dict.fromkeys(["purchases", *spent], F.sum) | {"first_purchase_ts": F.min}
     summed = accumulate(_mirrored(probes, time), changes, ENTITY, aggregates, slices)
     any_purchase = or_zero("purchases") > 0
     return summed.select(
         *probes.columns,
         or_zero("purchases").alias("purchases"),
         any_purchase.cast("long").alias("purchased_next_24h"),
-        cents_half_up(F.col("_spend")).alias("purchase_value_next_24h"),
+        money.total(list(spent), F.round).alias("purchase_value_next_24h"),
         F.when(any_purchase, F.col("first_purchase_ts")).alias("first_purchase_ts"),
     )
 

@@ -1,7 +1,7 @@
 """Aggregates kept in Spark's state store, whose changed rows are upserted after each micro-batch.
 
 None has a watermark, because a late row must still revise its own group. State therefore grows with
-the number of groups: use the RocksDB state store provider for large ones.
+the number of groups, and is kept in RocksDB.
 """
 
 from __future__ import annotations
@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom import schemas
-from featureloom.functions.numbers import cents_half_even
-from featureloom.plans.features import attributable, count_of, spend
+from featureloom.plans.features import attributable, count_of, purchase_value
 from featureloom.plans.serving import to_entries
 from featureloom.schemas import CLICK, PAGE_VIEW, PURCHASE
 from featureloom.settings import DEFAULTS, Settings
@@ -46,7 +45,7 @@ def daily_totals(events: DataFrame, target: Location, run: StreamRun) -> DataFra
         F.count("*").alias("events"),
         F.count_if(F.col("ingested_at").cast("date") > event_date).alias("late_events"),
         count_of(CLICK).alias("clicks"),
-        cents_half_even(F.sum(spend())).alias("purchase_value"),
+        purchase_value().alias("purchase_value"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
     return _maintain(totals, ["entity_id", "event_date"], target, run)
@@ -60,7 +59,7 @@ def category_windows(events: DataFrame, target: Location, run: StreamRun) -> Dat
         count_of(PAGE_VIEW).alias("page_views"),
         count_of(CLICK).alias("clicks"),
         count_of(PURCHASE).alias("purchases"),
-        cents_half_even(F.sum(spend())).alias("purchase_value"),
+        purchase_value().alias("purchase_value"),
     )
     flat = totals.selectExpr("category", "window.start AS window_start", "* EXCEPT (category, window)")
     return _maintain(flat, ["category", "window_start"], target, run)

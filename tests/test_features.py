@@ -140,8 +140,7 @@ def test_the_schedule_continues_with_the_first_unfinished_date(spark, awkward_da
     assert_matches_sql(log.label(stores.history.current()), check_sql("scheduled_materialize"), awkward_data)
 
 
-def test_audits_fall_back_to_sorting_when_runs_are_frequent(spark, awkward_data, monkeypatch):
-    monkeypatch.setattr(audit, "MAX_ANCHORS_PER_DAY", 0)
+def test_audits_without_hot_entities(spark, awkward_data):
     history, events = load(spark, awkward_data, "feature_snapshots"), load(spark, awkward_data, "raw_events")
     assert_matches_sql(audit.audit_runs(history, events), check_sql("backfill_validation"), awkward_data)
     repaired = audit.recompute(audit.overtaken_snapshots(history, events), events)

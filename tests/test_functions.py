@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featureloom import schemas
-from featureloom.functions import json_values, numbers, times
+from featureloom.functions import json_values, money, numbers, times
 from featureloom.functions.python_literals import literal_to_json
 from featureloom.operators.rows import literal_rows
 from featureloom.schemas import NUMBER, TEXT, TIME
@@ -28,8 +28,8 @@ def test_ratio_is_the_exact_quotient_with_ties_to_even(spark):
 
 def test_money_ties_go_to_even_in_features_and_away_from_zero_in_labels(spark):
     def both(price):
-        amount = numbers.money(price)
-        return F.array(numbers.cents_half_even(amount), numbers.cents_half_up(amount))
+        terms = list(money.terms(price, 1).values())
+        return F.array(money.total(terms), money.total(terms, F.round))
 
     expected = {
         0.125: [0.12, 0.13],

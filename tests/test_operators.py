@@ -139,8 +139,8 @@ def test_connected_components_of_a_long_chain_a_star_and_a_ring(spark, tiny_slic
     ]
 
 
-@pytest.mark.parametrize("core_size", [100, 3])
-def test_win_chances_solve_the_linear_system(spark, core_size):
+@pytest.mark.parametrize("block_size", [100, 3])
+def test_win_chances_solve_the_linear_system(spark, block_size):
     random = np.random.default_rng(9)
     size, hopeless = 8, slice(6, 8)
     # The last two columns are the immediate win and loss.
@@ -153,7 +153,7 @@ def test_win_chances_solve_the_linear_system(spark, core_size):
     found = win_chances(
         table_of(spark, "state string, weight long, win double, loss double", states),
         table_of(spark, "state string, target string, share double", links),
-        core_size,
+        block_size,
     )
     chances = [chance for _, chance in sorted(found.collect())]
     assert chances == pytest.approx(np.linalg.solve(np.eye(size) - shares[:, :size], shares[:, size]), rel=1e-5)
@@ -168,7 +168,7 @@ def test_a_long_corridor_of_states_takes_few_passes(spark, monkeypatch):
     found = win_chances(
         table_of(spark, "state string, weight long, win double, loss double", states),
         table_of(spark, "state string, target string, share double", [(*pair, 0.9) for pair in pairwise(names)]),
-        core_size=2,
+        block_size=2,
     )
     assert [chance for _, chance in sorted(found.collect())] == pytest.approx(0.9 ** np.arange(40)[::-1])
     assert len(passes) < 25
