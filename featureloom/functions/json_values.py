@@ -1,7 +1,8 @@
 """Strict JSON handling on Spark's variant type.
 
 ``from_json`` turns numbers into strings and cannot tell an absent member from a null one. A variant
-keeps both distinctions, and writes its keys back in sorted order.
+keeps both distinctions, and writes its keys back in sorted order. It holds numbers only to 38 digits or
+as doubles, so free-form content is :func:`shielded` before parsing and gets its numbers back as it is written.
 """
 
 from __future__ import annotations
@@ -19,6 +20,12 @@ _OBJECT_START = r'\A\s*\{\s*["}]'
 _SEAL = uuid.uuid4().hex
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": ISO_FORMAT}
 
+# A number with an exponent or with more digits than a decimal holds, and the mark of one that is shielded.
+_FRAGILE = r"-?(?:[\d.]{39}|[\d.]++[eE])"
+_MARK = "\N{OBJECT REPLACEMENT CHARACTER}" + uuid.uuid5(uuid.NAMESPACE_URL, "featureloom:number").hex
+_UP_TO_FRAGILE = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_FRAGILE})[-+.\deE]++)*+)'
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?=\s*[,\]}])"
+
 # Spark's names for the types that parsed JSON can have, and JSON's own.
 _JSON_TYPES = {
     "STRING": "string",
@@ -41,9 +48,8 @@ def members(*names: str, **nested: str) -> str:
 def with_json_object(rows: DataFrame, text: Column, name: str, shape: str = "variant") -> DataFrame:
     """Add column ``name``: ``text`` parsed into ``shape``, or null unless it is one JSON object.
 
-    Of repeated member names the last counts. That is a session setting, which this switches on.
+    Of repeated member names the last counts. That is a session setting; see ``session.prepare``.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores whatever follows the first value. Parsing ``[text, seal]`` and finding the
     # seal in second place proves that the text was exactly one value.
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":0}}]'))
@@ -53,6 +59,26 @@ def with_json_object(rows: DataFrame, text: Column, name: str, shape: str = "var
     return parsed.withColumn(name, once(value)).drop("_sealed")
 
 
+def _has_fragile_number(text: Column) -> Column:
+    """Whether JSON ``text`` may hold a number that a variant would change."""
+    return text.rlike(rf"[:,\[]\s*{_FRAGILE}")
+
+
+def shielded(text: Column) -> Column:
+    """JSON ``text`` with each fragile number turned into a marked string. Invalid text stays invalid."""
+    marked = F.regexp_replace(text, _UP_TO_FRAGILE + _NUMBER, f'$1"{_MARK}$2"')
+    return F.when(_has_fragile_number(text), marked).otherwise(text)
+
+
+def member_text(document: Column, path: str, member: Column) -> Column:
+    """The parsed ``member`` at ``path`` of the JSON text ``document``, as key-sorted JSON with its numbers intact.
+
+    Only the rare document with a fragile number is parsed again for it.
+    """
+    kept = to_document(F.try_variant_get(F.try_parse_json(shielded(document)), path, "variant"))
+    return F.coalesce(F.when(_has_fragile_number(document), kept), F.to_json(member))
+
+
 def json_type(member: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``; null if absent."""
     names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
@@ -91,8 +117,8 @@ def empty_object() -> Column:
 
 
 def to_document(value: Column) -> Column:
-    """JSON text that keeps nulls and writes times in ISO-8601 UTC with microseconds."""
-    return F.to_json(value, _WRITE_OPTIONS)
+    """JSON text that keeps nulls, writes times in ISO-8601 UTC with microseconds and restores shielded numbers."""
+    return F.regexp_replace(F.to_json(value, _WRITE_OPTIONS), f'"{_MARK}([-+.0-9eE]++)"', "$1")
 
 
 def from_document(text: Column, schema: StructType) -> Column:

@@ -121,11 +121,11 @@ def upgrade_versions(stores: Stores, settings: Settings = DEFAULTS) -> DataFrame
 def repair_attributes(events: DataFrame, store: EventStore, unreadable: Location) -> DataFrame:
     """Write ``events`` to ``store`` with their attributes as JSON, and report on each.
 
-    ``events`` may be the store's own content. A text that cannot be read stays as it is and is also
-    listed in ``unreadable``.
+    ``events`` may be the store's own content. Only literals are rewritten: JSON stays as it is, and so
+    does a text that cannot be read, which is also listed in ``unreadable``.
     """
     repairs = staged(attributes.with_repairs(events))
     broken = repairs.where("form = 'unreadable'").select("event_id", "attributes_json")
-    repaired = repairs.withColumn("attributes_json", F.coalesce("repaired_json", "attributes_json"))
+    repaired = repairs.withColumn("attributes_json", F.expr("if(form = 'literal', repaired_json, attributes_json)"))
     concurrently(events.sparkSession, lambda: write_parquet(broken, unreadable), lambda: store.seed(repaired))
     return attributes.repair_report(repairs)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from featureloom.jobs.parallel import concurrently
 from featureloom.operators.rows import cached
 from featureloom.plans import app_events
-from featureloom.sources.exports import read_jsonl, write_jsonl
+from featureloom.sources.exports import read_documents, write_jsonl
 from featureloom.sources.files import Location
 from featureloom.sources.topics import Topic
 
@@ -19,7 +19,7 @@ def write_archive(events: DataFrame, archive: Location) -> None:
 
 def read_archive(archive: Location) -> DataFrame:
     """The archived events in flat form. Nothing is validated away and repeats stay."""
-    return app_events.flatten_documents(read_jsonl(archive, app_events.DOCUMENT))
+    return app_events.flatten_documents(read_documents(archive, app_events.DOCUMENT))
 
 
 def publish(events: DataFrame, topic: Topic, archive: Location) -> int:

@@ -17,7 +17,7 @@ from featureloom.plans import warehouse
 from featureloom.plans.history import compacted
 from featureloom.schemas import COUNT, TEXT, TIME
 from featureloom.settings import DEFAULTS, Settings
-from featureloom.sources.exports import read_jsonl, write_dated_parquet, write_jsonl, write_parquet
+from featureloom.sources.exports import read_jsonl, write_dated_parquet, write_jsonl
 from featureloom.sources.files import Location
 from featureloom.sources.stores import EVENT_CLUSTER, EVENT_DATES, SNAPSHOT_CLUSTER, SNAPSHOT_DATES
 
@@ -105,15 +105,21 @@ def export_bundle(events: DataFrame, bundle: Location, settings: Settings = DEFA
 def load_events(events: DataFrame, table: Location, rejects: Location) -> DataFrame:
     """Load stored events into the warehouse ``table``, replacing their dates; report per date.
 
-    Rows that lack a required column replace the content of ``rejects`` instead.
+    Rows that lack a required column go to ``rejects`` instead. Every date of ``events`` is replaced in
+    both outputs, even in the one that gets no rows for it, and all other dates stay as they are.
     """
     checked = warehouse.with_null_columns(events.select(*schemas.EVENT.names))
     complete = F.array_size("null_columns") == 0
-    loadable = checked.where(complete).drop("null_columns")
+    days = EVENT_DATES.add_to(checked).groupBy(EVENT_DATES.column).agg(F.collect_set(complete)).collect()
+
+    def replace(rows: DataFrame, target: Location, is_complete: bool) -> DataFrame:
+        emptied = [day for day, kinds in days if is_complete not in kinds]
+        return write_dated_parquet(rows, target, EVENT_DATES, [*EVENT_CLUSTER, "event_id"], emptied)
+
     loaded, quarantined = concurrently(
         events.sparkSession,
-        lambda: write_dated_parquet(loadable, table, EVENT_DATES, [*EVENT_CLUSTER, "event_id"]),
-        lambda: write_parquet(EVENT_DATES.add_to(checked.where(~complete)), rejects),
+        lambda: replace(checked.where(complete).drop("null_columns"), table, True),
+        lambda: replace(checked.where(~complete), rejects, False),
     )
     return warehouse.event_load_report(loaded, quarantined)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from featureloom import schemas
-from featureloom.functions.json_values import empty_object, to_document, with_json_object
+from featureloom.functions.json_values import empty_object, member_text, shielded, to_document, with_json_object
 from featureloom.functions.numbers import finite
 from featureloom.operators.rows import latest_per_key
 
@@ -26,7 +26,7 @@ def _with_metadata(events: DataFrame, **fields: Column) -> DataFrame:
 
 
 def _embed_attributes(app_events: DataFrame) -> DataFrame:
-    parsed = with_json_object(app_events, F.col("metadata.attributes"), "_attributes")
+    parsed = with_json_object(app_events, shielded(F.col("metadata.attributes")), "_attributes")
     attributes = F.coalesce("_attributes", empty_object())
     return _with_metadata(parsed, attributes=attributes).drop("_attributes")
 
@@ -48,15 +48,19 @@ def to_messages(nested: DataFrame) -> DataFrame:
     )
 
 
+def _lift_metadata(nested: DataFrame, attributes: Column) -> DataFrame:
+    return nested.select("*", *_DETAILS, attributes.alias("attributes_json")).drop("metadata")
+
+
 def flatten_documents(nested: DataFrame) -> DataFrame:
-    """Lift the metadata of :data:`DOCUMENT` rows to columns, attributes as key-sorted JSON."""
-    attributes = F.to_json("metadata.attributes").alias("attributes_json")
-    return nested.select("*", *_DETAILS, attributes).drop("metadata")
+    """Flatten :data:`DOCUMENT` rows that were parsed from the JSON in ``line``, attributes as key-sorted JSON."""
+    attributes = member_text(F.col("line"), "$.metadata.attributes", F.col("metadata.attributes"))
+    return _lift_metadata(nested, attributes).drop("line")
 
 
 def flatten(app_events: DataFrame) -> DataFrame:
     """The events in the shape of the event store, beside their ``emit_seq``. None is rejected."""
-    return flatten_documents(_embed_attributes(app_events))
+    return _lift_metadata(_embed_attributes(app_events), to_document(F.col("metadata.attributes")))
 
 
 def without_attributes(app_events: DataFrame) -> DataFrame:

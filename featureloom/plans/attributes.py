@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.json_values import as_string, members, with_json_object
+from featureloom.functions.json_values import as_string, members, shielded, to_document, with_json_object
 from featureloom.functions.numbers import ratio
 from featureloom.functions.python_literals import literal_to_json
 from featureloom.functions.times import DAY
@@ -43,7 +43,7 @@ def with_repairs(events: DataFrame) -> DataFrame:
     unreadable. Only texts that are not JSON already go to the Python workers.
     """
     text = F.col("attributes_json")
-    as_json = with_json_object(events, text, "_json")
+    as_json = with_json_object(events, shielded(text), "_json")
     converted = as_json.withColumn("_converted", literal_to_json(F.when(F.isnull("_json"), text)))
     form = (
         F.when(text.isNull() | (text == ""), "missing")
@@ -51,10 +51,10 @@ def with_repairs(events: DataFrame) -> DataFrame:
         .when(F.isnotnull("_literal"), "literal")
         .otherwise("unreadable")
     )
-    return with_json_object(converted, F.col("_converted"), "_literal").select(
+    return with_json_object(converted, shielded(F.col("_converted")), "_literal").select(
         *events.columns,
         form.alias("form"),
-        F.to_json(F.coalesce("_json", "_literal")).alias("repaired_json"),
+        to_document(F.coalesce("_json", "_literal")).alias("repaired_json"),
     )
 
 

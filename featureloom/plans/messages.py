@@ -11,11 +11,13 @@ from featureloom.functions.json_values import (
     as_number,
     as_string,
     is_blank,
+    member_text,
     members,
     with_json_object,
 )
 from featureloom.functions.times import parse_iso
 from featureloom.operators.rows import latest_per_key
+from featureloom.operators.skew import lookup_join
 from featureloom.settings import DEFAULTS, Settings
 from featureloom.sources.scratch import staged
 
@@ -34,6 +36,7 @@ def declared_version(member: Column) -> Column:
 def _flatten(message: Column) -> Column:
     """The flat event in a parsed message, each field null unless its member has the right type."""
     metadata = message["metadata"]
+    attributes = member_text(F.col("message_value"), "$.metadata.attributes", metadata["attributes"])
     fields = {
         "event_id": as_string(message["event_id"]),
         "entity_id": as_string(message["entity_id"]),
@@ -45,7 +48,7 @@ def _flatten(message: Column) -> Column:
         "product_id": as_string(metadata["product_id"]),
         "category": as_string(metadata["category"]),
         "price": as_number(metadata["price"]),
-        "attributes_json": F.coalesce(F.to_json(metadata["attributes"]), F.lit("{}")),
+        "attributes_json": F.coalesce(attributes, F.lit("{}")),
     }
     return named(fields)
 
@@ -127,8 +130,7 @@ def gate_outcomes(decoded: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 def with_halts(decoded: DataFrame) -> DataFrame:
     """Add ``halted_at``, the partition's first invalid offset, and whether the row is ``blocked``."""
     halts = invalid(decoded).groupBy("partition_id").agg(F.min("message_offset").alias("halted_at"))
-    # Once the halts are written Spark knows how few they are, and broadcasts them.
-    marked = decoded.join(staged(halts), "partition_id", "left")
+    marked = lookup_join(decoded, staged(halts), ["partition_id"])
     return marked.withColumn("blocked", F.expr("coalesce(message_offset >= halted_at, false)"))
 
 

@@ -42,7 +42,7 @@ def envelopes(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     ``payload``, whose keys are sorted at every depth so that equal events give equal bytes.
     """
     details = {name: F.col(f"metadata.{name}") for name in [*schemas.EVENT_DETAILS.names, "attributes"]}
-    metadata = _sorted_struct(details | {"attributes_json": F.to_json("metadata.attributes")})
+    metadata = _sorted_struct(details | {"attributes_json": to_document(F.col("metadata.attributes"))})
     header = {name: F.col(name) for name in schemas.EVENT_HEADER.names}
     nested = app_events.documents(events).withColumn("payload", _sorted_struct(header | {"metadata": metadata}))
     # Spark breaks base64 into lines as for e-mail.

@@ -1,4 +1,4 @@
-"""A Spark session suited to the jobs of this library. Any other session works too."""
+"""A Spark session suited to the jobs of this library. Any other session works after :func:`prepare`."""
 
 from __future__ import annotations
 
@@ -25,7 +25,13 @@ _TUNING = {
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Create or join a session. Without ``master`` the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("featureloom").config(map={**_TUNING, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return prepare((builder.master(master) if master else builder).getOrCreate())
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Let the last of a JSON object's repeated member names count. Otherwise such objects are invalid."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return spark
 
 
 @contextmanager

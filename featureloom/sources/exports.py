@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from featureloom import schemas
+from featureloom.functions.evaluation import once
+from featureloom.functions.json_values import to_document
 from featureloom.functions.times import ISO_FORMAT
 from featureloom.sources.files import Location
-from featureloom.sources.table import Dates
+from featureloom.sources.table import Dates, part_name
 
 _CSV = {"header": True, "escape": '"', "lineSep": "\n", "timestampNTZFormat": ISO_FORMAT}
 _WRITTEN_BY_SPARK = ("part-", "_SUCCESS", "_temporary")
@@ -41,8 +45,7 @@ def read_csv(source: Location, schema: StructType) -> DataFrame:
 
 def write_jsonl(rows: DataFrame, target: Location) -> None:
     """Write one UTF-8 JSON object per line, keeping nulls and microseconds."""
-    writer = _replacing(rows, target).option("timestampNTZFormat", ISO_FORMAT)
-    writer.json(target.path, ignoreNullFields=False)
+    _replacing(rows.select(to_document(F.struct("*"))), target).text(target.path)
 
 
 def read_jsonl(source: Location, schema: StructType) -> DataFrame:
@@ -51,6 +54,14 @@ def read_jsonl(source: Location, schema: StructType) -> DataFrame:
     return reader.json(source.path, mode="FAILFAST")
 
 
+def read_documents(source: Location, schema: StructType) -> DataFrame:
+    """Like :func:`read_jsonl`, with the text of each ``line`` beside its members."""
+    options, line = {"timestampNTZFormat": ISO_FORMAT, "mode": "FAILFAST"}, F.col("value")
+    lines = source.spark.read.text(source.path, lineSep="\n")
+    parsed = lines.select(once(F.from_json(line, schema, options)).alias("document"), line.alias("line"))
+    return parsed.select("document.*", "line")
+
+
 def read_parquet(source: Location, schema: StructType) -> DataFrame:
     """Read the columns in ``schema`` from plain Parquet."""
     return source.spark.read.schema(schema).parquet(source.path)
@@ -63,12 +74,13 @@ def write_parquet(rows: DataFrame, target: Location) -> DataFrame:
 
 
 def write_dated_parquet(
-    rows: DataFrame, target: Location, dates: Dates, order: Sequence[str]
+    rows: DataFrame, target: Location, dates: Dates, order: Sequence[str], emptied: Iterable[date | None] = ()
 ) -> DataFrame:
     """Replace the dates that ``rows`` fall on in a partitioned table; return the whole table.
 
     Files cover disjoint ranges of ``order``. Ending it with a unique column lets a hot value of
-    the leading columns spread over several files and tasks.
+    the leading columns spread over several files and tasks. The ``emptied`` dates, on which no row
+    falls, are replaced by no rows.
     """
     (
         dates.add_to(rows)
@@ -79,5 +91,8 @@ def write_dated_parquet(
         .partitionBy(dates.column)
         .parquet(target.path)
     )
+    for folder in (target / f"{dates.column}={part_name(day)}" for day in emptied):
+        if folder.exists():
+            write_parquet(rows.limit(0), folder)
     schema = schemas.struct(rows.schema, **{dates.column: DateType()})
     return read_parquet(target, schema)

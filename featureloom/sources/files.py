@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -39,10 +40,6 @@ class Location:
         """Whether anything is stored here."""
         return self._system.exists(self._hadoop_path)
 
-    def size(self) -> int:
-        """The bytes stored in this file, or anywhere below this folder."""
-        return self._system.getContentSummary(self._hadoop_path).getLength()
-
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in this folder that start with ``prefix``; none if it is missing."""
         if not self.exists():
@@ -58,6 +55,14 @@ class Location:
         finally:
             stream.close()
 
+    def read_number(self) -> int | None:
+        """The number on the one line of a small file; None if it is missing or is just being rewritten."""
+        try:
+            text = self.read_text() if self.exists() else ""
+        except Py4JJavaError:
+            return None
+        return int(text) if text.endswith("\n") and text.strip().isdigit() else None
+
     def write_text(self, text: str) -> None:
         """Write a small UTF-8 file."""
         stream = self._system.create(self._hadoop_path, True)

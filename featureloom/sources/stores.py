@@ -12,7 +12,7 @@ from featureloom import schemas
 from featureloom.functions.times import MICROSECOND, from_micros, instant
 from featureloom.operators.rows import stack
 from featureloom.sources.files import Location
-from featureloom.sources.table import BatchId, Dates, Layout, Table
+from featureloom.sources.table import BatchId, Dates, Layout, Notes, Table
 
 EVENT_DATES = Dates("event_date", "event_ts")
 EVENT_CLUSTER = ("entity_id", "event_type")
@@ -83,21 +83,29 @@ class History(Table):
         )
         super().__init__(location, layout)
 
+    def append(self, rows: DataFrame, batch: BatchId | None = None, notes: Notes | None = None) -> DataFrame:
+        """Add ``rows`` that have their ``write_seq`` already, such as those of an imported history."""
+        if notes is None:
+            notes = {"write_seq": max(self.last_write_seq(), rows.agg(F.max("write_seq")).collect()[0][0] or 0)}
+        return super().append(rows, batch, notes)
+
     def record(self, snapshots: DataFrame, batch: BatchId | None = None) -> DataFrame:
         """Append ``snapshots`` as the newest write and return them as stored."""
-        return self.append(self._numbered(snapshots), batch).select(*schemas.SNAPSHOT.names)
+        numbered, notes = self._numbered(snapshots)
+        return self.append(numbered, batch, notes).select(*schemas.SNAPSHOT.names)
 
     def replace_dates(self, snapshots: DataFrame) -> DataFrame:
         """Let ``snapshots`` replace all that is stored for their dates; return them as stored."""
-        written = self.overwrite_dates(self._numbered(snapshots), distinct_keys=True)
-        return written.select(*schemas.SNAPSHOT.names)
+        numbered, notes = self._numbered(snapshots)
+        return self.overwrite_parts(numbered, distinct_keys=True, notes=notes).select(*schemas.SNAPSHOT.names)
 
     def correct(self, snapshots: DataFrame) -> None:
         """Let ``snapshots`` replace every copy of their keys, even one that would outrank them."""
         found = snapshots.select(F.col("as_of_ts").cast("date")).distinct().collect()
         on_dates = self.stored().where(F.col(SNAPSHOT_DATES.column).isin([date for (date,) in found]))
         others = on_dates.join(snapshots, list(schemas.SNAPSHOT_KEY), "anti")
-        self.overwrite_dates(stack(others, self._numbered(snapshots)), distinct_keys=False)
+        numbered, notes = self._numbered(snapshots)
+        self.overwrite_parts(stack(others, numbered), distinct_keys=False, notes=notes)
 
     def last_write(self) -> DataFrame:
         """The snapshots of the newest write."""
@@ -105,11 +113,15 @@ class History(Table):
         return newest.select(*schemas.SNAPSHOT.names)
 
     def last_write_seq(self) -> int:
-        """The greatest ``write_seq`` in use, or 0."""
-        return self.stored().agg(F.max("write_seq")).collect()[0][0] or 0
+        """The greatest ``write_seq`` in use, or 0. Only a history that has never noted it is scanned."""
+        noted = self.notes().get("write_seq")
+        if noted is None and self.exists():
+            noted = self.stored().agg(F.max("write_seq")).collect()[0][0]
+        return noted or 0
 
-    def _numbered(self, snapshots: DataFrame) -> DataFrame:
-        return snapshots.withColumn("write_seq", F.lit(self.last_write_seq() + 1))
+    def _numbered(self, snapshots: DataFrame) -> tuple[DataFrame, Notes]:
+        number = self.last_write_seq() + 1
+        return snapshots.withColumn("write_seq", F.lit(number)), {"write_seq": number}
 
 
 class OnlineStore(Table):
@@ -137,6 +149,7 @@ class Stores:
     Attributes:
         events: The event store.
         history: The offline snapshots.
+        backfills: Snapshots of the past that were computed in hindsight, and so never served.
         online: The values being served.
         invalid: Records that break the event schema.
         unsupported: Valid records held back because of their schema version.
@@ -148,6 +161,7 @@ class Stores:
         self.root = root
         self.events = EventStore(root / "events")
         self.history = History(root / "history")
+        self.backfills = History(root / "backfills")
         self.online = OnlineStore(root / "online")
         self.invalid = Quarantine(root / "invalid_messages")
         self.unsupported = Quarantine(root / "unsupported_messages")

@@ -10,12 +10,12 @@ what may go. A table expects one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from itertools import chain, filterfalse
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -25,7 +25,11 @@ from featureloom.sources.files import Location
 
 _COMMIT = "commit"
 _MANIFEST = "_manifest.json"
-_NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
+_NEWEST = "_newest"
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
+# A few JSON values that a table's owner saves in the same step as a write, such as a counter.
+Notes = Mapping[str, Any]
 
 
 class BatchId(NamedTuple):
@@ -40,12 +44,30 @@ class Dates(NamedTuple):
 
     column: str
     source: str
+    kind = DateType()
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their date."""
         return rows.withColumn(self.column, F.col(self.source).cast("date"))
 
 
+class Buckets(NamedTuple):
+    """Partitioning into a ``number`` of folders called ``column`` by the hash of ``source``."""
+
+    column: str
+    source: str
+    number: int
+    kind = schemas.COUNT
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their bucket."""
+        return rows.withColumn(self.column, F.pmod(F.xxhash64(self.source), F.lit(self.number)))
+
+    def holding(self, rows: DataFrame) -> Column:
+        """A filter that opens only the buckets into which ``rows`` fall."""
+        return F.col(self.column).isin(self.add_to(rows).agg(F.collect_set(self.column)).collect()[0][0])
+
+
 @dataclass(frozen=True)
 class Layout:
     """The shape of a table.
@@ -54,7 +76,7 @@ class Layout:
         schema: Its columns.
         key: The non-null columns that identify a row; none for a log that is only appended to.
         precedence: Of rows that share a key, the greatest by these wins, then the last written.
-        dates: How it is partitioned, if at all.
+        parts: How it is partitioned, if at all.
         cluster: The order of rows within files, which lets filters skip row groups.
         max_appends: How many appends may pile up before the next one compacts the table first.
     """
@@ -62,41 +84,65 @@ class Layout:
     schema: StructType
     key: Sequence[str] = ()
     precedence: Sequence[str] = ()
-    dates: Dates | None = None
+    parts: Dates | Buckets | None = None
     cluster: Sequence[str] = ()
     max_appends: int = 16
 
     @property
-    def key_fixes_date(self) -> bool:
-        """Whether the table is partitioned and all rows that share a key lie on the same date."""
-        return self.dates is not None and self.dates.source in self.key
+    def key_fixes_part(self) -> bool:
+        """Whether the table is partitioned and all rows that share a key lie in the same part."""
+        return self.parts is not None and self.parts.source in self.key
 
 
 @dataclass(frozen=True)
 class _Manifest:
-    """As of ``commit``: folders with one row per key, folders appended since, each stream's last batch."""
+    """A table as of ``commit``.
+
+    Attributes:
+        settled: Folders with one row per key.
+        appended: Folders appended since.
+        contested: The parts that hold appended rows, or settled rows which those may replace.
+        batches: Each stream's last batch.
+        notes: The owner's notes.
+    """
 
     commit: str | None = None
     settled: list[str] = field(default_factory=list)
     appended: list[str] = field(default_factory=list)
+    contested: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
 
 class ConcurrentWrite(RuntimeError):
     """Another writer changed a table during a write, which was therefore abandoned."""
 
 
+def part_name(value: object) -> str:
+    """How Spark spells a date or a bucket in the name of its folder."""
+    return _NULL_PART if value is None else str(value)
+
+
+def _commit_name(number: int) -> str:
+    return f"{_COMMIT}={number:010d}"
+
+
+def _commit_number(commit: str) -> int:
+    return int(commit.partition("=")[2])
+
+
 def _commit_of(folder: str) -> str:
     return folder.partition("/")[0]
 
 
-def _date_of(folder: str) -> str:
-    """The date of ``commit=N/column=date``, or ``''`` for a folder that is not partitioned."""
+def _part_of(folder: str) -> str:
+    """The value of ``commit=N/column=value``, or ``''`` for a folder that is not partitioned."""
     return folder.partition("/")[2].partition("=")[2]
 
 
-def _without_dates(folders: Iterable[str], dates: set[str]) -> list[str]:
-    return [folder for folder in folders if _date_of(folder) not in dates]
+def _outside(folders: Iterable[str], parts: Iterable[str]) -> list[str]:
+    excluded = set(parts)
+    return [folder for folder in folders if _part_of(folder) not in excluded]
 
 
 class Table:
@@ -106,19 +152,41 @@ class Table:
         self.location = location
         self.layout = layout
 
-    def stored(self) -> DataFrame:
-        """Every row as written, including those that a compaction would drop."""
+    def stored(self, since: str | None = None) -> DataFrame:
+        """Every row as written, including those that a compaction would drop.
+
+        With an earlier :meth:`version` as ``since``, only the rows that were written or rewritten after it.
+        """
         manifest = self._manifest()
-        return self._scan(manifest.settled + manifest.appended).drop(_COMMIT)
+        folders = [folder for folder in manifest.settled + manifest.appended if _commit_of(folder) > (since or "")]
+        return self._scan(folders).drop(_COMMIT)
 
     def current(self) -> DataFrame:
-        """The winning row of each key."""
+        """The winning row of each key. Parts that no append has touched are read without a join."""
         manifest = self._manifest()
-        return self._resolve(manifest.settled, manifest.appended)
+        untouched = _outside(manifest.settled, manifest.contested)
+        if not manifest.appended:
+            return self._scan(manifest.settled).drop(_COMMIT)
+        winners = self._resolve(manifest)
+        return stack(winners, self._scan(untouched).drop(_COMMIT)) if untouched else winners
+
+    def contest(self) -> tuple[DataFrame, DataFrame]:
+        """:meth:`stored` and :meth:`current`, for only the parts that appends have touched."""
+        manifest = self._manifest()
+        return self._scan(self._contested_folders(manifest) + manifest.appended).drop(_COMMIT), self._resolve(manifest)
+
+    def version(self) -> str | None:
+        """The newest completed commit, if any."""
+        newest_first = map(_commit_name, range(self._last_begun(), 0, -1))
+        return next((commit for commit in newest_first if (self.location / commit / _MANIFEST).exists()), None)
+
+    def notes(self) -> Notes:
+        """The notes of all writes so far; of two with the same name, the later."""
+        return self._manifest().notes
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._latest_commit() is not None
+        return self.version() is not None
 
     def is_empty(self) -> bool:
         """Whether the table is missing or has no rows."""
@@ -128,7 +196,7 @@ class Table:
         """Whether ``batch`` has been written already."""
         return batch is not None and self._manifest().batches.get(batch.stream, -1) >= batch.number
 
-    def append(self, rows: DataFrame, batch: BatchId | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, batch: BatchId | None = None, notes: Notes | None = None) -> DataFrame:
         """Add ``rows`` and return them as written. A replayed ``batch`` is returned but not added."""
         if self.has_taken(batch):
             return rows
@@ -136,8 +204,9 @@ class Table:
         if len(set(map(_commit_of, before.appended))) >= self.layout.max_appends:
             self.compact()
             before = self._manifest()
-        commit, written = self._write(rows, by_date=self.layout.key_fixes_date)
-        self._publish(commit, replace(before, appended=before.appended + written), batch)
+        commit, written = self._write(rows, in_parts=self.layout.key_fixes_part)
+        contested = sorted({*before.contested, *self._parts_touched(before, written)})
+        self._publish(commit, replace(before, appended=before.appended + written, contested=contested), batch, notes)
         return self._scan(written).drop(_COMMIT)
 
     def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
@@ -146,63 +215,66 @@ class Table:
             raise ValueError(f"{self.location.path} has no key to upsert by")
         self.append(rows, batch)
 
-    def overwrite(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+    def overwrite(self, rows: DataFrame, batch: BatchId | None = None, notes: Notes | None = None) -> None:
         """Make ``rows``, which must have distinct keys, the whole table, unless this is a replay."""
         if self.has_taken(batch):
             return
         before = self._manifest()
         commit, written = self._write(rows)
-        self._publish(commit, replace(before, settled=written, appended=[]), batch)
+        self._publish(commit, replace(before, settled=written, appended=[], contested=[]), batch, notes)
 
-    def overwrite_dates(self, rows: DataFrame, *, distinct_keys: bool) -> DataFrame:
-        """Replace all that is stored on the dates of ``rows``, and return them as written."""
+    def overwrite_parts(self, rows: DataFrame, *, distinct_keys: bool, notes: Notes | None = None) -> DataFrame:
+        """Replace all that is stored in the parts of ``rows``, and return them as written."""
         before = self._manifest()
         commit, written = self._write(rows)
-        dates = set(map(_date_of, written))
-        settled = _without_dates(before.settled, dates) + (written if distinct_keys else [])
-        appended = _without_dates(before.appended, dates) + ([] if distinct_keys else written)
-        self._publish(commit, replace(before, settled=settled, appended=appended))
+        parts = set(map(_part_of, written))
+        settled = _outside(before.settled, parts) + (written if distinct_keys else [])
+        appended = _outside(before.appended, parts) + ([] if distinct_keys else written)
+        contested = sorted(set(map(_part_of, appended)))
+        self._publish(commit, replace(before, settled=settled, appended=appended, contested=contested), notes=notes)
         return self._scan(written).drop(_COMMIT)
 
     def compact(self) -> None:
-        """Leave one stored row per key, rewriting only the dates that appended rows affect.
+        """Leave one stored row per key, rewriting only the parts that appended rows affect.
 
-        In a log without a key this merely gathers the appended rows into one folder.
+        In a log without a key this merely gathers the appended rows into their parts.
         """
         before = self._manifest()
-        if not before.appended:
-            return
-        dates = self._affected_dates(before) if self.layout.key else set()
-        affected = [folder for folder in before.settled if _date_of(folder) in dates]
-        commit, written = self._write(self._resolve(affected, before.appended))
-        settled = _without_dates(before.settled, dates) + written
-        self._publish(commit, replace(before, settled=settled, appended=[]))
+        if before.appended:
+            commit, written = self._write(self._resolve(before))
+            settled = _outside(before.settled, before.contested) + written
+            self._publish(commit, replace(before, settled=settled, appended=[], contested=[]))
 
     def superseded(self) -> list[str]:
         """Paths of the folders that the table no longer needs, once running readers are done."""
         manifest = self._manifest()
         live = set(manifest.settled + manifest.appended)
         in_use = set(map(_commit_of, live))
-        older = [commit for commit in self._commits() if commit < (manifest.commit or "")]
-        folders = chain.from_iterable(self._date_folders(commit) if commit in in_use else [commit] for commit in older)
+        older = [commit for commit in self.location.names(f"{_COMMIT}=") if commit < (manifest.commit or "")]
+        folders = chain.from_iterable(self._part_folders(commit) if commit in in_use else [commit] for commit in older)
         return [(self.location / folder).path for folder in folders if folder not in live]
 
-    def _affected_dates(self, manifest: _Manifest) -> set[str]:
-        """The dates of the appended rows and of the settled rows that they may replace."""
-        dates, key = self.layout.dates, list(self.layout.key)
-        if dates is None or self.layout.key_fixes_date or not manifest.settled:
-            return set(map(_date_of, manifest.appended))
-        new = self._scan(manifest.appended)
-        rivals = self._scan(manifest.settled).join(new.select(key).distinct(), key, "semi")
-        found = stack(new, rivals).select(dates.column).distinct().collect()
-        return {str(date or _NULL_DATE) for (date,) in found}
-
-    def _resolve(self, settled: list[str], appended: list[str]) -> DataFrame:
-        """Pick winners among the appended keys only; the other settled rows pass unsorted."""
-        if not appended or not self.layout.key:
-            return self._scan(settled + appended).drop(_COMMIT)
+    def _parts_touched(self, before: _Manifest, written: list[str]) -> set[str]:
+        """The parts of the newly ``written`` rows and of the settled rows that they may replace."""
+        parts, key, untouched = self.layout.parts, list(self.layout.key), _outside(before.settled, before.contested)
+        if not key:
+            return set()
+        if parts is None or self.layout.key_fixes_part or not untouched:
+            return set(map(_part_of, written))
+        new = self._scan(written)
+        rivals = self._scan(untouched).join(new.select(key), key, "semi")
+        return {part_name(part) for (part,) in stack(new, rivals).select(parts.column).distinct().collect()}
+
+    @staticmethod
+    def _contested_folders(manifest: _Manifest) -> list[str]:
+        return sorted(set(manifest.settled) - set(_outside(manifest.settled, manifest.contested)))
+
+    def _resolve(self, manifest: _Manifest) -> DataFrame:
+        """The winners in the contested parts. Only appended keys are ranked; other rows pass unsorted."""
         key, order = list(self.layout.key), [*self.layout.precedence, _COMMIT]
-        new = self._scan(appended)
+        new, settled = self._scan(manifest.appended), self._contested_folders(manifest)
+        if not key:
+            return new.drop(_COMMIT)
         if not settled:
             return latest_per_key(new, key, order).drop(_COMMIT)
         old, keys = self._scan(settled), new.select(key).distinct()
@@ -212,13 +284,13 @@ class Table:
         return stack(latest_per_key(rivals, key, order), old.join(keys, key, "anti")).drop(_COMMIT)
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        dates = self.layout.dates
+        parts = self.layout.parts
         schema = schemas.struct(self.layout.schema, **{_COMMIT: schemas.COUNT})
-        if dates is None:
+        if parts is None:
             return self._read(folders, schema)
-        dated = self._read(list(filter(_date_of, folders)), schemas.struct(schema, **{dates.column: DateType()}))
-        flat = list(filterfalse(_date_of, folders))
-        return stack(dated, dates.add_to(self._read(flat, schema))) if flat else dated
+        parted = self._read(list(filter(_part_of, folders)), schemas.struct(schema, **{parts.column: parts.kind}))
+        flat = list(filterfalse(_part_of, folders))
+        return stack(parted, parts.add_to(self._read(flat, schema))) if flat else parted
 
     def _read(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -226,45 +298,51 @@ class Table:
         reader = self.location.spark.read.schema(schema).option("basePath", self.location.path)
         return reader.parquet(*((self.location / folder).path for folder in folders))
 
-    def _write(self, rows: DataFrame, by_date: bool = True) -> tuple[str, list[str]]:
+    def _write(self, rows: DataFrame, in_parts: bool = True) -> tuple[str, list[str]]:
         """Write ``rows`` to an unused commit; return its name and its data folders."""
-        commits, dates = self._commits(), self.layout.dates
-        commit = f"{_COMMIT}={int(commits[-1].partition('=')[2]) + 1 if commits else 1:010d}"
+        commit, parts = _commit_name(self._last_begun() + 1), self.layout.parts
         target = self.location / commit
         rows = rows.selectExpr(*self.layout.schema.names).to(self.layout.schema)
-        if dates is None or not by_date:
+        if parts is None or not in_parts:
             ordered = rows.sortWithinPartitions(*self.layout.cluster) if self.layout.cluster else rows
             ordered.write.parquet(target.path)
             return commit, [commit]
-        # Rebalancing gathers small dates into few files and splits a large one over many tasks.
+        # Rebalancing gathers small parts into few files and splits a large one over many tasks.
         (
-            dates.add_to(rows)
-            .hint("rebalance", dates.column)
-            .sortWithinPartitions(dates.column, *self.layout.cluster)
-            .write.partitionBy(dates.column)
+            parts.add_to(rows)
+            .hint("rebalance", parts.column)
+            .sortWithinPartitions(parts.column, *self.layout.cluster)
+            .write.partitionBy(parts.column)
             .parquet(target.path)
         )
-        return commit, self._date_folders(commit)
+        return commit, self._part_folders(commit)
 
-    def _date_folders(self, commit: str) -> list[str]:
+    def _part_folders(self, commit: str) -> list[str]:
         return [f"{commit}/{name}" for name in (self.location / commit).names() if "=" in name]
 
-    def _commits(self) -> list[str]:
-        return self.location.names(f"{_COMMIT}=")
-
-    def _latest_commit(self) -> str | None:
-        newest_first = reversed(self._commits())
-        return next((c for c in newest_first if (self.location / c / _MANIFEST).exists()), None)
+    def _last_begun(self) -> int:
+        """The number of the last commit that was begun. A pointer, which may lag, spares listing them all."""
+        number = (self.location / _NEWEST).read_number()
+        if number is None:
+            number = max(map(_commit_number, self.location.names(f"{_COMMIT}=")), default=0)
+        while (self.location / _commit_name(number + 1)).exists():
+            number += 1
+        return number
 
     def _manifest(self) -> _Manifest:
-        commit = self._latest_commit()
+        commit = self.version()
         if commit is None:
             return _Manifest()
-        return _Manifest(**json.loads((self.location / commit / _MANIFEST).read_text()))
-
-    def _publish(self, commit: str, manifest: _Manifest, batch: BatchId | None = None) -> None:
-        if self._latest_commit() != manifest.commit:
+        saved = json.loads((self.location / commit / _MANIFEST).read_text())
+        # Manifests of earlier releases do not say which parts are contested, so all of them may be.
+        return _Manifest(**{"contested": list(map(_part_of, saved["settled"]))} | saved)
+
+    def _publish(
+        self, commit: str, manifest: _Manifest, batch: BatchId | None = None, notes: Notes | None = None
+    ) -> None:
+        if self.version() != manifest.commit:
             raise ConcurrentWrite(f"{self.location.path} changed while {commit} was being written")
         batches = manifest.batches | ({batch.stream: batch.number} if batch else {})
-        text = json.dumps(asdict(replace(manifest, commit=commit, batches=batches)), indent=1)
-        (self.location / commit / _MANIFEST).publish_text(text)
+        final = replace(manifest, commit=commit, batches=batches, notes={**manifest.notes, **(notes or {})})
+        (self.location / commit / _MANIFEST).publish_text(json.dumps(asdict(final), indent=1))
+        (self.location / _NEWEST).write_text(f"{_commit_number(commit)}\n")

@@ -40,8 +40,9 @@ def _in_partition_order(messages: DataFrame, partitions: int) -> DataFrame:
 class FolderTopic:
     """A topic kept as Parquet files in a folder.
 
-    A message's offset is its ``emit_seq``. Each file holds one ordered stretch of the log, so a key's
-    order holds without one task having to write all of a hot key.
+    Offsets rise with gaps: a publish continues beyond all offsets so far, in the order of ``emit_seq``.
+    Each file holds one ordered stretch of the log, so a key's order holds without one task having to
+    write all of a hot key. It takes one publisher at a time.
     """
 
     location: Location
@@ -50,9 +51,10 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Append ``messages``, all stamped with the time of this call."""
-        now = from_micros(F.unix_millis(F.current_timestamp()) * 1000)
+        first, last = messages.selectExpr("coalesce(min(emit_seq), 0)", "coalesce(max(emit_seq), 0)").collect()[0]
+        start, now = self._reserve(last - first + 1), from_micros(F.unix_millis(F.current_timestamp()) * 1000)
         records = _in_partition_order(messages, self.partitions).withColumns(
-            {"message_offset": F.col("emit_seq"), "broker_ts": now}
+            {"message_offset": F.col("emit_seq") - first + start, "broker_ts": now}
         )
         records.select(*RECORD.names).write.mode("append").parquet(self.location.path)
 
@@ -67,6 +69,15 @@ class FolderTopic:
         reader = self.location.spark.readStream.schema(RECORD).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.location.path)
 
+    def _reserve(self, count: int) -> int:
+        """The first of ``count`` offsets that no other publish has used or will use."""
+        counter = self.location / "_next_offset"
+        start = counter.read_number()
+        if start is None:
+            start = self.records().selectExpr("coalesce(max(message_offset) + 1, 0)").collect()[0][0]
+        counter.write_text(f"{start + count}\n")
+        return start
+
 
 def to_kafka_rows(messages: DataFrame) -> DataFrame:
     """Messages in the layout of Spark's Kafka sink, with ``emit_seq`` as a header."""

@@ -80,6 +80,16 @@ def test_a_warehouse_load_is_clustered_and_replaces_only_its_dates(spark, folder
     assert [(row["entity_id"], row["event_type"]) for row in written] == sorted(pairs)
 
 
+def test_a_reload_keeps_other_rejects_and_clears_what_its_dates_no_longer_have(spark, folder):
+    def load(*rows):
+        report = warehouse.load_events(frame(spark, "raw_events", list(rows)), folder / "table", folder / "rejects")
+        return values(report, "event_date", "loaded", "quarantined")
+
+    load(event("click", at(days=-2), page=None), event("click", at(days=-1), page=None), event())
+    reloaded = load(event("click", at(days=-1)), event(page=None))
+    assert reloaded == [("2026-04-22", 0, 1), ("2026-04-23", 1, 0), ("2026-04-24", 0, 1)]
+
+
 def test_the_training_export_is_ordered_and_summarised(spark, folder):
     history = frame(spark, "feature_snapshots", [snapshot(name) for name in ("cy", "ann", "bob", "ann")])
     events = frame(spark, "raw_events", [event("purchase", price=59.99), event("purchase", entity_id="new")])
