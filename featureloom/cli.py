@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featureloom import commands
 from featureloom.queries.catalog import QUERIES, public_functions
-from featureloom.session import build_session
+from featureloom.session import build_session, prepare
 from featureloom.settings import Settings
 from featureloom.sources.exports import write_parquet
 from featureloom.sources.files import Location
@@ -28,10 +28,13 @@ _OPTIONS = {
     "topic": {"required": True, "help": "folder of records, or kafka://<servers>/<name>"},
     "events": {"required": True, "help": "Parquet table of application events"},
     "requests": {"required": True, "help": "Parquet table of lookup requests"},
+    "feed": {"required": True, "help": "folder in which Parquet files keep arriving"},
     "output": {"required": True, "help": "folder to write to"},
     "entity": {"required": True, "help": "the id of an entity"},
     "every": {"help": "keep running, with a micro-batch at this interval, such as '30 seconds'"},
-    "limit": {"type": int, "help": "stop after the micro-batch that reaches this many messages"},
+    "limit": {"type": int, "help": "take exactly this many records, or all that remain, and stop"},
+    "checkpoint": {"help": "folder that keeps the stream's position, if not beside its output"},
+    "backfilled": {"action": "store_true", "help": "use the backfilled snapshots instead of those that were served"},
     "gate": {"action": "store_true", "help": "hold back unsupported schema versions"},
     "fail_on_halt": {"action": "store_true", "help": "fail if an invalid message halts a partition"},
     "offline_only": {"action": "store_true", "help": "do not publish to the online store"},
@@ -56,7 +59,8 @@ def _open_topic(spark: SparkSession, address: str) -> Topic:
 _OPENERS = {
     "stores": lambda spark, path: Stores(Location(spark, path)),
     "topic": _open_topic,
-    **dict.fromkeys(["data", "events", "requests", "output"], Location),
+    **dict.fromkeys(["data", "events", "requests", "feed", "output"], Location),
+    "checkpoint": lambda spark, path: path and Location(spark, path),
 }
 
 
@@ -114,7 +118,7 @@ def _print(result: object) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the active Spark session, or in a new one."""
     given = build_parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = prepare(SparkSession.getActiveSession() or build_session())
     if given.command != "query":
         _print(given.function(**_arguments(spark, given)))
         return

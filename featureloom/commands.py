@@ -11,16 +11,21 @@ from pyspark.sql import DataFrame
 
 from featureloom import schemas
 from featureloom.functions.times import HOUR
-from featureloom.jobs import ingest, publishing, reports, training, warehouse, workflows
+from featureloom.jobs import drill, ingest, lookups, publishing, reports, training, warehouse, workflows
 from featureloom.jobs import materialize as snapshots
+from featureloom.jobs.damage import FeatureStores
 from featureloom.models import purchases
 from featureloom.plans import serving
 from featureloom.settings import Settings
-from featureloom.sources.exports import read_parquet, write_parquet
+from featureloom.sources.datasets import load
+from featureloom.sources.exports import read_parquet
 from featureloom.sources.files import Location
+from featureloom.sources.replay import append_in_order, file_stream
 from featureloom.sources.stores import Stores
 from featureloom.sources.topics import Topic
-from featureloom.streaming import consumer, gap_alerts, topic_quality
+from featureloom.streaming import aggregates, consumer, feature_service, gap_alerts, rolling_features, topic_quality
+from featureloom.streaming import requests as request_streams
+from featureloom.streaming.ledger import take_records
 from featureloom.streaming.runner import StreamRun
 
 
@@ -50,11 +55,18 @@ def publish(events: Location, topic: Topic, output: Location) -> dict:
 
 
 def consume(
-    topic: Topic, stores: Stores, settings: Settings, gate: bool, every: str | None, limit: int | None
+    topic: Topic,
+    stores: Stores,
+    settings: Settings,
+    gate: bool,
+    every: str | None,
+    limit: int | None,
+    checkpoint: Location | None,
 ) -> ingest.Consumed:
     """Upsert the topic's new messages into the event store."""
-    run = StreamRun(stores.checkpoint("consume"), every, limit)
-    return consumer.consume(topic.stream(), stores, run, settings if gate else None)
+    storer = consumer.Storer(stores, settings if gate else None)
+    take_records(topic, StreamRun(checkpoint or stores.checkpoint("consume"), every), storer, limit)
+    return storer.total
 
 
 def consume_strictly(topic: Topic, stores: Stores, fail_on_halt: bool) -> DataFrame:
@@ -63,11 +75,11 @@ def consume_strictly(topic: Topic, stores: Stores, fail_on_halt: bool) -> DataFr
 
 
 def consume_and_materialize(
-    topic: Topic, stores: Stores, settings: Settings, every: str | None, limit: int | None
-) -> None:
+    topic: Topic, stores: Stores, settings: Settings, every: str | None, limit: int | None, checkpoint: Location | None
+) -> dict:
     """Consume the topic and refresh both feature stores after every micro-batch."""
-    run = StreamRun(stores.checkpoint("materialize"), every, limit)
-    consumer.consume_and_materialize(topic.stream(), stores, run, settings)
+    run = StreamRun(checkpoint or stores.checkpoint("materialize"), every)
+    return {"consumed": take_records(topic, run, consumer.Refresher(stores, settings), limit)}
 
 
 def upgrade_versions(stores: Stores, settings: Settings) -> DataFrame:
@@ -94,10 +106,10 @@ def materialize_daily(stores: Stores) -> dict:
 
 
 def backfill(stores: Stores, step_hours: float, active_only: bool) -> dict:
-    """Replace the history of the past by snapshots at regular steps."""
+    """Compute past snapshots at regular steps, into a history of their own beside the one that was served."""
     events = stores.events.current()
-    written = snapshots.backfill_history(events, stores.history, step_hours * HOUR, idle=not active_only)
-    return {"snapshots": written.count()}
+    written = snapshots.backfill_history(events, stores.backfills, step_hours * HOUR, idle=not active_only)
+    return {"snapshots": written.count(), "path": stores.backfills.location.path}
 
 
 def repair_history(stores: Stores) -> DataFrame:
@@ -112,7 +124,7 @@ def repair_online(stores: Stores, settings: Settings) -> DataFrame:
 
 def compact(stores: Stores) -> dict:
     """Compact every store and list the folders that are no longer needed."""
-    tables = [stores.events, stores.history, stores.online, stores.invalid, stores.unsupported]
+    tables = [stores.events, stores.history, stores.backfills, stores.online, stores.invalid, stores.unsupported]
     for table in tables:
         table.compact()
     return {"superseded": [path for table in tables for path in table.superseded()]}
@@ -120,14 +132,19 @@ def compact(stores: Stores) -> dict:
 
 def get_features(entity: str, stores: Stores, settings: Settings) -> DataFrame:
     """Show what one entity is served, and from which store."""
-    return serving.answer_one(entity, stores.history.stored(), stores.online.current(), settings)
+    return lookups.answer_one(entity, FeatureStores.of(stores), settings)
 
 
 def lookup(requests: Location, stores: Stores, output: Location, settings: Settings) -> DataFrame:
     """Answer a table of requests from the online store, falling back to the history."""
-    served = serving.servable(stores.history.stored(), stores.online.current(), settings)
-    answers = serving.answer(read_parquet(requests, schemas.LOOKUP_REQUEST), served)
-    return write_parquet(answers, output).groupBy("source").count()
+    asked = read_parquet(requests, schemas.LOOKUP_REQUEST)
+    return lookups.write_answers(asked, FeatureStores.of(stores), output, settings).groupBy("source").count()
+
+
+def outage_drill(requests: Location, stores: Stores, output: Location, settings: Settings) -> DataFrame:
+    """Rehearse lookups and the agreement check with each feature store empty and damaged."""
+    asked = read_parquet(requests, schemas.LOOKUP_REQUEST)
+    return drill.rehearse_outages(asked, FeatureStores.of(stores), output, settings)
 
 
 def export_training_set(stores: Stores, output: Location) -> training.Export:
@@ -135,10 +152,10 @@ def export_training_set(stores: Stores, output: Location) -> training.Export:
     return training.export_latest(stores.history.stored(), stores.events.current(), output)
 
 
-def export_point_in_time(requests: Location, stores: Stores, output: Location) -> training.Export:
+def export_point_in_time(requests: Location, stores: Stores, output: Location, backfilled: bool) -> training.Export:
     """Export a leak-free training set for a table of requests as Parquet."""
-    asked = read_parquet(requests, schemas.LOOKUP_REQUEST)
-    return training.export_point_in_time(asked, stores.history.stored(), stores.events.current(), output)
+    asked, history = read_parquet(requests, schemas.LOOKUP_REQUEST), stores.backfills if backfilled else stores.history
+    return training.export_point_in_time(asked, history.stored(), stores.events.current(), output)
 
 
 def train(stores: Stores, output: Location) -> dict:
@@ -168,18 +185,83 @@ def load_warehouse_snapshots(stores: Stores, output: Location, settings: Setting
 
 def report(stores: Stores, output: Location, settings: Settings) -> DataFrame:
     """Write the combined health report and the table of row counts."""
-    events, history = stores.events.current(), stores.history.stored()
-    reports.write_metrics(events, history, output / "metrics")
-    return reports.write_quality_report(events, history, stores.online.current(), output / "quality", settings)
+    events, feature_stores = stores.events.current(), FeatureStores.of(stores)
+    feature_stores.run(lambda history, _: reports.write_metrics(events, history.rows, output / "metrics"))
+    return reports.write_quality_report(events, feature_stores, output / "quality", settings)
+
 
+def _run_beside(output: Location, checkpoint: Location | None, every: str | None) -> StreamRun:
+    return StreamRun(checkpoint or output / "checkpoint", every)
 
-def monitor_topic(topic: Topic, output: Location, settings: Settings, every: str | None) -> DataFrame:
+
+def monitor_topic(
+    topic: Topic, output: Location, settings: Settings, checkpoint: Location | None, every: str | None
+) -> DataFrame:
     """Keep hourly counts of redelivered, invalid, unsupported and late messages."""
-    run = StreamRun(output / "checkpoint", every)
+    run = _run_beside(output, checkpoint, every)
     return topic_quality.monitor_topic(topic.stream(), output, run, settings).groupBy("status").count()
 
 
-def watch_gaps(topic: Topic, stores: Stores, output: Location, settings: Settings, every: str | None) -> DataFrame:
+def watch_gaps(
+    topic: Topic, stores: Stores, output: Location, settings: Settings, checkpoint: Location | None, every: str | None
+) -> DataFrame:
     """Raise alerts for gaps between the topic and the stores that outlast the limits."""
-    run = StreamRun(output / "checkpoint", every)
+    run = _run_beside(output, checkpoint, every)
     return gap_alerts.watch_gaps(topic.stream(), stores, output, run, settings).groupBy("gap", "severity").count()
+
+
+def roll_features(feed: Location, output: Location, checkpoint: Location | None, every: str | None) -> dict:
+    """Keep each entity's rolling features current from a feed of flat events."""
+    events, run = file_stream(feed, schemas.INGESTED_EVENT), _run_beside(output, checkpoint, every)
+    return {"entities": rolling_features.rolling_features(events, output, run).count()}
+
+
+def total_days(feed: Location, output: Location, checkpoint: Location | None, every: str | None) -> dict:
+    """Keep daily totals per entity current from a feed of flat events, however late they come."""
+    events, run = file_stream(feed, schemas.INGESTED_EVENT), _run_beside(output, checkpoint, every)
+    return {"entity_days": aggregates.daily_totals(events, output / "totals", run).count()}
+
+
+def roll_categories(feed: Location, output: Location, checkpoint: Location | None, every: str | None) -> dict:
+    """Keep each category's hour-long windows current from a feed of flat events."""
+    events, run = file_stream(feed, schemas.INGESTED_EVENT), _run_beside(output, checkpoint, every)
+    return {"windows": aggregates.category_windows(events, output / "windows", run).count()}
+
+
+def publish_online(
+    feed: Location, stores: Stores, settings: Settings, checkpoint: Location | None, every: str | None
+) -> dict:
+    """Keep the online store current from a feed of offline writes."""
+    run = StreamRun(checkpoint or stores.checkpoint("publish_online"), every)
+    aggregates.publish_online(file_stream(feed, schemas.STORED_SNAPSHOT), stores.online, run, settings)
+    return {"keys": stores.online.current().count()}
+
+
+def answer_requests(
+    feed: Location, stores: Stores, output: Location, settings: Settings, checkpoint: Location | None, every: str | None
+) -> DataFrame:
+    """Answer a feed of lookup requests from the stores as they are when the run starts."""
+    served = serving.servable(stores.history.stored(), stores.online.current(), settings)
+    asked, run = file_stream(feed, schemas.LOOKUP_REQUEST), _run_beside(output, checkpoint, every)
+    return request_streams.answer_requests(asked, served, output, run).groupBy("source").count()
+
+
+def label_requests(
+    requests: Location, feed: Location, output: Location, checkpoint: Location | None, every: str | None
+) -> dict:
+    """Keep a growing table of requests labelled with the purchases in a feed of flat events."""
+    streams = file_stream(requests, schemas.LOOKUP_REQUEST), file_stream(feed, schemas.INGESTED_EVENT)
+    labels = request_streams.label_requests(*streams, output, _run_beside(output, checkpoint, every))
+    return {"requests": labels.count()}
+
+
+def enqueue(data: Location, feed: Location) -> None:
+    """Add a data folder's events and lookup requests to the feature service's feed, in their order of arrival."""
+    events, asked = (load(data.spark, data.path, name) for name in ("raw_events", "lookup_requests"))
+    append_in_order(feature_service.inbox_rows(events, asked), feed, *feature_service.INBOX_ORDER)
+
+
+def serve(feed: Location, output: Location, checkpoint: Location | None, every: str | None) -> DataFrame:
+    """Keep rolling features current offline and online, and answer each lookup of the feed once."""
+    inbox, run = file_stream(feed, feature_service.INBOX), _run_beside(output, checkpoint, every)
+    return feature_service.FeatureService(output).serve(inbox, run).groupBy("source").count()

@@ -2,48 +2,72 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom import schemas
-from featureloom.operators.rows import literal_rows
+from featureloom.functions.times import instant
+from featureloom.operators.rows import literal_rows, newest, stack
+from featureloom.operators.skew import lookup_join
 from featureloom.plans import audit, backfill, reconciliation, serving
 from featureloom.plans.features import entity_features
 from featureloom.settings import DEFAULTS, Settings
 from featureloom.sources.files import Location
 from featureloom.sources.scratch import staged
-from featureloom.sources.stores import History, OnlineStore
+from featureloom.sources.stores import EVENT_DATES, EventStore, History, OnlineStore
 from featureloom.sources.table import BatchId, Layout, Table
 
 
-def write_snapshots(
-    events: DataFrame,
+def advanced_snapshots(previous: DataFrame, arrived: DataFrame, store: EventStore) -> DataFrame:
+    """The snapshots of ``store``, given the ``previous`` ones and the events that have ``arrived`` in it since.
+
+    Only the dates that those events touch and the dates of the window are read. Older ones are searched
+    only if a correction has withdrawn some entity's last activity.
+    """
+    activity = ["entity_id", "event_ts"]
+    ids = arrived.select("event_id")
+    copies, winners = (rows.select("event_id", *activity).join(ids, "event_id", "semi") for rows in store.contest())
+    withdrawn = copies.join(winners, winners.columns, "anti").select(activity)
+    known = stack(previous.selectExpr("entity_id", "last_active_ts AS event_ts"), winners.select(activity))
+    last = known.groupBy("entity_id").agg(F.max("event_ts").alias("event_ts"))
+    doubtful = last.join(withdrawn, activity, "semi").select("entity_id")
+
+    events = store.current()
+    if not doubtful.isEmpty():
+        searched = lookup_join(events.select(activity), doubtful, ["entity_id"], "semi")
+        last = stack(last.join(doubtful, "entity_id", "anti"), searched)
+    # Events without an entity move the anchor too, so it may lie beyond the last activity.
+    since = instant(newest(last, "event_ts") or datetime.min).cast("date")
+    anchor = newest(events.where(F.col(EVENT_DATES.column) >= since), "event_ts")
+    recent = events.where(F.col(EVENT_DATES.column) >= instant(anchor).cast("date") - 1)
+    return entity_features(recent, anchor, activity=last)
+
+
+def store_snapshots(
+    snapshots: DataFrame,
     history: History,
     online: OnlineStore | None = None,
     settings: Settings = DEFAULTS,
     batch: BatchId | None = None,
 ) -> DataFrame:
-    """Append the current snapshots to ``history``, publish them if asked, and return them.
+    """Append ``snapshots`` to ``history``, publish them if asked, and return them as stored.
 
     The two writes cannot be atomic. The history comes first and is what gets published, so the
     online store never serves a value that the history lacks, and a rerun finishes a stopped run.
     """
-    if history.has_taken(batch):
-        snapshots = history.last_write()
-    else:
-        snapshots = history.record(entity_features(events), batch)
+    stored = history.last_write() if history.has_taken(batch) else history.record(snapshots, batch)
     if online:
-        online.upsert(serving.to_entries(snapshots, settings), batch)
-    return snapshots
+        online.upsert(serving.to_entries(stored, settings), batch)
+    return stored
 
 
 def materialize(
     events: DataFrame, history: History, online: OnlineStore | None = None, settings: Settings = DEFAULTS
 ) -> int:
-    """:func:`write_snapshots`, then compact, so that a rerun adds no rows. Returns how many it built."""
-    built = write_snapshots(events, history, online, settings).count()
+    """Store the current snapshots, then compact, so that a rerun adds no rows. Returns how many it built."""
+    built = store_snapshots(entity_features(events), history, online, settings).count()
     history.compact()
     return built
 

@@ -2,45 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom import schemas
+from featureloom.jobs.damage import FeatureStores, Reading
 from featureloom.operators.rows import literal_rows
 from featureloom.plans import quality, reconciliation
 from featureloom.settings import DEFAULTS, Settings
 from featureloom.sources.exports import read_jsonl, write_jsonl, write_parquet
 from featureloom.sources.files import Location
 
+# Why agreement could not be checked, in the words that alert rules match on.
+OFFLINE_UNREADABLE = "offline feature store not ready"
+ONLINE_UNREADABLE = "unable to read online feature store"
+NOTHING_ONLINE = "no online feature snapshots found"
+
+
+def _explained_verdict(history: Reading, online: Reading, settings: Settings) -> DataFrame:
+    """The verdict with the ``reason`` why a check could not run, and the read error as its ``cause``."""
+    cause, is_skipped = history.error or online.error, F.col("status") == "skipped"
+    explained = {
+        "reason": F.when(is_skipped, ONLINE_UNREADABLE if online.error else NOTHING_ONLINE),
+        "cause": F.lit(cause).cast("string"),
+    }
+    if cause:
+        explained["checked_entities"] = F.lit(0).cast("long")
+    if history.error:
+        explained |= {"status": F.lit("unavailable"), "reason": F.lit(OFFLINE_UNREADABLE)}
+    return reconciliation.verdict(history.rows, online.rows, settings).withColumns(explained)
 
-def reconcile(
-    spark: SparkSession, history: DataFrame | None, online: DataFrame | None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """The verdict on online/offline agreement. None stands for a store that cannot be read.
 
-    The status is then ``unavailable`` for the history and ``skipped`` for the online store.
+def reconcile(stores: FeatureStores, settings: Settings = DEFAULTS) -> DataFrame:
+    """The verdict on online/offline agreement, with ``reason`` and ``cause`` if it could not be checked.
+
+    The status is ``unavailable`` for a history that cannot be read, and ``skipped`` for such an online store.
     """
-    verdict = reconciliation.verdict(
-        history or literal_rows(spark, [], schemas.STORED_SNAPSHOT),
-        online or literal_rows(spark, [], schemas.ONLINE_ENTRY),
-        settings,
-    )
-    return verdict.withColumn("status", F.lit("unavailable")) if history is None else verdict
+
+    def judge(history: Reading, online: Reading) -> DataFrame:
+        verdict = _explained_verdict(history, online, settings)
+        return literal_rows(stores.spark, verdict.collect(), verdict.schema)
+
+    return stores.run(judge)
+
+
+def write_reconciliation(stores: FeatureStores, target: Location, settings: Settings = DEFAULTS) -> DataFrame:
+    """Replace ``target`` by the verdict of :func:`reconcile` as one JSON record, and return it."""
+    verdict = reconcile(stores, settings)
+    write_jsonl(verdict, target)
+    return verdict
 
 
 def write_quality_report(
-    events: DataFrame,
-    history: DataFrame | None,
-    online: DataFrame | None,
-    target: Location,
-    settings: Settings = DEFAULTS,
+    events: DataFrame, stores: FeatureStores, target: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Replace ``target`` by the full report as one JSON record, and return it as written."""
-    spark = events.sparkSession
-    snapshots = history or literal_rows(spark, [], schemas.STORED_SNAPSHOT)
-    report = quality.report(events, snapshots, reconcile(spark, history, online, settings), settings)
-    write_jsonl(report, target)
-    return read_jsonl(target, report.schema)
+
+    def write(history: Reading, online: Reading) -> DataFrame:
+        report = quality.report(events, history.rows, _explained_verdict(history, online, settings), settings)
+        write_jsonl(report, target)
+        return read_jsonl(target, report.schema)
+
+    return stores.run(write)
 
 
 def write_metrics(events: DataFrame, history: DataFrame, target: Location) -> DataFrame:

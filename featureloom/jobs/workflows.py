@@ -18,7 +18,8 @@ from featureloom.settings import DEFAULTS, Settings
 from featureloom.sources.datasets import load
 from featureloom.sources.stores import Stores
 from featureloom.sources.topics import Topic
-from featureloom.streaming.consumer import consume
+from featureloom.streaming.consumer import Storer
+from featureloom.streaming.ledger import take_records
 from featureloom.streaming.runner import StreamRun
 
 
@@ -53,10 +54,10 @@ class ChainCounts:
 def run_chain(events: DataFrame, topic: Topic, stores: Stores, settings: Settings = DEFAULTS) -> ChainCounts:
     """Publish application ``events``, drain the topic into the stores, and refresh the features."""
     published = publishing.publish(events, topic, stores.archive)
-    consumed = consume(topic.stream(), stores, StreamRun(stores.checkpoint("consume")))
+    consumed = take_records(topic, StreamRun(stores.checkpoint("consume")), Storer(stores))
     stores.events.compact()
     built = materialize(stores.events.current(), stores.history, stores.online, settings)
-    return ChainCounts(published, consumed.total, built)
+    return ChainCounts(published, consumed, built)
 
 
 def rebuild(records: DataFrame, stores: Stores, settings: Settings = DEFAULTS) -> Export:

@@ -12,24 +12,26 @@ from featureloom.functions.json_values import from_document
 from featureloom.jobs import ingest, publishing
 from featureloom.operators.rows import cached
 from featureloom.plans import app_events, messages, topic_profile
-from featureloom.queries.workspace import log, scratch_stores, stores_and_messages
+from featureloom.queries.workspace import log, message_topic, scratch_stores, stores_and_messages
 from featureloom.settings import DEFAULTS, Settings
 from featureloom.sources.datasets import load
 from featureloom.sources.scratch import scratch_folder, staged
+from featureloom.sources.stores import Stores
 from featureloom.sources.topics import FolderTopic
-from featureloom.streaming.consumer import consume
+from featureloom.streaming.consumer import Storer, consume
+from featureloom.streaming.ledger import Ledger, take_records
 from featureloom.streaming.runner import StreamRun
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "event_messages", spread=True)
+    return load(spark, data_dir, "event_messages")
 
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the application events; return the messages on the topic, with some fields parsed."""
     folder = scratch_folder(spark, "publish")
     topic = FolderTopic(folder / "topic")
-    events = load(spark, data_dir, "app_events", spread=True)
+    events = load(spark, data_dir, "app_events")
     log.info("published %d events", publishing.publish(events, topic, folder / "archive"))
     parsed = topic.records().withColumn("event", from_document(F.col("message_value"), app_events.DOCUMENT))
     return parsed.select(
@@ -44,7 +46,7 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the application events as JSON Lines; return them flattened, as read back."""
     archive = scratch_folder(spark, "archive")
-    publishing.write_archive(load(spark, data_dir, "app_events", spread=True), archive)
+    publishing.write_archive(load(spark, data_dir, "app_events"), archive)
     return publishing.read_archive(archive)
 
 
@@ -69,11 +71,24 @@ def consume_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.events.current().selectExpr(*schemas.EVENT.names, origin)
 
 
-def consume_resume(spark: SparkSession, data_dir: str, first_run_limit: int = 1) -> DataFrame:
+def _consume_with_limits(topic: FolderTopic, stores: Stores, *limits: int | None) -> Ledger:
+    run = StreamRun(stores.checkpoint("consume"))
+    for number, limit in enumerate(limits, start=1):
+        log.info("run %d consumed %d records", number, take_records(topic, run, Storer(stores), limit))
+    return Ledger(run.checkpoint)
+
+
+def consume_in_runs(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """Consume ``limit`` records, then half of all, then the rest; return which run took each, and its fate."""
+    stores, topic = scratch_stores(spark, data_dir), message_topic(spark, data_dir)
+    half = topic.records().select(*schemas.RECORD_KEY).distinct().count() // 2
+    return _consume_with_limits(topic, stores, limit, half, None).outcomes(stores.events.current())
+
+
+def consume_resume(spark: SparkSession, data_dir: str, limit: int = 1) -> DataFrame:
     """Stop the consumer early and restart it; return the store, with the record behind each event."""
-    stores, records = stores_and_messages(spark, data_dir)
-    for limit in (first_run_limit, None):
-        log.info("%s", consume(records, stores, StreamRun(stores.checkpoint("consume"), limit=limit)))
+    stores = scratch_stores(spark, data_dir)
+    _consume_with_limits(message_topic(spark, data_dir), stores, limit, None)
     columns = ["event_id", "entity_id", "event_type", "event_ts", "category", "price"]
     return stores.events.current().select(*columns, *schemas.RECORD_KEY)
 
@@ -107,7 +122,7 @@ def upgrade_event_versions(spark: SparkSession, data_dir: str, settings: Setting
 def repair_stored_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the event store with its attributes as real JSON; return what each row held."""
     stores = scratch_stores(spark, data_dir)
-    events = load(spark, data_dir, "raw_events", spread=True)
+    events = load(spark, data_dir, "raw_events")
     return ingest.repair_attributes(events, stores.events, stores.root / "unreadable_attributes")
 
 

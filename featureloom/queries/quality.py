@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from featureloom.jobs import reports
+from featureloom.jobs.damage import FeatureStores
 from featureloom.plans import app_events, monitoring, quality, sketches
 from featureloom.settings import DEFAULTS, Settings
-from featureloom.sources.datasets import load, load_if_readable
+from featureloom.sources.datasets import load
 from featureloom.sources.scratch import scratch_folder
 
 
@@ -23,13 +24,8 @@ def _with_joined_lists(report: DataFrame) -> DataFrame:
 
 
 def _written_report(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return reports.write_quality_report(
-        load(spark, data_dir, "raw_events"),
-        load_if_readable(spark, data_dir, "feature_snapshots"),
-        load_if_readable(spark, data_dir, "online_features", spread=True),
-        scratch_folder(spark, "report"),
-        settings,
-    )
+    events, stores = load(spark, data_dir, "raw_events"), FeatureStores.in_folder(spark, data_dir)
+    return reports.write_quality_report(events, stores, scratch_folder(spark, "report"), settings)
 
 
 def quality_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom import schemas
-from featureloom.jobs import materialize, reports
+from featureloom.jobs import drill, lookups, materialize, reports
+from featureloom.jobs.damage import FeatureStores
 from featureloom.plans import reconciliation, serving
+from featureloom.plans.features import entity_features
 from featureloom.queries.workspace import scratch_stores
 from featureloom.settings import DEFAULTS, Settings
-from featureloom.sources.datasets import load, load_if_readable
+from featureloom.sources.datasets import load
+from featureloom.sources.scratch import scratch_folder
+
+
+def _both_stores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return load(spark, data_dir, "feature_snapshots"), load(spark, data_dir, "online_features")
 
 
-def _both_stores(spark: SparkSession, data_dir: str, *, spread: bool = False) -> tuple[DataFrame, DataFrame]:
-    return load(spark, data_dir, "feature_snapshots"), load(spark, data_dir, "online_features", spread=spread)
+def _feature_stores(spark: SparkSession, data_dir: str) -> FeatureStores:
+    table = partial(load, spark, data_dir)
+    return FeatureStores(spark, partial(table, "feature_snapshots"), partial(table, "online_features"))
 
 
 def materialize_online(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Materialize and publish; return the online store, with the values just ``published`` parsed."""
     stores = scratch_stores(spark, data_dir, "online_features")
     events = load(spark, data_dir, "raw_events")
-    written = materialize.write_snapshots(events, stores.history, stores.online, settings)
+    written = materialize.store_snapshots(entity_features(events), stores.history, stores.online, settings)
     keys = written.select(serving.store_key(settings), F.lit(True).alias("published"))
     entries = stores.online.current().join(keys, "store_key", "left").fillna(False)
     parsed = entries.withColumn("snapshot", F.when(F.col("published"), serving.written_snapshot()))
@@ -37,7 +47,13 @@ def online_read(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def feature_lookup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each request answered from the online store, or else from the offline history."""
     requests = load(spark, data_dir, "lookup_requests").select("request_id", "entity_id")
-    return serving.answer(requests, serving.servable(*_both_stores(spark, data_dir, spread=True), settings))
+    return lookups.write_answers(requests, _feature_stores(spark, data_dir), scratch_folder(spark, "answers"), settings)
+
+
+def store_outage_drill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How lookups and the agreement check fare when either feature store is empty or damaged."""
+    requests = load(spark, data_dir, "lookup_requests")
+    return drill.rehearse_outages(requests, _feature_stores(spark, data_dir), scratch_folder(spark, "drill"), settings)
 
 
 def online_repair(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -48,15 +64,13 @@ def online_repair(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def reconciliation_diffs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every entity whose online features disagree with its latest snapshot, with both sides."""
-    return reconciliation.mismatches(*_both_stores(spark, data_dir, spread=True), settings)
+    return reconciliation.mismatches(*_both_stores(spark, data_dir), settings)
 
 
 def reconciliation_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One verdict on whether the online store agrees with the history, over all entities."""
-    history = load_if_readable(spark, data_dir, "feature_snapshots")
-    online = load_if_readable(spark, data_dir, "online_features", spread=True)
-    return reports.reconcile(spark, history, online, settings).selectExpr(
-        "* EXCEPT (mismatches)", "array_join(mismatches.entity_id, '|') AS example_entities"
+    return reports.reconcile(FeatureStores.in_folder(spark, data_dir), settings).selectExpr(
+        "* EXCEPT (mismatches, reason, cause)", "array_join(mismatches.entity_id, '|') AS example_entities"
     )
 
 

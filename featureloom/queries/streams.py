@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from featureloom.functions.times import instant
 from featureloom.plans import serving
 from featureloom.plans.features import INPUT_COLUMNS
 from featureloom.queries.workspace import event_stream, message_stream, request_stream, stores_and_messages
@@ -15,7 +17,9 @@ from featureloom.sources.files import Location
 from featureloom.sources.replay import replay
 from featureloom.sources.scratch import scratch_folder
 from featureloom.sources.stores import OnlineStore
+from featureloom.sources.table import BatchId
 from featureloom.streaming import aggregates, consumer, requests
+from featureloom.streaming.feature_service import INBOX_ORDER, FeatureService, inbox_rows
 from featureloom.streaming.gap_alerts import watch_gaps
 from featureloom.streaming.hot_entities import hot_entities
 from featureloom.streaming.rolling_features import rolling_features
@@ -36,11 +40,29 @@ def stream_materialize(spark: SparkSession, data_dir: str, settings: Settings =
     return stores.history.last_write()
 
 
-def stream_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Watch the stores while the topic updates them; return the gaps that outlasted the limits."""
+def stream_reconciliation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, stall_at: datetime = datetime.max
+) -> DataFrame:
+    """Watch the stores while the topic updates them; return the gaps that outlasted the limits.
+
+    To rehearse an outage, the updater ignores the records from the broker time ``stall_at`` on.
+    """
     stores, records = stores_and_messages(spark, data_dir, "raw_events", "feature_snapshots", "online_features")
-    updater = partial(consumer.refresh, stores=stores, settings=settings)
-    return watch_gaps(records, stores, *_target_and_run(spark), settings, updater)
+    refresh = consumer.Refresher(stores, settings)
+
+    def update(decoded: DataFrame, batch: BatchId) -> None:
+        timely = decoded.where(F.col("broker_ts") < instant(stall_at))
+        if not timely.isEmpty():
+            refresh(timely, batch)
+
+    return watch_gaps(records, stores, *_target_and_run(spark), settings, update)
+
+
+def stream_feature_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve events and lookups on one clock; return each request with the rolling features of its moment."""
+    inbox = inbox_rows(load(spark, data_dir, "raw_events"), load(spark, data_dir, "lookup_requests"))
+    target, run = _target_and_run(spark)
+    return FeatureService(target).serve(replay(inbox, *INBOX_ORDER), run)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,8 +77,8 @@ def stream_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per entity, revised as late events come in."""
-    stored = load(spark, data_dir, "raw_events").select("entity_id", "event_type", "event_ts", "price", "ingested_at")
-    return aggregates.daily_totals(replay(stored, "ingested_at"), *_target_and_run(spark, keyed_state=True))
+    events = event_stream(spark, data_dir, "entity_id", "event_type", "event_ts", "price")
+    return aggregates.daily_totals(events, *_target_and_run(spark, keyed_state=True))
 
 
 def stream_category_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +89,7 @@ def stream_category_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entities with about half a percent of all events or more, with estimated counts."""
-    return hot_entities(event_stream(spark, data_dir, "entity_id"), *_target_and_run(spark, keyed_state=True))
+    return hot_entities(event_stream(spark, data_dir, "entity_id"), *_target_and_run(spark))
 
 
 def stream_online_publish(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -81,7 +103,7 @@ def stream_online_publish(spark: SparkSession, data_dir: str, settings: Settings
 
 def stream_feature_lookup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Answer the stream of requests; return how many each store answered per hour."""
-    online = load(spark, data_dir, "online_features", spread=True)
+    online = load(spark, data_dir, "online_features")
     served = serving.servable(load(spark, data_dir, "feature_snapshots"), online, settings)
     answers = requests.answer_requests(request_stream(spark, data_dir), served, *_target_and_run(spark))
     return serving.hourly_sources(answers)

@@ -13,13 +13,13 @@ from featureloom.sources.scratch import scratch_folder
 
 def message_envelopes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each application event in a message envelope, with routing fields and a base64 payload."""
-    events = load(spark, data_dir, "app_events", spread=True)
+    events = load(spark, data_dir, "app_events")
     return warehouse.flatten_envelopes(warehouse.envelopes(events, settings))
 
 
 def warehouse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application events in the row shape of the warehouse event table."""
-    return warehouse.event_rows(load(spark, data_dir, "app_events", spread=True))
+    return warehouse.event_rows(load(spark, data_dir, "app_events"))
 
 
 def warehouse_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def warehouse_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_bundle(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the hand-off bundle of the application events; return its manifest."""
-    events = load(spark, data_dir, "app_events", spread=True)
+    events = load(spark, data_dir, "app_events")
     return loads.export_bundle(events, scratch_folder(spark, "bundle"), settings)
 
 

@@ -18,7 +18,7 @@ from featureloom.sources.topics import FolderTopic
 def publish_consume_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the application events through topic and event store to features; return the history."""
     stores = scratch_stores(spark, data_dir)
-    events = load(spark, data_dir, "app_events", spread=True)
+    events = load(spark, data_dir, "app_events")
     log.info("%s", workflows.run_chain(events, FolderTopic(stores.root / "topic"), stores))
     return stores.history.stored().select(*schemas.SNAPSHOT.names)
 
@@ -26,7 +26,7 @@ def publish_consume_materialize(spark: SparkSession, data_dir: str) -> DataFrame
 def rebuild_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every store from the topic alone; return the training set exported from them."""
     stores = scratch_stores(spark, data_dir)
-    log.info("%s", workflows.rebuild(load(spark, data_dir, "event_messages", spread=True), stores))
+    log.info("%s", workflows.rebuild(load(spark, data_dir, "event_messages"), stores))
     return training.read_latest(stores.training_set)
 
 

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featureloom.jobs.parallel import concurrently
 from featureloom.jobs.workflows import import_tables
-from featureloom.sources.replay import stream_table
+from featureloom.sources.datasets import load
+from featureloom.sources.replay import append_in_order, replay
 from featureloom.sources.scratch import scratch_folder
 from featureloom.sources.stores import Stores
+from featureloom.sources.topics import FolderTopic
 
 log = logging.getLogger("featureloom")
 
@@ -22,9 +24,15 @@ def scratch_stores(spark: SparkSession, data_dir: str, *copied: str) -> Stores:
     return stores
 
 
+def message_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
+    """The topic backlog as a topic that delivers it in several micro-batches, in the broker's order."""
+    folder, records = scratch_folder(spark, "topic"), load(spark, data_dir, "event_messages")
+    return FolderTopic(folder, files_per_batch=append_in_order(records, folder, "broker_ts"))
+
+
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic backlog as a stream of several micro-batches."""
-    return stream_table(spark, data_dir, "event_messages", "broker_ts")
+    return replay(load(spark, data_dir, "event_messages"), "broker_ts")
 
 
 def stores_and_messages(spark: SparkSession, data_dir: str, *copied: str) -> tuple[Stores, DataFrame]:
@@ -37,9 +45,9 @@ def stores_and_messages(spark: SparkSession, data_dir: str, *copied: str) -> tup
 
 def event_stream(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """These ``columns`` of the stored events as a stream of several micro-batches."""
-    return stream_table(spark, data_dir, "raw_events", "ingested_at", *columns)
+    return replay(load(spark, data_dir, "raw_events").select("ingested_at", *columns), "ingested_at")
 
 
 def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup requests as a stream of several micro-batches."""
-    return stream_table(spark, data_dir, "lookup_requests", "request_id")
+    return replay(load(spark, data_dir, "lookup_requests"), "request_id")

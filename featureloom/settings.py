@@ -14,6 +14,7 @@ class Settings:
         supported_versions: Comma-separated event schema versions that consumers understand.
         warning_lag_seconds: Lag from which features count as getting stale.
         error_lag_seconds: Lag from which features count as stale.
+        publish_interval_seconds: How often the stream that updates the stores is due to publish.
         cloud_project: Project that owns the exported topic and warehouse tables.
         cloud_topic: Topic that message envelopes are addressed to.
         warehouse_dataset: Dataset that holds the warehouse tables.
@@ -25,6 +26,7 @@ class Settings:
     supported_versions: str = "1.0.0"
     warning_lag_seconds: int = 300
     error_lag_seconds: int = 1800
+    publish_interval_seconds: int = 60
     cloud_project: str = "local"
     cloud_topic: str = "feature-events"
     warehouse_dataset: str = "feature_store"

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from featureloom import schemas
 from featureloom.operators.rows import literal_rows
 from featureloom.schemas import COUNT, NUMBER, TEXT, TIME
+from featureloom.session import prepare
 from featureloom.sources.files import Location
 
 TABLES = {
@@ -21,9 +20,6 @@ TABLES = {
     "events": schemas.struct(event_id=COUNT, ts=TIME, user_id=COUNT, event_type=TEXT, value=NUMBER),
 }
 
-_BYTES_WORTH_A_TASK = 32 << 10
-_BYTES_TO_FILL_A_CORE = 8 << 20
-
 
 def locate(spark: SparkSession, data_dir: str, name: str) -> Location:
     """Where a table lies, or would lie. The data folder itself must exist."""
@@ -33,29 +29,20 @@ def locate(spark: SparkSession, data_dir: str, name: str) -> Location:
     return folder / f"{name}.parquet"
 
 
-def _spread(rows: DataFrame, size: int) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_TO_FILL_A_CORE else rows
-
-
-def load(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. A table that the folder lacks is empty.
 
-    ``spread`` is for work that costs much more than reading, such as parsing JSON: a table too
-    small to give every core a file split is dealt out over the cores. Larger ones are left alone.
+    Every named query starts here, so this also gives the session the settings that the plans rely on.
     """
-    table = locate(spark, data_dir, name)
+    table = locate(prepare(spark), data_dir, name)
     if not table.exists():
         return literal_rows(spark, [], TABLES[name])
-    rows = spark.read.schema(TABLES[name]).parquet(table.path)
-    return _spread(rows, table.size()) if spread else rows
+    return spark.read.schema(TABLES[name]).parquet(table.path)
 
 
-def load_if_readable(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame | None:
-    """Like :func:`load`, but None if the table is missing, is not Parquet or lacks columns."""
-    try:
-        found = spark.read.parquet(locate(spark, data_dir, name).path).columns
-    except (PySparkException, Py4JJavaError):
-        return None
-    return load(spark, data_dir, name, spread=spread) if set(TABLES[name].names) <= set(found) else None
+def load_strictly(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`load`, but fail if the table is missing, is not Parquet or lacks columns."""
+    lacking = set(TABLES[name].names) - set(spark.read.parquet(locate(spark, data_dir, name).path).columns)
+    if lacking:
+        raise ValueError(f"{name} lacks the columns {sorted(lacking)}")
+    return load(spark, data_dir, name)

@@ -1,54 +1,54 @@
-"""Feeding a stored table to a streaming job, to catch up on a backlog or to rehearse a change."""
+"""Feeding a stored table to a streaming job, to catch up on a backlog or to rehearse a change.
+
+The rows are always rewritten along the order of their arrival, so a table's files never decide what a
+job sees first.
+"""
 
 from __future__ import annotations
 
 import math
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featureloom.sources.datasets import TABLES, load, locate
 from featureloom.sources.files import Location
 from featureloom.sources.scratch import scratch_folder
 
-BATCHES = 3
+# Session setting: about how many rows a micro-batch may hold.
+MAX_BATCH_ROWS = "spark.featureloom.maxBatchRows"
 
-_MIN_FILES_PER_BATCH = 4
+_DEFAULT_MAX_BATCH_ROWS = 50_000_000
+_FILE_ROWS = 250_000
+# Even a small table comes in several batches, or a rehearsal would carry no state from one to the next.
+_MIN_BATCHES, _MIN_FILES_PER_BATCH = 3, 4
 
 
-def _file_stream(folder: Location, schema: StructType, files: int) -> DataFrame:
-    reader = folder.spark.readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", max(1, math.ceil(files / BATCHES))).parquet(folder.path)
+def file_stream(folder: Location, schema: StructType, files_per_batch: int = 200) -> DataFrame:
+    """The Parquet files that appear in ``folder`` as a stream, oldest first."""
+    return folder.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder.path)
 
 
-def replay(rows: DataFrame, order: str) -> DataFrame:
-    """The ``rows`` of a file scan as a stream of a few equal micro-batches that follow ``order``."""
-    folder = scratch_folder(rows.sparkSession, "replay")
-    splits, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
-    wanted = max(splits, BATCHES * max(min(splits, cores), _MIN_FILES_PER_BATCH))
-    # The input split breaks ties, so that any number of equal rows still spread over many files.
-    ranges = rows.withColumn("_split", F.spark_partition_id()).repartitionByRange(wanted, order, "_split")
-    ranges.drop("_split").write.mode("append").parquet(folder.path)
+def append_in_order(rows: DataFrame, folder: Location, *order: str) -> int:
+    """Add ``rows`` to ``folder`` so that a file stream meets them in ``order``; return the files per batch."""
+    total = rows.count()
+    batch_rows = int(rows.sparkSession.conf.get(MAX_BATCH_ROWS, str(_DEFAULT_MAX_BATCH_ROWS)))
+    batches = max(_MIN_BATCHES, math.ceil(total / batch_rows))
+    wanted = batches * max(_MIN_FILES_PER_BATCH, math.ceil(total / batches / _FILE_ROWS))
+    earlier = set(folder.names("part-"))
+    # A hash breaks ties, so that any number of rows of one instant still spread over many files.
+    rows.repartitionByRange(wanted, *order, F.xxhash64(*rows.columns)).write.mode("append").parquet(folder.path)
 
     # The file source goes by modification time, but the range of a file shows only in its name.
-    files = folder.names("part-")
+    files = [name for name in folder.names("part-") if name not in earlier]
     now = int(time.time() * 1000)
     for age, name in enumerate(reversed(files)):
         (folder / name).set_modified(now - age)
-    return _file_stream(folder, rows.schema, len(files))
+    return max(1, math.ceil(len(files) / batches))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, order: str, *columns: str) -> DataFrame:
-    """An input table, or just ``order`` and these ``columns``, as a stream of a few micro-batches.
-
-    A table of many files is streamed where it lies, oldest files first. One of too few files to
-    divide is first rewritten along ``order``.
-    """
-    rows = load(spark, data_dir, name)
-    selected = [order, *columns] if columns else rows.columns
-    files = len(rows.inputFiles())
-    if files >= BATCHES * _MIN_FILES_PER_BATCH:
-        return _file_stream(locate(spark, data_dir, name), TABLES[name], files).select(*selected)
-    return replay(rows.select(*selected), order)
+def replay(rows: DataFrame, *order: str) -> DataFrame:
+    """``rows`` as a stream of equal micro-batches of bounded size that follow ``order``."""
+    folder = scratch_folder(rows.sparkSession, "replay")
+    return file_stream(folder, rows.schema, append_in_order(rows, folder, *order))

@@ -5,12 +5,15 @@ There is no watermark: an event is accepted however late it is, and shows in the
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame
 
 from featureloom.jobs.ingest import Consumed, route
-from featureloom.jobs.materialize import write_snapshots
+from featureloom.jobs.materialize import advanced_snapshots, store_snapshots
 from featureloom.operators.rows import cached
 from featureloom.plans import messages
+from featureloom.plans.features import entity_features
 from featureloom.settings import DEFAULTS, Settings
 from featureloom.sources.stores import Stores
 from featureloom.sources.table import BatchId
@@ -27,25 +30,49 @@ def for_each_decoded_batch(records: DataFrame, run: StreamRun, handle: Handler)
     run.for_each_batch(messages.decode(records), with_cache)
 
 
-def consume(records: DataFrame, stores: Stores, run: StreamRun, gate: Settings | None = None) -> Consumed:
-    """Validate a stream of ``records`` and upsert its events; return what this run consumed.
+@dataclass
+class Storer:
+    """Stores or quarantines decoded micro-batches, and keeps the ``total``. ``gate`` is as for ``route``."""
+
+    stores: Stores
+    gate: Settings | None = None
+    total: Consumed = field(default=Consumed(), init=False)
+
+    def __call__(self, decoded: DataFrame, batch: BatchId) -> None:
+        self.total += route(decoded, self.stores, self.gate, batch)
 
-    A micro-batch writes only its own rows, so its cost does not grow with the store.
+
+@dataclass
+class Refresher:
+    """Takes decoded micro-batches all the way: event store, offline history, online store.
+
+    Only the first batch of a run reads the whole event store, as does one that follows another job's
+    write to it. The others build on the snapshots before them.
     """
-    total = Consumed()
 
-    def store(decoded: DataFrame, batch: BatchId) -> None:
-        nonlocal total
-        total += route(decoded, stores, gate, batch)
+    stores: Stores
+    settings: Settings = DEFAULTS
+    _snapshots: DataFrame | None = field(default=None, init=False)
+    _events_version: str | None = field(default=None, init=False)
 
-    for_each_decoded_batch(records, run, store)
-    return total
+    def __call__(self, decoded: DataFrame, batch: BatchId) -> None:
+        events = self.stores.events
+        can_advance = self._snapshots is not None and events.version() == self._events_version
+        if not route(decoded, self.stores, batch=batch).accepted and batch.number > 0:
+            return
+        if can_advance:
+            snapshots = advanced_snapshots(self._snapshots, messages.valid(decoded), events)
+        else:
+            snapshots = entity_features(events.current())
+        self._snapshots = store_snapshots(snapshots, self.stores.history, self.stores.online, self.settings, batch)
+        self._events_version = events.version()
 
 
-def refresh(decoded: DataFrame, batch: BatchId, stores: Stores, settings: Settings = DEFAULTS) -> None:
-    """Take one decoded micro-batch all the way: event store, offline history, online store."""
-    if route(decoded, stores, batch=batch).accepted or batch.number == 0:
-        write_snapshots(stores.events.current(), stores.history, stores.online, settings, batch)
+def consume(records: DataFrame, stores: Stores, run: StreamRun, gate: Settings | None = None) -> Consumed:
+    """Validate a stream of ``records`` and upsert its events; return what this run consumed."""
+    storer = Storer(stores, gate)
+    for_each_decoded_batch(records, run, storer)
+    return storer.total
 
 
 def consume_and_materialize(
@@ -56,4 +83,4 @@ def consume_and_materialize(
     All entities share one anchor, so any new event moves every window and each micro-batch
     rewrites every snapshot. ``rolling_features`` is the incremental alternative.
     """
-    for_each_decoded_batch(records, run, lambda decoded, batch: refresh(decoded, batch, stores, settings))
+    for_each_decoded_batch(records, run, Refresher(stores, settings))

@@ -1,28 +1,34 @@
 """Alerts for gaps between the topic, the offline history and the online store that last too long.
 
 While updates are in flight the stores are bound to disagree for a moment, so a gap alone means
-nothing; its age does. The age runs to the last check that found the gap open, so an alert is never
-raised on suspicion alone. The clock is the broker's. The kinds of gap are:
+nothing; its age does. The kinds of gap are:
 
 * ``unserved_events``: the topic has an event of the entity that is newer than its online snapshot.
 * ``missing``, ``corrupt`` and ``mismatch``: the online value is not the latest offline snapshot.
+
+The clock is the broker's, and ticks once per publish interval. An update is due at the first tick from
+the opening of a gap, so a gap that is never found open lasted until that tick. One that is found open has
+lasted until that check. The length of a micro-batch therefore never counts against a timely updater.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from featureloom import schemas
-from featureloom.functions.times import instant, seconds_between
-from featureloom.operators.rows import cached, newest, stack
+from featureloom.functions.times import ceil_to, from_micros, instant, seconds_between, to_micros
+from featureloom.operators.rows import latest_per_key, stack
 from featureloom.operators.skew import lookup_join
 from featureloom.plans import messages, reconciliation, serving
 from featureloom.plans.quality import lag_status
-from featureloom.schemas import NUMBER, TEXT, TIME
+from featureloom.schemas import COUNT, NUMBER, TEXT, TIME
 from featureloom.settings import DEFAULTS, Settings
 from featureloom.sources.files import Location
+from featureloom.sources.scratch import staged, working_folder
 from featureloom.sources.stores import Stores
 from featureloom.sources.table import BatchId, Layout, Table
 from featureloom.streaming.consumer import for_each_decoded_batch
@@ -30,62 +36,94 @@ from featureloom.streaming.runner import Handler, StreamRun
 
 UNSERVED = "unserved_events"
 
-_GAPS = Layout(
-    schemas.struct(
-        entity_id=TEXT,
-        gap=TEXT,
-        opened_at=TIME,
-        last_seen_at=TIME,
-        open_seconds=NUMBER,
-        severity=TEXT,
-        resolved=BooleanType(),
-        awaited_ts=TIME,
-    ),
-    key=["entity_id", "gap", "opened_at"],
+_GAP = schemas.struct(entity_id=TEXT, gap=TEXT, due_at=TIME, opened_at=TIME, open_until=TIME)
+_GRADED = schemas.struct(_GAP, open_seconds=NUMBER, severity=TEXT, resolved=BooleanType())
+_ARRIVAL = schemas.struct(
+    event_id=TEXT, entity_id=TEXT, event_ts=TIME, broker_ts=TIME, partition_id=COUNT, message_offset=COUNT
 )
 
 
-def _unserved(arrivals: DataFrame, online: DataFrame, settings: Settings) -> DataFrame:
-    """A gap for each entity with ``arrivals`` that ``online`` is behind on, since the first of those."""
-    served = serving.online_snapshots(online, settings).selectExpr("entity_id", "online.as_of_ts AS served_as_of")
-    beside = lookup_join(arrivals.select("entity_id", "broker_ts", "event_ts"), served, ["entity_id"])
-    by_entity = beside.where("(served_as_of >= event_ts) IS NOT TRUE").groupBy("entity_id")
-    return by_entity.agg(
-        F.lit(UNSERVED).alias("gap"), F.min("broker_ts").alias("opened_at"), F.max("event_ts").alias("awaited_ts")
-    )
-
-
-def _merge(open_gaps: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Continue the ``open_gaps`` that were sighted again, and start the others.
-
-    A disagreement stays one gap. Newly unserved events are a gap of their own, or a busy entity
-    would never seem to catch up.
-    """
-    occasion = F.when(F.col("gap") == UNSERVED, F.col("opened_at")).alias("occasion")
-    both = stack(open_gaps.withColumn("recorded_start", F.col("opened_at")), sightings)
-    return both.groupBy("entity_id", "gap", occasion).agg(
-        F.coalesce(F.min("recorded_start"), F.min("opened_at")).alias("opened_at"),
-        F.max("last_seen_at").alias("last_seen_at"),
-        F.max("awaited_ts").alias("awaited_ts"),
-    )
-
-
-def _grade(gaps: DataFrame, pairs: DataFrame, now: Column, settings: Settings) -> DataFrame:
-    """Close the ``gaps`` that the stores' ``pairs`` no longer show, and grade all of them by age."""
-    resolved = F.expr(f"if(gap = '{UNSERVED}', served_as_of >= awaited_ts, NOT outcome <=> gap) IS TRUE")
-    return (
-        gaps.join(pairs, "entity_id", "left")
-        .withColumn("resolved", resolved)
-        .withColumn("last_seen_at", F.greatest("last_seen_at", F.when(~F.col("resolved"), now)))
-        .withColumn("open_seconds", seconds_between(F.col("opened_at"), F.col("last_seen_at")))
-        .withColumn("severity", lag_status(F.col("open_seconds"), settings))
-    )
-
-
-def _store_pairs(stores: Stores, settings: Settings) -> DataFrame:
-    offline = serving.latest_offline(stores.history.stored())
-    compared = reconciliation.compare(offline, stores.online.current(), settings)
-    return compared.selectExpr("entity_id", "outcome", "online.as_of_ts AS served_as_of")
+class _Watcher:
+    """Checks the stores in full once, and from then on only written keys, new events and open gaps."""
+
+    def __init__(self, stores: Stores, target: Location, settings: Settings, updater: Handler | None) -> None:
+        self.gaps = Table(target / "gaps", Layout(_GRADED, ["entity_id", "gap", "due_at"], ["open_seconds"]))
+        self._unserved = Table(target / "unserved", Layout(_ARRIVAL))
+        self._latest = Table(
+            target / "latest", Layout(schemas.STORED_SNAPSHOT, ["entity_id"], schemas.SNAPSHOT_RECENCY)
+        )
+        self._stores, self._settings, self._updater = stores, settings, updater
+        self._interval = timedelta(seconds=settings.publish_interval_seconds)
+
+    def check(self, decoded: DataFrame, batch: BatchId) -> None:
+        """Let the updater take a micro-batch, then open, age and close gaps."""
+        first, now = map(instant, decoded.agg(F.min("broker_ts"), F.max("broker_ts")).collect()[0])
+        recorded = self.gaps.current().where("NOT resolved").select(*_GAP.names, F.lit(True).alias("is_recorded"))
+        if not self.gaps.exists():
+            # This keeps reading the stores as they are now, before any update.
+            recorded = stack(recorded, self._disagreements(self._pairs(self._stores.history.stored()), first))
+        if self._updater:
+            self._updater(decoded, batch)
+
+        versions = {"history": self._stores.history.version(), "online": self._stores.online.version()}
+        arrivals = stack(self._unserved.stored(), messages.valid(decoded).select(*_ARRIVAL.names))
+        with working_folder(self.gaps.location.spark, "gaps") as work:
+            recorded = staged(recorded, work)
+            watched = staged(stack(arrivals, recorded, self._written(batch)).select("entity_id").distinct(), work)
+            pairs = staged(self._pairs(self._latest.stored(), watched), work)
+            judged = staged(_with_service(arrivals, pairs), work)
+            sightings = stack(
+                self._opening(judged.withColumn("gap", F.lit(UNSERVED)), F.col("broker_ts")),
+                self._disagreements(pairs, now).withColumn("is_open", F.lit(True)),
+            )
+            self.gaps.upsert(self._graded(stack(recorded, sightings), now), batch)
+            self._unserved.overwrite(judged.where("is_open"), batch, versions)
+
+    def _written(self, batch: BatchId) -> DataFrame:
+        """The entities that either store was given since the last check. Keeps the latest snapshots current."""
+        seen = self._unserved.notes()
+        written = self._stores.history.stored(seen.get("history"))
+        snapshots = self._latest.append(latest_per_key(written, ["entity_id"], schemas.SNAPSHOT_RECENCY), batch)
+        return stack(snapshots, serving.own_entries(self._stores.online.stored(seen.get("online")), self._settings))
+
+    def _pairs(self, snapshots: DataFrame, entities: DataFrame | None = None) -> DataFrame:
+        online = self._stores.online.current()
+        if entities is not None:
+            snapshots = snapshots.join(entities, "entity_id", "semi")
+            online = online.join(entities.select(serving.store_key(self._settings)), "store_key", "semi")
+        compared = reconciliation.compare(serving.latest_offline(snapshots), online, self._settings)
+        return compared.selectExpr("entity_id", "outcome", "online.as_of_ts AS served_as_of")
+
+    def _disagreements(self, pairs: DataFrame, time: Column) -> DataFrame:
+        return self._opening(pairs.where("outcome != 'match'").selectExpr("entity_id", "outcome AS gap"), time)
+
+    def _opening(self, gaps: DataFrame, time: Column) -> DataFrame:
+        return gaps.withColumns({"opened_at": time, "due_at": from_micros(ceil_to(to_micros(time), self._interval))})
+
+    def _graded(self, gaps: DataFrame, now: Column) -> DataFrame:
+        """One row for each of the recorded and sighted ``gaps`` that is or was open, or that lasted too long.
+
+        A disagreement stays one gap. The unserved events of each tick are a gap of their own, or a busy
+        entity would never seem to catch up.
+        """
+        occasion = F.when(F.col("gap") == UNSERVED, F.col("due_at")).alias("occasion")
+        merged = gaps.where("opened_at IS NOT NULL").groupBy("entity_id", "gap", occasion).agg(
+            F.min("due_at").alias("due_at"),
+            F.min("opened_at").alias("opened_at"),
+            F.greatest(F.min("due_at"), F.max("open_until"), F.max(F.when(F.col("is_open"), now))).alias("open_until"),
+            (F.count_if("is_open") == 0).alias("resolved"),
+            F.max("is_recorded").alias("is_recorded"),
+        )
+        aged = merged.withColumn("open_seconds", seconds_between(F.col("opened_at"), F.col("open_until")))
+        graded = aged.withColumn("severity", lag_status(F.col("open_seconds"), self._settings))
+        return graded.where("is_recorded OR NOT resolved OR severity != 'ok'")
+
+
+def _with_service(arrivals: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add whether each arrival ``is_open``: whether its event, as last corrected, has yet to be served."""
+    served = lookup_join(messages.last_arrivals(arrivals), pairs, ["entity_id"])
+    states = served.selectExpr("event_id", "(served_as_of >= event_ts) IS NOT TRUE AS is_open")
+    return lookup_join(arrivals, states, ["event_id"])
 
 
 def watch_gaps(
@@ -96,24 +134,11 @@ def watch_gaps(
     settings: Settings = DEFAULTS,
     updater: Handler | None = None,
 ) -> DataFrame:
-    """Check ``stores`` after each micro-batch of ``records``; return the gaps that outlasted a limit.
+    """Check ``stores`` at the start and after each micro-batch; return the gaps that outlasted a limit.
 
     The stores are only read, so this can run beside whichever job updates them. Pass that job's
     step as ``updater`` to run both in one stream instead.
     """
-    gaps = Table(target, _GAPS)
-
-    def check(rows: DataFrame, batch: BatchId) -> None:
-        now = instant(newest(rows, "broker_ts"))
-        # This keeps reading the store as it is now, before the update.
-        unserved = _unserved(messages.valid(rows), stores.online.current(), settings)
-        if updater:
-            updater(rows, batch)
-        with cached(_store_pairs(stores, settings)) as pairs:
-            at_odds = pairs.where("outcome != 'match'").selectExpr("entity_id", "outcome AS gap")
-            sightings = stack(unserved, at_odds.withColumn("opened_at", now)).withColumn("last_seen_at", now)
-            merged = _merge(gaps.current().where("NOT resolved"), sightings)
-            gaps.upsert(_grade(merged, pairs, now, settings), batch)
-
-    for_each_decoded_batch(records, run, check)
-    return gaps.current().where("severity != 'ok'").drop("awaited_ts")
+    watcher = _Watcher(stores, target, settings, updater)
+    for_each_decoded_batch(records, run, watcher.check)
+    return watcher.gaps.current().where("severity != 'ok'").drop("due_at")

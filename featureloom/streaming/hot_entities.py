@@ -1,8 +1,8 @@
 """The entities that dominate a stream, from a frequent-items sketch with a fixed number of counters.
 
 Each task summarises its own rows and only the summaries are shuffled, so no step keeps a count for
-every entity. The state is one sketch. With ``k`` counters an estimate is never below the true count
-and at most ``3 / k`` of all events above it, in whatever order the events arrive.
+every entity. They are merged in two levels into the one sketch that is the state. With ``k`` counters an
+estimate is never below the true count and at most ``3 / k`` of all events above it, in any order of arrival.
 """
 
 from __future__ import annotations
@@ -13,27 +13,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom import schemas
-from featureloom.schemas import COUNT, TEXT
+from featureloom.operators.rows import stack
 from featureloom.sources.files import Location
-from featureloom.sources.table import Layout, Table
+from featureloom.sources.table import BatchId, Layout, Table
 from featureloom.streaming.runner import StreamRun
 
-_HOT = Layout(schemas.struct(entity_id=TEXT, estimated_events=COUNT, total_events=COUNT), ["entity_id"])
+_MERGERS = 32
 
 
 def hot_entities(
     events: DataFrame, target: Location, run: StreamRun, share: float = 0.005, counters: int = 6000
 ) -> DataFrame:
-    """Maintain at ``target`` every entity that may have ``share`` of all events, and return them."""
+    """Maintain the sketch at ``target``, and return every entity that may have ``share`` of all events."""
     error = 3 / counters
     if error > share / 2:
         raise ValueError(f"{counters} counters are too few to detect a share of {share}")
     most_possible = math.ceil(1 / (share - error))
-    summary = events.where("entity_id IS NOT NULL").selectExpr(
-        f"approx_top_k(entity_id, {most_possible}, {counters}) AS top", "count(*) AS total_events"
-    )
-    estimates = summary.select(F.inline("top").alias("entity_id", "estimated_events"), "total_events")
-    hot = estimates.where(F.col("estimated_events") / F.col("total_events") >= share)
-    table = Table(target, _HOT)
-    run.for_each_batch(hot, lambda rows, _: table.overwrite(rows), mode="complete")
-    return table.current()
+    summary = [F.expr(f"approx_top_k_accumulate(entity_id, {counters}) AS state"), F.expr("count(*) AS total_events")]
+    merged = [F.expr(f"approx_top_k_combine(state, {counters}) AS state"), F.expr("sum(total_events) AS total_events")]
+    sketch = Table(target, Layout(schemas.struct(events.agg(*summary).schema)))
+
+    def absorb(rows: DataFrame, batch: BatchId) -> None:
+        if not rows.isEmpty():
+            shares = rows.withColumn("merger", F.spark_partition_id() % _MERGERS).groupBy("merger").agg(*summary)
+            sketch.overwrite(stack(sketch.stored(), shares).agg(*merged), batch)
+
+    run.for_each_batch(events.where("entity_id IS NOT NULL"), absorb)
+    top = F.expr(f"approx_top_k_estimate(state, {most_possible})")
+    estimates = sketch.stored().select(F.inline(top).alias("entity_id", "estimated_events"), "total_events")
+    return estimates.where(F.col("estimated_events") / F.col("total_events") >= share)

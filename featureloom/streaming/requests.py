@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom import schemas
-from featureloom.functions.times import DAY, instant, interval
 from featureloom.operators.rows import stack
 from featureloom.operators.skew import lookup_join
 from featureloom.plans import serving
@@ -14,14 +13,18 @@ from featureloom.plans.features import attributable, is_type
 from featureloom.plans.training import with_forward_labels
 from featureloom.schemas import COUNT, NUMBER, PURCHASE, TEXT, TIME
 from featureloom.sources.files import Location
-from featureloom.sources.scratch import staged
-from featureloom.sources.table import BatchId, Layout, Table
+from featureloom.sources.scratch import scratch_folder, staged, working_folder
+from featureloom.sources.table import BatchId, Dates, Layout, Table
+from featureloom.streaming.rolling_features import ENTITY_BUCKETS
 from featureloom.streaming.runner import StreamRun
 
 _ANSWERS = Layout(schemas.struct(schemas.LOOKUP_REQUEST, schemas.struct(source=TEXT), schemas.SNAPSHOT))
+_SERVED = Layout(schemas.struct(schemas.SNAPSHOT, source=TEXT), ["entity_id"], parts=ENTITY_BUCKETS)
+_SEEN_DATES = Dates("event_date", "event_ts")
 # Requests and purchases in one log; a request is a row with a ``request_id``.
 _SEEN = Layout(
     schemas.struct(entity_id=TEXT, event_ts=TIME, request_id=COUNT, event_type=TEXT, price=NUMBER),
+    parts=_SEEN_DATES,
     cluster=["event_ts"],
 )
 _LABELS = Layout(
@@ -33,22 +36,38 @@ _LABELS = Layout(
 def answer_requests(requests: DataFrame, served: DataFrame, target: Location, run: StreamRun) -> DataFrame:
     """Write each request with its answer to ``target`` exactly once, and return all answers.
 
-    ``served`` comes from ``serving.servable``. It is worked out once and holds for the whole run.
+    ``served`` comes from ``serving.servable``. It is worked out once, bucketed by entity, and holds for the
+    whole run. A micro-batch reads only its entities' buckets and keeps only their rows.
     """
-    answers, fixed = Table(target, _ANSWERS), staged(served)
-    run.for_each_batch(requests, lambda rows, batch: answers.append(serving.answer(rows, fixed), batch))
+    answers, table = Table(target / "answers", _ANSWERS), Table(scratch_folder(target.spark, "served"), _SERVED)
+    table.overwrite(served)
+    fixed = table.current()
+
+    def answer(rows: DataFrame, batch: BatchId) -> None:
+        with working_folder(target.spark, "lookups") as work:
+            entities = staged(serving.requested_entities(rows), work)
+            asked_for = fixed.where(ENTITY_BUCKETS.holding(entities)).join(entities, "entity_id", "semi")
+            answers.append(serving.answer(rows, asked_for), batch)
+
+    run.for_each_batch(requests, answer)
     return answers.stored()
 
 
-def _relabel(arrived: DataFrame, seen: DataFrame) -> DataFrame:
-    """Labels for the requests that just ``arrived`` or that a purchase among those may concern."""
-    first, last = map(instant, arrived.agg(F.min("event_ts"), F.max("event_ts")).collect()[0])
-    nearby = seen.where(F.col("event_ts").between(first - interval(DAY), last + interval(DAY)))
-    requests = nearby.where(F.isnotnull("request_id") & (F.col("event_ts") <= last)).selectExpr(
-        "request_id", "entity_id", "event_ts AS request_ts"
-    )
-    concerned = lookup_join(requests, arrived.select("entity_id").distinct(), ["entity_id"], "semi")
-    labelled = with_forward_labels(concerned, nearby, "request_ts", sample_from=requests)
+def _relabel(arrived: DataFrame, seen: DataFrame, work: Location) -> DataFrame:
+    """Labels for the requests that just ``arrived`` or that a purchase among those may concern.
+
+    Those requests lie on the arrivals' dates or the day before, and their purchases up to a day later.
+    """
+    days = arrived.agg(F.collect_set(F.unix_date(F.col("event_ts").cast("date")))).collect()[0][0]
+
+    def on_days(*shifts: int) -> Column:
+        return F.unix_date(_SEEN_DATES.column).isin(sorted({day + shift for day in days for shift in shifts}))
+
+    entities = staged(arrived.select("entity_id").distinct(), work)
+    nearby = staged(lookup_join(seen.where(on_days(-1, 0, 1)), entities, ["entity_id"], "semi"), work)
+    requests = nearby.where(F.isnotnull("request_id") & on_days(-1, 0))
+    concerned = requests.selectExpr("request_id", "entity_id", "event_ts AS request_ts")
+    labelled = with_forward_labels(concerned, nearby, "request_ts")
     return labelled.withColumnRenamed("purchase_value_next_24h", "purchase_value")
 
 
@@ -64,7 +83,8 @@ def label_requests(requests: DataFrame, events: DataFrame, target: Location, run
 
     def update(rows: DataFrame, batch: BatchId) -> None:
         seen.append(rows, batch)
-        labels.upsert(_relabel(rows, seen.stored()), batch)
+        with working_folder(target.spark, "labels") as work:
+            labels.upsert(_relabel(rows, seen.stored(), work), batch)
 
     run.for_each_batch(attributable(both).select(*_SEEN.schema.names), update)
     return labels.current()

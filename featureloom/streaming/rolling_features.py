@@ -13,43 +13,75 @@ from pyspark.sql.types import StructType
 
 from featureloom import schemas
 from featureloom.functions.times import DAY
-from featureloom.operators.skew import lookup_join
+from featureloom.operators.skew import HotKeys, lookup_join
 from featureloom.plans.features import INPUT_COLUMNS, attributable, in_window, window_features
 from featureloom.sources.files import Location
-from featureloom.sources.table import BatchId, Layout, Table
+from featureloom.sources.scratch import staged, working_folder
+from featureloom.sources.table import BatchId, Buckets, Layout, Table
 from featureloom.streaming.runner import StreamRun
 
-_STATE = Layout(StructType([schemas.EVENT[name] for name in INPUT_COLUMNS]))
-_FEATURES = Layout(
-    schemas.struct(
-        schemas.struct(entity_id=schemas.TEXT, as_of_ts=schemas.TIME, events_24h=schemas.COUNT),
-        StructType([schemas.SNAPSHOT[name] for name in schemas.FEATURES]),
-    ),
-    key=["entity_id"],
+ENTITY_BUCKETS = Buckets("entity_bucket", "entity_id", 64)
+ROLLING_FEATURES = schemas.struct(
+    schemas.struct(entity_id=schemas.TEXT, as_of_ts=schemas.TIME, events_24h=schemas.COUNT),
+    StructType([schemas.SNAPSHOT[name] for name in schemas.FEATURES]),
 )
+MIN_EVICTION_ROWS = 1_000_000
 
 
-def _inside_windows(events: DataFrame, entities: DataFrame | None = None) -> DataFrame:
+def _inside_windows(events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The ``events`` within a day of their entity's newest, which is added as ``as_of_ts``."""
     anchors = events.groupBy("entity_id").agg(F.max("event_ts").alias("as_of_ts"))
-    if entities is not None:
-        anchors = anchors.join(entities, "entity_id", "semi")
-    return lookup_join(events, anchors, ["entity_id"], "inner").where(in_window(F.col("as_of_ts"), DAY))
+    return lookup_join(events, anchors, ["entity_id"], "inner", hot).where(in_window(F.col("as_of_ts"), DAY))
+
+
+class RollingState(Table):
+    """The events that may still lie in their entity's window, partitioned by the entity's hash."""
+
+    def __init__(self, location: Location, *extra_columns: str, min_eviction_rows: int = MIN_EVICTION_ROWS) -> None:
+        schema = StructType([schemas.INGESTED_EVENT[name] for name in (*INPUT_COLUMNS, *extra_columns)])
+        super().__init__(location, Layout(schema, parts=ENTITY_BUCKETS, cluster=["entity_id"]))
+        self._min_eviction_rows = min_eviction_rows
+        self._hot = HotKeys()
+
+    def add(self, events: DataFrame, batch: BatchId) -> None:
+        """Append ``events``. Whenever the state has doubled, those that have left their window go first.
+
+        An anchor only moves forward, so they are never needed again, and on average evicting costs a
+        batch as much as its own rows.
+        """
+        if self.has_taken(batch):
+            return
+        kept, added = (self.notes().get(name, 0) for name in ("kept", "added"))
+        if added >= max(kept, self._min_eviction_rows):
+            self.overwrite(_inside_windows(self.stored()))
+            kept, added = self.stored().count(), 0
+        self.append(events, batch, {"kept": kept, "added": added + events.count()})
+
+    def of_entities(self, rows: DataFrame, work: Location) -> DataFrame:
+        """The events of the entities in ``rows``, as a table in ``work``. Only their buckets are read."""
+        entities = staged(rows.select("entity_id").distinct(), work)
+        nearby = self.stored().where(ENTITY_BUCKETS.holding(entities)).drop(ENTITY_BUCKETS.column)
+        # One batch's hot entities are a good guess for the next one's.
+        events = staged(lookup_join(nearby, entities, ["entity_id"], "semi", self._hot), work)
+        self._hot = HotKeys.measure(events, ["entity_id"])
+        return events
+
+    def features(self, events: DataFrame) -> DataFrame:
+        """The :data:`ROLLING_FEATURES` of the entities whose ``events`` came from :meth:`of_entities`."""
+        return window_features(_inside_windows(events, self._hot)).select(*ROLLING_FEATURES.names)
 
 
 def rolling_features(
-    events: DataFrame, target: Location, run: StreamRun, batches_per_eviction: int = 8
+    events: DataFrame, target: Location, run: StreamRun, min_eviction_rows: int = MIN_EVICTION_ROWS
 ) -> DataFrame:
     """Maintain the features of a stream of distinct ``events`` under ``target``, and return them."""
-    state, features = Table(target / "state", _STATE), Table(target / "features", _FEATURES)
+    state = RollingState(target / "state", min_eviction_rows=min_eviction_rows)
+    features = Table(target / "features", Layout(ROLLING_FEATURES, ["entity_id"]))
 
     def update(rows: DataFrame, batch: BatchId) -> None:
-        state.append(rows, batch)
-        touched = rows.select("entity_id").distinct()
-        features.upsert(window_features(_inside_windows(state.stored(), touched)), batch)
-        # An anchor only moves forward, so an event that has left its window is never needed again.
-        if (batch.number + 1) % batches_per_eviction == 0:
-            state.overwrite(_inside_windows(state.stored()))
+        state.add(rows, batch)
+        with working_folder(target.spark, "rolling") as work:
+            features.upsert(state.features(state.of_entities(rows, work)), batch)
 
     run.for_each_batch(attributable(events), update)
     return features.current()

@@ -2,42 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
+from featureloom.session import configured
 from featureloom.sources.files import Location
 from featureloom.sources.table import BatchId
 
 Handler = Callable[[DataFrame, BatchId], None]
 
-_POLL_SECONDS = 0.05
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    setting = "spark.sql.shuffle.partitions"
-    if count is None:
-        yield
-        return
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
-def _stop_when_waiting(query: StreamingQuery) -> None:
-    try:
-        while not query.status["message"].startswith("Waiting"):
-            if query.awaitTermination(_POLL_SECONDS):
-                break
-    finally:
-        query.stop()
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# No job has a watermark, so state outgrows the heap. It goes to RocksDB unless the session chooses a store.
+_STATE_ON_DISK = {
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -47,40 +29,29 @@ class StreamRun:
     Attributes:
         checkpoint: Where position and state are kept; the next run continues from there.
         every: Keep running, with a micro-batch at this interval, such as ``"30 seconds"``.
-        limit: Stop early, at the end of the micro-batch that brings the rows read to this many.
         state_partitions: Into how many stores Spark splits a job's state, if not into the session's
             shuffle partitions. The first run fixes it, and each costs a commit per micro-batch.
     """
 
     checkpoint: Location
     every: str | None = None
-    limit: int | None = None
     state_partitions: int | None = None
 
     def for_each_batch(self, stream: DataFrame, handle: Handler, mode: str = "append") -> None:
         """Pass each micro-batch to ``handle``, which may see the last one again after a crash."""
-        sizes: list[int] = []
 
         def on_batch(rows: DataFrame, number: int) -> None:
             # The query id lives in the checkpoint, so a new checkpoint is never taken for a replay.
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(rows, BatchId(query_id, number))
-            if self.limit is not None:
-                sizes.append(rows.count())
 
-        def start(**trigger: object) -> StreamingQuery:
-            writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-            # A query copies the session's settings as it starts.
-            with _shuffle_partitions(stream.sparkSession, self.state_partitions):
-                return writer.start(checkpointLocation=self.checkpoint.path)
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
+        # A query copies the session's settings as it starts.
+        with configured(stream.sparkSession, self._state_settings(stream.sparkSession)):
+            query = writer.start(checkpointLocation=self.checkpoint.path)
+        query.awaitTermination()
 
-        if self.limit is None:
-            query = start(processingTime=self.every) if self.every else start(availableNow=True)
-            query.awaitTermination()
-            return
-        while sum(sizes) < self.limit:
-            batches_before = len(sizes)
-            # The once-trigger would ignore the source's batch size. This one also fires only once.
-            _stop_when_waiting(start(processingTime="36500 days"))
-            if len(sizes) == batches_before:
-                return
+    def _state_settings(self, spark: SparkSession) -> dict[str, str]:
+        store = {} if spark.conf.get(_STATE_PROVIDER, None) else _STATE_ON_DISK
+        return store | ({"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {})

@@ -2,11 +2,13 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from featureloom.cli import build_parser, main
 from featureloom.queries.catalog import QUERIES
-from tests.builders import app_event, at, event, snapshot, write_tables
+from tests.builders import app_event, arrow_table, at, event, snapshot, write_tables
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -49,3 +51,25 @@ def test_from_events_to_lookups_and_recovery(cli, tmp_path):
 def test_a_query_takes_its_parameters(cli, tmp_path):
     data = write_tables(tmp_path, feature_snapshots=[snapshot("ann"), snapshot("bob")])
     assert cli("query entity_snapshot", data=data, entity_id="bob", output=tmp_path / "out")[0]["rows"] == 1
+
+
+def test_a_backfill_leaves_the_served_history_alone(cli, tmp_path, stores):
+    served = [snapshot(as_of_ts=at(hours=-3)), snapshot(as_of_ts=at(hours=-12), feature_version="v2")]
+    data = write_tables(tmp_path, raw_events=[event("click", at(days=-2)), event()], feature_snapshots=served)
+    cli("import-tables", data=data, stores=stores.root.path)
+    assert cli("backfill", stores=stores.root.path)[0]["snapshots"] == stores.backfills.stored().count() == 2
+    assert_same_rows(stores.history.stored().drop("as_of_date"), served)
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "row", "printed"),
+    [
+        ("roll-features", "raw_events", event(), {"entities": 1}),
+        ("total-days", "raw_events", event(), {"entity_days": 1}),
+        ("roll-categories", "raw_events", event(), {"windows": 4}),
+    ],
+)
+def test_streams_keep_their_checkpoint_where_they_are_told(cli, tmp_path, command, table, row, printed):
+    pq.write_to_dataset(arrow_table(table, [row]), tmp_path / "feed")
+    assert cli(command, feed=tmp_path / "feed", output=tmp_path / "out", checkpoint=tmp_path / "kept") == [printed]
+    assert (tmp_path / "kept" / "commits" / "0").exists()

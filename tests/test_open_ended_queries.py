@@ -2,9 +2,11 @@
 
 import ast
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
+from operator import itemgetter
 
 from featureloom.queries import ingest, quality, streams
+from featureloom.schemas import RECORD_KEY
 from tests.builders import read_table
 from tests.comparison import assert_same_rows, by_key, records, stated
 
@@ -39,11 +41,10 @@ def test_every_unsupported_event_is_upgraded_or_held_and_otherwise_unchanged(spa
         assert_same_rows([{name: after[name] for name in kept}], [{name: before[name] for name in kept}])
 
 
-def test_only_entities_that_no_update_reaches_stay_in_alert(spark, awkward_data):
+def test_only_entities_that_no_update_reaches_raise_an_alert(spark, awkward_data):
     alerts = records(streams.stream_reconciliation(spark, awkward_data))
     assert all(row["open_seconds"] >= 300 for row in alerts)
-    assert {(row["entity_id"], row["gap"]) for row in alerts if not row["resolved"]} == {("gone", "missing")}
-    assert {row["gap"] for row in alerts if row["resolved"]} == {"unserved_events"}
+    assert [(row["entity_id"], row["gap"], row["resolved"]) for row in alerts] == [("gone", "missing", False)]
 
 
 def test_entity_coverage_is_exact_for_small_sets_with_blank_ids(spark, awkward_data):
@@ -56,3 +57,17 @@ def test_entity_coverage_is_exact_for_small_sets_with_blank_ids(spark, awkward_d
     for day, row in found.items():
         for column, days in {"entities_1d": 1, "entities_7d": 7, "entities_to_date": 1000}.items():
             assert row[column] == len(set().union(*(active[d] for d in active if 0 <= (day - d).days < days)))
+
+
+def test_the_ledger_has_each_record_once_in_runs_of_exact_size(spark, small_data):
+    ledger = sorted(records(ingest.consume_in_runs(spark, small_data)), key=itemgetter(*RECORD_KEY))
+    place = itemgetter(*RECORD_KEY)
+    assert list(map(place, ledger)) == sorted(set(map(place, read_table(small_data, "event_messages"))))
+    half = len(ledger) // 2
+    assert Counter(row["run_number"] for row in ledger) == {1: 10, 2: half, 3: len(ledger) - half - 10}
+    assert ledger == sorted(ledger, key=itemgetter("partition_id", "run_number"))
+    valid = {place(row): row["event_id"] for row in stated("decode_events", small_data)}
+    stored = set(map(place, stated("consume_resume", small_data)))
+    for row in ledger:
+        outcome = "stored" if place(row) in stored else "replaced" if place(row) in valid else "quarantined"
+        assert (row["event_id"], row["outcome"]) == (valid.get(place(row)), outcome)

@@ -6,12 +6,22 @@ from pathlib import Path
 import pytest
 
 from featureloom.jobs import materialize, reports
+from featureloom.jobs.damage import FeatureStores
 from featureloom.plans import quality, serving
 from featureloom.settings import Settings
 from tests.builders import ABSENT, NOON, at, entry, event, frame, snapshot
 from tests.comparison import assert_has, by_key, only, values
 
 
+def feature_stores(spark, snapshots, entries):
+    """Stores with these rows, where None stands for one that cannot be read."""
+
+    def opener(table, rows):
+        return lambda: spark.table("no_such_store") if rows is None else frame(spark, table, rows)
+
+    return FeatureStores(spark, opener("feature_snapshots", snapshots), opener("online_features", entries))
+
+
 def requests_for(spark, *entities):
     return frame(spark, "lookup_requests", [{"request_id": n, "entity_id": e} for n, e in enumerate(entities)])
 
@@ -74,9 +84,7 @@ def test_online_repair_writes_only_what_it_must(spark, stores):
     ],
 )
 def test_reconciliation_status(spark, snapshots, entries, status):
-    history = None if snapshots is None else frame(spark, "feature_snapshots", snapshots)
-    online = None if entries is None else frame(spark, "online_features", entries)
-    assert only(reports.reconcile(spark, history, online))["status"] == status
+    assert only(reports.reconcile(feature_stores(spark, snapshots, entries)))["status"] == status
 
 
 def test_freshness_limits_are_inclusive(spark):
@@ -108,8 +116,8 @@ def test_validation_counts(spark):
 
 def test_the_report_is_one_json_record_even_without_an_online_store(spark, folder):
     events = frame(spark, "raw_events", [event(), event("purchase", at(minutes=5))])
-    history = frame(spark, "feature_snapshots", [snapshot(as_of_ts=at(hours=-1)), snapshot()])
-    reports.write_quality_report(events, history, None, folder / "report")
+    stores = feature_stores(spark, [snapshot(as_of_ts=at(hours=-1)), snapshot()], None)
+    reports.write_quality_report(events, stores, folder / "report")
     (line,) = [line for file in Path(folder.path).glob("report/*.json") for line in file.read_text().splitlines()]
     report = json.loads(line)
     assert {name: section.get("status") for name, section in report.items()} == {

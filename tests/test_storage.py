@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from featureloom import schemas
 from featureloom.sources import exports
-from featureloom.sources.datasets import load, load_if_readable
+from featureloom.sources.datasets import load, load_strictly
 from featureloom.sources.scratch import scratch_folder, staged
 from featureloom.sources.stores import EventStore
 from featureloom.sources.table import BatchId, ConcurrentWrite, Layout, Table
@@ -147,8 +147,9 @@ def test_an_export_refuses_a_folder_that_holds_something_else(spark, folder):
 def test_input_tables_that_are_missing_or_broken(spark, tmp_path):
     (tmp_path / "online_features.parquet").write_text("made up for the test: not Parquet")
     assert load(spark, str(tmp_path), "raw_events").isEmpty()
-    assert load_if_readable(spark, str(tmp_path), "raw_events") is None
-    assert load_if_readable(spark, str(tmp_path), "online_features") is None
+    for name, complaint in {"raw_events": "PATH_NOT_FOUND", "online_features": "not a Parquet file"}.items():
+        with pytest.raises(Exception, match=complaint):
+            load_strictly(spark, str(tmp_path), name)
     with pytest.raises(FileNotFoundError):
         load(spark, str(tmp_path / "misspelled"), "raw_events")
 

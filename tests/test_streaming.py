@@ -8,15 +8,20 @@ import pytest
 
 from featureloom.jobs.ingest import Consumed
 from featureloom.plans import serving
+from featureloom.session import configured
 from featureloom.sources.datasets import TABLES
-from featureloom.sources.replay import replay, stream_table
+from featureloom.sources.files import Location
+from featureloom.sources.replay import MAX_BATCH_ROWS, append_in_order, file_stream, replay
+from featureloom.sources.topics import FolderTopic
 from featureloom.streaming import aggregates, consumer, requests
+from featureloom.streaming.feature_service import INBOX, INBOX_ORDER, FeatureService, inbox_rows
 from featureloom.streaming.gap_alerts import watch_gaps
 from featureloom.streaming.hot_entities import hot_entities
-from featureloom.streaming.rolling_features import rolling_features
+from featureloom.streaming.ledger import Ledger, take_records
+from featureloom.streaming.rolling_features import RollingState, rolling_features
 from featureloom.streaming.runner import StreamRun
 from featureloom.streaming.topic_quality import monitor_topic
-from tests.builders import NOON, arrow_table, at, entry, event, frame, message, payload, snapshot
+from tests.builders import NOON, arrow_table, at, entry, event, frame, message, payload, snapshot, table_of
 from tests.comparison import assert_has, by_key, only, values
 
 
@@ -56,36 +61,98 @@ def test_replay_delivers_every_row_in_order_of_batches(spark, run):
     assert sum(batches, []) == list(range(300))
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, folder, run):
-    table = folder / "lookup_requests.parquet"
-    spark.range(0, 60, numPartitions=12).selectExpr("id AS request_id").write.parquet(table.path)
-    stream = stream_table(spark, folder.path, "lookup_requests", "request_id")
-    batches = []
-    run.for_each_batch(stream.selectExpr("input_file_name() AS file"), lambda rows, _: batches.append(rows.collect()))
-    assert list(map(len, batches)) == [20, 20, 20]
-    assert all(table.path in row.file for batch in batches for row in batch)
+@pytest.mark.parametrize("files", [1, 40])
+def test_batches_are_bounded_and_ordered_whatever_the_files(spark, folder, run, files):
+    table, batches = (folder / "table").path, []
+    spark.range(0, 600, numPartitions=files).selectExpr("(id * 7) % 600 AS n").write.parquet(table)
+    with configured(spark, {MAX_BATCH_ROWS: "100"}):
+        stream = replay(spark.read.parquet(table), "n")
+    run.for_each_batch(stream, lambda batch, _: batches.append(sorted(values(batch, "n"))))
+    assert batches == [list(range(start, start + 100)) for start in range(0, 600, 100)]
 
 
 def test_the_consumer_stops_resumes_and_absorbs_a_replay(folder, stores, run):
     feed = Feed(folder, "event_messages")
     older, newer = message(payload(event_id="x", price=1)), message(payload(event_id="x", price=2))
     feed.deliver(newer, message("{ made up for the test"))
-    feed.deliver(older, message(payload(event_id="y")))
-    assert consumer.consume(feed.stream, stores, StreamRun(run.checkpoint, limit=2)) == Consumed(1, 0, 1)
+    assert consumer.consume(feed.stream, stores, run) == Consumed(1, 0, 1)
     assert values(stores.events.current(), "event_id") == ["x"]
 
     crash_before_commit(run)
-    consumer.consume(feed.stream, stores, StreamRun(run.checkpoint, limit=100))
+    feed.deliver(older, message(payload(event_id="y")))
+    consumer.consume(feed.stream, stores, run)
     assert consumer.consume(feed.stream, stores, run) == Consumed()
     assert values(stores.events.current(), "event_id", "price") == [("x", 2.0), ("y", None)]
     assert (stores.events.stored().count(), stores.invalid.stored().count()) == (3, 1)
 
 
-def test_a_failing_batch_fails_a_limited_run(folder, run):
-    feed = Feed(folder, "raw_events")
-    feed.deliver(event())
+def test_runs_take_exactly_their_limit_and_a_failed_one_takes_nothing(spark, folder, stores, run):
+    feed = Feed(folder, "event_messages")
+    topic = FolderTopic(Location(spark, str(feed.path)))
+    backlog = [message(payload() if n % 7 else None, partition_id=n % 3) for n in range(40)]
+    feed.deliver(*reversed(backlog[:30]), *backlog[:5])
     with pytest.raises(Exception, match="ZeroDivisionError"):
-        StreamRun(run.checkpoint, limit=5).for_each_batch(feed.stream, lambda *_: 1 / 0)
+        take_records(topic, run, lambda *_: 1 / 0, limit=5)
+    assert take_records(topic, run, consumer.Storer(stores), limit=10) == 10
+    assert stores.events.stored().count() + stores.invalid.stored().count() == 10
+    assert take_records(topic, run, consumer.Storer(stores)) == 20
+
+    crash_before_commit(run)
+    feed.deliver(*backlog[25:])
+    assert [take_records(topic, run, consumer.Storer(stores), limit) for limit in (99, None)] == [10, 0]
+    assert stores.events.stored().count() + stores.invalid.stored().count() == 40
+    ledger = sorted(values(Ledger(run.checkpoint).stored(), "message_offset", "run_number"))
+    assert [number for _, number in ledger] == [1] * 10 + [2] * 20 + [3] * 10
+
+
+def test_two_publishes_never_share_a_position(spark, folder):
+    topic = FolderTopic(folder / "topic")
+    for value in ("first", "second"):
+        topic.publish(
+            table_of(
+                spark, "emit_seq long, message_key string, message_value string", [(7, "k", value), (-3, "k", value)]
+            ),
+        )
+    log = sorted(values(topic.records(), "message_offset", "message_value", "emit_seq"))
+    assert [record[1:] for record in log] == [("first", -3), ("first", 7), ("second", -3), ("second", 7)]
+    assert len({offset for offset, *_ in log}) == 4
+
+
+def test_category_windows_continue_after_a_restart(folder, run):
+    feed = Feed(folder, "raw_events")
+    feed.deliver(event("purchase", price=1.0))
+    aggregates.category_windows(feed.stream, folder / "windows", run)
+    crash_before_commit(run)
+    feed.deliver(event("purchase", at(minutes=-1), price=2.0))
+    windows = aggregates.category_windows(feed.stream, folder / "windows", run)
+    assert [
+        value for _, value in sorted(values(windows, "window_start", "purchase_value"))
+    ] == [2.0, 3.0, 3.0, 3.0, 1.0]
+
+
+def test_the_service_answers_once_with_the_values_of_the_moment(spark, folder, run):
+    def serve(events, *asked):
+        lookups = [{"request_id": minutes, "entity_id": "ann", "request_ts": at(minutes=minutes)} for minutes in asked]
+        rows = inbox_rows(frame(spark, "raw_events", events), frame(spark, "lookup_requests", lookups))
+        append_in_order(rows, folder / "inbox", *INBOX_ORDER)
+        service = FeatureService(folder / "service", min_eviction_rows=1)
+        return service, service.serve(file_stream(folder / "inbox", INBOX), run)
+
+    serve([event("click", at(days=-3), ingested_at=NOON), event("click")], -1, 0)
+    crash_before_commit(run)
+    late, early = event("click", at(hours=-1), ingested_at=at(minutes=2)), event(
+        "page_view", at(hours=24), ingested_at=at(minutes=3)
+    )
+    service, answers = serve([late, early], 1, 2, 3)
+    assert values(answers, "request_id", "source", "as_of_ts", "events_24h", "clicks_1h") == [
+        (-1, "missing", None, None, None),
+        (0, "online", NOON, 1, 1),
+        (1, "online", NOON, 1, 1),
+        (2, "online", NOON, 2, 2),
+        (3, "online", at(hours=24), 2, 0),
+    ]
+    assert values(service.offline.stored(), "batch_number", "as_of_ts") == [(0, NOON), (1, at(hours=24))]
+    assert_has(only(service.online.current()), as_of_ts=at(hours=24), events_24h=2)
 
 
 def test_materializing_follows_corrections_and_absorbs_a_replay(folder, stores, run):
@@ -121,14 +188,15 @@ def test_the_greatest_write_is_served_whichever_arrives_last(folder, stores, run
 def test_rolling_features_evict_old_events_and_take_late_ones(folder, run):
     feed = Feed(folder, "raw_events")
     feed.deliver(event("click", at(days=-3)), event("click", at(days=-9), entity_id="idle"), event())
-    rolling_features(feed.stream, folder / "rolling", run, batches_per_eviction=1)
+    rolling_features(feed.stream, folder / "rolling", run, min_eviction_rows=1)
     crash_before_commit(run)
     feed.deliver(event("page_view", at(hours=-24), category="toys"), event("click", at(days=-2)))
-    found = by_key(rolling_features(feed.stream, folder / "rolling", run, batches_per_eviction=1), "entity_id")
+    found = by_key(rolling_features(feed.stream, folder / "rolling", run, min_eviction_rows=1), "entity_id")
     assert_has(found["ann"], as_of_ts=NOON, events_24h=2, dominant_category="toys", clicks_1h=1)
     assert_has(found["idle"], as_of_ts=at(days=-9), events_24h=1)
-    newest_state = max(Path(folder.path).glob("rolling/state/commit=*"))
-    assert pq.read_table(newest_state).num_rows == 3
+    assert sorted(
+        values(RollingState(folder / "rolling/state").stored(), "event_ts")
+    ) == [at(days=-n) for n in (9, 2, 1, 0)]
 
 
 def test_requests_are_answered_exactly_once(spark, folder, run):
@@ -201,3 +269,28 @@ def test_only_gaps_that_outlast_the_limits_raise_alerts(spark, folder, stores, r
     assert alerts_at(310) == [(*slow, False), ("stuck", "mismatch", 300.0, "warning", False)]
     serve(entry("slow", as_of_ts=at(seconds=10)))
     assert alerts_at(1810) == [(*slow, True), ("stuck", "mismatch", 1800.0, "error", False)]
+
+
+@pytest.mark.parametrize("batch_size", [2, 5])
+def test_a_stalled_updater_raises_the_same_alerts_in_any_batches(spark, folder, stores, run, batch_size):
+    # Made up for the test: an online value that was cut off.
+    stores.history.append(frame(spark, "feature_snapshots", [snapshot("orphan"), snapshot("timely")]))
+    stores.online.upsert(frame(spark, "online_features", [entry("orphan", '{"entity_id": "orp')]))
+    arrivals = {"timely": 0, "error": 7200, "warning": 8700, "fresh": 8701, "last": 9000}
+    backlog = [
+        message(payload(entity_id=name, event_ts=at(seconds=s)), broker_ts=at(seconds=s))
+        for name, s in arrivals.items()
+    ]
+    feed, refresh = Feed(folder, "event_messages"), consumer.Refresher(stores)
+    for start in range(0, len(backlog), batch_size):
+        feed.deliver(*backlog[start : start + batch_size])
+
+    def stalling(decoded, batch):
+        refresh(decoded.where("entity_id = 'timely'"), batch)
+
+    alerts = watch_gaps(feed.stream, stores, folder / "gaps", run, updater=stalling)
+    assert values(alerts, "entity_id", "gap", "open_seconds", "severity") == [
+        ("error", "unserved_events", 1800.0, "error"),
+        ("orphan", "corrupt", 9000.0, "error"),
+        ("warning", "unserved_events", 300.0, "warning"),
+    ]
