@@ -14,21 +14,26 @@ _MAX_BROADCAST_BYTES = 32 << 20
 _ROW_BYTES, _FIELD_BYTES = 24, 8
 
 
-def _fits_a_broadcast(table: DataFrame) -> bool:
-    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns)).cast("long")
-    for field in table.schema:
-        if not isinstance(field.dataType, NumericType | BooleanType):
-            size += F.coalesce(F.octet_length(table[field.name].cast("string")), F.lit(0))
-    return (table.agg(F.sum(size)).collect()[0][0] or 0) <= _MAX_BROADCAST_BYTES
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def _size(table: DataFrame, max_rows: int | None) -> int:
+    """An upper bound on the bytes of ``table`` in memory."""
+    fixed = _ROW_BYTES + _FIELD_BYTES * len(table.columns)
+    varying = [field.name for field in table.schema if not isinstance(field.dataType, NumericType | BooleanType)]
+    if max_rows is not None and not varying:
+        return fixed * max_rows
+    lengths = (F.coalesce(F.octet_length(table[name].cast("string")), F.lit(0)) for name in varying)
+    return table.agg(F.sum(sum(lengths, F.lit(fixed).cast("long")))).collect()[0][0] or 0
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, max_rows: int | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that is cheap to read twice and has few rows per key.
 
-    The table is measured. Up to 32 MB it is broadcast; beyond that both sides are shuffled, with the
-    hot keys of ``rows`` salted. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    The table is measured, unless the caller has counted ``max_rows`` for it. Up to 32 MB it is broadcast;
+    beyond that both sides are shuffled, with the hot keys of ``rows`` salted. ``how`` is ``inner``,
+    ``left``, ``semi`` or ``anti``.
     """
-    if _fits_a_broadcast(table):
+    if _size(table, max_rows) <= _MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup_join(rows, table, keys, how)
 

@@ -195,7 +195,7 @@ def _components(lines: DataFrame, similarity: LineSimilarity, work: Location) ->
     unsettled = stage(_unsettled_members(members, roots, work), work)
     sketches = stage(_parity_sketches(candidates.join(unsettled, "line_id", "semi"), similarity), work)
     pairs = stage(_open_pairs(unsettled, sketches, similarity), work)
-    return union_find(stage(_verified(pairs, candidates, similarity), work), work, roots)
+    return union_find(roots.union(_verified(pairs, candidates, similarity)), work)
 
 
 def surviving_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:

@@ -1,4 +1,10 @@
-"""Union-find over a table of links, in DataFrame operations only."""
+"""Union-find over a table of links, in DataFrame operations only.
+
+After Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components" (2019). An edge
+leads from a ``node`` to a smaller ``root``, and a node's parent is the smallest of those. Each round does
+all unions and one step of path compression at once, so the number of rounds grows with the logarithm of
+a component's size. No round adds edges, and no component is ever gathered in one place.
+"""
 
 from __future__ import annotations
 
@@ -10,41 +16,36 @@ from featureloom.llm.staging import stage
 from featureloom.sources.files import Location
 
 
-def find(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
+def find(rows: DataFrame, roots: DataFrame, node: str, name: str, max_rows: int | None = None) -> DataFrame:
     """Set column ``name`` to the root of column ``node``. A node that ``roots`` lacks is its own root."""
-    found = lookup(rows, roots.select(F.col("node").alias(node), F.col("root").alias("_root")), [node], "left")
+    table = roots.select(F.col("node").alias(node), F.col("root").alias("_root"))
+    found = lookup(rows, table, [node], "left", max_rows=max_rows)
     return found.withColumn(name, F.coalesce("_root", node)).drop("_root")
 
 
-def _edges(links: DataFrame) -> DataFrame:
-    ends = links.columns
-    return links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high != low").distinct()
-
-
-def _compress_paths(forest: DataFrame, work: Location) -> DataFrame:
-    """Point each node of a written ``forest`` at its root. Every jump halves the depth."""
-    while True:
-        jumped = find(forest, forest, "root", "further")
-        if jumped.where("further != root").isEmpty():
-            return forest
-        forest = stage(jumped.select("node", F.col("further").alias("root")), work)
+def _one_round(edges: DataFrame, count: int) -> DataFrame:
+    """Point each edge to a parent at the grandparent, and let every other edge unite its ends' parents."""
+    parents = edges.groupBy("node").agg(F.min("root").alias("root"))
+    found = find(find(edges, parents, "node", "parent", count), parents, "root", "beyond", count)
+    start = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
+    moved = found.select(
+        F.greatest(start, "beyond").alias("node"),
+        F.least(start, "beyond").alias("root"),
+        F.expr("root != parent OR root != beyond").alias("moved"),
+    )
+    return moved.where("node != root")
 
 
-def union_find(links: DataFrame, work: Location, roots: DataFrame | None = None) -> DataFrame:
-    """``node`` and ``root``, the smallest node that two-column ``links`` connect it to.
+def union_find(links: DataFrame, work: Location) -> DataFrame:
+    """``node`` and ``root``, the smallest node that two columns of ``links`` connect it to.
 
-    Roots get no row. ``roots`` is an earlier result to add the links to. Each round hooks every root
-    under its smallest neighbour, compresses the paths and drops the links inside a tree. The trees at
-    least halve in number every two rounds, and no component is ever gathered in one place. The result
-    is a table in ``work``.
+    Roots get no row. The result is a table in ``work``.
     """
-    first, second = links.columns
+    ends = links.columns
+    oriented = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"), F.lit(True).alias("moved"))
+    edges = stage(oriented.where("node != root"), work)
     while True:
-        if roots is not None:
-            links = find(find(links, roots, first, first), roots, second, second)
-        edges = stage(_edges(links), work)
-        hooks = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
-        if edges.isEmpty():
-            return hooks if roots is None else roots
-        roots = _compress_paths(stage(hooks if roots is None else roots.unionByName(hooks), work), work)
-        links = edges.toDF(first, second)
+        count, moved = edges.agg(F.count("*"), F.count_if("moved")).collect()[0]
+        if not moved:
+            return stage(edges.drop("moved").distinct(), work)
+        edges = stage(_one_round(edges, count), work)
