@@ -32,6 +32,7 @@ from featureloom.sources.files import Location
 from featureloom.sources.scratch import working_folder
 
 _CHARACTER_BYTES = 4
+_BORROWINGS = 6
 _SKETCH_WORDS = 32
 _TILE_SIDE = 512
 _LOW_32_BITS = (1 << 32) - 1
@@ -70,7 +71,7 @@ class LineSimilarity:
 
     def shingle(self, characters: Column, start: Column) -> Column:
         """The shingle at ``start``, as a 64-bit hash."""
-        return F.xxhash64(F.substring(characters, start, _CHARACTER_BYTES * self.shingle_chars))
+        return F.xxhash64(F.lit(self.seed), F.substring(characters, start, _CHARACTER_BYTES * self.shingle_chars))
 
     def shingle_set(self, line: Column) -> Column:
         """The distinct shingles of a line."""
@@ -97,19 +98,26 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``line_id``, ``copies`` and the line's ``buckets``, one per band."""
-    characters = F.col("characters")
+    """``line_id``, ``copies`` and the line's ``buckets``, one per band.
+
+    This is one-permutation MinHash (Li et al., 2012): a shingle is hashed once and competes for the minimum
+    of one bin. An empty bin borrows from others in a fixed random order of its own (Shrivastava, 2017).
+    """
+    characters, n_bins = F.col("characters"), similarity.bands * similarity.band_rows
     placed = lines.select("line_id", "copies", once(_characters(F.col("line"))).alias("characters"))
     placed = placed.withColumn("start", F.explode_outer(similarity.starts(characters)))
-    # 31 bits times an odd 32-bit number cannot overflow, and the product's low half is a permutation.
-    shingle = F.shiftrightunsigned(similarity.shingle(characters, F.col("start")), 33)
-    draw = random.Random(similarity.seed)
-    buckets = []
-    for band in range(similarity.bands):
-        permuted = (F.col("shingle") * (draw.getrandbits(32) | 1) for _ in range(similarity.band_rows))
-        buckets.append(F.xxhash64(F.lit(band), *(F.min(value.bitwiseAND(_LOW_32_BITS)) for value in permuted)))
-    shingles = placed.select("line_id", "copies", shingle.alias("shingle"))
-    return shingles.groupBy("line_id", "copies").agg(F.array(*buckets).alias("buckets"))
+    hashed = placed.select("line_id", "copies", similarity.shingle(characters, F.col("start")).alias("shingle"))
+    binned = hashed.selectExpr(
+        "line_id", "copies", f"(shingle >>> 32) * {n_bins} >> 32 AS bin", f"shingle & {_LOW_32_BITS} AS rank"
+    )
+    bins = [f"bin{number}" for number in range(n_bins)]
+    minima = (F.expr(f"min(rank) FILTER (WHERE bin = {number}) AS {name}") for number, name in enumerate(bins))
+    signed = binned.groupBy("line_id", "copies").agg(*minima, F.min("rank").alias("any_bin"))
+
+    draw, rows = random.Random(similarity.seed), similarity.band_rows
+    filled = [F.coalesce(name, *draw.choices(bins, k=_BORROWINGS), "any_bin") for name in bins]
+    buckets = (F.xxhash64(F.lit(start), *filled[start : start + rows]) for start in range(0, n_bins, rows))
+    return signed.select("line_id", "copies", F.array(*buckets).alias("buckets"))
 
 
 def _bucket_members(signatures: DataFrame, work: Location) -> DataFrame:
