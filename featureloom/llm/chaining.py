@@ -26,6 +26,10 @@ class Passage(NamedTuple):
     source_end: int
     similarity: float
 
+    def moved(self, x: int, y: int) -> Passage:
+        """The same passage, ``x`` words later in its text and ``y`` words later in its source."""
+        return Passage(self.start + x, self.end + x, self.source_start + y, self.source_end + y, self.similarity)
+
 
 class _PrefixMaximum:
     """A Fenwick tree: the greatest item stored before a place, in logarithmic time."""

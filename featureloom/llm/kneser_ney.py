@@ -173,7 +173,9 @@ class KneserNeyModel:
                     "unigram_score": np.log10((counts + 1) / (tokens + words + 1)),
                     "score": np.log10(_probabilities(stream, tables, discounts, empty_context, words)),
                 }
-                sums = {name: np.add.reduceat(values, np.cumsum(lengths) - lengths) for name, values in per_token.items()}
+                sums = {
+                    name: np.add.reduceat(values, np.cumsum(lengths) - lengths) for name, values in per_token.items()
+                }
                 yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": lengths, **sums})
 
         scored = texts(docs).mapInArrow(score_texts, _SCORES)

@@ -75,7 +75,9 @@ class LineSimilarity:
 
     def shingle_set(self, line: Column) -> Column:
         """The distinct shingles of a line."""
-        shingles = bind(_characters(line), lambda chars: F.transform(self.starts(chars), lambda at: self.shingle(chars, at)))
+        shingles = bind(
+            _characters(line), lambda chars: F.transform(self.starts(chars), lambda at: self.shingle(chars, at))
+        )
         return F.array_distinct(shingles)
 
     def allows(self, differing: Column, total: Column) -> Column:
@@ -185,7 +187,9 @@ def _open_pairs(unsettled: DataFrame, sketches: DataFrame, similarity: LineSimil
     same_tile = F.expr("one.bucket = other.bucket AND one.tile = other.tile")
     is_open = F.expr("other.root = other.main OR other.root < one.root")
     differing = F.expr(" + ".join(f"bit_count(one.sketch[{i}] ^ other.sketch[{i}])" for i in range(_SKETCH_WORDS)))
-    possible = one.join(other, same_tile & is_open & similarity.allows(differing, F.expr("one.shingles + other.shingles")))
+    possible = one.join(
+        other, same_tile & is_open & similarity.allows(differing, F.expr("one.shingles + other.shingles"))
+    )
     ends = ("one.line_id", "other.line_id")
     return possible.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()
 
@@ -240,4 +244,5 @@ def dedup_lines(
         return bind(F.array_except(with_words, F.coalesce("survivors", F.array())), without)
 
     joined = packed(docs).join(survivors, "doc_id", "left").withColumn("new", bind(F.split("doc.text", "\n"), rewrite))
-    return unpacked(joined, {"text": F.col("new.text")} | ({removed_column: F.col("new.removed")} if removed_column else {}))
+    report = {removed_column: F.col("new.removed")} if removed_column else {}
+    return unpacked(joined, {"text": F.col("new.text")} | report)

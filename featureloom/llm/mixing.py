@@ -70,7 +70,9 @@ def _fill(members: Column, quota: Column, total: Column) -> Column:
         size, missing = member["size"], state["missing"]
         later = state["later"] - size
         taken = ((missing > 0) & (size - missing <= F.greatest(missing - later, F.lit(0)))).cast("int")
-        return named({"missing": missing - taken * size, "later": later, "taken": F.array_append(state["taken"], taken)})
+        return named(
+            {"missing": missing - taken * size, "later": later, "taken": F.array_append(state["taken"], taken)}
+        )
 
     start = named({"missing": quota, "later": total, "taken": F.array().cast("array<int>")})
     return F.aggregate(members, start, step, lambda state: state["taken"])

@@ -58,7 +58,9 @@ def _unpacked(block: bytes, rows: int) -> np.ndarray:
 
 def _rows(shards: list[int | None], blocks: list[bytes | None], tally: list[int] | None = None) -> pa.RecordBatch:
     tallies = pa.array([tally] * len(shards), pa.list_(pa.int64()))
-    return pa.record_batch({"shard": pa.array(shards, pa.int64()), "block": pa.array(blocks, pa.binary()), "tally": tallies})
+    return pa.record_batch(
+        {"shard": pa.array(shards, pa.int64()), "block": pa.array(blocks, pa.binary()), "tally": tallies}
+    )
 
 
 def _dealt(records: np.ndarray, key_rows: int, shards: int) -> pa.RecordBatch:

@@ -67,7 +67,7 @@ class PassageRule:
     gap_cost: float = 0.1
 
     def __post_init__(self) -> None:
-        has_seeds = min(self.seed_words, self.seed_window) > 0 and self.seed_words + self.seed_window <= self.min_words + 1
+        has_seeds = self.seed_words > 0 and 0 < self.seed_window <= self.min_words - self.seed_words + 1
         if not has_seeds or not 0 < self.min_similarity < 1:
             raise ValueError(f"invalid passage rule: {self}")
 
@@ -89,7 +89,9 @@ def _window_hashes(batch: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray,
     return hashes.view(np.int64), rows, positions, lengths[rows] - 1 - positions
 
 
-def _clustered(rows: np.ndarray, hashes: np.ndarray, positions: np.ndarray, max_gap: int) -> tuple[np.ndarray, np.ndarray]:
+def _clustered(
+    rows: np.ndarray, hashes: np.ndarray, positions: np.ndarray, max_gap: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Fold the close repeats of a seed in one text into the first, so that monotonous text makes few seeds.
 
     Returns the places of the remaining seeds, ordered by text, and how far each one's repeats reach.
@@ -176,17 +178,21 @@ def _with_excerpts(chains: DataFrame, docs: DataFrame, work: Location) -> DataFr
     """Add ``text`` and ``source_text`` to written ``chains``. A text is split once per bundle of excerpts."""
     requests = chains.selectExpr(
         "chain_id",
-        "stack(2, false, doc_id, start, end, true, source_doc_id, source_start, source_end) AS (is_source, doc_id, start, end)",
+        "stack(2, false, doc_id, start, end, true, source_doc_id, source_start, source_end)"
+        " AS (is_source, doc_id, start, end)",
     )
     popular = stage(requests.groupBy("doc_id").count().where(F.col("count") > _EXCERPTS_PER_BUNDLE), work)
     bundle = F.pmod(F.xxhash64("chain_id"), F.ceil(F.col("count") / _EXCERPTS_PER_BUNDLE))
     bundles = lookup(requests, popular, ["doc_id"], "left").groupBy("doc_id", bundle.alias("bundle"))
     bundles = bundles.agg(F.collect_list(F.struct("chain_id", "is_source", "start", "end")).alias("requests"))
     with_text = lookup_join(bundles, docs, ["doc_id"], "inner", HotKeys.from_counts(popular, ["doc_id"], "count"))
-    split = with_text.select("requests", once(words(F.col("text"))).alias("words")).select("words", F.inline("requests"))
-    excerpts = split.selectExpr("chain_id", "is_source", "concat_ws(' ', slice(words, start + 1, end - start)) AS excerpt")
+    split = with_text.select("requests", once(words(F.col("text"))).alias("words"))
+    excerpt = "concat_ws(' ', slice(words, start + 1, end - start)) AS excerpt"
+    excerpts = split.select("words", F.inline("requests")).selectExpr("chain_id", "is_source", excerpt)
     sides = excerpts.groupBy("chain_id").agg(
-        F.expr("max(excerpt) FILTER (WHERE NOT is_source) AS text"), F.expr("max(excerpt) FILTER (WHERE is_source) AS source_text")
+        F.expr("max(excerpt) FILTER (WHERE NOT is_source) AS text"), F.expr(
+            "max(excerpt) FILTER (WHERE is_source) AS source_text"
+        )
     )
     return chains.join(sides, "chain_id")
 
@@ -197,7 +203,8 @@ def _align_chain(chain: dict, rule: PassageRule) -> tuple[list[Match], list[Pass
     if chain["doc_id"] == chain["source_doc_id"] or len(one) < rule.min_words:
         return [], []
     blocks = align(one, other, chain["runs"], rule.edit_cost)
-    return blocks, [found for found in best_stretches(blocks, rule.edit_cost) if found.end - found.start >= rule.min_words]
+    stretches = best_stretches(blocks, rule.edit_cost)
+    return blocks, [found for found in stretches if found.end - found.start >= rule.min_words]
 
 
 def _aligned(chains: DataFrame, rule: PassageRule) -> DataFrame:
@@ -217,13 +224,14 @@ def _aligned(chains: DataFrame, rule: PassageRule) -> DataFrame:
                     is_new[base + x : base + x + max(length - width + 1, 0)] = False
                 for passage in found:
                     is_open[base + passage.start : base + passage.end - width + 1] = False
-                x, y = chain["start"], chain["source_start"]
-                passages.append([(x + p.start, x + p.end, y + p.source_start, y + p.source_end, p.similarity) for p in found])
+                passages.append([passage.moved(chain["start"], chain["source_start"]) for passage in found])
             new = np.flatnonzero(is_new)
             firsts, reach = _clustered(rows[new], hashes[new], positions[new], width)
             kept = new[firsts]
             in_document = positions[kept] + chunk["start"].to_numpy()[rows[kept]]
-            seeds = pa.StructArray.from_arrays([hashes[kept], in_document, reach, is_open[kept]], fields=pa.schema(_SEED))
+            seeds = pa.StructArray.from_arrays(
+                [hashes[kept], in_document, reach, is_open[kept]], fields=pa.schema(_SEED)
+            )
             by_chain = pa.ListArray.from_arrays(np.searchsorted(rows[kept], np.arange(len(chunk) + 1)), seeds)
             yield pa.record_batch([chunk["doc_id"], chunk["source_doc_id"], passages, by_chain], schema=_ALIGNED)
 
@@ -250,7 +258,8 @@ def _outermost(passages: DataFrame) -> DataFrame:
     """The passages that lie within no other passage of their document."""
     order = ("start", F.desc("end"), F.desc("similarity"), "source_doc_id", "source_start", "source_end")
     earlier = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return passages.withColumn("reached", F.max("end").over(earlier)).where("end > coalesce(reached, 0)").drop("reached")
+    reached = passages.withColumn("reached", F.max("end").over(earlier))
+    return reached.where("end > coalesce(reached, 0)").drop("reached")
 
 
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:

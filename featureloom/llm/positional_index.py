@@ -45,7 +45,9 @@ class PositionalIndex:
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> PositionalIndex:
         """Index every word of ``docs`` into the new folder ``path``."""
-        placed = texts(docs).select("doc_id", F.posexplode_outer(words(F.col("text"), _TOKEN)).alias("position", "word"))
+        placed = texts(docs).select(
+            "doc_id", F.posexplode_outer(words(F.col("text"), _TOKEN)).alias("position", "word")
+        )
         term = F.when(F.col("word").isNotNull(), F.xxhash64(ascii_lower(F.col("word"))))
         postings = placed.select(term.alias("term"), "doc_id", "position")
         postings.sortWithinPartitions("term").write.parquet(path, compression="zstd")
@@ -86,7 +88,9 @@ class PositionalIndex:
 
     def _by_rarity(self, phrases: DataFrame, work: Location) -> DataFrame:
         """Each phrase's ``term`` and ``offset``, its ``length``, and the term's ``rarity`` in it, from 1."""
-        placed = phrases.select("phrase_id", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
+        placed = phrases.select(
+            "phrase_id", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word")
+        )
         terms = stage(placed.select("phrase_id", "length", "offset", F.xxhash64("word").alias("term")), work)
         frequencies = _lists_of(self.postings, terms).groupBy("term").count()
         rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
@@ -108,7 +112,9 @@ def _intersect(candidates: DataFrame, terms: DataFrame, postings: DataFrame, sla
 
 def _whole_matches(found: DataFrame) -> DataFrame:
     """The candidates for which every word was ``found``, each word taken at its nearest place."""
-    nearest = found.groupBy(*_CANDIDATE, "length", "offset").agg(F.expr("min_by(shift, 3 * abs(shift) + sign(shift)) AS shift"))
+    nearest = found.groupBy(*_CANDIDATE, "length", "offset").agg(
+        F.expr("min_by(shift, 3 * abs(shift) + sign(shift)) AS shift")
+    )
     position = F.expr("start + offset + shift")
     matches = nearest.groupBy(*_CANDIDATE, "length").agg(
         F.count("*").alias("found"),

@@ -56,7 +56,9 @@ class FourierMap:
     def draw(cls, bandwidths: np.ndarray, waves: int, seed: int) -> FourierMap:
         """A map for the kernel with one bandwidth per input."""
         random = np.random.default_rng(seed)
-        return cls(random.normal(size=(len(bandwidths), waves)) / bandwidths[:, None], random.uniform(0, 2 * np.pi, waves))
+        return cls(
+            random.normal(size=(len(bandwidths), waves)) / bandwidths[:, None], random.uniform(0, 2 * np.pi, waves)
+        )
 
     def __call__(self, features: pa.Array) -> np.ndarray:
         inputs = features.flatten().to_numpy().reshape(-1, len(self.frequencies))
@@ -138,7 +140,9 @@ class QualityClassifier:
                 return pa.array(np.clip((lifted @ weights - leverage * label.to_numpy()) / (1 - leverage), -1, 2))
 
             scored = examples.withColumn("raw", left_out("features", "label"))
-            steps = scored.groupBy(F.floor(F.col("raw") * _CALIBRATION_STEPS)).agg(F.avg("raw"), F.avg("label"), F.count("*"))
+            steps = scored.groupBy(
+                F.floor(F.col("raw") * _CALIBRATION_STEPS)
+            ).agg(F.avg("raw"), F.avg("label"), F.count("*"))
             return cls(lift, weights, isotonic_fit([step[1:] for step in steps.collect()] or [(0.0, 0.5, 1.0)]))
 
     def score(self, features: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ from featureloom.sources.scratch import working_folder
 _SPACE = r"\x09-\x0D\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 # The split pattern of byte-level BPE: letters, contractions, numbers, other signs and white space.
 _PRE_TOKEN = (
-    rf" ?\p{{L}}++|'(?:s|t|re|ve|m|ll|d)| ?\p{{N}}++| ?[^\p{{L}}\p{{N}}{_SPACE}]++|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+    rf" ?\p{{L}}++|'(?:s|t|re|ve|m|ll|d)| ?\p{{N}}++| ?[^\p{{L}}\p{{N}}{_SPACE}]++"
+    rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 # Cuts only before white space that follows a visible character, which ends a pre-token under any
 # version of Unicode. It serves texts with code points that the JVM does not know but the tokenizer may.
@@ -73,8 +74,11 @@ def _frequencies(docs: DataFrame, pre_tokens: Column) -> DataFrame:
     ordered = F.col("ordered")
     size = F.octet_length("text").cast("long").alias("n_bytes")
     rows = docs.select("doc_id", size, once(F.sort_array(pre_tokens)).alias("ordered"))
-    run_ends = F.transform(ordered, lambda token, at: F.when(~token.eqNullSafe(F.get(ordered, at + 1)), at).otherwise(-1))
-    runs = rows.withColumn("ends", once(F.array_remove(run_ends, -1))).select("*", F.posexplode_outer("ends").alias("run", "at"))
+    run_ends = F.transform(
+        ordered, lambda token, at: F.when(~token.eqNullSafe(F.get(ordered, at + 1)), at).otherwise(-1)
+    )
+    runs = rows.withColumn("ends", once(F.array_remove(run_ends, -1)))
+    runs = runs.select("*", F.posexplode_outer("ends").alias("run", "at"))
     frequency = "at - coalesce(get(ends, run - 1), -1) AS frequency"
     return runs.selectExpr("doc_id", "n_bytes", "get(ordered, at) AS pre_token", frequency)
 
@@ -86,7 +90,8 @@ def _with_pieces(vocabulary: DataFrame, definition: str) -> DataFrame:
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = Tokenizer.from_str(shared.value)
         for batch in batches:
-            yield pa.array((len(tokenizer.encode(text, add_special_tokens=False)) for text in batch.to_pylist()), pa.int64())
+            encodings = (tokenizer.encode(text, add_special_tokens=False) for text in batch.to_pylist())
+            yield pa.array(map(len, encodings), pa.int64())
 
     return vocabulary.withColumn("pieces", pieces("pre_token"))
 
@@ -124,7 +129,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, *, broadcast_bytes: int =
         tokens = F.col("frequency") * F.col("pieces")
         priced = _frequencies(docs, pre_tokens).join(F.broadcast(frequent), "pre_token", "left")
         unpriced = F.when(F.isnull("pieces"), F.col("pre_token")).alias("pre_token")
-        sums = priced.groupBy("doc_id", "n_bytes", unpriced).agg(F.sum(tokens).alias("n"), F.max("frequency").alias("frequency"))
+        sums = priced.groupBy("doc_id", "n_bytes", unpriced).agg(
+            F.sum(tokens).alias("n"), F.max("frequency").alias("frequency")
+        )
         sums = stage(sums, work)
 
         hot = HotKeys.from_counts(rare, ["pre_token"], "count")

@@ -58,8 +58,9 @@ def coalesce_ranges(places: Iterable[tuple[str, int, int]], max_gap: int, max_re
     wanted = 0
     for file, offset, length in places:
         last, end = ranges[-1] if ranges else None, offset + length
+        is_near = last and last.file == file and offset - last.end <= max_gap
         # A record may be wanted many times, so the bytes handed out are limited as well as those read.
-        if last and last.file == file and offset - last.end <= max_gap and max(end - last.start, wanted + length) <= max_read:
+        if is_near and max(end - last.start, wanted + length) <= max_read:
             last.end, last.count, wanted = max(last.end, end), last.count + 1, wanted + length
         else:
             ranges.append(ByteRange(file, offset, end))
@@ -125,7 +126,9 @@ class WarcArchive:
         """Per record: ``page_id``, ``url``, ``record_type``, ``payload_digest``, ``refers_to`` and its place."""
         return self.folder.spark.read.schema(from_arrow_schema(_INDEX)).parquet((self.folder / "index").path)
 
-    def read(self, selected: DataFrame | None = None, *, max_gap: int = 256 << 10, max_read: int = 8 << 20) -> DataFrame:
+    def read(
+        self, selected: DataFrame | None = None, *, max_gap: int = 256 << 10, max_read: int = 8 << 20
+    ) -> DataFrame:
         """The records of the ``selected`` rows of :meth:`index`, by default all, as parsed from the files.
 
         Returns ``page_id``, ``url``, ``record_type``, ``payload_digest``, ``refers_to`` and the binary

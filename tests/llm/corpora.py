@@ -33,7 +33,9 @@ _FUNCTION_WORDS = "the of and to a in is".split()
 def invent(draw: random.Random, count: int) -> list[str]:
     """Words of which about a quarter are function words."""
     return [
-        draw.choice(_FUNCTION_WORDS) if draw.random() < 0.25 else "".join(draw.choices(_SYLLABLES, k=draw.randint(2, 4)))
+        draw.choice(_FUNCTION_WORDS) if draw.random() < 0.25 else "".join(
+            draw.choices(_SYLLABLES, k=draw.randint(2, 4))
+        )
         for _ in range(count)
     ]
 

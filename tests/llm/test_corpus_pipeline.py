@@ -14,7 +14,9 @@ ITEM = " ".join(invent(random.Random(0), 20))
 
 @pytest.fixture
 def data_dir(spark, folder):
-    table_of(spark, "item_id long, text string", [(1, ITEM), (None, None)]).write.parquet((folder / "benchmark.parquet").path)
+    table_of(
+        spark, "item_id long, text string", [(1, ITEM), (None, None)]
+    ).write.parquet((folder / "benchmark.parquet").path)
     return folder.path
 
 

@@ -24,7 +24,9 @@ class TextbookModel:
         for text in texts:
             tokens = [START, *split(text), END]
             self.unigrams.update(tokens[1:])
-            raw.update(tuple(tokens[end - n : end]) for end in range(2, len(tokens) + 1) for n in range(1, min(order, end) + 1))
+            raw.update(
+                tuple(tokens[end - n : end]) for end in range(2, len(tokens) + 1) for n in range(1, min(order, end) + 1)
+            )
         counts = Counter(gram[1:] for gram in raw if len(gram) > 1)
         counts.update({gram: count for gram, count in raw.items() if len(gram) == order or gram[0] == START})
         seen = Counter((len(gram), count) for gram, count in counts.items())
@@ -48,7 +50,9 @@ class TextbookModel:
         return {
             "n_tokens": len(tokens) - 1,
             "n_known": sum(token in self.unigrams for token in tokens),
-            "unigram_score": pytest.approx(sum(math.log10((self.unigrams[token] + 1) / everything) for token in tokens[1:])),
+            "unigram_score": pytest.approx(
+                sum(math.log10((self.unigrams[token] + 1) / everything) for token in tokens[1:])
+            ),
             "score": pytest.approx(sum(math.log10(self.probability(gram)) for gram in grams)),
         }
 
@@ -89,9 +93,16 @@ def test_the_whole_table_scores_as_in_the_textbook(spark, small_data):
     texts = {row["doc_id"]: row["text"] for row in read_table(small_data, "documents")}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     textbook = TextbookModel([text for doc_id, text in texts.items() if doc_id not in held_out], 3)
-    found = by_key(queries.language_model_scores(spark, small_data).withColumnRenamed("base_score", "unigram_score"), "doc_id")
+    found = by_key(
+        queries.language_model_scores(spark, small_data).withColumnRenamed("base_score", "unigram_score"), "doc_id"
+    )
     for doc_id, text in texts.items():
-        assert_has(found[doc_id], held_out=doc_id in held_out, train_tokens=textbook.unigrams.total(), **textbook.describe(text))
+        assert_has(
+            found[doc_id],
+            held_out=doc_id in held_out,
+            train_tokens=textbook.unigrams.total(),
+            **textbook.describe(text),
+        )
 
 
 @pytest.mark.parametrize("whole_keys", [False, True])

@@ -42,7 +42,9 @@ def test_odd_rows_and_crowded_buckets_match_all_pairs(spark, tiny_slices, monkey
     lines += [stray, [*stray, "more"], long_line, edited(draw, long_line, 50), *(invent(draw, 20) for _ in range(100))]
     draw.shuffle(lines)
     texts = ["\n".join(map(" ".join, lines[start : start + 5])) for start in range(0, len(lines), 5)]
-    texts += [*ODD_TEXTS, *ODD_TEXTS, "same\n\nsame\n \nsame.", "abcdefghijk", "abcdefghijkl", "ABCDEFGHIJ", "ABCDEFGHIJK"]
+    texts += [
+        *ODD_TEXTS, *ODD_TEXTS, "same\n\nsame\n \nsame.", "abcdefghijk", "abcdefghijkl", "ABCDEFGHIJ", "ABCDEFGHIJK"
+    ]
 
     docs = untidy(documents(spark, texts))
     cleaned = dedup_lines(docs, removed_column="gone")

@@ -36,7 +36,9 @@ def assert_is_a_mixture(found, docs, tolerance):
         row, epochs = found[doc_id], targets[source] / max(sizes[source], 1)
         assert (row["size"], row["source_size"]) == (len(split(text)), sizes[source])
         assert row["target"] == pytest.approx(targets[source])
-        assert row["taken"] == row["repeats"] * row["size"] and row["repeats"] in (math.floor(epochs), math.ceil(epochs))
+        assert row["taken"] == row["repeats"] * row["size"] and row["repeats"] in (
+            math.floor(epochs), math.ceil(epochs)
+        )
     assert dict(taken) == pytest.approx(targets, rel=tolerance)
 
 
@@ -58,7 +60,9 @@ def test_an_infeasible_budget_clamps_every_weighted_source(spark):
     weights = table_of(spark, "source string, weight double", [("x", 1.0), ("y", 5.0), ("y", None), ("nan", math.nan)])
     mixture = repeat_documents(docs, plan_mixture(docs, weights, scale=10, max_epochs=2))
     assert mixture.columns == [*docs.columns, "epoch"]
-    assert values(mixture, "doc_id", "epoch", "size") == [(doc_id, epoch, "own size") for doc_id in (0, 1) for epoch in (0, 1)]
+    assert values(mixture, "doc_id", "epoch", "size") == [
+        (doc_id, epoch, "own size") for doc_id in (0, 1) for epoch in (0, 1)
+    ]
 
 
 def test_the_whole_table_comes_near_its_targets(spark, medium_data):

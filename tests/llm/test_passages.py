@@ -50,7 +50,9 @@ def test_the_first_chain_is_the_best_of_all_ordered_subsets(seed):
 
     chains = collinear_chains(runs, reward=8, gap_cost=0.1, max_gap=1000)
     assert sorted(sum(chains, [])) == runs
-    assert score(chains[0]) == pytest.approx(max(score(chain) for size in range(10) for chain in combinations(runs, size)))
+    assert score(chains[0]) == pytest.approx(
+        max(score(chain) for size in range(10) for chain in combinations(runs, size))
+    )
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -74,7 +76,9 @@ def test_planted_passages_are_found_among_odd_rows(spark, tiny_slices, monkeypat
     reworked = edited(draw, first[10:190], 10)
 
     def amid(*parts):
-        return " ".join(word for part in parts for word in [f"x{draw.random()}", *part, f"x{draw.random()}", *invent(draw, 70)])
+        return " ".join(
+            word for part in parts for word in [f"x{draw.random()}", *part, f"x{draw.random()}", *invent(draw, 70)]
+        )
 
     texts = [
         amid(first, second),

@@ -54,7 +54,9 @@ def good_and_junk(count):
 def test_rules_count_odd_rows_and_tell_prose_from_junk(spark):
     good, junk = good_and_junk(15)
     excited = good[0].replace(" ", "!! ", 6)
-    texts = [*good, excited, prose(random.Random(2), 1500), *junk, *ODD_TEXTS, "a b c a b c\na b\na b", "b a a", "a a a a"]
+    texts = [
+        *good, excited, prose(random.Random(2), 1500), *junk, *ODD_TEXTS, "a b c a b c\na b\na b", "b a a", "a a a a"
+    ]
     found = by_key(judge_quality(untidy(documents(spark, texts))), "doc_id")
     assert len(found) == len(texts)
     for doc_id, text in enumerate(texts):
@@ -125,6 +127,10 @@ def test_the_classifier_is_undecided_without_labels(spark, texts):
 def test_the_classifier_is_accurate_on_held_out_documents(spark, medium_data):
     found = by_key(queries.quality_scores(spark, medium_data), "doc_id")
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in found.items())
-    held_out = [(found[row["doc_id"]], row["quality"]) for row in read_table(medium_data, "labels") if found[row["doc_id"]]["held_out"]]
+    held_out = [
+        (found[row["doc_id"]], row["quality"])
+        for row in read_table(medium_data, "labels")
+        if found[row["doc_id"]]["held_out"]
+    ]
     assert np.mean([row["predicted"] == quality for row, quality in held_out]) > 0.97
     assert np.mean([(row["score"] - quality) ** 2 for row, quality in held_out]) < 0.02

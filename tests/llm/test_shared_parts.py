@@ -35,7 +35,9 @@ def test_a_table_too_large_to_broadcast_gives_the_same_join(spark, tiny_slices,
 def test_every_pair_of_a_group_meets_in_exactly_one_tile(spark):
     tile = joins.tiles(F.col("id"), F.col("id") < 30, F.lit(30), F.lit(50), 8)
     placed = spark.range(80).select("id", tile).collect()
-    met = Counter((one, other) for (one, here), (other, there) in product(placed, placed) if one < 30 <= other and here == there)
+    met = Counter(
+        (one, other) for (one, here), (other, there) in product(placed, placed) if one < 30 <= other and here == there
+    )
     assert met == Counter(product(range(30), range(30, 80)))
     assert max(Counter(tile for _, tile in placed).values()) < 30
 

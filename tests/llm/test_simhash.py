@@ -23,7 +23,9 @@ def signed(bits):
 
 def by_comparing_all_pairs(prints, max_distance=3, spell=signed):
     first = components(sorted(prints), lambda one, other: (prints[one] ^ prints[other]).bit_count() <= max_distance)
-    return [{"doc_id": doc_id, "fingerprint": spell(bits), "component_id": first[doc_id]} for doc_id, bits in prints.items()]
+    return [
+        {"doc_id": doc_id, "fingerprint": spell(bits), "component_id": first[doc_id]} for doc_id, bits in prints.items()
+    ]
 
 
 @pytest.mark.parametrize("max_distance", [1, 3, 4])
@@ -39,7 +41,9 @@ def test_anchors_lose_no_link_and_add_none(spark, tiny_slices, monkeypatch, max_
     partners = [flipped(base, max_distance + (place % 4 == 0)) for place, base in enumerate(bases)]
     everything = [*crowd, *bases, *partners, 0, 1 << 63, 1 << 31, 2**64 - 1, 2**64 - 2]
     prints = dict(enumerate(draw.sample(everything, len(everything))))
-    table = table_of(spark, "doc_id long, fingerprint long", [(doc_id, signed(bits)) for doc_id, bits in prints.items()])
+    table = table_of(
+        spark, "doc_id long, fingerprint long", [(doc_id, signed(bits)) for doc_id, bits in prints.items()]
+    )
     assert_same_rows(fingerprint_components(table, max_distance), by_comparing_all_pairs(prints, max_distance))
 
 

@@ -68,5 +68,7 @@ def test_the_whole_table_survives_the_round_trip(spark, small_data):
     found = by_key(queries.archived_pages(spark, small_data), "page_id")
     for page in read_table(small_data, "pages"):
         payload = (page["html"] or "").encode()
-        assert_has(found.pop(page["page_id"]), payload_bytes=len(payload), payload_digest=hashlib.sha256(payload).hexdigest())
+        assert_has(
+            found.pop(page["page_id"]), payload_bytes=len(payload), payload_digest=hashlib.sha256(payload).hexdigest()
+        )
     assert not found
