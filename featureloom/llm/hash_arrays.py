@@ -14,8 +14,8 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 
+from featureloom.llm.task_files import open_folder
 from featureloom.llm.word_arrays import run_starts, sequence_hashes
 
 _BUCKET_ENTRIES = 32
@@ -55,7 +55,7 @@ class Shard:
 
     def write(self, folder_uri: str, number: int) -> None:
         """Store the shard under its final name in one step, so that a repeated task does no harm."""
-        system, folder = FileSystem.from_uri(folder_uri)
+        system, folder = open_folder(folder_uri)
         arrays = {part.name: getattr(self, part.name) for part in fields(self)}
         batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(data)], data) for name, data in arrays.items()})
         draft = f"{folder}/_{number}-{uuid.uuid4().hex}"

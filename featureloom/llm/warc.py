@@ -14,7 +14,6 @@ from datetime import UTC, datetime
 from itertools import chain
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from featureloom.llm.corpus import one_per_id
 from featureloom.llm.joins import lookup
 from featureloom.llm.staging import stage
+from featureloom.llm.task_files import open_folder
 from featureloom.llm.warc_records import RESPONSE, REVISIT, Record
 from featureloom.sources.files import Location
 from featureloom.sources.scratch import working_folder
@@ -104,7 +104,7 @@ class WarcArchive:
         def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (first := next(batches, None)) is None:
                 return
-            (system, folder), name = FileSystem.from_uri(records_uri), f"{uuid.uuid4().hex}.warc.gz"
+            (system, folder), name = open_folder(records_uri), f"{uuid.uuid4().hex}.warc.gz"
             system.create_dir(folder)
             with system.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=1 << 20) as sink:
                 for batch in chain([first], batches):
@@ -150,7 +150,7 @@ class WarcArchive:
         records_uri = (self.folder / "records").uri
 
         def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, folder = FileSystem.from_uri(records_uri)
+            system, folder = open_folder(records_uri)
             for batch in batches:
                 wanted, done = list(zip(*(batch[name].to_pylist() for name in _PLACE_COLUMNS), strict=True)), 0
                 for span in coalesce_ranges(wanted, max_gap, max_read):

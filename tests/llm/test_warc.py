@@ -18,7 +18,8 @@ PAGES = "page_id long, url string, html string"
 
 def test_odd_pages_survive_the_round_trip(spark, folder):
     # Made up for the test: a payload and an address that imitate the framing of a record.
-    imitation, address = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n" * 5, "http://a.example/é x\r\nWARC-Type: revisit"
+    imitation = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n" * 5
+    address = "http://a.example/é x\r\nWARC-Type: revisit"
     bodies = ["é" * 50, "x" * 99, imitation, prose(random.Random(1), 5000), *ODD_TEXTS]
     rows = [(page_id, [address, None, ""][page_id % 3], html) for page_id, html in enumerate(bodies * 3)]
     pages = table_of(spark, PAGES, [*reversed(rows), rows[0], (0, None, None), (None, None, "lost")])
