@@ -130,7 +130,8 @@ class QualityClassifier:
             spreads = (F.greatest(F.stddev_pop(F.col("features")[i]), F.lit(_MIN_SPREAD)) for i in range(_N_INPUTS))
             lift = FourierMap.draw(np.sqrt(_N_INPUTS) * np.array(examples.agg(*spreads).collect()[0]), waves, seed)
             gram, moments = _normal_equations(examples, lift)
-            inverse = np.linalg.inv(gram + ridge * np.eye(len(gram)))
+            # Some OpenBLAS releases deadlock in an LU factorisation once the process has forked, as it has for the JVM.
+            inverse = np.linalg.pinv(gram + ridge * np.eye(len(gram)), hermitian=True)
             weights = inverse @ moments
 
             @F.arrow_udf("double")
