@@ -42,7 +42,7 @@ _CALIBRATION_STEPS = 512
 def document_features(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``features``, an array that depends on the text alone."""
     inputs = [F.log1p("n_words"), word_variety(), *(F.log1p(share(part, whole)) for part, whole in _SHARES)]
-    return stage(text_statistics(docs)).select("doc_id", F.array(*inputs).alias("features"))
+    return text_statistics(docs).select("doc_id", F.array(*inputs).alias("features"))
 
 
 @dataclass(frozen=True)

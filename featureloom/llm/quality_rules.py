@@ -15,7 +15,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.llm.staging import stage
 from featureloom.llm.text_statistics import share, text_statistics, word_variety
 
 BAD, ABSTAIN, GOOD = -1, 0, 1
@@ -149,7 +148,7 @@ def judge_quality(
     repeated ids, other columns and empty tables follow the rules of :mod:`featureloom.llm`.
     """
     rules = prose_rules() if rules is None else rules
-    voted = stage(text_statistics(docs)).withColumn("votes", F.array(*(rule.vote() for rule in rules)))
+    voted = text_statistics(docs).withColumn("votes", F.array(*(rule.vote() for rule in rules)))
     votes, n_words = F.col("votes"), F.col("n_words")
     model = LabelModel.fit(voted.where(n_words > 0), len(rules))
     objections = F.array(*(F.when(votes[i] == BAD, rule.name) for i, rule in enumerate(rules)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.evaluation import bind, named, once
 from featureloom.llm.corpus import texts
+from featureloom.llm.staging import stage
 from featureloom.llm.text import has_word, words
 
 REPEAT_WINDOW = 3
@@ -21,52 +22,60 @@ STOP_WORDS = (
     *("que", "el", "en", "y", "los", "del", "se", "las", "por", "con"),
 )
 
-# Each count is the number of matches of its pattern.
+# Most of a text is lower-case letters and spaces. Shrinking each such run to one letter leaves a short
+# outline in which the patterns below have as many matches.
+_PLAIN_RUN = r"\p{Ll}[ \p{Ll}]*\p{Ll}"
 _PATTERN_COUNTS = {
     "n_symbols": r"[#*$%&|<>]",
     "n_capitals": r"\p{Lu}",
     "n_non_letters": r"[^\p{L}\s\p{M}]",
     "n_letterless_words": r"[^\p{L}\s](?<!\S\S)[^\p{L}\s]*+(?!\S)",
     "n_outbursts": r"[!?]{2,}",
+    "n_ended_lines": r"""[.!?…。！？]["'”’»)]?[^\S\n]*+(?![^\n])""",
 }
-_SENTENCE_END = r"""[.!?…。！？]["'”’»)]?\s*$"""
 
 
-def _with_a_twin(items: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
-    """The ``items`` that have a twin beside them once they are sorted."""
+def _with_a_twin(ordered: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
+    """The items of a sorted array that have a twin beside them."""
 
-    def twinned(ordered: Column) -> Column:
-        def has_twin(item: Column, at: Column) -> Column:
-            return are_twins(item, F.get(ordered, at - 1)) | are_twins(item, F.get(ordered, at + 1))
+    def has_twin(item: Column, at: Column) -> Column:
+        return are_twins(item, F.get(ordered, at - 1)) | are_twins(item, F.get(ordered, at + 1))
 
-        return F.filter(ordered, has_twin)
+    return F.filter(ordered, has_twin)
 
-    return bind(F.sort_array(items), twinned)
 
+def _window(tokens: Column, start: Column) -> list[Column]:
+    """The words from ``start``. The windows that run off the end are shorter than all others, and so equal none."""
+    return [F.get(tokens, start + offset) for offset in range(REPEAT_WINDOW)]
 
-def _repeated_words(tokens: Column) -> Column:
-    """How many words lie in a window that occurs twice or more.
 
-    Numbers made of a window's hash and its start sort fast, and leave few windows to compare word by word.
-    """
+def _window_codes(tokens: Column) -> Column:
+    """For every window a number made of its hash and its start, in ascending order."""
+
+    def code(word: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, *_window(tokens, start)[1:]), 32).bitwiseOR(start)
+
+    return F.sort_array(F.transform(tokens, code))
+
+
+def _repeated_words(tokens: Column, codes: Column) -> Column:
+    """How many words lie in a window that occurs twice or more. Windows of equal hash are compared by their words."""
 
-    def window(start: Column) -> list[Column]:
-        return [F.get(tokens, start + offset) for offset in range(REPEAT_WINDOW)]
+    def spelled_out(code: Column) -> Column:
+        start = code.bitwiseAND((1 << 32) - 1).cast("int")
+        return named({"words": F.concat_ws(" ", *_window(tokens, start)), "start": start})
 
-    def spelled_out(number: Column) -> Column:
-        start = number.bitwiseAND((1 << 32) - 1).cast("int")
-        return named({"words": F.concat_ws(" ", *window(start)), "start": start})
+    def covered(windows: Column) -> Column:
+        starts = _with_a_twin(windows, lambda one, other: one["words"] == other["words"])["start"]
+        spans = F.transform(starts, lambda start: F.array(*(start + offset for offset in range(REPEAT_WINDOW))))
+        return F.size(F.array_distinct(F.flatten(spans)))
 
-    # The windows that run off the end are shorter than all others, and so equal none.
-    numbers = F.transform(tokens, lambda _, start: F.shiftleft(F.xxhash64(*window(start)), 32) + start)
-    suspects = _with_a_twin(numbers, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
-    repeated = _with_a_twin(F.transform(suspects, spelled_out), lambda one, other: one["words"] == other["words"])
-    spans = F.transform(repeated["start"], lambda start: F.array(*(start + i for i in range(REPEAT_WINDOW))))
-    return F.size(F.array_distinct(F.flatten(spans)))
+    suspects = _with_a_twin(codes, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
+    return bind(F.sort_array(F.transform(suspects, spelled_out)), covered)
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and these counts as longs, all 0 for an empty or null text.
+    """A written table of ``doc_id`` and these counts as longs, all 0 for an empty or null text.
 
     Words are separated by ASCII white space. Lines are separated by line feeds and hold a word.
 
@@ -76,21 +85,26 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     - ``word_chars``: code points in words. Among them ``n_symbols``, ``n_capitals`` and ``n_non_letters``.
     - ``n_outbursts``: runs of several exclamation or question marks.
     """
-    text, tokens, lines = F.col("text"), F.col("words"), F.col("lines")
+    text, tokens, lines, outline = F.col("text"), F.col("words"), F.col("lines"), F.col("outline")
     split = texts(docs).withColumn("words", once(words(text)))
-    split = split.withColumn("lines", once(F.filter(F.split(text, "\n"), has_word)))
+    split = split.withColumns(
+        {
+            "codes": _window_codes(tokens),
+            "lines": F.filter(F.split(text, "\n"), has_word),
+            "outline": F.regexp_replace(text, _PLAIN_RUN, "a"),
+        }
+    )
     counts = {
         "n_words": F.size(tokens),
         "word_chars": F.length(F.concat_ws("", tokens)),
         "n_distinct_words": F.size(F.array_distinct(tokens)),
         "n_stop_words": F.size(F.filter(tokens, lambda word: word.isin(*STOP_WORDS))),
-        "n_repeat_words": _repeated_words(tokens),
+        "n_repeat_words": _repeated_words(tokens, F.col("codes")),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_ended_lines": F.size(F.filter(lines, lambda line: line.rlike(_SENTENCE_END))),
-        **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _PATTERN_COUNTS.items()},
+        **{name: F.regexp_count(outline, F.lit(pattern)) for name, pattern in _PATTERN_COUNTS.items()},
     }
-    return split.select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()))
+    return stage(split.select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items())))
 
 
 def share(part: str, whole: str) -> Column:

@@ -110,7 +110,7 @@ def test_the_classifier_solves_the_ridge_problem_and_scores_odd_rows(spark):
 
     inputs = by_key(features, "doc_id")
     lifted = model.lift(pa.array([inputs[doc_id]["features"] for doc_id in marks]))
-    direct = np.linalg.solve(lifted.T @ lifted + 0.1 * np.eye(lifted.shape[1]), lifted.T @ list(marks.values()))
+    direct = lifted.T @ np.linalg.pinv(lifted @ lifted.T + 0.1 * np.eye(len(marks))) @ list(marks.values())
     assert model.weights == pytest.approx(direct, abs=1e-8)
 
     scores = dict(model.score(features).collect())
