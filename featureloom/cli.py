@@ -44,6 +44,7 @@ _OPTIONS = {
     "shared_ids": {"nargs": "*", "help": "entity ids that many unrelated visitors use"},
     "entity_id": {"help": "the entity to fetch"},
     "as_of": {"type": datetime.fromisoformat, "help": "the time to compute features for, in UTC"},
+    "stall_at": {"type": datetime.fromisoformat, "help": "the broker time from which the updater does nothing"},
     "start": {"type": datetime.fromisoformat, "help": "the start of the range, included"},
     "end": {"type": datetime.fromisoformat, "help": "the end of the range, excluded"},
 }

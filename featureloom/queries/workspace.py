@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from featureloom.jobs.parallel import concurrently
 from featureloom.jobs.workflows import import_tables
 from featureloom.sources.datasets import load
-from featureloom.sources.replay import append_in_order, replay
+from featureloom.sources.replay import write_in_order, replay
 from featureloom.sources.scratch import scratch_folder
 from featureloom.sources.stores import Stores
 from featureloom.sources.topics import FolderTopic
@@ -27,7 +27,7 @@ def scratch_stores(spark: SparkSession, data_dir: str, *copied: str) -> Stores:
 def message_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     """The topic backlog as a topic that delivers it in several micro-batches, in the broker's order."""
     folder, records = scratch_folder(spark, "topic"), load(spark, data_dir, "event_messages")
-    return FolderTopic(folder, files_per_batch=append_in_order(records, folder, "broker_ts"))
+    return FolderTopic(folder, files_per_batch=write_in_order(records, folder, "broker_ts"))
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:

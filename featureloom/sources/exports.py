@@ -44,8 +44,15 @@ def read_csv(source: Location, schema: StructType) -> DataFrame:
 
 
 def write_jsonl(rows: DataFrame, target: Location) -> None:
-    """Write one UTF-8 JSON object per line, keeping nulls and microseconds."""
-    _replacing(rows.select(to_document(F.struct("*"))), target).text(target.path)
+    """Write one UTF-8 JSON object per line, keeping nulls and microseconds.
+
+    Free-form content may hold shielded numbers, which the JSON writer cannot restore. Rows with a variant
+    therefore go through the text writer, whose files end in ``.txt``.
+    """
+    if ":variant" in rows.schema.simpleString():
+        _replacing(rows.select(to_document(F.struct("*"))), target).text(target.path)
+    else:
+        _replacing(rows, target).option("timestampNTZFormat", ISO_FORMAT).json(target.path, ignoreNullFields=False)
 
 
 def read_jsonl(source: Location, schema: StructType) -> DataFrame:

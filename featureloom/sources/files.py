@@ -75,6 +75,10 @@ class Location:
         """Write a new small file so that readers see all of it or nothing."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
         draft.write_text(text)
+        self.publish(draft)
+
+    def publish(self, draft: Location) -> None:
+        """Give a finished ``draft`` this name, which must be new."""
         if not self._system.rename(draft._hadoop_path, self._hadoop_path):
             raise OSError(f"could not publish {self.path}")
 

@@ -30,25 +30,32 @@ def file_stream(folder: Location, schema: StructType, files_per_batch: int = 200
     return folder.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder.path)
 
 
-def append_in_order(rows: DataFrame, folder: Location, *order: str) -> int:
-    """Add ``rows`` to ``folder`` so that a file stream meets them in ``order``; return the files per batch."""
+def write_in_order(rows: DataFrame, folder: Location, *order: str) -> int:
+    """Fill an empty ``folder`` so that a file stream meets ``rows`` in ``order``; return the files per batch."""
     total = rows.count()
     batch_rows = int(rows.sparkSession.conf.get(MAX_BATCH_ROWS, str(_DEFAULT_MAX_BATCH_ROWS)))
     batches = max(_MIN_BATCHES, math.ceil(total / batch_rows))
     wanted = batches * max(_MIN_FILES_PER_BATCH, math.ceil(total / batches / _FILE_ROWS))
-    earlier = set(folder.names("part-"))
     # A hash breaks ties, so that any number of rows of one instant still spread over many files.
     rows.repartitionByRange(wanted, *order, F.xxhash64(*rows.columns)).write.mode("append").parquet(folder.path)
 
     # The file source goes by modification time, but the range of a file shows only in its name.
-    files = [name for name in folder.names("part-") if name not in earlier]
+    files = folder.names("part-")
     now = int(time.time() * 1000)
     for age, name in enumerate(reversed(files)):
         (folder / name).set_modified(now - age)
     return max(1, math.ceil(len(files) / batches))
 
 
+def append_in_order(rows: DataFrame, folder: Location, *order: str) -> None:
+    """Add ``rows`` to a ``folder`` that a stream may be reading. No file appears before an earlier one."""
+    with folder.borrowed_child("_incoming") as drafts:
+        write_in_order(rows, drafts, *order)
+        for name in drafts.names("part-"):
+            (folder / name).publish(drafts / name)
+
+
 def replay(rows: DataFrame, *order: str) -> DataFrame:
     """``rows`` as a stream of equal micro-batches of bounded size that follow ``order``."""
     folder = scratch_folder(rows.sparkSession, "replay")
-    return file_stream(folder, rows.schema, append_in_order(rows, folder, *order))
+    return file_stream(folder, rows.schema, write_in_order(rows, folder, *order))

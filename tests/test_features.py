@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from featureloom.functions.times import DAY
 from featureloom.jobs import materialize
@@ -185,3 +186,14 @@ def test_page_purchase_chance_against_a_direct_solution(request, spark, tiny_sli
         for (page, targets), chance in zip(moves.items(), chances.tolist())
     ]
     assert_same_rows(journeys.page_purchase_chance(load(spark, data_dir, "raw_events")), expected)
+
+
+def test_features_of_ones_own_take_any_key_value_and_window(spark):
+    rows = [event("click", at(days=-6), price=2.0), event("click", at(days=-8), price=9.0), event(entity_id="bob")]
+    rows += [event("click", at(days=-30), page="/old"), event("click", at(days=1), page="/later"), event(page=None)]
+    defined = {
+        "top_price_7d": features.Feature(F.max, F.col("price"), timedelta(days=7)),
+        "visitors_24h": features.Feature(F.count_distinct, F.col("entity_id")),
+    }
+    found = features.custom_features(frame(spark, "raw_events", rows), "page", defined, as_of=NOON)
+    assert values(found, "page", *defined) == [("/item", 2.0, 1), ("/old", 0.0, 0)]

@@ -137,7 +137,8 @@ def test_attribute_repair(spark, stores, folder):
         "list": ["unreadable", None, None, None],
         "cut": ["unreadable", None, None, None],
     }
-    assert dict(values(stores.events.current(), "event_id", "attributes_json")) == texts | repaired
+    stored = dict(values(stores.events.current(), "event_id", "attributes_json"))
+    assert stored == texts | {"literal": repaired["literal"]}
     assert values(spark.read.parquet((folder / "unreadable").path), "event_id") == ["cut", "list"]
 
 

@@ -162,7 +162,7 @@ def test_win_chances_solve_the_linear_system(spark, block_size):
 
 def test_a_long_corridor_of_states_takes_few_passes(spark, monkeypatch):
     passes = []
-    monkeypatch.setattr(absorption, "staged", lambda rows: passes.append(1) or staged(rows))
+    monkeypatch.setattr(absorption, "staged", lambda *arguments: passes.append(1) or staged(*arguments))
     names = [f"s{n:02d}" for n in range(40)]
     states = [(name, 1, 0.0, 0.1) for name in names[:-1]] + [(names[-1], 1, 1.0, 0.0)]
     found = win_chances(

@@ -40,11 +40,17 @@ def test_fetching_one_entity_filters_at_the_scan_without_a_shuffle(plan_of):
     assert "Exchange" not in plan
 
 
-@pytest.mark.parametrize("name", ["decode_events", "reconciliation_diffs", "message_envelopes"])
+@pytest.mark.parametrize("name", ["reconciliation_diffs", "message_envelopes"])
 def test_json_is_parsed_once(plan_of, name):
     assert plan_of(name).count("parseJson") == 1
 
 
+def test_a_message_is_parsed_a_second_time_only_if_it_holds_a_fragile_number(plan_of):
+    plan = plan_of("decode_events")
+    guarded = re.findall(r"WHEN RLIKE\(message_value#\d+, \S+\[eE]\)\) THEN (?:(?! END).)*parseJson", plan)
+    assert (plan.count("parseJson"), len(guarded)) == (2, 1)
+
+
 def test_hot_keys_are_split_in_windows_and_joins(plan_of, tiny_slices):
     assert re.search(r"hashpartitioning\(entity_id#\d+, _slice#", plan_of("point_in_time_features"))
     assert "_salt" in plan_of("entity_freshness")

@@ -12,6 +12,7 @@ from featureloom.session import configured
 from featureloom.sources.datasets import TABLES
 from featureloom.sources.files import Location
 from featureloom.sources.replay import MAX_BATCH_ROWS, append_in_order, file_stream, replay
+from featureloom.sources.table import Table
 from featureloom.sources.topics import FolderTopic
 from featureloom.streaming import aggregates, consumer, requests
 from featureloom.streaming.feature_service import INBOX, INBOX_ORDER, FeatureService, inbox_rows
@@ -224,6 +225,18 @@ def test_either_side_of_a_label_may_arrive_first(folder, run):
     assert values(labels, "request_id", "purchases", "purchase_value") == [(1, 2, 3.0), (2, 1, 5.0)]
 
 
+def test_a_late_purchase_does_not_reopen_the_dates_in_between(folder, run):
+    asked, events = Feed(folder, "lookup_requests"), Feed(folder, "raw_events")
+    asked.deliver(*({"request_id": days, "entity_id": "ann", "request_ts": at(days=-days)} for days in (0, 10, 20)))
+    requests.label_requests(asked.stream, events.stream, folder / "labels", run)
+    Table(folder / "labels/state", requests._SEEN).compact()
+    (between,) = Path(folder.path).glob("labels/state/*/event_date=2026-04-14/*.parquet")
+    between.write_text("made up for the test: reading this would fail")
+    events.deliver(*(event("purchase", at(days=-days, hours=1)) for days in (0, 20)))
+    labels = requests.label_requests(asked.stream, events.stream, folder / "labels", run)
+    assert values(labels, "request_id", "purchases") == [(0, 1), (10, 0), (20, 1)]
+
+
 def test_the_monitor_recognises_a_copy_from_an_earlier_run(folder, run):
     feed, record = Feed(folder, "event_messages"), message(payload(page=""))
     for _ in range(2):
