@@ -190,9 +190,8 @@ def _with_excerpts(chains: DataFrame, docs: DataFrame, work: Location) -> DataFr
     excerpt = "concat_ws(' ', slice(words, start + 1, end - start)) AS excerpt"
     excerpts = split.select("words", F.inline("requests")).selectExpr("chain_id", "is_source", excerpt)
     sides = excerpts.groupBy("chain_id").agg(
-        F.expr("max(excerpt) FILTER (WHERE NOT is_source) AS text"), F.expr(
-            "max(excerpt) FILTER (WHERE is_source) AS source_text"
-        )
+        F.expr("max(excerpt) FILTER (WHERE NOT is_source) AS text"),
+        F.expr("max(excerpt) FILTER (WHERE is_source) AS source_text"),
     )
     return chains.join(sides, "chain_id")
 

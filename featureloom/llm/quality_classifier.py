@@ -141,9 +141,8 @@ class QualityClassifier:
                 return pa.array(np.clip((lifted @ weights - leverage * label.to_numpy()) / (1 - leverage), -1, 2))
 
             scored = examples.withColumn("raw", left_out("features", "label"))
-            steps = scored.groupBy(
-                F.floor(F.col("raw") * _CALIBRATION_STEPS)
-            ).agg(F.avg("raw"), F.avg("label"), F.count("*"))
+            by_step = scored.groupBy(F.floor(F.col("raw") * _CALIBRATION_STEPS))
+            steps = by_step.agg(F.avg("raw"), F.avg("label"), F.count("*"))
             return cls(lift, weights, isotonic_fit([step[1:] for step in steps.collect()] or [(0.0, 0.5, 1.0)]))
 
     def score(self, features: DataFrame) -> DataFrame:

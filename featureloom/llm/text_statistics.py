@@ -29,7 +29,7 @@ _PATTERN_COUNTS = {
     "n_symbols": r"[#*$%&|<>]",
     "n_capitals": r"\p{Lu}",
     "n_non_letters": r"[^\p{L}\s\p{M}]",
-    "n_letterless_words": r"[^\p{L}\s](?<!\S\S)[^\p{L}\s]*+(?!\S)",
+    "n_letterless_words": r"(?<!\S)[^\p{L}\s]++(?!\S)",
     "n_outbursts": r"[!?]{2,}",
     "n_ended_lines": r"""[.!?…。！？]["'”’»)]?[^\S\n]*+(?![^\n])""",
 }
