@@ -20,6 +20,7 @@ from featureloom.llm.quality_rules import judge_quality
 from featureloom.llm.queries import SOURCE_WEIGHTS, read_table
 from featureloom.llm.simhash import near_duplicates
 from featureloom.llm.staging import stage
+from featureloom.sources.scratch import working_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,6 +68,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read again for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    *filters, (_, finish) = STAGES
+    with working_folder(spark, "pipeline") as work:
+        for _, apply in filters:
+            docs = stage(apply(spark, docs, sf_dir), work)
+        return stage(finish(spark, docs, sf_dir))
