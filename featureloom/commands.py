@@ -207,7 +207,8 @@ def watch_gaps(
 ) -> DataFrame:
     """Raise alerts for gaps between the topic and the stores that outlast the limits."""
     run = _run_beside(output, checkpoint, every)
-    return gap_alerts.watch_gaps(topic.stream(), stores, output, run, settings).groupBy("gap", "severity").count()
+    gaps = gap_alerts.watch_gaps(topic.stream(), stores, output, run, settings)
+    return gaps.where("alert").groupBy("gap", "severity").count()
 
 
 def roll_features(feed: Location, output: Location, checkpoint: Location | None, every: str | None) -> dict:

@@ -43,7 +43,7 @@ def stream_materialize(spark: SparkSession, data_dir: str, settings: Settings =
 def stream_reconciliation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, stall_at: datetime = datetime.max
 ) -> DataFrame:
-    """Watch the stores while the topic updates them; return the gaps that outlasted the limits.
+    """Watch the stores while the topic updates them; return the gaps found, and which raised an alert.
 
     To rehearse an outage, the updater ignores the records from the broker time ``stall_at`` on.
     """

@@ -58,7 +58,7 @@ class _Watcher:
     def check(self, decoded: DataFrame, batch: BatchId) -> None:
         """Let the updater take a micro-batch, then open, age and close gaps."""
         first, now = map(instant, decoded.agg(F.min("broker_ts"), F.max("broker_ts")).collect()[0])
-        recorded = self.gaps.current().where("NOT resolved").select(*_GAP.names, F.lit(True).alias("is_recorded"))
+        recorded = self.gaps.current().where("NOT resolved").select(*_GAP.names)
         if not self.gaps.exists():
             # This keeps reading the stores as they are now, before any update.
             recorded = stack(recorded, self._disagreements(self._pairs(self._stores.history.stored()), first))
@@ -68,7 +68,7 @@ class _Watcher:
         versions = {"history": self._stores.history.version(), "online": self._stores.online.version()}
         arrivals = stack(self._unserved.stored(), messages.valid(decoded).select(*_ARRIVAL.names))
         with working_folder(self.gaps.location.spark, "gaps") as work:
-            recorded = staged(recorded, work)
+            recorded = staged(recorded.withColumn("is_recorded", F.lit(True)), work)
             watched = staged(stack(arrivals, recorded, self._written(batch)).select("entity_id").distinct(), work)
             pairs = staged(self._pairs(self._latest.stored(), watched), work)
             judged = staged(_with_service(arrivals, pairs), work)
@@ -134,11 +134,11 @@ def watch_gaps(
     settings: Settings = DEFAULTS,
     updater: Handler | None = None,
 ) -> DataFrame:
-    """Check ``stores`` at the start and after each micro-batch; return the gaps that outlasted a limit.
+    """Check ``stores`` at the start and after each micro-batch; return the gaps that were found.
 
-    The stores are only read, so this can run beside whichever job updates them. Pass that job's
-    step as ``updater`` to run both in one stream instead.
+    Those that outlasted a limit are marked as an ``alert``. The stores are only read, so this can run
+    beside whichever job updates them. Pass that job's step as ``updater`` to run both in one stream instead.
     """
     watcher = _Watcher(stores, target, settings, updater)
     for_each_decoded_batch(records, run, watcher.check)
-    return watcher.gaps.current().where("severity != 'ok'").drop("due_at")
+    return watcher.gaps.current().withColumn("alert", F.col("severity") != "ok").drop("due_at")

@@ -42,7 +42,11 @@ def test_every_unsupported_event_is_upgraded_or_held_and_otherwise_unchanged(spa
 
 
 def test_only_entities_that_no_update_reaches_raise_an_alert(spark, awkward_data):
-    alerts = records(streams.stream_reconciliation(spark, awkward_data))
+    gaps = records(streams.stream_reconciliation(spark, awkward_data))
+    at_odds = [row for row in stated("store_pairs", awkward_data) if row["outcome"] != "match"]
+    assert sorted(map(itemgetter("entity_id", "gap"), gaps)) == sorted(map(itemgetter("entity_id", "outcome"), at_odds))
+    assert all(row["resolved"] and row["open_seconds"] < 60 for row in gaps if not row["alert"])
+    alerts = [row for row in gaps if row["alert"]]
     assert all(row["open_seconds"] >= 300 for row in alerts)
     assert [(row["entity_id"], row["gap"], row["resolved"]) for row in alerts] == [("gone", "missing", False)]
 

@@ -271,7 +271,7 @@ def test_only_gaps_that_outlast_the_limits_raise_alerts(spark, folder, stores, r
     def alerts_at(seconds, *active):
         now = at(seconds=seconds)
         feed.deliver(*(message(payload(entity_id=name, event_ts=now), broker_ts=now) for name in ["busy", *active]))
-        alerts = watch_gaps(feed.stream, stores, folder / "gaps", run)
+        alerts = watch_gaps(feed.stream, stores, folder / "gaps", run).where("alert")
         serve(entry("busy", as_of_ts=now))
         return values(alerts, "entity_id", "gap", "open_seconds", "severity", "resolved")
 
@@ -301,7 +301,7 @@ def test_a_stalled_updater_raises_the_same_alerts_in_any_batches(spark, folder,
     def stalling(decoded, batch):
         refresh(decoded.where("entity_id = 'timely'"), batch)
 
-    alerts = watch_gaps(feed.stream, stores, folder / "gaps", run, updater=stalling)
+    alerts = watch_gaps(feed.stream, stores, folder / "gaps", run, updater=stalling).where("alert")
     assert values(alerts, "entity_id", "gap", "open_seconds", "severity") == [
         ("error", "unserved_events", 1800.0, "error"),
         ("orphan", "corrupt", 9000.0, "error"),
