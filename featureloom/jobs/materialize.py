@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from featureloom import schemas
 from featureloom.functions.times import instant
 from featureloom.operators.rows import literal_rows, newest, stack
-from featureloom.operators.skew import lookup_join
 from featureloom.plans import audit, backfill, reconciliation, serving
 from featureloom.plans.features import entity_features
 from featureloom.settings import DEFAULTS, Settings
@@ -20,24 +19,27 @@ from featureloom.sources.stores import EVENT_DATES, EventStore, History, OnlineS
 from featureloom.sources.table import BatchId, Layout, Table
 
 
-def advanced_snapshots(previous: DataFrame, arrived: DataFrame, store: EventStore) -> DataFrame:
+def advanced_snapshots(previous: DataFrame, arrived: DataFrame, store: EventStore, work: Location) -> DataFrame:
     """The snapshots of ``store``, given the ``previous`` ones and the events that have ``arrived`` in it since.
 
     Only the dates that those events touch and the dates of the window are read. Older ones are searched
-    only if a correction has withdrawn some entity's last activity.
+    only if a correction has withdrawn some entity's last activity. ``work`` must outlast the result.
     """
     activity = ["entity_id", "event_ts"]
     ids = arrived.select("event_id")
     copies, winners = (rows.select("event_id", *activity).join(ids, "event_id", "semi") for rows in store.contest())
-    withdrawn = copies.join(winners, winners.columns, "anti").select(activity)
-    known = stack(previous.selectExpr("entity_id", "last_active_ts AS event_ts"), winners.select(activity))
-    last = known.groupBy("entity_id").agg(F.max("event_ts").alias("event_ts"))
-    doubtful = last.join(withdrawn, activity, "semi").select("entity_id")
-
-    events = store.current()
+    both = stack(copies.withColumn("stands", F.lit(False)), winners.withColumn("stands", F.lit(True)))
+    versions = both.groupBy("event_id", *activity).agg(F.bool_or("stands").alias("stands"))
+    before, standing = F.max("last_active_ts"), F.max(F.when(F.col("stands"), F.col("event_ts")))
+    withdrawn = F.max(F.when(~F.col("stands"), F.col("event_ts")))
+    is_doubtful = F.coalesce((withdrawn >= before) & (standing.isNull() | (standing < before)), F.lit(False))
+    by_entity = stack(versions, previous.select("entity_id", "last_active_ts")).groupBy("entity_id")
+    last = staged(by_entity.agg(F.greatest(before, standing).alias("event_ts"), is_doubtful.alias("is_doubtful")), work)
+
+    events, doubtful = store.current(), last.where("is_doubtful").select("entity_id")
     if not doubtful.isEmpty():
-        searched = lookup_join(events.select(activity), doubtful, ["entity_id"], "semi")
-        last = stack(last.join(doubtful, "entity_id", "anti"), searched)
+        searched = events.groupBy("entity_id").agg(F.max("event_ts").alias("event_ts"))
+        last = staged(stack(last.where("NOT is_doubtful"), searched.join(doubtful, "entity_id", "semi")), work)
     # Events without an entity move the anchor too, so it may lie beyond the last activity.
     since = instant(newest(last, "event_ts") or datetime.min).cast("date")
     anchor = newest(events.where(F.col(EVENT_DATES.column) >= since), "event_ts")

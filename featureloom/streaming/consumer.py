@@ -15,6 +15,7 @@ from featureloom.operators.rows import cached
 from featureloom.plans import messages
 from featureloom.plans.features import entity_features
 from featureloom.settings import DEFAULTS, Settings
+from featureloom.sources.scratch import working_folder
 from featureloom.sources.stores import Stores
 from featureloom.sources.table import BatchId
 from featureloom.streaming.runner import Handler, StreamRun
@@ -60,11 +61,12 @@ class Refresher:
         can_advance = self._snapshots is not None and events.version() == self._events_version
         if not route(decoded, self.stores, batch=batch).accepted and batch.number > 0:
             return
-        if can_advance:
-            snapshots = advanced_snapshots(self._snapshots, messages.valid(decoded), events)
-        else:
-            snapshots = entity_features(events.current())
-        self._snapshots = store_snapshots(snapshots, self.stores.history, self.stores.online, self.settings, batch)
+        with working_folder(decoded.sparkSession, "refresh") as work:
+            if can_advance:
+                snapshots = advanced_snapshots(self._snapshots, messages.valid(decoded), events, work)
+            else:
+                snapshots = entity_features(events.current())
+            self._snapshots = store_snapshots(snapshots, self.stores.history, self.stores.online, self.settings, batch)
         self._events_version = events.version()
 
 

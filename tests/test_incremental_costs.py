@@ -55,7 +55,7 @@ def test_a_lagging_or_missing_pointer_hides_no_commit(spark, stores):
         assert stores.history.last_write_seq() == 2
 
 
-def test_snapshots_advance_without_reading_old_dates_unless_a_correction_needs_them(spark, stores):
+def test_snapshots_advance_without_reading_old_dates_unless_a_correction_needs_them(spark, folder, stores):
     last_of_bob, newest = event("click", at(days=-3), entity_id="bob"), event("click", at(hours=30), entity_id=None)
     old = [event("click", at(days=-9), entity_id=name) for name in ("bob", "idle")]
     stores.events.seed(frame(spark, "raw_events", [*old, last_of_bob, event(), newest]))
@@ -63,14 +63,14 @@ def test_snapshots_advance_without_reading_old_dates_unless_a_correction_needs_t
 
     moved = frame(spark, "raw_events", [last_of_bob | {"entity_id": "cy"}, newest | {"event_ts": at(hours=13)}])
     stores.events.put(moved)
-    previous = staged(advanced_snapshots(previous, moved, stores.events))
+    previous = staged(advanced_snapshots(previous, moved, stores.events, folder))
     assert_same_rows(previous, entity_features(stores.events.current()))
 
     fresh = frame(spark, "raw_events", [event("purchase", at(hours=14), price=2.0)])
     stores.events.put(fresh)
     expected = records(entity_features(stores.events.current()))
     spoil(stores.events, lambda part: part != "event_date=2026-04-15")
-    assert_same_rows(advanced_snapshots(previous, fresh, stores.events), expected)
+    assert_same_rows(advanced_snapshots(previous, fresh, stores.events, folder), expected)
 
 
 def test_a_one_row_batch_reads_only_its_bucket_of_the_rolling_state(spark, folder):
