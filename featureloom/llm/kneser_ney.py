@@ -33,6 +33,7 @@ from featureloom.llm.ngram_counts import (
 )
 from featureloom.llm.staging import stage
 from featureloom.llm.word_arrays import CHUNK_BYTES, chunks, sequence_hashes, shifted
+from featureloom.operators.rows import stack
 from featureloom.sources.files import Location
 from featureloom.sources.scratch import working_folder
 
@@ -41,6 +42,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _DESCRIPTION = "model.json"
 _VOCABULARY = 0
+_WAVES = 2
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -133,8 +135,10 @@ class KneserNeyModel:
             blocks = deal_ngrams(docs, order, shards, _opener(spark, words_uri, shards, WORD_WIDTH))
             discounts = []
             for level in range(order, 0, -1):
-                counted = count_order(blocks, level, _width(level, order), shards, _table_uri(folder.uri, level))
-                blocks = stage(counted, work)
+                # Written blocks are shuffled in waves, so that they never all lie on disk twice.
+                step, width, uri = 1 if level == order else _WAVES, _width(level, order), _table_uri(folder.uri, level)
+                waves = [range(first, shards, step) for first in range(min(step, shards))]
+                blocks = stack(*(stage(count_order(blocks, level, width, wave, uri), work) for wave in waves))
                 total, entries, *counts_of_counts = tally(blocks)
                 discounts.insert(0, estimate_discounts(counts_of_counts))
         once, twice = counts_of_counts[:2]

@@ -79,16 +79,17 @@ def _tallied(counts: np.ndarray) -> pa.RecordBatch:
 
 
 def _for_each_shard(
-    blocks: DataFrame, shards: int, rows: int, finish: Callable[[int, np.ndarray], Iterator[pa.RecordBatch]]
+    blocks: DataFrame, shards: range, rows: int, finish: Callable[[int, np.ndarray], Iterator[pa.RecordBatch]]
 ) -> DataFrame:
-    """Call ``finish`` with the number and the records of every shard, even of one that has none."""
+    """Call ``finish`` with the number and the records of each of the ``shards``, even of one that has none."""
 
     def gather(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (_unpacked(block, rows) for batch in batches for block in batch["block"].drop_null().to_pylist())
         yield from finish(key[0].as_py(), np.concatenate([np.empty((rows, 0), np.int64), *parts], axis=1))
 
-    every_shard = blocks.sparkSession.range(shards, numPartitions=1).toDF("shard")
-    dealt = blocks.where("block IS NOT NULL").drop("tally").unionByName(every_shard, allowMissingColumns=True)
+    every_shard = blocks.sparkSession.range(shards.start, shards.stop, shards.step, 1).toDF("shard")
+    wanted = blocks.where(F.col("shard") % shards.step == shards.start)
+    dealt = wanted.drop("tally").unionByName(every_shard, allowMissingColumns=True)
     return dealt.groupBy("shard").applyInArrow(gather, _BLOCKS)
 
 
@@ -113,7 +114,7 @@ def count_words(docs: DataFrame, shards: int, folder_uri: str) -> DataFrame:
         Shard.build(hashes, np.stack([ids, counts]), whole_keys=True).write(folder_uri, shard)
         yield _tallied(counts)
 
-    return _for_each_shard(docs.select("text").mapInArrow(deal, _BLOCKS), shards, 2, finish)
+    return _for_each_shard(docs.select("text").mapInArrow(deal, _BLOCKS), range(shards), 2, finish)
 
 
 def encode(texts: pa.Array, vocabulary: MappedTable, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,8 +141,12 @@ def deal_ngrams(docs: DataFrame, order: int, shards: int, vocabulary: Callable[[
     return docs.select("text").mapInArrow(deal, _BLOCKS)
 
 
-def count_order(blocks: DataFrame, order: int, width: int, shards: int, folder_uri: str) -> DataFrame:
-    """A job that stores the n-grams of one ``order`` in ``folder_uri``, and yields the blocks of the next lower."""
+def count_order(blocks: DataFrame, order: int, width: int, wave: range, folder_uri: str) -> DataFrame:
+    """A job that stores n-grams of one ``order`` in ``folder_uri``, and yields blocks of the next lower.
+
+    It handles the shards in ``wave``, a range whose stop is the number of all shards.
+    """
+    shards = wave.stop
 
     def finish(shard: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
         hashes, records = _summed(records, order)
@@ -157,4 +162,4 @@ def count_order(blocks: DataFrame, order: int, width: int, shards: int, folder_u
             as_context = [*ids[:-1], none, counts, counts == 1, counts == 2, counts > 2]
             yield _dealt(np.stack(as_context).compress(~is_padded, axis=1), order - 1, shards)
 
-    return _for_each_shard(blocks, shards, order + width, finish)
+    return _for_each_shard(blocks, wave, order + width, finish)
