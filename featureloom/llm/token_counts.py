@@ -1,71 +1,28 @@
-"""Exact token counts for a byte-level BPE tokenizer, without encoding the corpus.
+"""Exact token counts without encoding the corpus.
 
-BPE never merges across pre-tokens, so a text's count is the sum over its pre-tokens. Spark splits the
+No piece reaches across pre-tokens, so a text's count is the sum over its pre-tokens. Spark splits the
 texts, the tokenizer sees each distinct pre-token once, and the pieces are joined to each document's
 pre-token frequencies. No sequence of ids is ever built.
 """
 
 from __future__ import annotations
 
-import json
-import re
-from collections.abc import Iterator, Sequence
-from pathlib import Path
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from featureloom.functions.evaluation import once
 from featureloom.llm.corpus import texts
+from featureloom.llm.pre_tokens import PreTokenizer, read_tokenizer
 from featureloom.llm.staging import stage
-from featureloom.llm.text import words
 from featureloom.operators.skew import HotKeys, lookup_join
 from featureloom.sources.scratch import working_folder
 
-# The characters with Unicode's White_Space property.
-_SPACE = r"\x09-\x0D\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-# The split pattern of byte-level BPE: letters, contractions, numbers, other signs and white space.
-_PRE_TOKEN = (
-    rf" ?\p{{L}}++|'(?:s|t|re|ve|m|ll|d)| ?\p{{N}}++| ?[^\p{{L}}\p{{N}}{_SPACE}]++"
-    rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
-)
-# Cuts only before white space that follows a visible character, which ends a pre-token under any
-# version of Unicode. It serves texts with code points that the JVM does not know but the tokenizer may.
-_PRE_TOKEN_RUN = rf"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++"
-_UNASSIGNED = r"\p{Cn}"
-
-_MAX_TOKENIZER_BYTES = 64 << 20
 _ROW_BYTES = 48
 
 
-def _read_tokenizer(path: str) -> tuple[str, list[str]]:
-    """The tokenizer's definition without truncation or padding, and its added tokens."""
-    if Path(path).stat().st_size > _MAX_TOKENIZER_BYTES:
-        raise ValueError(f"{path} is too large to send to every executor")
-    definition = json.loads(Path(path).read_bytes())
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    rewrites_text = definition["normalizer"] or splitter.get("add_prefix_space")
-    has_greedy_tokens = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    if not is_byte_level or rewrites_text or has_greedy_tokens:
-        raise ValueError(f"{path} is not a plain byte-level tokenizer, so its pre-tokens are unknown")
-    return json.dumps(definition | {"truncation": None, "padding": None}), [token["content"] for token in added]
-
-
-def _pre_tokens(text: Column, added: Sequence[str]) -> Column:
-    """The pre-tokens of a text in no particular order. One added token stands for all, as each is one piece."""
-
-    def split(segment: Column) -> Column:
-        return F.when(segment.rlike(_UNASSIGNED), words(segment, _PRE_TOKEN_RUN)).otherwise(words(segment, _PRE_TOKEN))
-
-    if not added:
-        return split(text)
-    segments = F.split(text, "|".join(map(re.escape, sorted(added, key=len, reverse=True))))
-    return F.concat(F.flatten(F.transform(segments, split)), F.array_repeat(F.lit(added[0]), F.size(segments) - 1))
-
-
 def _frequencies(docs: DataFrame, pre_tokens: Column) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``pre_token`` and ``frequency``, counted within each row by sorting.
 
@@ -83,15 +40,15 @@ def _frequencies(docs: DataFrame, pre_tokens: Column) -> DataFrame:
     return runs.selectExpr("doc_id", "n_bytes", "get(ordered, at) AS pre_token", frequency)
 
 
-def _with_pieces(vocabulary: DataFrame, definition: str) -> DataFrame:
-    shared = vocabulary.sparkSession.sparkContext.broadcast(definition)
+def _with_pieces(vocabulary: DataFrame, tokenizer: PreTokenizer) -> DataFrame:
+    definition = vocabulary.sparkSession.sparkContext.broadcast(tokenizer.definition)
+    load_counter = tokenizer.load_counter
 
     @F.arrow_udf("long")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(shared.value)
+        count = load_counter(definition.value)
         for batch in batches:
-            encodings = (tokenizer.encode(text, add_special_tokens=False) for text in batch.to_pylist())
-            yield pa.array(map(len, encodings), pa.int64())
+            yield pa.array(map(count, batch.to_pylist()), pa.int64())
 
     return vocabulary.withColumn("pieces", pieces("pre_token"))
 
@@ -110,19 +67,18 @@ def _is_frequent(vocabulary: DataFrame, max_bytes: int) -> Column:
 def count_tokens(docs: DataFrame, tokenizer_path: str, *, broadcast_bytes: int = 32 << 20) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of each document.
 
-    ``tokenizer_path`` is a local JSON file of the ``tokenizers`` library with a byte-level pre-tokenizer.
-    Counts equal the library's without added special tokens, truncation or padding; a special string inside
-    a text is one token. The most frequent pre-tokens, which would be hot keys, are broadcast up to
-    ``broadcast_bytes``. The others are joined by a shuffle.
+    ``tokenizer_path`` is a local file that :func:`read_tokenizer` accepts. Counts equal those of its library
+    without added special tokens, truncation or padding. The most frequent pre-tokens, which would be hot
+    keys, are broadcast up to ``broadcast_bytes``. The others are joined by a shuffle.
 
     An empty or null text has 0 bytes and 0 tokens. Null and repeated ids, other columns and empty tables
     follow the rules of :mod:`featureloom.llm`.
     """
-    definition, added = _read_tokenizer(tokenizer_path)
-    docs, pre_tokens = texts(docs), _pre_tokens(F.col("text"), added)
+    tokenizer = read_tokenizer(tokenizer_path)
+    docs, pre_tokens = texts(docs), tokenizer.split(F.col("text"))
     with working_folder(docs.sparkSession, "token-counts") as work:
         counted = docs.select(F.explode(pre_tokens).alias("pre_token")).groupBy("pre_token").count()
-        vocabulary = stage(_with_pieces(counted, definition), work)
+        vocabulary = stage(_with_pieces(counted, tokenizer), work)
         is_frequent = _is_frequent(vocabulary, broadcast_bytes)
         frequent, rare = vocabulary.where(is_frequent).drop("count"), vocabulary.where(~is_frequent)
 

@@ -1,18 +1,25 @@
+import base64
+import json
 import os
 import random
 import sys
 from pathlib import Path
 
 import pytest
+import tiktoken
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from featureloom.llm import queries
+from featureloom.llm.pre_tokens import BYTE_LEVEL_PATTERN
 from featureloom.llm.token_counts import count_tokens
 from tests.builders import read_table
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, invent, untidy
 
 PIECES = [*"  \n\t'sdl0é.<|\x85\xa0\x1c", "'re", "'LL", "word", "<|endoftext|>", "\N{IDEOGRAPHIC SPACE}", "\U00011f04"]
+PIECES += ["<s>", "\r", "\x0b", "Σ", "\N{LOWER ONE EIGHTH BLOCK}", "\N{COMBINING ACUTE ACCENT}"]
+FILES = [queries.TOKENIZER_FILE, "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json", "piece_bpe_32k.model"]
 
 
 @pytest.fixture(scope="module")
@@ -20,14 +27,26 @@ def tokenizer_path():
     return str(Path(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
 
 
+def encoder(path):
+    if path.endswith(".model"):
+        return SentencePieceProcessor(model_file=path).encode
+    if path.endswith(".tiktoken"):
+        lines = map(bytes.split, Path(path).read_bytes().splitlines())
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in lines}
+        return tiktoken.Encoding("test", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode
+    tokenizer = Tokenizer.from_file(path)
+    return lambda text: tokenizer.encode(text, add_special_tokens=False)
+
+
 def by_encoding(texts, tokenizer_path):
-    tokenizer = Tokenizer.from_file(tokenizer_path)
+    encode = encoder(tokenizer_path)
     for doc_id, text in texts:
-        count = len(tokenizer.encode(text or "", add_special_tokens=False))
-        yield {"doc_id": doc_id, "n_bytes": len((text or "").encode()), "n_tokens": count}
+        yield {"doc_id": doc_id, "n_bytes": len((text or "").encode()), "n_tokens": len(encode(text or ""))}
 
 
-def test_odd_rows_count_as_the_library_encodes_them(spark, tokenizer_path):
+@pytest.mark.parametrize("file", FILES)
+def test_odd_rows_count_as_the_library_encodes_them(spark, file):
+    tokenizer_path = str(Path(os.environ["TOKENIZER_DIR"], file))
     draw = random.Random(1)
     characters = [chr(code) for code in range(0, sys.maxunicode // 8, 23) if not 0xD800 <= code <= 0xDFFF]
     texts = [" ".join(invent(draw, 20_000)), "x" * 20_000, *ODD_TEXTS, *ODD_TEXTS]
@@ -41,9 +60,14 @@ def test_an_empty_table_has_no_counts(spark, tokenizer_path):
     assert count_tokens(documents(spark, []), tokenizer_path).isEmpty()
 
 
-def test_a_tokenizer_that_splits_differently_is_refused(spark, tokenizer_path):
+def test_a_tokenizer_that_splits_differently_is_refused(spark, tokenizer_path, tmp_path):
+    definition = json.loads(Path(tokenizer_path).read_bytes())
+    definition["pre_tokenizer"]["use_regex"] = False
+    (tmp_path / "uncut.json").write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="byte-level"):
-        count_tokens(documents(spark, []), str(Path(tokenizer_path).with_name("word_bpe_49k.json")))
+        count_tokens(documents(spark, []), str(tmp_path / "uncut.json"))
+    with pytest.raises(ValueError, match="does not end in"):
+        count_tokens(documents(spark, []), str(tmp_path / "vocabulary.txt"))
 
 
 def test_the_whole_table_counts_as_the_library_encodes_it(spark, small_data, tokenizer_path):
