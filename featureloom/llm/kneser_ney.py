@@ -8,13 +8,13 @@ that workers memory-map, so scoring needs no shuffle and a machine holds each pa
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,9 +59,9 @@ def _width(level: int, order: int) -> int:
     return WORD_WIDTH if level == _VOCABULARY else 1 if level == order else 1 + CONTEXT_WIDTH
 
 
-def _table_uri(model_uri: str, level: int) -> str:
+def _table_uri(model_uri: str, model_id: str, level: int) -> str:
     """The folder of one table. Its name is unique, because Spark hands out folders by their last name."""
-    return f"{model_uri}/order-{level}-{xxhash.xxh64_hexdigest(model_uri.encode())}"
+    return f"{model_uri}/order-{level}-{model_id}"
 
 
 def _opener(spark: SparkSession, uri: str, shards: int, width: int) -> Callable[[], MappedTable]:
@@ -101,6 +101,7 @@ class KneserNeyModel:
 
     Attributes:
         uri: Its folder.
+        model_id: What tells its tables from those of other models, wherever the folder is moved.
         order: The length of its longest n-grams.
         shards: The number of hash arrays per table.
         tokens: The number of training tokens.
@@ -110,6 +111,7 @@ class KneserNeyModel:
     """
 
     uri: str
+    model_id: str
     order: int
     shards: int
     tokens: int
@@ -129,27 +131,31 @@ class KneserNeyModel:
         size = docs.agg(F.sum(F.octet_length("text") + 1)).collect()[0][0] or 0
         # With an odd number of shards, a hash's shard says nothing about the bits that are stored.
         shards = size // shard_bytes | 1
+        model_id = uuid.uuid4().hex
         with working_folder(spark, "ngrams") as work:
-            words_uri = _table_uri(folder.uri, _VOCABULARY)
+            words_uri = _table_uri(folder.uri, model_id, _VOCABULARY)
             tokens, words, *_ = tally(stage(count_words(docs, shards, words_uri), work))
             blocks = deal_ngrams(docs, order, shards, _opener(spark, words_uri, shards, WORD_WIDTH))
             discounts = []
             for level in range(order, 0, -1):
+                width, uri = _width(level, order), _table_uri(folder.uri, model_id, level)
                 # Written blocks are shuffled in waves, so that they never all lie on disk twice.
-                step, width, uri = 1 if level == order else _WAVES, _width(level, order), _table_uri(folder.uri, level)
+                step = 1 if level == order else _WAVES
                 waves = [range(first, shards, step) for first in range(min(step, shards))]
                 blocks = stack(*(stage(count_order(blocks, level, width, wave, uri), work) for wave in waves))
                 total, entries, *counts_of_counts = tally(blocks)
                 discounts.insert(0, estimate_discounts(counts_of_counts))
         once, twice = counts_of_counts[:2]
-        model = cls(folder.uri, order, shards, tokens, words, discounts, (total, once, twice, entries - once - twice))
+        empty_context = (total, once, twice, entries - once - twice)
+        model = cls(folder.uri, model_id, order, shards, tokens, words, discounts, empty_context)
         (folder / _DESCRIPTION).publish_text(json.dumps(asdict(model)))
         return model
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> KneserNeyModel:
-        """The model that was trained into ``path``."""
-        return cls(**json.loads((Location(spark, path) / _DESCRIPTION).read_text()))
+        """The model that was trained into ``path``, or moved or copied there."""
+        folder = Location(spark, path)
+        return cls(**json.loads((folder / _DESCRIPTION).read_text()) | {"uri": folder.uri})
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per document, with these columns beside ``doc_id``.
@@ -162,8 +168,9 @@ class KneserNeyModel:
         so a model trained on no documents gives every text the score 0. Null and repeated ids, other
         columns and empty tables follow the rules of :mod:`featureloom.llm`, in training too.
         """
+        spark = docs.sparkSession
         openers = [
-            _opener(docs.sparkSession, _table_uri(self.uri, level), self.shards, _width(level, self.order))
+            _opener(spark, _table_uri(self.uri, self.model_id, level), self.shards, _width(level, self.order))
             for level in range(self.order + 1)
         ]
         tokens, words, discounts, empty_context = self.tokens, self.words, self.discounts, self.empty_context

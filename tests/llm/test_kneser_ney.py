@@ -83,6 +83,18 @@ def test_odd_rows_score_as_in_the_textbook(spark, folder, order):
         KneserNeyModel.train(documents(spark, []), folder.path)
 
 
+def test_a_moved_model_scores_alike_from_a_mount_and_from_a_store_that_only_spark_reads(spark, tmp_path):
+    texts = [" ".join(invent(random.Random(seed), 40)) for seed in range(5)]
+    docs, textbook = documents(spark, texts), TextbookModel(texts, 2)
+    KneserNeyModel.train(docs, str(tmp_path / "trained"), order=2)
+    (tmp_path / "trained").rename(tmp_path / "released")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./store", tmp_path.as_uri())
+    for path in (str(tmp_path / "released"), "viewfs://models/store/released"):
+        found = by_key(KneserNeyModel.load(spark, path).score(docs), "doc_id")
+        for doc_id, text in enumerate(texts):
+            assert_has(found[doc_id], **textbook.describe(text))
+
+
 def test_empty_tables(spark, folder):
     model = KneserNeyModel.train(documents(spark, []), folder.path, order=2)
     assert_has(only(model.score(documents(spark, ["some text"]))), n_tokens=3, n_known=0, score=0, perplexity=1)
