@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.evaluation import named
@@ -17,6 +17,7 @@ from featureloom.llm.corpus import packed, texts, unpacked
 from featureloom.llm.joins import lookup
 from featureloom.llm.staging import stage
 from featureloom.llm.text import words
+from featureloom.operators.timeline import over_preceding
 
 # A source is sampled in independent random strata of about this many documents, so none is a hot key.
 _STRATUM_DOCUMENTS = 256
@@ -30,10 +31,15 @@ def _source_key() -> Column:
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """``source`` and ``weight``: the sources in code point order, null last, take ``cycle`` in turn."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in cycle])[place % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    """``source`` and ``weight``: the sources in code point order, null last, take ``cycle`` in turn.
+
+    There may be any number of sources, such as one per host, so they are numbered in slices.
+    """
+    names = stage(docs.select(F.col("source").cast("string")).distinct().withColumn("corpus", F.lit(0)))
+    order = [F.isnull("source").cast("int"), F.coalesce("source", F.lit(""))]
+    ranked = over_preceding(names.withColumn("ahead", F.lit(1)), ["corpus"], order, {"ahead": F.sum})
+    place = (F.coalesce("ahead", F.lit(0)) % len(cycle)).cast("int")
+    return ranked.select("source", F.lit([float(weight) for weight in cycle])[place].alias("weight"))
 
 
 def _water_level(sources: DataFrame, budget: float) -> float:

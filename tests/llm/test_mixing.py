@@ -55,6 +55,14 @@ def test_odd_rows_and_a_hot_source_come_near_their_targets(spark):
     assert by_key(plan_mixture(docs, weights, seed=1), "doc_id") != found
 
 
+def test_many_sources_are_numbered_in_slices(spark, tiny_slices):
+    names = ["", "\N{GRINNING FACE}", "\N{REPLACEMENT CHARACTER}", *(f"host{number}" for number in range(300))]
+    sources = [*sorted(names), None]
+    weights = cycled_weights(documents(spark, ["text"] * 2 * len(sources), sources[::-1] * 2), (1, 2, 3))
+    assert "_cuts" in weights._jdf.queryExecution().analyzed().toString()
+    assert dict(values(weights, "source", "weight")) == {source: 1 + place % 3 for place, source in enumerate(sources)}
+
+
 def test_an_infeasible_budget_clamps_every_weighted_source(spark):
     docs = documents(spark, ["a b", "c d e", "f", "g"], ["x", "y", "unlisted", "nan"])
     weights = table_of(spark, "source string, weight double", [("x", 1.0), ("y", 5.0), ("y", None), ("nan", math.nan)])
