@@ -9,9 +9,12 @@ stays. Other columns pass through whatever their names, and an empty table stays
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureloom.llm.cli import add_job, run_command
 from featureloom.llm.corpus import one_per_id, without
 from featureloom.llm.decontamination import contamination
 from featureloom.llm.line_dedup import dedup_lines
@@ -73,3 +76,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, apply in filters:
             docs = stage(apply(spark, docs, sf_dir), work)
         return stage(finish(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    run_command(add_job(ArgumentParser(), run))
