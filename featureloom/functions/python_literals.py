@@ -1,4 +1,7 @@
-"""Conversion of Python dictionary literals to JSON, the one step that needs Python workers."""
+"""Reading the objects that Spark's JSON parser refuses, the one step of a repair that needs Python workers.
+
+Those are Python dictionary literals, and valid JSON that exceeds the parser's limits on depth or key length.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +10,20 @@ import json
 import math
 import sys
 import warnings
+from collections.abc import Iterator
+from typing import NoReturn
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 # Ship these helpers with the task, so that workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_OBJECT = pa.struct({"form": pa.string(), "repaired_json": pa.string(), "key_count": pa.int32(), "note": pa.string()})
+
 
 def _fits_json(value: object) -> bool:
     if isinstance(value, dict):
@@ -27,26 +35,61 @@ def _fits_json(value: object) -> bool:
     return value is None or isinstance(value, (str, int))
 
 
-def _convert(text: str | None) -> str | None:
-    if text is None:
-        return None
-    try:
-        value = ast.literal_eval(text.strip())
-        return json.dumps(value) if isinstance(value, dict) and _fits_json(value) else None
-    except (SyntaxError, ValueError, TypeError, MemoryError, RecursionError):
-        return None
+def _refuse(constant: str) -> NoReturn:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _parse_json(text: str) -> object:
+    """Numbers become the bytes of their text, so that none loses a digit."""
+    return json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
+
+
+def _parse_literal(text: str) -> object:
+    value = ast.literal_eval(text.strip())
+    return value if _fits_json(value) else None
+
+
+def _json_pieces(root: object) -> Iterator[bytes]:
+    """Key-sorted JSON of any depth, in which bytes stand for themselves."""
+    pending = [root]
+    while pending:
+        value = pending.pop()
+        if isinstance(value, dict):
+            inside = [part for key in sorted(value) for part in (b",", key, b":", value[key])]
+            pending += reversed([b"{", *inside[1:], b"}"])
+        elif isinstance(value, list):
+            inside = [part for item in value for part in (b",", item)]
+            pending += reversed([b"[", *inside[1:], b"]"])
+        elif isinstance(value, bytes):
+            yield value
+        else:
+            yield json.dumps(value, ensure_ascii=False).encode(errors="backslashreplace")
+
+
+def _read(text: str) -> dict | None:
+    for form, parse in {"json": _parse_json, "literal": _parse_literal}.items():
+        try:
+            value = parse(text)
+        except (SyntaxError, ValueError, TypeError, MemoryError, RecursionError):
+            continue
+        if isinstance(value, dict):
+            document = b"".join(_json_pieces(value))
+            note = value["note"].encode(errors="replace") if isinstance(value.get("note"), str) else None
+            return {"form": form, "repaired_json": document, "key_count": len(value), "note": note}
+    return None
 
 
-def _convert_batch(texts: pa.Array) -> pa.Array:
+def _read_batch(texts: pa.Array) -> pa.Array:
     encoded = texts.dictionary_encode()
     with warnings.catch_warnings(action="ignore", category=SyntaxWarning):
-        converted = [_convert(text) for text in encoded.dictionary.to_pylist()]
-    return pa.array(converted, pa.string()).take(encoded.indices)
+        objects = [_read(text) for text in encoded.dictionary.to_pylist()]
+    return pa.array(objects, _OBJECT).take(encoded.indices)
 
 
-def literal_to_json(text: Column) -> Column:
-    """JSON of equal content if ``text`` is a dictionary literal that JSON can express, else null.
+def read_object(text: Column) -> Column:
+    """A struct for a JSON object or a dictionary literal that JSON can express; null for any other ``text``.
 
-    The text is only parsed, never executed.
+    Its fields are the ``form``, json or literal, the key-sorted ``repaired_json`` of equal content, the
+    ``key_count``, and the member ``note`` if that is a string. The text is only parsed, never executed.
     """
-    return F.arrow_udf(_convert_batch, "string")(text)
+    return F.arrow_udf(_read_batch, from_arrow_type(_OBJECT))(text)

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featureloom.functions.evaluation import named
 from featureloom.functions.json_values import as_string, members, shielded, to_document, with_json_object
 from featureloom.functions.numbers import ratio
-from featureloom.functions.python_literals import literal_to_json
+from featureloom.functions.python_literals import read_object
 from featureloom.functions.times import DAY
 from featureloom.plans.features import anchor_of, attributable, in_window, standing
 
@@ -37,34 +38,26 @@ def dominant_attributes(events: DataFrame, names: Sequence[str] = ("device", "re
 
 
 def with_repairs(events: DataFrame) -> DataFrame:
-    """Add the ``form`` of each row's attributes and, if they are readable, ``repaired_json``.
+    """Add the ``form`` of each row's attributes and, if readable, ``repaired_json``, ``key_count`` and ``note``.
 
     An earlier consumer stored attributes as Python literals. The form is missing, json, literal or
-    unreadable. Only texts that are not JSON already go to the Python workers.
+    unreadable. Only texts that the JVM cannot parse go to the Python workers.
     """
-    text = F.col("attributes_json")
-    as_json = with_json_object(events, shielded(text), "_json")
-    converted = as_json.withColumn("_converted", literal_to_json(F.when(F.isnull("_json"), text)))
-    form = (
-        F.when(text.isNull() | (text == ""), "missing")
-        .when(F.isnotnull("_json"), "json")
-        .when(F.isnotnull("_literal"), "literal")
-        .otherwise("unreadable")
-    )
-    return with_json_object(converted, shielded(F.col("_converted")), "_literal").select(
-        *events.columns,
-        form.alias("form"),
-        to_document(F.coalesce("_json", "_literal")).alias("repaired_json"),
-    )
+    text, parsed = F.col("attributes_json"), F.col("_json")
+    note = F.try_variant_get(parsed, "$.note", "variant")
+    from_json = {
+        "form": F.lit("json"),
+        "repaired_json": to_document(parsed),
+        "key_count": F.size(parsed.cast("map<string,variant>")),
+        # A shielded number is a string too, but loses its quotes when it is written.
+        "note": F.when(to_document(note).startswith('"'), as_string(note)),
+    }
+    read = F.when(parsed.isNotNull(), named(from_json)).otherwise(read_object(F.when(parsed.isNull(), text)))
+    objects = with_json_object(events, shielded(text), "_json").withColumn("_object", read)
+    unread = F.when(text.isNull() | (text == ""), "missing").otherwise("unreadable")
+    return objects.select(*events.columns, "_object.*").withColumn("form", F.coalesce("form", unread))
 
 
 def repair_report(repairs: DataFrame) -> DataFrame:
     """:func:`with_repairs` per event, with the key count and the ``note`` as a check on the text."""
-    parsed = with_json_object(repairs, F.col("repaired_json"), "members", "map<string,variant>")
-    return parsed.select(
-        "event_id",
-        "form",
-        "repaired_json",
-        F.array_size(F.map_keys("members")).alias("key_count"),
-        as_string(F.col("members")["note"]).alias("note"),
-    )
+    return repairs.select("event_id", "form", "repaired_json", "key_count", "note")

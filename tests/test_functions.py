@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from featureloom import schemas
 from featureloom.functions import json_values, money, numbers, times
-from featureloom.functions.python_literals import literal_to_json
+from featureloom.functions.python_literals import read_object
 from featureloom.operators.rows import literal_rows
 from featureloom.schemas import NUMBER, TEXT, TIME
 
@@ -125,7 +125,7 @@ def test_python_literals_become_json_and_are_never_executed(spark, tmp_path):
     # The hostile text is made up for the test.
     hostile = f"{{'a': open({str(tmp_path / 'touched')!r}, 'w')}}"
     refused = [hostile, "{1: 'a'}", "{'a': (1,)}", "{'a': b'x'}", "{'a': 1e999}", "{'a'}", "['a']", "{'cut"]
-    converted = apply(spark, literal_to_json, TEXT, [repr(content), *refused, None])
+    converted = apply(spark, lambda text: read_object(text)["repaired_json"], TEXT, [repr(content), *refused, None])
     assert json.loads(converted.pop(repr(content))) == content
     assert set(converted.values()) == {None}
     assert not (tmp_path / "touched").exists()
