@@ -33,21 +33,31 @@ _LABELS = Layout(
 )
 
 
+class ServedValues(Table):
+    """What each entity is served, bucketed by entity. It is written once and then only read."""
+
+    def __init__(self, location: Location, served: DataFrame) -> None:
+        super().__init__(location, _SERVED)
+        self.overwrite(served)
+        self._rows = self.current()
+
+    def answer(self, requests: DataFrame, work: Location) -> DataFrame:
+        """Answer ``requests`` from their entities' buckets alone. ``work`` must outlast the result."""
+        entities = staged(serving.requested_entities(requests), work)
+        asked_for = self._rows.where(ENTITY_BUCKETS.holding(entities)).join(entities, "entity_id", "semi")
+        return serving.answer(requests, asked_for)
+
+
 def answer_requests(requests: DataFrame, served: DataFrame, target: Location, run: StreamRun) -> DataFrame:
     """Write each request with its answer to ``target`` exactly once, and return all answers.
 
-    ``served`` comes from ``serving.servable``. It is worked out once, bucketed by entity, and holds for the
-    whole run. A micro-batch reads only its entities' buckets and keeps only their rows.
+    ``served`` comes from ``serving.servable``. It is worked out once and holds for the whole run.
     """
-    answers, table = Table(target / "answers", _ANSWERS), Table(scratch_folder(target.spark, "served"), _SERVED)
-    table.overwrite(served)
-    fixed = table.current()
+    answers, values = Table(target / "answers", _ANSWERS), ServedValues(scratch_folder(target.spark, "served"), served)
 
     def answer(rows: DataFrame, batch: BatchId) -> None:
         with working_folder(target.spark, "lookups") as work:
-            entities = staged(serving.requested_entities(rows), work)
-            asked_for = fixed.where(ENTITY_BUCKETS.holding(entities)).join(entities, "entity_id", "semi")
-            answers.append(serving.answer(rows, asked_for), batch)
+            answers.append(values.answer(rows, work), batch)
 
     run.for_each_batch(requests, answer)
     return answers.stored()

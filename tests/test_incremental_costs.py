@@ -4,10 +4,12 @@ from pathlib import Path
 
 from featureloom.jobs.materialize import advanced_snapshots
 from featureloom.plans.features import entity_features
+from featureloom.plans.serving import servable
 from featureloom.session import configured
 from featureloom.sources.files import Location
 from featureloom.sources.scratch import staged
 from featureloom.sources.table import BatchId
+from featureloom.streaming.requests import ServedValues
 from featureloom.streaming.rolling_features import ENTITY_BUCKETS, RollingState
 from tests.builders import at, event, frame, snapshot
 from tests.comparison import assert_same_rows, records, values
@@ -82,3 +84,12 @@ def test_a_one_row_batch_reads_only_its_bucket_of_the_rolling_state(spark, folde
     spoil(state, lambda part: part == own)
     state.add(row, BatchId("stream", 1))
     assert values(state.features(state.of_entities(row, folder / "work")), "entity_id", "events_24h") == [("ann", 2)]
+
+
+def test_a_single_lookup_reads_only_its_bucket_of_the_served_values(spark, folder):
+    history = frame(spark, "feature_snapshots", [snapshot(name) for name in ["ann", *"bcdefgh"]])
+    served = ServedValues(folder / "served", servable(history, frame(spark, "online_features", [])))
+    request = frame(spark, "lookup_requests", [{"request_id": 1, "entity_id": "ann", "request_ts": at(hours=1)}])
+    own = f"entity_bucket={ENTITY_BUCKETS.add_to(request).first().entity_bucket}"
+    spoil(served, lambda part: part == own)
+    assert values(served.answer(request, folder / "work"), "entity_id", "source") == [("ann", "offline")]
