@@ -3,7 +3,11 @@
 This is block Jacobi iteration. The states are cut into blocks of bounded size, with the busiest together
 in one, since most moves and nearly all loops run among those. In each round a task solves a block
 exactly, given the chances that the other blocks had before. Beside the chance of a win, a round carries
-the chance that is still undecided, which bounds the error.
+the chance that is still undecided.
+
+What later rounds decide for a state is a mixture of what the last round decided for the others. The least
+and greatest share of wins in that round therefore bound the share of wins in all that is undecided
+(MacQueen, 1966). The two meet as fast as the chain forgets its start, long before everything is decided.
 """
 
 from __future__ import annotations
@@ -30,7 +34,9 @@ BLOCK_STATES = 512
 RELATIVE_ERROR = 1e-5
 
 _OUTCOMES = ("win", "loss", "undecided")
-_CHANCES = "state string, win double, loss double, undecided double"
+# Beside the outcomes, the parts of the first two that the last round decided.
+_CARRIED = (*_OUTCOMES, "new_win", "new_loss")
+_CHANCES = "state string, " + ", ".join(f"{name} double" for name in _CARRIED)
 
 
 def _solve_block(rows: pa.Table) -> pa.Table:
@@ -40,22 +46,22 @@ def _solve_block(rows: pa.Table) -> pa.Table:
     """
     links, states = rows.filter(rows["target"].is_valid()), rows.filter(rows["target"].is_null())
     names, size = states["state"].combine_chunks(), len(states)
-    moves = np.column_stack([np.zeros((size, size)), *(states[outcome].to_numpy() for outcome in _OUTCOMES)])
+    moves = np.column_stack([np.zeros((size, size)), *(states[name].to_numpy() for name in _CARRIED)])
     moves[tuple(pc.index_in(links[end], names).to_numpy() for end in ("state", "target"))] = links["share"].to_numpy()
     for state, onward in enumerate(moves):
         onward[state] = 0
-        onward /= onward.sum()
+        onward /= onward[: size + len(_OUTCOMES)].sum()
         entering = np.flatnonzero(moves[:, state])
         moves[entering] += np.outer(moves[entering, state], onward)
         moves[entering, state] = 0
-    return pa.table([names, *moves[:, size:].T.copy()], ["state", *_OUTCOMES])
+    return pa.table([names, *moves[:, size:].T.copy()], ["state", *_CARRIED])
 
 
 def _one_move(direct: DataFrame, links: DataFrame, chances: DataFrame, hot: HotKeys) -> DataFrame:
     """The ``direct`` outcomes plus those of following one of ``links`` to a state with ``chances``."""
     reached = lookup_join(links, chances.withColumnRenamed("state", "target"), ["target"], "inner", hot)
-    onward = reached.selectExpr("state", *(f"share * {outcome} AS {outcome}" for outcome in _OUTCOMES))
-    return stack(direct, onward).groupBy("state").agg(*(F.sum(outcome).alias(outcome) for outcome in _OUTCOMES))
+    onward = reached.selectExpr("state", *(f"share * {name} AS {name}" for name in _CARRIED))
+    return stack(direct, onward).groupBy("state").agg(*(F.sum(name).alias(name) for name in _CARRIED))
 
 
 def _bypass_corridors(
@@ -98,8 +104,9 @@ def win_chances(states: DataFrame, links: DataFrame, block_size: int = BLOCK_STA
     def block_of(column: str) -> Column:
         return F.when(F.col(column).isin(busiest), -1).otherwise(F.pmod(F.xxhash64(column), F.lit(blocks)))
 
-    direct = states.selectExpr("state", "win", "loss", "0D AS undecided")
-    chances = states.selectExpr("state", "0D AS win", "0D AS loss", "1D AS undecided")
+    direct = states.selectExpr("state", "win", "loss", "0D AS undecided", "win AS new_win", "loss AS new_loss")
+    nothing_new = {"new_win": F.lit(0.0), "new_loss": F.lit(0.0)}
+    chances = states.selectExpr("state", "0D AS win", "0D AS loss", "1D AS undecided").withColumns(nothing_new)
     with working_folder(states.sparkSession, "chances") as work:
         direct, links = _bypass_corridors(direct, links, busiest, hot, work)
         is_inner, winnable = block_of("state") == block_of("target"), None
@@ -107,12 +114,16 @@ def win_chances(states: DataFrame, links: DataFrame, block_size: int = BLOCK_STA
             moves = stack(links.where(is_inner), _one_move(direct, links.where(~is_inner), chances, hot))
             by_block = moves.withColumn("block", block_of("state")).groupBy("block")
             chances = staged(by_block.applyInArrow(_solve_block, _CHANCES), work)
-            previously_winnable = winnable
-            winnable, inexact, unknown = chances.selectExpr(
+            direct, previously_winnable = direct.withColumns(nothing_new), winnable
+            winnable, unknown, doubt, least, most = chances.selectExpr(
                 "count_if(win > 0)",
-                f"count_if(win > 0 AND undecided > {RELATIVE_ERROR} * win)",
                 "count_if(win = 0 AND undecided > 0)",
+                "nvl(max(try_divide(undecided, win)), 0)",
+                "nvl(min(try_divide(new_win, new_win + new_loss)), 0)",
+                "nvl(max(try_divide(new_win, new_win + new_loss)), 0)",
             ).collect()[0]
+            is_accurate = most == least or doubt * (most - least) / 2 <= RELATIVE_ERROR
             # Once a round lets no further state reach a win, no later round will.
-            if not inexact and (not unknown or winnable == previously_winnable):
-                return staged(chances.selectExpr("state", "least(win, 1D) AS chance"))
+            if is_accurate and (not unknown or winnable == previously_winnable):
+                chance = F.least(F.col("win") + F.col("undecided") * (least + most) / 2, F.lit(1.0))
+                return staged(chances.select("state", F.when(F.col("win") > 0, chance).otherwise(0.0).alias("chance")))

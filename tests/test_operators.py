@@ -160,6 +160,29 @@ def test_win_chances_solve_the_linear_system(spark, block_size):
     assert chances[hopeless] == [0.0, 0.0]
 
 
+def test_a_chain_that_rarely_ends_is_solved_in_few_rounds(spark, monkeypatch):
+    rounds = []
+
+    def counted(*arguments):
+        rounds.append(1)
+        assert len(rounds) < 25
+        return staged(*arguments)
+
+    monkeypatch.setattr(absorption, "staged", counted)
+    size = 60
+    counts = np.random.default_rng(10).integers(1, 9, (size, size + 2)) * [*[50] * size, 1, 5]
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    states = [(f"s{n:02d}", 1, *shares[n, size:]) for n in range(size)]
+    links = [(f"s{a:02d}", f"s{b:02d}", shares[a, b]) for a, b in np.ndindex(size, size)]
+    found = win_chances(
+        table_of(spark, "state string, weight long, win double, loss double", states),
+        staged(table_of(spark, "state string, target string, share double", links)),
+        block_size=8,
+    )
+    expected = np.linalg.solve(np.eye(size) - shares[:, :size], shares[:, size])
+    assert [chance for _, chance in sorted(found.collect())] == pytest.approx(expected, rel=1e-5)
+
+
 def test_a_long_corridor_of_states_takes_few_passes(spark, monkeypatch):
     passes = []
     monkeypatch.setattr(absorption, "staged", lambda *arguments: passes.append(1) or staged(*arguments))
