@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 Match = tuple[int, int, int]
 
-_EXTENSION_WORDS = 64
+EXTENSION_WORDS = 64
 
 
 class Passage(NamedTuple):
@@ -121,12 +121,12 @@ def _extension(one: Sequence[bytes], other: Sequence[bytes], edit_cost: float) -
     while True:
         x, y = matches[-1][0] + matches[-1][2], matches[-1][1] + matches[-1][2]
         score, best, settled, keep = 0.0, 0.0, len(matches), len(matches)
-        for i, j, _ in common_words(one[x : x + _EXTENSION_WORDS], other[y : y + _EXTENSION_WORDS]):
+        for i, j, _ in common_words(one[x : x + EXTENSION_WORDS], other[y : y + EXTENSION_WORDS]):
             matches.append((x + i, y + j, 1))
             score += 1 - edit_cost * _gap(matches[-2], matches[-1])
             if score > best:
                 best, keep = score, len(matches)
-            elif score < best - _EXTENSION_WORDS:
+            elif score < best - EXTENSION_WORDS:
                 break
         del matches[keep:]
         if keep == settled:

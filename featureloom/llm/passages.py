@@ -6,17 +6,22 @@
 3. Each chain is aligned on excerpts of both texts and extended outwards. Its best stretches are the passages.
 4. A seed's first occurrence may be a fragment that hides a longer copy between two later documents. The
    windows of passage length around each chain that it does not explain are therefore joined in turn.
+5. Fragments can hide an edited copy too. Each seed that still lies in no passage is tried against all its
+   earlier occurrences, until one of them gives a passage or none is left.
 
 Words are separated by ASCII white space and compared with A to Z in lower case.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +30,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from featureloom.functions.evaluation import named, once
-from featureloom.llm.chaining import Match, Passage, align, best_stretches, collinear_chains, merge_diagonals
+from featureloom.llm.chaining import (
+    EXTENSION_WORDS,
+    Match,
+    Passage,
+    align,
+    best_stretches,
+    collinear_chains,
+    merge_diagonals,
+)
 from featureloom.llm.corpus import packed, texts, unpacked
 from featureloom.llm.joins import lookup
 from featureloom.llm.staging import stage
@@ -36,6 +49,10 @@ from featureloom.sources.files import Location
 from featureloom.sources.scratch import working_folder
 
 _EXCERPTS_PER_BUNDLE = 256
+_TILE_SIDE = 4096
+_WORD_PAIR_SLOTS = 4096
+_BYTES_PER_WORD = 6
+_MIN_PASS_WORDS = 50_000_000
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 _LONG = pa.int64()
@@ -45,6 +62,7 @@ _PAIR = [("doc_id", _LONG), ("source_doc_id", _LONG)]
 _SEEDS = pa.schema([("doc_id", _LONG), *_SEED])
 _PASSAGES = pa.schema([*_PAIR, *_PASSAGE])
 _CHAINS = pa.schema([*_PAIR, *_PASSAGE[:4], ("runs", pa.list_(pa.list_(_LONG)))])
+_PARTNERS = pa.schema([*_PAIR, ("x", _LONG), ("y", _LONG), *_PASSAGE])
 _ALIGNED = pa.schema([*_PAIR, ("passages", pa.list_(pa.struct(_PASSAGE))), ("seeds", pa.list_(pa.struct(_SEED)))])
 
 
@@ -76,6 +94,11 @@ class PassageRule:
         """The matches that one edit cancels, so that a stretch pays off just if it is similar enough."""
         return self.min_similarity / (1 - self.min_similarity)
 
+    @property
+    def end_words(self) -> int:
+        """A passage starts and ends with at least this many equal words, or it would score more without them."""
+        return min(int(round(self.edit_cost, 9)) + 1, self.seed_words)
+
 
 def _window_hashes(batch: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each word of the texts: the hash of the window there, its text, its position, and the words left."""
@@ -174,24 +197,32 @@ def _chains(matches: DataFrame, rule: PassageRule) -> DataFrame:
     return matches.mapInArrow(chain, from_arrow_schema(_CHAINS)).withColumn("chain_id", F.monotonically_increasing_id())
 
 
+def _excerpts(requests: DataFrame, docs: DataFrame, work: Location) -> DataFrame:
+    """Add to written ``requests`` the ``text`` from ``start`` up to ``end``. A text is split once per bundle."""
+    request = F.struct(*(name for name in requests.columns if name != "doc_id"))
+    counts = stage(requests.groupBy("doc_id").count(), work)
+    popular = counts.where(F.col("count") > _EXCERPTS_PER_BUNDLE)
+    bundle = F.pmod(F.xxhash64(request), F.ceil(F.col("count") / _EXCERPTS_PER_BUNDLE))
+    bundles = lookup(requests, popular, ["doc_id"], "left").groupBy("doc_id", bundle.alias("bundle"))
+    bundles = bundles.agg(F.collect_list(request).alias("requests"))
+    wanted = lookup(docs, counts.select("doc_id"), ["doc_id"], "semi")
+    with_text = lookup_join(bundles, wanted, ["doc_id"], "inner", HotKeys.from_counts(popular, ["doc_id"], "count"))
+    split = with_text.select("doc_id", "requests", once(words(F.col("text"))).alias("words"))
+    excerpt = F.expr("concat_ws(' ', slice(words, start + 1, end - start))")
+    return split.select("doc_id", "words", F.inline("requests")).withColumn("text", excerpt).drop("words")
+
+
 def _with_excerpts(chains: DataFrame, docs: DataFrame, work: Location) -> DataFrame:
-    """Add ``text`` and ``source_text`` to written ``chains``. A text is split once per bundle of excerpts."""
+    """Add ``text`` and ``source_text`` to written ``chains``."""
     requests = chains.selectExpr(
         "chain_id",
         "stack(2, false, doc_id, start, end, true, source_doc_id, source_start, source_end)"
         " AS (is_source, doc_id, start, end)",
     )
-    popular = stage(requests.groupBy("doc_id").count().where(F.col("count") > _EXCERPTS_PER_BUNDLE), work)
-    bundle = F.pmod(F.xxhash64("chain_id"), F.ceil(F.col("count") / _EXCERPTS_PER_BUNDLE))
-    bundles = lookup(requests, popular, ["doc_id"], "left").groupBy("doc_id", bundle.alias("bundle"))
-    bundles = bundles.agg(F.collect_list(F.struct("chain_id", "is_source", "start", "end")).alias("requests"))
-    with_text = lookup_join(bundles, docs, ["doc_id"], "inner", HotKeys.from_counts(popular, ["doc_id"], "count"))
-    split = with_text.select("requests", once(words(F.col("text"))).alias("words"))
-    excerpt = "concat_ws(' ', slice(words, start + 1, end - start)) AS excerpt"
-    excerpts = split.select("words", F.inline("requests")).selectExpr("chain_id", "is_source", excerpt)
+    excerpts = _excerpts(requests, docs, work)
     sides = excerpts.groupBy("chain_id").agg(
-        F.expr("max(excerpt) FILTER (WHERE NOT is_source) AS text"),
-        F.expr("max(excerpt) FILTER (WHERE is_source) AS source_text"),
+        F.expr("max(text) FILTER (WHERE NOT is_source) AS text"),
+        F.expr("max(text) FILTER (WHERE is_source) AS source_text"),
     )
     return chains.join(sides, "chain_id")
 
@@ -253,6 +284,131 @@ def _exact_passages(matches: DataFrame, rule: PassageRule) -> DataFrame:
     return matches.mapInArrow(merge, from_arrow_schema(_PASSAGES))
 
 
+def _unexplained(seeds: DataFrame, passages: DataFrame, rule: PassageRule, work: Location) -> DataFrame:
+    """The occurrences of each seed that a later document holds outside its ``passages``, where it ``is_open``.
+
+    A seed that always follows the same open seed is left to that one. The occurrences are dealt into
+    blocks, and each is listed once per ``tile``, which is a pair of blocks.
+    """
+    spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    in_order = Window.partitionBy("doc_id").orderBy("position")
+    before = F.when(F.lag("position").over(in_order) == F.col("position") - 1, F.lag("seed").over(in_order))
+    covered = F.expr("coalesce(array_max(filter(spans, span -> span.start <= position).end), 0)")
+    outside = F.greatest(F.least(F.col("position") + rule.seed_words - covered, F.lit(2)), F.lit(0))
+    marked = seeds.withColumn("before", before).join(spans, "doc_id", "left")
+    marked = stage(marked.select("seed", "doc_id", "position", "before", outside.alias("outside")), work)
+    groups = marked.groupBy("seed").agg(
+        F.expr("min(doc_id) AS first_doc_id"),
+        F.expr("max(doc_id) FILTER (WHERE outside > 0) AS last_doc_id"),
+        F.expr("any(before IS NULL OR outside = 1) OR min(before) < max(before) AS leads"),
+        F.ceil(F.count("*") / _TILE_SIDE).alias("blocks"),
+    )
+    groups = stage(groups.where("leads AND first_doc_id < last_doc_id").select("seed", "last_doc_id", "blocks"), work)
+    members = lookup(marked, groups, ["seed"]).where("doc_id <= last_doc_id")
+    dealt = members.selectExpr(
+        "*", "pmod(xxhash64(doc_id, position), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS other"
+    )
+    tile = "least(block, other) * blocks + greatest(block, other) AS tile"
+    return dealt.selectExpr("seed", tile, "block", "other", "doc_id", "position", "outside > 0 AS is_open")
+
+
+def _sharing_ends(texts: pa.Array, members: list[dict], rule: PassageRule) -> Iterator[tuple[int, np.ndarray]]:
+    """Each open member of a tile, with the earlier ones that have both ends of some passage around its seed.
+
+    Sets of members are the bits of an integer, so those that share only a short line are never paired.
+    """
+    hashes, rows, positions, words_left = _window_hashes(texts, rule.end_words)
+    codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    shared = np.flatnonzero((np.bincount(codes)[codes] > 1) & (words_left >= rule.end_words))
+    codes, positions = codes[shared], positions[shared]
+    bounds = pairwise(np.searchsorted(rows[shared], np.arange(len(members) + 1)).tolist())
+    holders, blocks, firsts, seen = defaultdict(int), defaultdict(int), {}, set()
+    for number, (member, (low, high)) in enumerate(zip(members, bounds)):
+        own, x, bit = codes[low:high].tolist(), member["position"] - member["start"], 1 << number
+        earlier = blocks[member["other"]] & (firsts.setdefault(member["doc_id"], bit) - 1)
+        if member["is_open"] and earlier:
+            places, sets = positions[low:high].tolist(), [holders[code] for code in own]
+            onwards, found = [*accumulate(reversed(sets), or_, initial=0)][::-1], 0
+            for place, starting in zip(places[: bisect_right(places, x)], sets):
+                end = max(place + rule.min_words, x + rule.seed_words)
+                found |= starting & onwards[bisect_left(places, end - rule.end_words)]
+            if found := found & earlier:
+                bits = np.frombuffer(found.to_bytes(number // 8 + 1, "little"), np.uint8)
+                yield number, np.flatnonzero(np.unpackbits(bits, bitorder="little").view(bool))
+        if (stretch := (member["block"], x, member["text"])) not in seen:
+            seen.add(stretch)
+            blocks[member["block"]] |= bit
+            for code in own:
+                holders[code] |= bit
+
+
+def _candidates(texts: pa.Array, members: list[dict], rule: PassageRule) -> Iterator[tuple[int, np.ndarray]]:
+    """:func:`_sharing_ends`, without the members that lack too many pairs of adjacent words.
+
+    An edit spoils at most two such pairs, which bounds the score of any alignment from above.
+    """
+    hashes, rows, _, _ = _window_hashes(texts, 2)
+    slots, bounds = hashes % _WORD_PAIR_SLOTS, np.searchsorted(rows, np.arange(len(members) + 1))
+    present = np.zeros((len(members), _WORD_PAIR_SLOTS), bool)
+    present[rows, slots] = True
+    miss = max(1 - rule.edit_cost, (1 - rule.edit_cost) / 2)
+    for number, others in _sharing_ends(texts, members, rule):
+        own, x = slots[bounds[number] : bounds[number + 1] - 2], members[number]["position"] - members[number]["start"]
+        scores = np.zeros((len(others), len(own) + 1))
+        np.cumsum(np.where(present[others[:, None], own], 1, miss), axis=1, out=scores[:, 1:])
+        ends = np.arange(max(rule.min_words, x + rule.seed_words), len(own) + 2)
+        lowest = np.minimum.accumulate(scores[:, : x + 1], axis=1)[:, np.minimum(ends - rule.min_words, x)]
+        yield number, others[(scores[:, ends - 1] + 1 >= lowest).any(axis=1)]
+
+
+def _search_tile(tile: pa.Table, rule: PassageRule) -> Iterator[tuple]:
+    """For each open occurrence of a seed, the first earlier one from which a passage extends around it."""
+    tile = tile.sort_by([("doc_id", "ascending"), ("position", "ascending")])
+    members = tile.select(["doc_id", "position", "start", "block", "other", "is_open", "text"]).to_pylist()
+    for number, others in _candidates(tile["text"].combine_chunks(), members, rule):
+        member = members[number]
+        one, x = member["text"].encode().lower().split(), member["position"] - member["start"]
+        for source in map(members.__getitem__, others):
+            other, y = source["text"].encode().lower().split(), source["position"] - source["start"]
+            stretches = best_stretches(align(one, other, [(x, y, 0)], rule.edit_cost), rule.edit_cost)
+            found = next((stretch for stretch in stretches if stretch.start <= x < stretch.end), None)
+            if found and found.end - found.start >= rule.min_words:
+                passage = found.moved(member["start"], source["start"])
+                yield member["doc_id"], source["doc_id"], member["position"], source["position"], *passage
+                break
+
+
+def _partners(members: DataFrame, docs: DataFrame, corpus_words: int, rule: PassageRule, work: Location) -> DataFrame:
+    """The earliest result of :func:`_search_tile` for each open one of the written ``members``.
+
+    Tiles are searched in passes, so that the excerpts on disk never take much more room than the corpus.
+    """
+    margin = rule.min_words + EXTENSION_WORDS
+    passes = max(math.ceil(members.count() * 2 * margin / max(corpus_words, _MIN_PASS_WORDS)), 1)
+    requests = members.selectExpr("*", f"greatest(position - {margin}, 0) AS start", f"position + {margin} AS end")
+
+    def search(tile: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_batch(list(_search_tile(tile, rule)), _PARTNERS)])
+
+    found = []
+    for number in range(passes):
+        excerpts = _excerpts(requests.where(f"pmod(xxhash64(seed, tile), {passes}) = {number}"), docs, work)
+        found.append(stage(excerpts.groupBy("seed", "tile").applyInArrow(search, from_arrow_schema(_PARTNERS)), work))
+    earliest = F.min(F.struct("source_doc_id", "y", *Passage._fields)).alias("earliest")
+    return reduce(DataFrame.union, found).groupBy("doc_id", "x").agg(earliest).select("doc_id", "x", "earliest.*")
+
+
+def _partner_passages(partners: DataFrame, docs: DataFrame, rule: PassageRule, work: Location) -> DataFrame:
+    """The passages around single seeds of written ``partners``, and those along the chains of these seeds."""
+    single = partners.select(_PASSAGES.names)
+    if partners.isEmpty():
+        return single
+    match = F.struct("x", "y", F.lit(0).alias("reach"))
+    matches = partners.groupBy("doc_id", "source_doc_id").agg(F.sort_array(F.collect_list(match)).alias("matches"))
+    aligned = _aligned(_with_excerpts(stage(_chains(matches, rule), work), docs, work), rule)
+    return single.unionByName(aligned.select("doc_id", "source_doc_id", F.inline("passages")))
+
+
 def _outermost(passages: DataFrame) -> DataFrame:
     """The passages that lie within no other passage of their document."""
     order = ("start", F.desc("end"), F.desc("similarity"), "source_doc_id", "source_start", "source_end")
@@ -276,13 +432,18 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     follow the rules of :mod:`featureloom.llm`.
     """
     docs, spark = texts(docs), docs.sparkSession
+    corpus_words = (docs.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0) // _BYTES_PER_WORD
     with working_folder(spark, "passages") as work:
         with working_folder(spark, "seeds") as seeding:
-            chains = stage(_chains(_matches(stage(_seeds(docs, rule), seeding), seeding), rule), work)
-        aligned = stage(_aligned(_with_excerpts(chains, docs, work), rule), work)
-        chained = aligned.select("doc_id", "source_doc_id", F.inline("passages"))
-        hidden = _exact_passages(_matches(aligned.select("doc_id", F.inline("seeds")), work), rule)
-        return stage(_outermost(chained.unionByName(hidden)))
+            seeds = stage(_seeds(docs, rule), seeding)
+            chains = stage(_chains(_matches(seeds, seeding), rule), seeding)
+            aligned = stage(_aligned(_with_excerpts(chains, docs, seeding), rule), seeding)
+            chained = aligned.select("doc_id", "source_doc_id", F.inline("passages"))
+            exact = _exact_passages(_matches(aligned.select("doc_id", F.inline("seeds")), seeding), rule)
+            found = stage(_outermost(chained.unionByName(exact)), work)
+            members = stage(_unexplained(seeds, found, rule, seeding), work)
+        partners = stage(_partners(members, docs, corpus_words, rule, work), work)
+        return stage(_outermost(found.unionByName(_partner_passages(partners, docs, rule, work))))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -124,3 +124,32 @@ def test_the_whole_table_loses_no_exact_copy(spark, small_data):
     found = records(queries.copied_passages(spark, small_data))
     assert found
     assert_sound_and_complete(found, {row["doc_id"]: row["text"] for row in read_table(small_data, "documents")})
+
+
+def passages_of(spark, *texts):
+    """The passages among lists of words, as (document, source, start, end)."""
+    texts = [" ".join(words) for words in texts]
+    found = records(repeated_passages(documents(spark, texts)))
+    assert_sound_and_complete(found, dict(enumerate(texts)))
+    return sorted((row["doc_id"], row["source_doc_id"], row["start"], row["end"]) for row in found)
+
+
+def changed(words, places):
+    # The damage is made up for the tests.
+    return [f"changed{place}" if place in places else word for place, word in enumerate(words)]
+
+
+def test_an_edited_copy_is_found_behind_its_fragments(spark):
+    whole = invent(random.Random(2), 80)
+    assert passages_of(spark, whole[:40], whole[40:], whole, changed(whole, [40])) == [(3, 2, 0, 80)]
+
+
+def test_an_edited_copy_is_found_among_many_uses_of_its_lines(spark, monkeypatch):
+    monkeypatch.setattr(passages_module, "_TILE_SIDE", 8)
+    draw = random.Random(3)
+    whole = invent(draw, 80)
+    uses = [
+        [*(f"before{n}x{i}" for i in range(200)), *half, *(f"after{n}x{i}" for i in range(200))]
+        for n, half in enumerate([whole[:40], whole[40:]] * 12)
+    ]
+    assert passages_of(spark, *uses[:12], whole, *uses[12:], changed(whole, [40])) == [(25, 12, 0, 80)]
