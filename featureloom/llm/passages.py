@@ -3,7 +3,8 @@
 1. Seeds are word k-mers, winnowed so that every window of a few k-mers has one. Each occurrence of a seed
    is joined to its first occurrence, so a passage in a million documents makes a million matches.
 2. The matches of each pair of documents are chained under gap costs.
-3. Each chain is aligned on excerpts of both texts and extended outwards. Its best stretches are the passages.
+3. Each chain is aligned on excerpts of both texts and extended outwards, on wider excerpts for as long as
+   it nears their edges. Its best stretches are the passages.
 4. A seed's first occurrence may be a fragment that hides a longer copy between two later documents. The
    windows of passage length around each chain that it does not explain are therefore joined in turn.
 5. Fragments can hide an edited copy too. Each seed that still lies in no passage is tried against all its
@@ -63,7 +64,8 @@ _SEEDS = pa.schema([("doc_id", _LONG), *_SEED])
 _PASSAGES = pa.schema([*_PAIR, *_PASSAGE])
 _CHAINS = pa.schema([*_PAIR, *_PASSAGE[:4], ("runs", pa.list_(pa.list_(_LONG)))])
 _PARTNERS = pa.schema([*_PAIR, ("x", _LONG), ("y", _LONG), *_PASSAGE])
-_ALIGNED = pa.schema([*_PAIR, ("passages", pa.list_(pa.struct(_PASSAGE))), ("seeds", pa.list_(pa.struct(_SEED)))])
+_FOUND = [("passages", pa.list_(pa.struct(_PASSAGE))), ("seeds", pa.list_(pa.struct(_SEED)))]
+_ALIGNED = pa.schema([*_PAIR, *_FOUND, ("wider", pa.struct([*_CHAINS, ("chain_id", _LONG)]))])
 
 
 @dataclass(frozen=True)
@@ -178,14 +180,14 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 def _chains(matches: DataFrame, rule: PassageRule) -> DataFrame:
     """Each chain's excerpts in both documents, and its ``runs`` measured from the starts of these."""
-    margin = rule.min_words
+    margin = max(rule.min_words, EXTENSION_WORDS + 2 * rule.seed_words)
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for doc_id, source_id, xs, ys, reaches in _each_pair(batch):
-                runs = merge_diagonals(((x, y, 0) for x, y in zip(xs, ys)), margin)
-                for links in collinear_chains(runs, rule.seed_words, rule.gap_cost, 2 * margin):
+                runs = merge_diagonals(((x, y, 0) for x, y in zip(xs, ys)), rule.min_words)
+                for links in collinear_chains(runs, rule.seed_words, rule.gap_cost, 2 * rule.min_words):
                     inside = (range(bisect_left(xs, x), bisect_right(xs, x + length)) for x, _, length in links)
                     end = max(xs[i] + reaches[i] for places in inside for i in places) + margin
                     start, source_start = max(links[0][0] - margin, 0), max(links[0][1] - margin, 0)
@@ -227,29 +229,51 @@ def _with_excerpts(chains: DataFrame, docs: DataFrame, work: Location) -> DataFr
     return chains.join(sides, "chain_id")
 
 
-def _align_chain(chain: dict, rule: PassageRule) -> tuple[list[Match], list[Passage]]:
-    """A chain's blocks of equal words and its passages, within its excerpts. A text does not repeat itself."""
+def _widened(chain: dict, blocks: list[Match], size: int, source_size: int) -> dict | None:
+    """``chain`` with its excerpts doubled towards each side on which they hid words from the extension, if any."""
+    (x, y, _), (last_x, last_y, length) = blocks[0], blocks[-1]
+    sides = [
+        (chain["start"], chain["end"], size, x, last_x + length),
+        (chain["source_start"], chain["source_end"], source_size, y, last_y + length),
+    ]
+    left = size * any(start > 0 and first < EXTENSION_WORDS for start, _, _, first, _ in sides)
+    right = size * any(got == end - start and got - last < EXTENSION_WORDS for start, end, got, _, last in sides)
+    if not left and not right:
+        return None
+    more, source_more = min(left, chain["start"]), min(left, chain["source_start"])
+    return chain | {
+        "start": chain["start"] - more,
+        "end": chain["end"] + right,
+        "source_start": chain["source_start"] - source_more,
+        "source_end": chain["source_end"] + right,
+        "runs": [[x + more, y + source_more, length] for x, y, length in chain["runs"]],
+    }
+
+
+def _align_chain(chain: dict, rule: PassageRule) -> tuple[list[Match], list[Passage], dict | None]:
+    """A chain's blocks of equal words, its passages and :func:`_widened`. A text does not repeat itself."""
     one, other = chain["text"].encode().lower().split(), chain["source_text"].encode().lower().split()
     if chain["doc_id"] == chain["source_doc_id"] or len(one) < rule.min_words:
-        return [], []
+        return [], [], None
     blocks = align(one, other, chain["runs"], rule.edit_cost)
-    stretches = best_stretches(blocks, rule.edit_cost)
-    return blocks, [found for found in stretches if found.end - found.start >= rule.min_words]
+    passages = [found for found in best_stretches(blocks, rule.edit_cost) if found.end - found.start >= rule.min_words]
+    return blocks, passages, _widened(chain, blocks, len(one), len(other)) if blocks else None
 
 
 def _aligned(chains: DataFrame, rule: PassageRule) -> DataFrame:
     """Each chain's ``passages``, and as ``seeds`` the windows of its excerpt that the source does not have.
 
-    Such a window is open unless it lies in one of the passages.
+    Such a window is open unless it lies in one of the passages. Neither is final if there is a ``wider`` chain.
     """
     width = rule.min_words
 
     def align_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             hashes, rows, positions, words_left = _window_hashes(chunk["text"], width)
-            is_new, is_open, passages = words_left >= width, np.ones(len(rows), bool), []
+            is_new, is_open, passages, widened = words_left >= width, np.ones(len(rows), bool), [], []
             for base, chain in zip(np.flatnonzero(positions == 0), chunk.to_pylist(), strict=True):
-                blocks, found = _align_chain(chain, rule)
+                blocks, found, wider = _align_chain(chain, rule)
+                widened.append(wider)
                 for x, _, length in blocks:
                     is_new[base + x : base + x + max(length - width + 1, 0)] = False
                 for passage in found:
@@ -263,11 +287,22 @@ def _aligned(chains: DataFrame, rule: PassageRule) -> DataFrame:
                 [hashes[kept], in_document, reach, is_open[kept]], fields=pa.schema(_SEED)
             )
             by_chain = pa.ListArray.from_arrays(np.searchsorted(rows[kept], np.arange(len(chunk) + 1)), seeds)
-            yield pa.record_batch([chunk["doc_id"], chunk["source_doc_id"], passages, by_chain], schema=_ALIGNED)
+            columns = [chunk["doc_id"], chunk["source_doc_id"], passages, by_chain, widened]
+            yield pa.record_batch(columns, schema=_ALIGNED)
 
     return chains.mapInArrow(align_chains, from_arrow_schema(_ALIGNED))
 
 
+def _fully_aligned(matches: DataFrame, docs: DataFrame, rule: PassageRule, work: Location) -> DataFrame:
+    """:func:`_aligned` for the chains of ``matches``, each widened until its score drops or its texts end."""
+    chains, finished = stage(_chains(matches, rule), work), []
+    while not finished or not chains.isEmpty():
+        aligned = stage(_aligned(_with_excerpts(chains, docs, work), rule), work)
+        finished.append(aligned.where("wider IS NULL"))
+        chains = aligned.where("wider IS NOT NULL").select("wider.*")
+    return reduce(DataFrame.union, finished)
+
+
 def _exact_passages(matches: DataFrame, rule: PassageRule) -> DataFrame:
     """Passages from matches of whole windows, which need no alignment."""
 
@@ -405,7 +440,7 @@ def _partner_passages(partners: DataFrame, docs: DataFrame, rule: PassageRule, w
         return single
     match = F.struct("x", "y", F.lit(0).alias("reach"))
     matches = partners.groupBy("doc_id", "source_doc_id").agg(F.sort_array(F.collect_list(match)).alias("matches"))
-    aligned = _aligned(_with_excerpts(stage(_chains(matches, rule), work), docs, work), rule)
+    aligned = _fully_aligned(matches, docs, rule, work)
     return single.unionByName(aligned.select("doc_id", "source_doc_id", F.inline("passages")))
 
 
@@ -436,8 +471,7 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     with working_folder(spark, "passages") as work:
         with working_folder(spark, "seeds") as seeding:
             seeds = stage(_seeds(docs, rule), seeding)
-            chains = stage(_chains(_matches(seeds, seeding), rule), seeding)
-            aligned = stage(_aligned(_with_excerpts(chains, docs, seeding), rule), seeding)
+            aligned = _fully_aligned(_matches(seeds, seeding), docs, rule, seeding)
             chained = aligned.select("doc_id", "source_doc_id", F.inline("passages"))
             exact = _exact_passages(_matches(aligned.select("doc_id", F.inline("seeds")), seeding), rule)
             found = stage(_outermost(chained.unionByName(exact)), work)

@@ -153,3 +153,9 @@ def test_an_edited_copy_is_found_among_many_uses_of_its_lines(spark, monkeypatch
         for n, half in enumerate([whole[:40], whole[40:]] * 12)
     ]
     assert passages_of(spark, *uses[:12], whole, *uses[12:], changed(whole, [40])) == [(25, 12, 0, 80)]
+
+
+def test_a_passage_is_followed_far_beyond_its_seeds(spark):
+    whole = [f"word{place}" for place in range(1203)]
+    copy = changed(whole, {*range(6, 590, 7), *range(615, 1200, 7)})
+    assert passages_of(spark, invent(random.Random(5), 300) + whole, copy) == [(1, 0, 0, 1203)]
