@@ -1,12 +1,12 @@
 """Passages that documents repeat from earlier documents, exactly or with edits, by collinear chaining.
 
-1. Seeds are word k-mers, winnowed so that every window of a few k-mers has one. Each occurrence of a seed
-   is joined to its first occurrence, so a passage in a million documents makes a million matches.
+1. Every word k-mer that occurs more than once is a seed. Each occurrence of a seed is joined to its first
+   occurrence, so a passage in a million documents makes a million matches.
 2. The matches of each pair of documents are chained under gap costs.
 3. Each chain is aligned on excerpts of both texts and extended outwards, on wider excerpts for as long as
    it nears their edges. Its best stretches are the passages.
 4. A seed's first occurrence may be a fragment that hides a longer copy between two later documents. The
-   windows of passage length around each chain that it does not explain are therefore joined in turn.
+   windows of passage length that start in a chain and that it does not explain are therefore joined in turn.
 5. Fragments can hide an edited copy too. Each seed that still lies in no passage is tried against all its
    earlier occurrences, until one of them gives a passage or none is left.
 
@@ -50,6 +50,7 @@ from featureloom.sources.files import Location
 from featureloom.sources.scratch import working_folder
 
 _EXCERPTS_PER_BUNDLE = 256
+_KMERS_PER_BUCKET = 1_000_000
 _TILE_SIDE = 4096
 _WORD_PAIR_SLOTS = 4096
 _BYTES_PER_WORD = 6
@@ -61,8 +62,9 @@ _SEED = [("seed", _LONG), ("position", _LONG), ("reach", _LONG), ("is_open", pa.
 _PASSAGE = [(name, pa.float64() if name == "similarity" else _LONG) for name in Passage._fields]
 _PAIR = [("doc_id", _LONG), ("source_doc_id", _LONG)]
 _SEEDS = pa.schema([("doc_id", _LONG), *_SEED])
+_BLOCKS = pa.schema([("bucket", _LONG), ("kmers", _LONG), ("block", pa.binary())])
 _PASSAGES = pa.schema([*_PAIR, *_PASSAGE])
-_CHAINS = pa.schema([*_PAIR, *_PASSAGE[:4], ("runs", pa.list_(pa.list_(_LONG)))])
+_CHAINS = pa.schema([*_PAIR, *_PASSAGE[:4], ("last_seed", _LONG), ("runs", pa.list_(pa.list_(_LONG)))])
 _PARTNERS = pa.schema([*_PAIR, ("x", _LONG), ("y", _LONG), *_PASSAGE])
 _FOUND = [("passages", pa.list_(pa.struct(_PASSAGE))), ("seeds", pa.list_(pa.struct(_SEED)))]
 _ALIGNED = pa.schema([*_PAIR, *_FOUND, ("wider", pa.struct([*_CHAINS, ("chain_id", _LONG)]))])
@@ -76,19 +78,16 @@ class PassageRule:
         min_words: The least length of a passage.
         min_similarity: The least share of matching words among its matches and edits.
         seed_words: The length of a seed.
-        seed_window: Of this many consecutive k-mers, at least one is a seed.
         gap_cost: What a chain pays for each word between its matches, in either text.
     """
 
     min_words: int = 50
     min_similarity: float = 0.8
     seed_words: int = 8
-    seed_window: int = 10
     gap_cost: float = 0.1
 
     def __post_init__(self) -> None:
-        has_seeds = self.seed_words > 0 and 0 < self.seed_window <= self.min_words - self.seed_words + 1
-        if not has_seeds or not 0 < self.min_similarity < 1:
+        if not 0 < self.seed_words <= self.min_words or not 0 < self.min_similarity < 1:
             raise ValueError(f"invalid passage rule: {self}")
 
     @property
@@ -128,23 +127,50 @@ def _clustered(
     return firsts, positions[lasts] - positions[firsts]
 
 
-def _seeds(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    """The k-mers with the least hash of some window of k-mers."""
+def _deflated(table: np.ndarray) -> bytes:
+    """Rows of longs, compressed with like bytes next to each other."""
+    return pa.compress(table.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
 
-    def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spare, lowest = rule.seed_window - 1, np.iinfo(np.int64).min
+
+def _inflated(block: bytes, rows: int, columns: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(block, 8 * rows * columns, "zstd"), np.uint8)
+    return planes.reshape(-1, rows).T.copy().view(np.int64)
+
+
+def _repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each hash occurs more than once, and whether it has occurred before."""
+    codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    return np.bincount(codes)[codes] > 1, np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
+
+
+def _seeds(docs: DataFrame, corpus_words: int, rule: PassageRule) -> DataFrame:
+    """All k-mers that occur more than once. They meet in compressed blocks, so that only these become rows."""
+    buckets = corpus_words // _KMERS_PER_BUCKET + int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             hashes, rows, positions, words_left = _window_hashes(chunk["text"], rule.seed_words)
-            minima = reduce(np.minimum, shifted(np.pad(hashes, (0, spare)), rule.seed_window))
-            minima[words_left < rule.seed_words + spare] = lowest
-            around = shifted(np.pad(minima, (spare, 0), constant_values=lowest), rule.seed_window)
-            chosen = np.flatnonzero(hashes == reduce(np.maximum, around))
-            firsts, reach = _clustered(rows[chosen], hashes[chosen], positions[chosen], rule.min_words)
-            kept = chosen[firsts]
-            columns = [chunk["doc_id"].take(rows[kept]), hashes[kept], positions[kept], reach, np.ones(len(kept), bool)]
-            yield pa.record_batch(columns, schema=_SEEDS)
-
-    return docs.mapInArrow(winnow, from_arrow_schema(_SEEDS))
+            whole = np.flatnonzero(words_left >= rule.seed_words)
+            firsts, reach = _clustered(rows[whole], hashes[whole], positions[whole], rule.min_words)
+            hashes, rows, positions = (column[whole[firsts]] for column in (hashes, rows, positions))
+            is_repeated, is_later = _repeats(hashes)
+            # One occurrence tells a k-mer's bucket about it. The others go anywhere, so no bucket grows hot.
+            targets = np.where(is_later, np.arange(len(hashes)), hashes) % buckets
+            table = np.column_stack([chunk["doc_id"].to_numpy()[rows], hashes, positions, reach, is_repeated])
+            order = np.argsort(targets.astype(np.min_scalar_type(buckets)), kind="stable")
+            starts = np.flatnonzero(run_starts(targets[order]))
+            parts = (order[start:end] for start, end in pairwise([*starts, len(order)]))
+            yield _batch([(targets[part[0]], len(part), _deflated(table[part])) for part in parts], _BLOCKS)
+
+    def keep_repeated(bucket: pa.Table) -> pa.Table:
+        blocks = [_inflated(row["block"], row["kmers"], len(_SEEDS)) for row in bucket.to_pylist()]
+        doc_ids, hashes, positions, reach, is_repeated = np.concatenate(blocks).T
+        kept = np.flatnonzero(_repeats(hashes)[0] | (is_repeated > 0) | (reach > 0))
+        columns = [doc_ids[kept], hashes[kept], positions[kept], reach[kept], np.ones(len(kept), bool)]
+        return pa.table(columns, schema=_SEEDS)
+
+    dealt = docs.mapInArrow(deal, from_arrow_schema(_BLOCKS))
+    return dealt.groupBy("bucket").applyInArrow(keep_repeated, from_arrow_schema(_SEEDS))
 
 
 def _matches(seeds: DataFrame, work: Location) -> DataFrame:
@@ -193,7 +219,7 @@ def _chains(matches: DataFrame, rule: PassageRule) -> DataFrame:
                     start, source_start = max(links[0][0] - margin, 0), max(links[0][1] - margin, 0)
                     source_end = end - links[-1][0] + links[-1][1]
                     local = [[x - start, y - source_start, length] for x, y, length in links]
-                    found.append((doc_id, source_id, start, end, source_start, source_end, local))
+                    found.append((doc_id, source_id, start, end, source_start, source_end, end - margin, local))
             yield _batch(found, _CHAINS)
 
     return matches.mapInArrow(chain, from_arrow_schema(_CHAINS)).withColumn("chain_id", F.monotonically_increasing_id())
@@ -261,7 +287,7 @@ def _align_chain(chain: dict, rule: PassageRule) -> tuple[list[Match], list[Pass
 
 
 def _aligned(chains: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each chain's ``passages``, and as ``seeds`` the windows of its excerpt that the source does not have.
+    """Each chain's ``passages``, and as ``seeds`` the windows that start in it and that the source lacks.
 
     Such a window is open unless it lies in one of the passages. Neither is final if there is a ``wider`` chain.
     """
@@ -274,11 +300,13 @@ def _aligned(chains: DataFrame, rule: PassageRule) -> DataFrame:
             for base, chain in zip(np.flatnonzero(positions == 0), chunk.to_pylist(), strict=True):
                 blocks, found, wider = _align_chain(chain, rule)
                 widened.append(wider)
+                is_new[base : base + chain["runs"][0][0]] = False
                 for x, _, length in blocks:
                     is_new[base + x : base + x + max(length - width + 1, 0)] = False
                 for passage in found:
                     is_open[base + passage.start : base + passage.end - width + 1] = False
                 passages.append([passage.moved(chain["start"], chain["source_start"]) for passage in found])
+            is_new &= positions <= (chunk["last_seed"].to_numpy() - chunk["start"].to_numpy())[rows]
             new = np.flatnonzero(is_new)
             firsts, reach = _clustered(rows[new], hashes[new], positions[new], width)
             kept = new[firsts]
@@ -460,7 +488,7 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
 
     Every exact copy of ``min_words`` words lies in a passage, except that text which repeats itself
     within that distance may be reported only from its first round. An edited copy is found if it shares a
-    seed with its source, which is certain for ``seed_words + seed_window - 1`` equal words in a row.
+    seed with its source, that is ``seed_words`` equal words in a row.
     Passages may overlap, but none lies within another.
 
     Empty, null and short texts have no passages. Null and repeated ids, other columns and empty tables
@@ -470,7 +498,7 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     corpus_words = (docs.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0) // _BYTES_PER_WORD
     with working_folder(spark, "passages") as work:
         with working_folder(spark, "seeds") as seeding:
-            seeds = stage(_seeds(docs, rule), seeding)
+            seeds = stage(_seeds(docs, corpus_words, rule), seeding)
             aligned = _fully_aligned(_matches(seeds, seeding), docs, rule, seeding)
             chained = aligned.select("doc_id", "source_doc_id", F.inline("passages"))
             exact = _exact_passages(_matches(aligned.select("doc_id", F.inline("seeds")), seeding), rule)

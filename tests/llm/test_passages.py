@@ -159,3 +159,10 @@ def test_a_passage_is_followed_far_beyond_its_seeds(spark):
     whole = [f"word{place}" for place in range(1203)]
     copy = changed(whole, {*range(6, 590, 7), *range(615, 1200, 7)})
     assert passages_of(spark, invent(random.Random(5), 300) + whole, copy) == [(1, 0, 0, 1203)]
+
+
+def test_a_single_shared_seed_is_enough(spark):
+    draw = random.Random(4)
+    originals = [invent(draw, 57) for _ in range(20)]
+    copies = [changed(words, range(8, 57, 7)) for words in originals]
+    assert passages_of(spark, *originals, *copies) == [(20 + n, n, 0, 57) for n in range(20)]
