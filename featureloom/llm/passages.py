@@ -59,6 +59,7 @@ _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 _LONG = pa.int64()
 _SEED = [("seed", _LONG), ("position", _LONG), ("reach", _LONG), ("is_open", pa.bool_())]
+_WINDOW = [*_SEED, ("period", _LONG)]
 _PASSAGE = [(name, pa.float64() if name == "similarity" else _LONG) for name in Passage._fields]
 _PAIR = [("doc_id", _LONG), ("source_doc_id", _LONG)]
 _SEEDS = pa.schema([("doc_id", _LONG), *_SEED])
@@ -66,7 +67,7 @@ _BLOCKS = pa.schema([("bucket", _LONG), ("kmers", _LONG), ("block", pa.binary())
 _PASSAGES = pa.schema([*_PAIR, *_PASSAGE])
 _CHAINS = pa.schema([*_PAIR, *_PASSAGE[:4], ("last_seed", _LONG), ("runs", pa.list_(pa.list_(_LONG)))])
 _PARTNERS = pa.schema([*_PAIR, ("x", _LONG), ("y", _LONG), *_PASSAGE])
-_FOUND = [("passages", pa.list_(pa.struct(_PASSAGE))), ("seeds", pa.list_(pa.struct(_SEED)))]
+_FOUND = [("passages", pa.list_(pa.struct(_PASSAGE))), ("seeds", pa.list_(pa.struct(_WINDOW)))]
 _ALIGNED = pa.schema([*_PAIR, *_FOUND, ("wider", pa.struct([*_CHAINS, ("chain_id", _LONG)]))])
 
 
@@ -127,6 +128,23 @@ def _clustered(
     return firsts, positions[lasts] - positions[firsts]
 
 
+def _periodic(
+    rows: np.ndarray, hashes: np.ndarray, positions: np.ndarray, is_open: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Like :func:`_clustered`, but for evenly spaced windows that touch, whose period fixes all the text they span.
+
+    Also returns whether any of the folded windows is open, and their period.
+    """
+    order = np.lexsort((hashes, rows))
+    steps = np.diff(positions[order], prepend=0)
+    is_first = run_starts(rows[order], hashes[order]) | (steps > width)
+    is_first[1:] |= ~is_first[:-1] & (steps[1:] != steps[:-1])
+    is_last = np.roll(is_first, -1)
+    reach = positions[order[is_last]] - positions[order[is_first]]
+    any_open = np.logical_or.reduceat(is_open[order], np.flatnonzero(is_first))
+    return order[is_first], reach, any_open, np.where(reach > 0, steps[is_last], width)
+
+
 def _deflated(table: np.ndarray) -> bytes:
     """Rows of longs, compressed with like bytes next to each other."""
     return pa.compress(table.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
@@ -177,9 +195,16 @@ def _matches(seeds: DataFrame, work: Location) -> DataFrame:
     """Per document and source, the ordered ``matches`` of open seeds with their first occurrences.
 
     A document's positions are shared out among its sources, so no list is longer than the document.
+    Matches of windows also have their ``period``, and the ``common_reach`` of both occurrences.
     """
+    first = [F.col("doc_id"), F.col("position")]
+    match = {"x": F.col("position"), "y": F.col("first.position"), "reach": F.col("reach")}
+    if "period" in seeds.columns:
+        first += [(-F.col("reach")).alias("minus_reach"), F.col("period")]
+        common_reach = F.expr("if(period = first.period, least(reach, -first.minus_reach), 0)")
+        match |= {"period": F.col("period"), "common_reach": common_reach}
     owners = seeds.groupBy("seed").agg(
-        F.min(F.struct("doc_id", "position")).alias("first"),
+        F.min(F.struct(*first)).alias("first"),
         F.max(F.when(F.col("is_open"), F.col("doc_id"))).alias("last_doc_id"),
         F.count("*").alias("occurrences"),
     )
@@ -187,13 +212,12 @@ def _matches(seeds: DataFrame, work: Location) -> DataFrame:
     hot = HotKeys.from_counts(shared, ["seed"], "occurrences")
     matched = lookup_join(seeds.where("is_open").drop("is_open"), shared.drop("occurrences"), ["seed"], "inner", hot)
     later = matched.where("doc_id != first.doc_id OR position != first.position OR reach > 0")
-    match = named({"x": F.col("position"), "y": F.col("first.position"), "reach": F.col("reach")})
     pairs = later.groupBy("doc_id", F.col("first.doc_id").alias("source_doc_id"))
-    return pairs.agg(F.sort_array(F.collect_list(match)).alias("matches"))
+    return pairs.agg(F.sort_array(F.collect_list(named(match))).alias("matches"))
 
 
-def _each_pair(batch: pa.RecordBatch) -> Iterator[tuple[int, int, list[int], list[int], list[int]]]:
-    """The two ids of each row of :func:`_matches`, and the x, y and reach of its matches."""
+def _each_pair(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The two ids of each row of :func:`_matches`, and a list for each field of its matches."""
     columns = [column.to_numpy() for column in batch["matches"].flatten().flatten()]
     bounds = pairwise(np.cumsum([0, *batch["matches"].value_lengths().to_numpy()]))
     for doc_id, source_id, (start, end) in zip(batch["doc_id"].to_pylist(), batch["source_doc_id"].to_pylist(), bounds):
@@ -308,12 +332,10 @@ def _aligned(chains: DataFrame, rule: PassageRule) -> DataFrame:
                 passages.append([passage.moved(chain["start"], chain["source_start"]) for passage in found])
             is_new &= positions <= (chunk["last_seed"].to_numpy() - chunk["start"].to_numpy())[rows]
             new = np.flatnonzero(is_new)
-            firsts, reach = _clustered(rows[new], hashes[new], positions[new], width)
+            firsts, *repeats = _periodic(rows[new], hashes[new], positions[new], is_open[new], width)
             kept = new[firsts]
             in_document = positions[kept] + chunk["start"].to_numpy()[rows[kept]]
-            seeds = pa.StructArray.from_arrays(
-                [hashes[kept], in_document, reach, is_open[kept]], fields=pa.schema(_SEED)
-            )
+            seeds = pa.StructArray.from_arrays([hashes[kept], in_document, *repeats], fields=pa.schema(_WINDOW))
             by_chain = pa.ListArray.from_arrays(np.searchsorted(rows[kept], np.arange(len(chunk) + 1)), seeds)
             columns = [chunk["doc_id"], chunk["source_doc_id"], passages, by_chain, widened]
             yield pa.record_batch(columns, schema=_ALIGNED)
@@ -331,6 +353,15 @@ def _fully_aligned(matches: DataFrame, docs: DataFrame, rule: PassageRule, work:
     return reduce(DataFrame.union, finished)
 
 
+def _exact_runs(fields: list[list[int]], width: int) -> list[Match]:
+    """The equal stretches of two texts. Repeats that outlast the source's are matched with these again."""
+    runs = []
+    for x, y, reach, period, common_reach in zip(*fields):
+        last = reach - common_reach
+        runs += [(x + skip, y, common_reach + width) for skip in (*range(0, last, common_reach + period), last)]
+    return merge_diagonals(sorted(runs, key=lambda run: (run[0] - run[1], run[0])), 0)
+
+
 def _exact_passages(matches: DataFrame, rule: PassageRule) -> DataFrame:
     """Passages from matches of whole windows, which need no alignment."""
 
@@ -338,9 +369,9 @@ def _exact_passages(matches: DataFrame, rule: PassageRule) -> DataFrame:
         for batch in batches:
             found = [
                 (doc_id, source_id, x, x + length, y, y + length, 1.0)
-                for doc_id, source_id, xs, ys, _ in _each_pair(batch)
+                for doc_id, source_id, *fields in _each_pair(batch)
                 if doc_id != source_id
-                for x, y, length in merge_diagonals(((x, y, rule.min_words) for x, y in zip(xs, ys)), 0)
+                for x, y, length in _exact_runs(fields, rule.min_words)
             ]
             yield _batch(found, _PASSAGES)
 
@@ -486,9 +517,9 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     Returns ``doc_id`` and the passage's word positions from ``start`` up to ``end``, the same for the
     earlier copy (``source_doc_id``, ``source_start``, ``source_end``), and their ``similarity``.
 
-    Every exact copy of ``min_words`` words lies in a passage, except that text which repeats itself
-    within that distance may be reported only from its first round. An edited copy is found if it shares a
-    seed with its source, that is ``seed_words`` equal words in a row.
+    Every exact copy of ``min_words`` words lies in a passage; text that repeats itself more often
+    than its source does is covered by several. An edited copy is found if it shares a seed with its source,
+    that is ``seed_words`` equal words in a row. A seed that recurs within ``min_words`` counts where it starts.
     Passages may overlap, but none lies within another.
 
     Empty, null and short texts have no passages. Null and repeated ids, other columns and empty tables

@@ -166,3 +166,15 @@ def test_a_single_shared_seed_is_enough(spark):
     originals = [invent(draw, 57) for _ in range(20)]
     copies = [changed(words, range(8, 57, 7)) for words in originals]
     assert passages_of(spark, *originals, *copies) == [(20 + n, n, 0, 57) for n in range(20)]
+
+
+def test_a_copied_run_of_a_frequent_line_is_found_whole(spark):
+    line = invent(random.Random(6), 20)
+    assert passages_of(spark, line * 2, line * 30, line * 30) == [(2, 1, 0, 600)]
+
+
+def test_a_run_longer_than_its_source_is_covered_to_its_end(spark):
+    line = invent(random.Random(7), 20)
+    found = passages_of(spark, line * 2, line * 5, line * 30, ["again"] * 50, ["again"] * 333)
+    covered = {(doc_id, place) for doc_id, _, start, end in found for place in range(start, end)}
+    assert covered == {(2, place) for place in range(600)} | {(4, place) for place in range(333)}
