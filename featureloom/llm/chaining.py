@@ -6,10 +6,10 @@ A match ``(x, y, length)`` pairs the words from ``x`` in one text with as many f
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
-from operator import eq
+from functools import reduce
+from itertools import compress, count, groupby, repeat
+from operator import add, eq, ne
 from typing import NamedTuple
 
 Match = tuple[int, int, int]
@@ -95,39 +95,68 @@ def _gap(earlier: Match, later: Match) -> int:
     return max(later[0] - earlier[0], later[1] - earlier[1]) - earlier[2]
 
 
-def common_words(one: Sequence[bytes], other: Sequence[bytes]) -> Iterator[Match]:
-    """A longest common subsequence, word by word, by the bit-parallel method of Crochemore et al. (2001)."""
-    masks: dict[bytes, int] = defaultdict(int)
-    for bit, word in enumerate(reversed(other)):
-        masks[word] |= 1 << bit
-    rows = [(1 << len(other)) - 1]
-    for word in reversed(one):
-        hits = rows[-1] & masks[word]
+def _common_start(one: Sequence[bytes], other: Sequence[bytes]) -> int:
+    """With how many equal words two texts begin."""
+    return next(compress(count(), map(ne, one, other)), min(len(one), len(other)))
+
+
+def _share_a_run(one: Sequence[bytes], other: Sequence[bytes], length: int) -> bool:
+    """Whether two texts have ``length`` consecutive words in common."""
+    runs, other_runs = (zip(*[text[skip:] for skip in range(length)]) for text in (one, other))
+    return not set(runs).isdisjoint(other_runs)
+
+
+def _common_runs(one: Sequence[bytes], other: Sequence[bytes]) -> Iterator[Match]:
+    """A longest common subsequence, run by run, by the bit-parallel method of Crochemore et al. (2001)."""
+    x = y = _common_start(one, other)
+    if x:
+        yield 0, 0, x
+    size, other_size = len(one), len(other)
+    masks: dict[bytes, int] = {}
+    for bit, word in enumerate(reversed(other[y:])):
+        masks[word] = masks.get(word, 0) | 1 << bit
+    rows = [(1 << (other_size - y)) - 1]
+    for word in reversed(one[x:]):
+        hits = rows[-1] & masks.get(word, 0)
         rows.append(((rows[-1] + hits) | (rows[-1] - hits)) & rows[0])
-    x = y = 0
-    while x < len(one) and y < len(other):
+    while x < size and y < other_size:
         if one[x] == other[y]:
-            yield x, y, 1
-            x, y = x + 1, y + 1
-        elif rows[len(one) - x] >> (len(other) - y - 1) & 1:
+            length = 1
+            while x + length < size and y + length < other_size and one[x + length] == other[y + length]:
+                length += 1
+            yield x, y, length
+            x, y = x + length, y + length
+        elif rows[size - x] >> (other_size - y - 1) & 1:
             y += 1
         else:
             x += 1
 
 
+def common_words(one: Sequence[bytes], other: Sequence[bytes]) -> Iterator[Match]:
+    """A longest common subsequence, word by word."""
+    return ((x + skip, y + skip, 1) for x, y, length in _common_runs(one, other) for skip in range(length))
+
+
 def _extension(one: Sequence[bytes], other: Sequence[bytes], edit_cost: float) -> list[Match]:
     """Align two texts from their starts, a window at a time, for as long as matches outweigh edits."""
     matches: list[Match] = [(0, 0, 0)]
     while True:
         x, y = matches[-1][0] + matches[-1][2], matches[-1][1] + matches[-1][2]
         score, best, settled, keep = 0.0, 0.0, len(matches), len(matches)
-        for i, j, _ in common_words(one[x : x + EXTENSION_WORDS], other[y : y + EXTENSION_WORDS]):
-            matches.append((x + i, y + j, 1))
+        window, other_window = one[x : x + EXTENSION_WORDS], other[y : y + EXTENSION_WORDS]
+        equal = _common_start(window, other_window)
+        # Shorter runs never earn back the edit before them.
+        if not _share_a_run(window[equal:], other_window[equal:], max(int(edit_cost), 1)):
+            window = other_window = window[:equal]
+        for i, j, length in _common_runs(window, other_window):
+            matches.append((x + i, y + j, length))
             score += 1 - edit_cost * _gap(matches[-2], matches[-1])
+            if score < best - EXTENSION_WORDS:
+                break
+            # Word by word, so that the rounding does not depend on where a run is cut.
+            score = reduce(add, repeat(1.0, length - 1), score)
             if score > best:
                 best, keep = score, len(matches)
-            elif score < best - EXTENSION_WORDS:
-                break
         del matches[keep:]
         if keep == settled:
             return matches[1:]
@@ -137,7 +166,7 @@ def align(one: Sequence[bytes], other: Sequence[bytes], chain: Sequence[Match],
     """The blocks of equal words along a ``chain``: on its runs, in its gaps, and outwards from both ends."""
     x, y, _ = chain[0]
     leftwards = _extension(one[:x][::-1], other[:y][::-1], edit_cost)
-    matches = [(x - i - 1, y - j - 1, 1) for i, j, _ in reversed(leftwards)]
+    matches = [(x - i - size, y - j - size, size) for i, j, size in reversed(leftwards)]
     for run_x, run_y, length in chain:
         matches += [(x + i, y + j, 1) for i, j, _ in common_words(one[x:run_x], other[y:run_y])]
         x, y = run_x, run_y
@@ -146,7 +175,7 @@ def align(one: Sequence[bytes], other: Sequence[bytes], chain: Sequence[Match],
             if is_equal:
                 matches.append((x, y, size))
             x, y = x + size, y + size
-    matches += [(x + i, y + j, 1) for i, j, _ in _extension(one[x:], other[y:], edit_cost)]
+    matches += [(x + i, y + j, size) for i, j, size in _extension(one[x:], other[y:], edit_cost)]
     return merge_diagonals(matches, 0)
 
 

@@ -8,7 +8,8 @@
 4. A seed's first occurrence may be a fragment that hides a longer copy between two later documents. The
    windows of passage length that start in a chain and that it does not explain are therefore joined in turn.
 5. Fragments can hide an edited copy too. Each seed that still lies in no passage is tried against all its
-   earlier occurrences, until one of them gives a passage or none is left.
+   earlier occurrences, until one of them gives a passage or none is left. The occurrences of a frequent seed
+   meet only where they share words that could end a passage, so a common line is not paired with all its uses.
 
 Words are separated by ASCII white space and compared with A to Z in lower case.
 """
@@ -20,12 +21,13 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import accumulate, pairwise
 from operator import or_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -44,7 +46,7 @@ from featureloom.llm.corpus import packed, texts, unpacked
 from featureloom.llm.joins import lookup
 from featureloom.llm.staging import stage
 from featureloom.llm.text import WORD, words
-from featureloom.llm.word_arrays import chunks, hashed_tokens, run_starts, shifted
+from featureloom.llm.word_arrays import CHUNK_BYTES, chunks, hashed_tokens, run_starts, sequence_hashes
 from featureloom.operators.skew import HotKeys, lookup_join
 from featureloom.sources.files import Location
 from featureloom.sources.scratch import working_folder
@@ -52,6 +54,9 @@ from featureloom.sources.scratch import working_folder
 _EXCERPTS_PER_BUNDLE = 256
 _KMERS_PER_BUCKET = 1_000_000
 _TILE_SIDE = 4096
+_SAMPLES_PER_TILE = 64
+_COMMON_SAMPLES = 16
+_MAX_COMMON_ENDS = 1 << 18
 _WORD_PAIR_SLOTS = 4096
 _BYTES_PER_WORD = 6
 _MIN_PASS_WORDS = 50_000_000
@@ -64,6 +69,8 @@ _PASSAGE = [(name, pa.float64() if name == "similarity" else _LONG) for name in
 _PAIR = [("doc_id", _LONG), ("source_doc_id", _LONG)]
 _SEEDS = pa.schema([("doc_id", _LONG), *_SEED])
 _BLOCKS = pa.schema([("bucket", _LONG), ("kmers", _LONG), ("block", pa.binary())])
+_MEMBER = [("seed", _LONG), ("doc_id", _LONG), ("position", _LONG), ("is_open", pa.bool_())]
+_ENDS = pa.schema([*_MEMBER, ("low", _LONG), ("high", _LONG), ("group", _LONG)])
 _PASSAGES = pa.schema([*_PAIR, *_PASSAGE])
 _CHAINS = pa.schema([*_PAIR, *_PASSAGE[:4], ("last_seed", _LONG), ("runs", pa.list_(pa.list_(_LONG)))])
 _PARTNERS = pa.schema([*_PAIR, ("x", _LONG), ("y", _LONG), *_PASSAGE])
@@ -96,7 +103,7 @@ class PassageRule:
         """The matches that one edit cancels, so that a stretch pays off just if it is similar enough."""
         return self.min_similarity / (1 - self.min_similarity)
 
-    @property
+    @cached_property
     def end_words(self) -> int:
         """A passage starts and ends with at least this many equal words, or it would score more without them."""
         return min(int(round(self.edit_cost, 9)) + 1, self.seed_words)
@@ -105,10 +112,12 @@ class PassageRule:
 def _window_hashes(batch: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each word of the texts: the hash of the window there, its text, its position, and the words left."""
     distinct, places, lengths = hashed_tokens(batch)
-    hashes = np.zeros(len(places), np.uint64)
-    for column in shifted(np.pad(distinct[places], (0, width - 1)), width):
-        hashes *= _HASH_BASE
-        hashes += column
+    hashes = singles = np.concatenate([distinct[places], np.zeros(width - 1, np.uint64)])
+    for bit in reversed(range(width.bit_length() - 1)):
+        half = width >> (bit + 1)
+        hashes = hashes[:-half] * np.uint64(pow(int(_HASH_BASE), half, 1 << 64)) + hashes[half:]
+        if width >> bit & 1:
+            hashes = hashes[:-1] * _HASH_BASE + singles[2 * half :]
     rows = np.repeat(np.arange(len(lengths)), lengths)
     positions = np.arange(len(places)) - (np.cumsum(lengths) - lengths)[rows]
     return hashes.view(np.int64), rows, positions, lengths[rows] - 1 - positions
@@ -147,7 +156,7 @@ def _periodic(
 
 def _deflated(table: np.ndarray) -> bytes:
     """Rows of longs, compressed with like bytes next to each other."""
-    return pa.compress(table.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+    return pa.compress(table.view(np.uint8).T.ravel(), "zstd", asbytes=True)
 
 
 def _inflated(block: bytes, rows: int, columns: int) -> np.ndarray:
@@ -155,39 +164,69 @@ def _inflated(block: bytes, rows: int, columns: int) -> np.ndarray:
     return planes.reshape(-1, rows).T.copy().view(np.int64)
 
 
+def _blocks(targets: np.ndarray, columns: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """The rows of ``columns`` as one compressed block for each bucket among their ``targets``."""
+    order = np.argsort(targets.astype(np.min_scalar_type(buckets)), kind="stable")
+    starts = np.flatnonzero(run_starts(targets[order]))
+    table = np.empty((len(order), len(columns)), np.int64)
+    for number, column in enumerate(columns):
+        table[:, number] = column[order]
+    bounds = pairwise([*starts, len(order)])
+    return _batch([(targets[order[start]], end - start, _deflated(table[start:end])) for start, end in bounds], _BLOCKS)
+
+
+def _columns(bucket: pa.Table, count: int) -> np.ndarray:
+    """The ``count`` columns of a bucket's :func:`_blocks`."""
+    bounds = np.cumsum([0, *bucket["kmers"].to_pylist()]).tolist()
+    columns = np.empty((count, bounds[-1]), np.int64)
+    for block, (start, end) in zip(bucket["block"], pairwise(bounds)):
+        columns[:, start:end] = _inflated(block.as_py(), end - start, count).T
+    return columns
+
+
+def _bucket_count(rows: DataFrame, kmers: int) -> int:
+    return kmers // _KMERS_PER_BUCKET + int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each hash occurs more than once, and whether it has occurred before."""
-    codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
-    return np.bincount(codes)[codes] > 1, np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
+    # Sorting finds the repeated values quickly, and only the hashes that share their slots need comparing.
+    ordered, is_taken = np.sort(hashes), np.zeros(1 << len(hashes).bit_length(), bool)
+    is_taken[ordered[~run_starts(ordered)] & (len(is_taken) - 1)] = True
+    close = np.flatnonzero(is_taken[hashes & (len(is_taken) - 1)])
+    codes = pa.array(hashes[close]).dictionary_encode().indices.to_numpy()
+    is_repeated, is_later = np.zeros((2, len(hashes)), bool)
+    is_repeated[close] = np.bincount(codes)[codes] > 1
+    is_later[close] = np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
+    return is_repeated, is_later
 
 
 def _seeds(docs: DataFrame, corpus_words: int, rule: PassageRule) -> DataFrame:
     """All k-mers that occur more than once. They meet in compressed blocks, so that only these become rows."""
-    buckets = corpus_words // _KMERS_PER_BUCKET + int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            hashes, rows, positions, words_left = _window_hashes(chunk["text"], rule.seed_words)
-            whole = np.flatnonzero(words_left >= rule.seed_words)
-            firsts, reach = _clustered(rows[whole], hashes[whole], positions[whole], rule.min_words)
-            hashes, rows, positions = (column[whole[firsts]] for column in (hashes, rows, positions))
-            is_repeated, is_later = _repeats(hashes)
-            # One occurrence tells a k-mer's bucket about it. The others go anywhere, so no bucket grows hot.
-            targets = np.where(is_later, np.arange(len(hashes)), hashes) % buckets
-            table = np.column_stack([chunk["doc_id"].to_numpy()[rows], hashes, positions, reach, is_repeated])
-            order = np.argsort(targets.astype(np.min_scalar_type(buckets)), kind="stable")
-            starts = np.flatnonzero(run_starts(targets[order]))
-            parts = (order[start:end] for start, end in pairwise([*starts, len(order)]))
-            yield _batch([(targets[part[0]], len(part), _deflated(table[part])) for part in parts], _BLOCKS)
+    buckets = _bucket_count(docs, corpus_words)
+
+    def deal(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, rows, positions, words_left = _window_hashes(chunk["text"], rule.seed_words)
+        is_whole = words_left >= rule.seed_words
+        hashes, rows, positions = hashes[is_whole], rows[is_whole], positions[is_whole]
+        again = np.flatnonzero(_repeats(hashes)[0])
+        firsts, reaches = _clustered(rows[again], hashes[again], positions[again], rule.min_words)
+        firsts, reach = again[firsts], np.zeros(len(hashes), np.int32)
+        is_folded, is_repeated, is_later = np.zeros((3, len(hashes)), bool)
+        is_folded[again], is_folded[firsts], reach[firsts] = True, False, reaches
+        is_repeated[firsts], is_later[firsts] = _repeats(hashes[firsts])
+        # One occurrence tells a k-mer's bucket about it. The others go anywhere, so no bucket grows hot.
+        targets = (np.where(is_later, np.arange(len(hashes)), hashes) % buckets)[~is_folded]
+        rows, hashes, positions, *marks = (part[~is_folded] for part in (rows, hashes, positions, reach, is_repeated))
+        return _blocks(targets, [chunk["doc_id"].to_numpy()[rows], hashes, positions, *marks], buckets)
 
     def keep_repeated(bucket: pa.Table) -> pa.Table:
-        blocks = [_inflated(row["block"], row["kmers"], len(_SEEDS)) for row in bucket.to_pylist()]
-        doc_ids, hashes, positions, reach, is_repeated = np.concatenate(blocks).T
+        doc_ids, hashes, positions, reach, is_repeated = _columns(bucket, len(_SEEDS))
         kept = np.flatnonzero(_repeats(hashes)[0] | (is_repeated > 0) | (reach > 0))
         columns = [doc_ids[kept], hashes[kept], positions[kept], reach[kept], np.ones(len(kept), bool)]
         return pa.table(columns, schema=_SEEDS)
 
-    dealt = docs.mapInArrow(deal, from_arrow_schema(_BLOCKS))
+    dealt = docs.mapInArrow(lambda batches: map(deal, chunks(batches)), from_arrow_schema(_BLOCKS))
     return dealt.groupBy("bucket").applyInArrow(keep_repeated, from_arrow_schema(_SEEDS))
 
 
@@ -195,7 +234,7 @@ def _matches(seeds: DataFrame, work: Location) -> DataFrame:
     """Per document and source, the ordered ``matches`` of open seeds with their first occurrences.
 
     A document's positions are shared out among its sources, so no list is longer than the document.
-    Matches of windows also have their ``period``, and the ``common_reach`` of both occurrences.
+    Matches of windows also have their ``period`` and the ``common_reach`` of both occurrences, others their ``seed``.
     """
     first = [F.col("doc_id"), F.col("position")]
     match = {"x": F.col("position"), "y": F.col("first.position"), "reach": F.col("reach")}
@@ -203,6 +242,8 @@ def _matches(seeds: DataFrame, work: Location) -> DataFrame:
         first += [(-F.col("reach")).alias("minus_reach"), F.col("period")]
         common_reach = F.expr("if(period = first.period, least(reach, -first.minus_reach), 0)")
         match |= {"period": F.col("period"), "common_reach": common_reach}
+    else:
+        match["seed"] = F.col("seed")
     owners = seeds.groupBy("seed").agg(
         F.min(F.struct(*first)).alias("first"),
         F.max(F.when(F.col("is_open"), F.col("doc_id"))).alias("last_doc_id"),
@@ -235,7 +276,7 @@ def _chains(matches: DataFrame, rule: PassageRule) -> DataFrame:
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for doc_id, source_id, xs, ys, reaches in _each_pair(batch):
+            for doc_id, source_id, xs, ys, reaches, *_ in _each_pair(batch):
                 runs = merge_diagonals(((x, y, 0) for x, y in zip(xs, ys)), rule.min_words)
                 for links in collinear_chains(runs, rule.seed_words, rule.gap_cost, 2 * rule.min_words):
                     inside = (range(bisect_left(xs, x), bisect_right(xs, x + length)) for x, _, length in links)
@@ -347,6 +388,9 @@ def _fully_aligned(matches: DataFrame, docs: DataFrame, rule: PassageRule, work:
     """:func:`_aligned` for the chains of ``matches``, each widened until its score drops or its texts end."""
     chains, finished = stage(_chains(matches, rule), work), []
     while not finished or not chains.isEmpty():
+        if len(finished) == 1:
+            wanted = chains.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
+            docs = stage(lookup(docs, wanted.distinct(), ["doc_id"], "semi"), work)
         aligned = stage(_aligned(_with_excerpts(chains, docs, work), rule), work)
         finished.append(aligned.where("wider IS NULL"))
         chains = aligned.where("wider IS NOT NULL").select("wider.*")
@@ -378,13 +422,18 @@ def _exact_passages(matches: DataFrame, rule: PassageRule) -> DataFrame:
     return matches.mapInArrow(merge, from_arrow_schema(_PASSAGES))
 
 
-def _unexplained(seeds: DataFrame, passages: DataFrame, rule: PassageRule, work: Location) -> DataFrame:
-    """The occurrences of each seed that a later document holds outside its ``passages``, where it ``is_open``.
+def _unexplained(
+    seeds: DataFrame, matches: DataFrame, passages: DataFrame, rule: PassageRule, work: Location
+) -> DataFrame:
+    """The ``size`` occurrences of each seed that a later document holds outside its ``passages``, where it ``is_open``.
 
-    A seed that always follows the same open seed is left to that one. The occurrences are dealt into
-    blocks, and each is listed once per ``tile``, which is a pair of blocks.
+    A seed that always follows the same open seed is left to that one.
     """
     spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    later = matches.where("doc_id != source_doc_id").join(spans, "doc_id", "left")
+    is_inside = f"exists(spans, span -> span.start <= hit.x AND hit.x + {rule.seed_words} <= span.end)"
+    left_over = later.selectExpr(f"explode_outer(filter(matches, hit -> {is_inside} IS NOT TRUE).seed) AS seed")
+    seeds = lookup(seeds, stage(left_over.distinct(), work), ["seed"], "semi")
     in_order = Window.partitionBy("doc_id").orderBy("position")
     before = F.when(F.lag("position").over(in_order) == F.col("position") - 1, F.lag("seed").over(in_order))
     covered = F.expr("coalesce(array_max(filter(spans, span -> span.start <= position).end), 0)")
@@ -395,15 +444,122 @@ def _unexplained(seeds: DataFrame, passages: DataFrame, rule: PassageRule, work:
         F.expr("min(doc_id) AS first_doc_id"),
         F.expr("max(doc_id) FILTER (WHERE outside > 0) AS last_doc_id"),
         F.expr("any(before IS NULL OR outside = 1) OR min(before) < max(before) AS leads"),
-        F.ceil(F.count("*") / _TILE_SIDE).alias("blocks"),
+        F.count("*").alias("size"),
     )
-    groups = stage(groups.where("leads AND first_doc_id < last_doc_id").select("seed", "last_doc_id", "blocks"), work)
+    groups = stage(groups.where("leads AND first_doc_id < last_doc_id").select("seed", "last_doc_id", "size"), work)
     members = lookup(marked, groups, ["seed"]).where("doc_id <= last_doc_id")
-    dealt = members.selectExpr(
+    return members.selectExpr("seed", "doc_id", "position", "outside > 0 AS is_open", "size")
+
+
+def _passes(members: DataFrame, keys: str, corpus_words: int, rule: PassageRule) -> list[DataFrame]:
+    """Requests for the excerpts around written ``members``, in parts that hold no more words than the corpus."""
+    margin = rule.min_words + EXTENSION_WORDS
+    passes = max(math.ceil(members.count() * 2 * margin / max(corpus_words, _MIN_PASS_WORDS)), 1)
+    requests = members.selectExpr("*", f"greatest(position - {margin}, 0) AS start", f"position + {margin} AS end")
+    return [requests.where(f"pmod(xxhash64({keys}), {passes}) = {number}") for number in range(passes)]
+
+
+def _ends(excerpts: pa.RecordBatch, rule: PassageRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words that could end a passage: a hash of them, their seed and side; their excerpt; their offset."""
+    hashes, rows, positions, words_left = _window_hashes(excerpts["text"], rule.end_words)
+    is_whole = words_left >= rule.end_words
+    hashes, rows = hashes[is_whole], rows[is_whole]
+    offsets = positions[is_whole] - (excerpts["position"].to_numpy() - excerpts["start"].to_numpy())[rows]
+    return sequence_hashes([excerpts["seed"].to_numpy()[rows] + np.sign(offsets), hashes]).view(np.int64), rows, offsets
+
+
+def _common_ends(excerpts: DataFrame, rule: PassageRule) -> pa.Array:
+    """The :func:`_ends` that would fill much of a tile. The sample decides how work is spread, never a result."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"end": _ends(chunk, rule)[0]}) for chunk in chunks(batches))
+
+    sample = excerpts.sample(min(_SAMPLES_PER_TILE / _TILE_SIDE, 1.0), seed=1)
+    counts = sample.mapInArrow(listed, "end long").groupBy("end").count().where(F.col("count") >= _COMMON_SAMPLES)
+    return pa.array([row.end for row in counts.orderBy(F.desc("count")).limit(_MAX_COMMON_ENDS).collect()], _LONG)
+
+
+def _shared_ends(excerpts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The rare ends that each of the written ``excerpts`` shares with others, and a row for all its common ones.
+
+    The offsets from ``low`` to ``high`` take in the end and the common ones. Holders of a rare end form a ``group``,
+    unless all hold the same rare end next nearer to the seed. The common ends have the seed as their group.
+    """
+    common = _common_ends(excerpts, rule)
+    # These rows are twice as wide as those of k-mers.
+    buckets = _bucket_count(excerpts, 4 * (rule.min_words + EXTENSION_WORDS) * excerpts.count())
+
+    def deal(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        ends, rows, offsets = _ends(chunk, rule)
+        is_seed = offsets == 0
+        is_common = is_seed | pc.is_in(ends, common).to_numpy(zero_copy_only=False)
+        nearer = np.where(is_common, 0, ends)[np.arange(len(ends)) - np.sign(offsets)]
+        firsts, sent = np.flatnonzero(run_starts(rows)), np.flatnonzero(is_seed | ~is_common)
+        low, high = (bound.reduceat(offsets * is_common, firsts).astype(np.int32) for bound in (np.minimum, np.maximum))
+        ends, rows, offsets, nearer = ends[sent], rows[sent], offsets[sent].astype(np.int32), nearer[sent]
+        seeds, *member = (chunk[name].to_numpy(zero_copy_only=False)[rows] for name, _ in _MEMBER)
+        extent = [np.minimum(low[rows], offsets), np.maximum(high[rows], offsets)]
+        targets, ends = np.where(offsets == 0, rows, ends) % buckets, np.where(offsets == 0, seeds, ends)
+        return _blocks(targets, [seeds, *member, *extent, ends, nearer], buckets)
+
+    def keep_shared(bucket: pa.Table) -> pa.Table:
+        columns = _columns(bucket, len(_ENDS) + 1)
+        shared = np.flatnonzero(_repeats(columns[-2])[0] | (columns[-2] == columns[0]))
+        seeds, doc_ids, positions, is_open, low, high, ends, nearer = columns[:, shared[columns[-2, shared].argsort()]]
+        is_first = run_starts(ends)
+
+        def over_holders(bound: np.ufunc, values: np.ndarray) -> np.ndarray:
+            return bound.reduceat(values, np.flatnonzero(is_first))[np.cumsum(is_first) - 1]
+
+        is_asked = over_holders(np.logical_or, (is_open > 0) & (doc_ids > over_holders(np.minimum, doc_ids)))
+        follows = (over_holders(np.minimum, nearer) == over_holders(np.maximum, nearer)) & (nearer != 0)
+        found = [seeds, doc_ids, positions, is_open > 0, low, high, pa.array(ends, mask=follows)]
+        return pa.table(found, schema=_ENDS).filter(is_asked | (ends == seeds))
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(deal, chunks(batches, size=CHUNK_BYTES // 3))
+
+    by_bucket = excerpts.mapInArrow(dealt, from_arrow_schema(_BLOCKS)).groupBy("bucket")
+    return by_bucket.applyInArrow(keep_shared, from_arrow_schema(_ENDS))
+
+
+def _by_ends(excerpts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The occurrences whose :func:`_shared_ends` lie a passage apart, with each of their groups as ``seed``."""
+    # A source may be shorter than its copy, but has all the words that match.
+    in_source, in_copy = (int(rule.min_words * share) - rule.end_words for share in (rule.min_similarity, 1))
+    ends = _shared_ends(excerpts, rule).where(f"NOT (`group` <=> seed) OR high - low >= {in_source}")
+    occurrences = ends.groupBy(*(name for name, _ in _MEMBER))
+    spanned = occurrences.agg(F.expr("max(high) - min(low) AS apart"), F.collect_set("group").alias("groups"))
+    return spanned.where(f"apart >= {in_source}").selectExpr(
+        "explode(groups) AS seed", "doc_id", "position", f"is_open AND apart >= {in_copy} AS is_open"
+    )
+
+
+def _regrouped(members: DataFrame, docs: DataFrame, corpus_words: int, rule: PassageRule, work: Location) -> DataFrame:
+    """The written ``members``, with those of each seed that overflows a tile split into smaller groups.
+
+    Both texts of a passage hold its first and last ``end_words``. They meet in the group of a rare one of these
+    ends, or else among the few occurrences whose common ends lie a whole passage apart. So no passage is lost.
+    """
+    frequent, parts = members.where(F.col("size") > _TILE_SIDE).drop("size"), []
+    if frequent.isEmpty():
+        return members
+    for requests in _passes(frequent, "seed", corpus_words, rule):
+        with working_folder(docs.sparkSession, "ends") as ending:
+            parts.append(stage(_by_ends(stage(_excerpts(requests, docs, ending), ending), rule), work))
+    split = reduce(DataFrame.union, parts)
+    is_asked = F.expr("min(doc_id) < max(doc_id) FILTER (WHERE is_open) AS is_asked")
+    sizes = split.groupBy("seed").agg(F.count("*").alias("size"), is_asked).where("is_asked").drop("is_asked")
+    return members.where(F.col("size") <= _TILE_SIDE).unionByName(lookup(split, stage(sizes, work), ["seed"]))
+
+
+def _tiled(members: DataFrame) -> DataFrame:
+    """Deal the members of each seed into blocks, and list each once per ``tile``, which is a pair of blocks."""
+    dealt = members.withColumn("blocks", F.ceil(F.col("size") / _TILE_SIDE)).selectExpr(
         "*", "pmod(xxhash64(doc_id, position), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS other"
     )
     tile = "least(block, other) * blocks + greatest(block, other) AS tile"
-    return dealt.selectExpr("seed", tile, "block", "other", "doc_id", "position", "outside > 0 AS is_open")
+    return dealt.selectExpr("seed", tile, "block", "other", "doc_id", "position", "is_open")
 
 
 def _sharing_ends(texts: pa.Array, members: list[dict], rule: PassageRule) -> Iterator[tuple[int, np.ndarray]]:
@@ -477,16 +633,13 @@ def _partners(members: DataFrame, docs: DataFrame, corpus_words: int, rule: Pass
 
     Tiles are searched in passes, so that the excerpts on disk never take much more room than the corpus.
     """
-    margin = rule.min_words + EXTENSION_WORDS
-    passes = max(math.ceil(members.count() * 2 * margin / max(corpus_words, _MIN_PASS_WORDS)), 1)
-    requests = members.selectExpr("*", f"greatest(position - {margin}, 0) AS start", f"position + {margin} AS end")
 
     def search(tile: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_batch(list(_search_tile(tile, rule)), _PARTNERS)])
 
     found = []
-    for number in range(passes):
-        excerpts = _excerpts(requests.where(f"pmod(xxhash64(seed, tile), {passes}) = {number}"), docs, work)
+    for requests in _passes(members, "seed, tile", corpus_words, rule):
+        excerpts = _excerpts(requests, docs, work)
         found.append(stage(excerpts.groupBy("seed", "tile").applyInArrow(search, from_arrow_schema(_PARTNERS)), work))
     earliest = F.min(F.struct("source_doc_id", "y", *Passage._fields)).alias("earliest")
     return reduce(DataFrame.union, found).groupBy("doc_id", "x").agg(earliest).select("doc_id", "x", "earliest.*")
@@ -530,12 +683,14 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     with working_folder(spark, "passages") as work:
         with working_folder(spark, "seeds") as seeding:
             seeds = stage(_seeds(docs, corpus_words, rule), seeding)
-            aligned = _fully_aligned(_matches(seeds, seeding), docs, rule, seeding)
+            matches = stage(_matches(seeds, seeding), seeding)
+            aligned = _fully_aligned(matches, docs, rule, seeding)
             chained = aligned.select("doc_id", "source_doc_id", F.inline("passages"))
             exact = _exact_passages(_matches(aligned.select("doc_id", F.inline("seeds")), seeding), rule)
             found = stage(_outermost(chained.unionByName(exact)), work)
-            members = stage(_unexplained(seeds, found, rule, seeding), work)
-        partners = stage(_partners(members, docs, corpus_words, rule, work), work)
+            members = stage(_unexplained(seeds, matches, found, rule, seeding), work)
+        tiles = stage(_tiled(_regrouped(members, docs, corpus_words, rule, work)), work)
+        partners = stage(_partners(tiles, docs, corpus_words, rule, work), work)
         return stage(_outermost(found.unionByName(_partner_passages(partners, docs, rule, work))))
 
 

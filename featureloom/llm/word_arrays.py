@@ -14,11 +14,13 @@ import xxhash
 CHUNK_BYTES = 6 << 20
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``CHUNK_BYTES`` of ``column``. A text is never cut."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of ``column``. A text is never cut."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64)
-        _, starts = np.unique((np.cumsum(sizes) - sizes) // CHUNK_BYTES, return_index=True)
+        _, starts = np.unique((np.cumsum(sizes) - sizes) // size, return_index=True)
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
 

@@ -178,3 +178,20 @@ def test_a_run_longer_than_its_source_is_covered_to_its_end(spark):
     found = passages_of(spark, line * 2, line * 5, line * 30, ["again"] * 50, ["again"] * 333)
     covered = {(doc_id, place) for doc_id, _, start, end in found for place in range(start, end)}
     assert covered == {(2, place) for place in range(600)} | {(4, place) for place in range(333)}
+
+
+def test_the_uses_of_a_frequent_line_meet_only_where_a_passage_could_end(spark, monkeypatch):
+    monkeypatch.setattr(passages_module, "_TILE_SIDE", 8)
+    searched, search = [], passages_module._partners
+    monkeypatch.setattr(
+        passages_module, "_partners", lambda tiles, *rest: searched.append(tiles.count()) or search(tiles, *rest)
+    )
+    first, second, tail = ([f"{name}{place}" for place in range(30)] for name in ("first", "second", "tail"))
+    uses = [
+        [*(f"before{n}x{i}" for i in range(60)), *line, *(f"after{n}x{i}" for i in range(60))]
+        for n, line in enumerate([first, second] * 100)
+    ]
+    # One copy ends in words that only its source shares, and the other in a second frequent line.
+    copies = [first + tail, changed(first + tail, range(30, 54, 7)), first + second, changed(first + second, [30])]
+    assert passages_of(spark, *uses, *copies) == [(201, 200, 0, 60), (203, 202, 0, 60)]
+    assert searched[0] < len(uses)
