@@ -59,6 +59,7 @@ _COMMON_SAMPLES = 16
 _MAX_COMMON_ENDS = 1 << 18
 _WORD_PAIR_SLOTS = 4096
 _BYTES_PER_WORD = 6
+_MANY_WORDS = 200_000
 _MIN_PASS_WORDS = 50_000_000
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -112,6 +113,9 @@ class PassageRule:
 def _window_hashes(batch: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each word of the texts: the hash of the window there, its text, its position, and the words left."""
     distinct, places, lengths = hashed_tokens(batch)
+    if len(places) > _MANY_WORDS:
+        # Arrow would keep the room of the split words for itself, on top of what NumPy takes next.
+        pa.default_memory_pool().release_unused()
     hashes = singles = np.concatenate([distinct[places], np.zeros(width - 1, np.uint64)])
     for bit in reversed(range(width.bit_length() - 1)):
         half = width >> (bit + 1)
@@ -572,6 +576,7 @@ def _sharing_ends(texts: pa.Array, members: list[dict], rule: PassageRule) -> It
     shared = np.flatnonzero((np.bincount(codes)[codes] > 1) & (words_left >= rule.end_words))
     codes, positions = codes[shared], positions[shared]
     bounds = pairwise(np.searchsorted(rows[shared], np.arange(len(members) + 1)).tolist())
+    del hashes, rows, words_left, shared
     holders, blocks, firsts, seen = defaultdict(int), defaultdict(int), {}, set()
     for number, (member, (low, high)) in enumerate(zip(members, bounds)):
         own, x, bit = codes[low:high].tolist(), member["position"] - member["start"], 1 << number
@@ -592,17 +597,22 @@ def _sharing_ends(texts: pa.Array, members: list[dict], rule: PassageRule) -> It
                 holders[code] |= bit
 
 
+def _word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The slots of all pairs of adjacent words, where each text's begin, and which slots each text fills."""
+    hashes, rows = _window_hashes(texts, 2)[:2]
+    slots, present = (hashes % _WORD_PAIR_SLOTS).astype(np.uint16), np.zeros((len(texts), _WORD_PAIR_SLOTS), bool)
+    present[rows, slots] = True
+    return slots, np.searchsorted(rows, np.arange(len(texts) + 1)), present
+
+
 def _candidates(texts: pa.Array, members: list[dict], rule: PassageRule) -> Iterator[tuple[int, np.ndarray]]:
     """:func:`_sharing_ends`, without the members that lack too many pairs of adjacent words.
 
     An edit spoils at most two such pairs, which bounds the score of any alignment from above.
     """
-    hashes, rows, _, _ = _window_hashes(texts, 2)
-    slots, bounds = hashes % _WORD_PAIR_SLOTS, np.searchsorted(rows, np.arange(len(members) + 1))
-    present = np.zeros((len(members), _WORD_PAIR_SLOTS), bool)
-    present[rows, slots] = True
-    miss = max(1 - rule.edit_cost, (1 - rule.edit_cost) / 2)
+    miss, pairs = max(1 - rule.edit_cost, (1 - rule.edit_cost) / 2), None
     for number, others in _sharing_ends(texts, members, rule):
+        slots, bounds, present = pairs = pairs or _word_pairs(texts)
         own, x = slots[bounds[number] : bounds[number + 1] - 2], members[number]["position"] - members[number]["start"]
         scores = np.zeros((len(others), len(own) + 1))
         np.cumsum(np.where(present[others[:, None], own], 1, miss), axis=1, out=scores[:, 1:])

@@ -1,6 +1,8 @@
 import random
+import tracemalloc
 from itertools import combinations, pairwise
 
+import pyarrow as pa
 import pytest
 
 from featureloom.llm import passages as passages_module
@@ -195,3 +197,17 @@ def test_the_uses_of_a_frequent_line_meet_only_where_a_passage_could_end(spark,
     copies = [first + tail, changed(first + tail, range(30, 54, 7)), first + second, changed(first + second, [30])]
     assert passages_of(spark, *uses, *copies) == [(201, 200, 0, 60), (203, 202, 0, 60)]
     assert searched[0] < len(uses)
+
+
+def test_a_tile_without_partners_takes_little_memory_for_each_word():
+    draw, vocabulary = random.Random(8), [f"word{number}" for number in range(1000)]
+    texts = [" ".join(draw.choices(vocabulary, k=200)) for _ in range(1000)]
+    members = [
+        {"doc_id": doc_id, "position": 100, "start": 0, "block": 0, "other": 0, "is_open": True, "text": text}
+        for doc_id, text in enumerate(texts)
+    ]
+    candidates = passages_module._candidates(pa.array(texts), members, passages_module.PassageRule())
+    tracemalloc.start()
+    found, (_, peak) = list(candidates), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert not found and peak / (200 * len(texts)) < 80
