@@ -1,20 +1,23 @@
 """Rolling features as they stood when a request came in, from the events that had arrived by then.
 
-The timeline here is the clock of arrival. An event counts from its arrival until a newer event arrives
-that moves the entity's window past it, so each event is one span and no request is paired with events.
+Most entities are asked about only a few times, and their events are simply joined to those moments.
+The others go on a timeline, the clock of arrival. There an event counts from its arrival until a newer event
+arrives that moves the entity's window past it, so each event is one span however many requests there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom import schemas
-from featureloom.functions.times import to_micros
+from featureloom.functions.times import DAY, to_micros
 from featureloom.operators.rows import stack
-from featureloom.operators.skew import HIGHEST
+from featureloom.operators.skew import HIGHEST, HotKeys, lookup_join
 from featureloom.operators.timeline import AT, accumulate, over_preceding, slice_timelines
-from featureloom.plans.features import is_type
+from featureloom.plans.features import in_window, is_type, window_features
 from featureloom.plans.point_in_time import (
     DAY_MICROS,
     ENTITY,
@@ -28,46 +31,80 @@ from featureloom.sources.files import Location
 from featureloom.sources.scratch import staged
 
 _NEVER = HIGHEST - 1
+# Up to this many requests, pairing them with their entity's events is cheaper than sorting timelines.
+_MAX_JOINED_REQUESTS = 32
+
 
+def _stays(events: DataFrame, anchored: DataFrame) -> DataFrame:
+    """Each event's ``start`` and ``end`` in the 24-hour window (``is_day``), and a click's in the hour's too.
 
-def _stays(events: DataFrame) -> DataFrame:
-    """Each event's ``start`` and ``end`` in the 24-hour window (``is_day``), and a click's in the hour's too."""
+    A stay lasts until the first of the ``anchored`` requests whose window has moved past the event.
+    """
     happened, arrived = to_micros(F.col("event_ts")), to_micros(F.col("ingested_at"))
     kinds = F.when(is_type(schemas.CLICK), F.lit([True, False])).otherwise(F.lit([True]))
     length = F.when(F.col("is_day"), DAY_MICROS).otherwise(HOUR_MICROS)
-    # On a timeline that runs backwards, the events beyond the window's length come first.
+    # On a timeline that runs backwards, the anchors beyond the window's length come first.
     probes = events.withColumn("is_day", F.explode(kinds)).withColumn(AT, -(happened + length + 1))
-    newer = events.select(*ENTITY, (-happened).alias(AT), arrived.alias("displaced"))
+    newer = anchored.select(*ENTITY, (-to_micros(F.col("as_of_ts"))).alias(AT), F.col(AT).alias("displaced"))
     displaced = accumulate(probes, newer, ENTITY, {"displaced": F.min})
     spans = displaced.withColumns({"start": arrived, "end": F.coalesce(F.col("displaced") - 1, F.lit(_NEVER))})
     return spans.where("start <= end").drop(AT, "displaced")
 
 
-def _session_spans(stays: DataFrame) -> DataFrame:
+def _session_spans(stays: DataFrame, work: Location) -> DataFrame:
     """Spans that do not overlap and cover the times when a session has an event in the window."""
     session = [*ENTITY, "session_id"]
     spans = stays.where("session_id IS NOT NULL").groupBy(*session, "start").agg(F.max("end").alias("end"))
+    spans = staged(spans, work)
     reached = over_preceding(spans.withColumn("covered", F.col("end")), session, [F.col("start")], {"covered": F.max})
     trimmed = reached.selectExpr(*ENTITY, "greatest(start, covered + 1) AS start", "end", "1L AS sessions_24h")
     return trimmed.where("start <= end")
 
 
-def answers_on_arrival(requests: DataFrame, events: DataFrame, work: Location) -> DataFrame:
-    """Add ``source``, ``as_of_ts``, ``events_24h`` and the six features to ``requests`` that have a time.
+def _by_timeline(requests: DataFrame, events: DataFrame, spent: Mapping[str, Column], work: Location) -> DataFrame:
+    """``requests`` with their features, at the cost of sorting them and the ``events`` a few times."""
+    arrivals = timed(events, "ingested_at").withColumnRenamed("event_ts", "as_of_ts")
+    anchored = staged(accumulate(timed(requests, "request_ts"), arrivals, ENTITY, {"as_of_ts": F.max}), work)
+    probes = anchored.where("as_of_ts IS NOT NULL")
 
-    They come from the attributable ``events`` ingested up to ``request_ts``, with windows that end at the
-    newest of those. Without any, the source is ``missing`` and the rest is null. ``work`` must outlast the result.
-    """
-    stays, spent = staged(_stays(events), work), spend_terms(events)
+    stays = staged(_stays(events, probes), work)
     days = stays.where("is_day")
     amounts = day_amounts(spent) | {"events_24h": F.expr("1L"), "value": F.col("category"), "first": F.col("event_ts")}
     hours = stays.where("NOT is_day").withColumn("clicks_1h", F.expr("1L"))
-    spans = stack(days.withColumns(amounts), hours, _session_spans(days))
+    spans = stack(days.withColumns(amounts), hours, _session_spans(days, work))
 
-    probes, arrivals = timed(requests, "request_ts"), days.selectExpr(*ENTITY, f"start AS {AT}", "event_ts AS as_of_ts")
     slices = slice_timelines(ENTITY, probes, stays.withColumn(AT, F.explode(F.array("start", "end"))))
-    anchored = staged(accumulate(probes, arrivals, ENTITY, {"as_of_ts": F.max}, slices), work)
-    known = span_features(anchored.where("as_of_ts IS NOT NULL"), spans, list(spent), slices, "events_24h")
-    answers = stack(known, anchored.where("as_of_ts IS NULL"))
+    return stack(span_features(probes, spans, list(spent), slices, "events_24h"), anchored.where("as_of_ts IS NULL"))
+
+
+def _by_joining(
+    requests: DataFrame, events: DataFrame, spent: Mapping[str, Column], hot: HotKeys, work: Location
+) -> DataFrame:
+    """``requests``, of which each entity has few, with their features. ``hot`` are the keys of ``events``."""
+    moment = [*ENTITY, "request_ts"]
+
+    def arrived_by(moments: DataFrame) -> DataFrame:
+        return lookup_join(events, moments, ENTITY, "inner", hot).where("ingested_at <= request_ts")
+
+    anchors = staged(arrived_by(requests.select(moment)).groupBy(moment).agg(F.max("event_ts").alias("as_of_ts")), work)
+    recent = arrived_by(anchors).where(in_window(F.col("as_of_ts"), DAY))
+    return requests.join(window_features(recent, "request_ts", spent=spent), moment, "left")
+
+
+def answers_on_arrival(requests: DataFrame, events: DataFrame, work: Location) -> DataFrame:
+    """Add ``source``, ``as_of_ts``, ``events_24h`` and the six features to ``requests`` that have a time.
+
+    They come from the attributable ``events`` ingested up to ``request_ts``, with windows that end at the
+    newest of those. Without any, the source is ``missing`` and the rest is null. ``work`` must outlast the result.
+    """
+    named, spent, hot = requests.dropna(subset=ENTITY), spend_terms(events), HotKeys.measure(events, ENTITY)
+    popular = staged(named.groupBy(ENTITY).count().where(F.col("count") > _MAX_JOINED_REQUESTS), work)
+    parts = [requests.where("entity_id IS NULL")]
+    if not popular.isEmpty():
+        entities, often_asked = popular.select(ENTITY), HotKeys.from_counts(popular, ENTITY, "count")
+        their_events = staged(lookup_join(events, entities, ENTITY, "semi", hot), work)
+        parts.append(_by_timeline(lookup_join(named, entities, ENTITY, "semi", often_asked), their_events, spent, work))
+        named = lookup_join(named, entities, ENTITY, "anti", often_asked)
+    answers = stack(_by_joining(named, events, spent, hot, work), *parts)
     source = F.expr("if(as_of_ts IS NULL, 'missing', 'online') AS source")
     return answers.select(*requests.columns, source, "as_of_ts", "events_24h", *schemas.FEATURES)

@@ -84,13 +84,14 @@ def standing(value: str) -> Column:
     return F.struct((-F.col("events")).alias("minus_events"), "first_ts", F.col(value).alias("value"))
 
 
-def window_features(recent: DataFrame) -> DataFrame:
-    """The six features, ``events_24h`` and ``last_in_window_ts`` for each entity and anchor.
+def window_features(recent: DataFrame, *by: str, spent: Mapping[str, Column] | None = None) -> DataFrame:
+    """The six features, ``events_24h`` and ``last_in_window_ts`` for each entity, anchor and value of ``by``.
 
     ``recent`` holds events, each with an ``as_of_ts`` whose 24-hour window contains it. One pass
     groups them both by category and by session, so neither set is ever gathered per entity.
+    ``spent`` replaces the money terms of a purchase.
     """
-    keys, spent = ["entity_id", "as_of_ts"], money.group_terms(spend())
+    keys, spent = ["entity_id", "as_of_ts", *by], spent or money.group_terms(spend())
     sets = [[*keys, "category"], [*keys, "session_id"]]
     cells = recent.groupingSets(sets, *keys, "category", "session_id").agg(
         (F.grouping("category") == 0).alias("by_category"),
