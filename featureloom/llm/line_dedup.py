@@ -14,6 +14,7 @@ rules out those that provably cannot reach the threshold.
 
 from __future__ import annotations
 
+import json
 import random
 from dataclasses import dataclass
 from fractions import Fraction
@@ -73,12 +74,20 @@ class LineSimilarity:
         """The shingle at ``start``, as a 64-bit hash."""
         return F.xxhash64(F.lit(self.seed), F.substring(characters, start, _CHARACTER_BYTES * self.shingle_chars))
 
-    def shingle_set(self, line: Column) -> Column:
-        """The distinct shingles of a line."""
-        shingles = bind(
+    def shingles(self, line: Column) -> Column:
+        """The shingles of a line, repeats included."""
+        return bind(
             _characters(line), lambda chars: F.transform(self.starts(chars), lambda at: self.shingle(chars, at))
         )
-        return F.array_distinct(shingles)
+
+    def shingle_set(self, line: Column) -> Column:
+        """The distinct shingles of a line."""
+        return F.array_distinct(self.shingles(line))
+
+    def is_reached(self, shared: Column, united: Column) -> Column:
+        """Whether two sets are similar, given the sizes of their intersection and their union."""
+        ratio = Fraction(self.threshold).limit_denominator(10**6)
+        return shared.cast("long") * ratio.denominator >= united.cast("long") * ratio.numerator
 
     def allows(self, differing: Column, total: Column) -> Column:
         """Whether two sets of ``total`` size together, with ``differing`` elements in only one, are similar."""
@@ -100,7 +109,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``line_id``, ``copies`` and the line's ``buckets``, one per band.
+    """``line_id``, ``copies`` and the line's ``bucket``, in one row per band.
 
     This is one-permutation MinHash (Li et al., 2012): a shingle is hashed once and competes for the minimum
     of one bin. An empty bin borrows from others in a fixed random order of its own (Shrivastava, 2017).
@@ -117,20 +126,26 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     signed = binned.groupBy("line_id", "copies").agg(*minima, F.min("rank").alias("any_bin"))
 
     draw, rows = random.Random(similarity.seed), similarity.band_rows
-    filled = [F.coalesce(name, *draw.choices(bins, k=_BORROWINGS), "any_bin") for name in bins]
-    buckets = (F.xxhash64(F.lit(start), *filled[start : start + rows]) for start in range(0, n_bins, rows))
-    return signed.select("line_id", "copies", F.array(*buckets).alias("buckets"))
+    places = [[number, *draw.choices(range(n_bins), k=_BORROWINGS), n_bins] for number in range(n_bins)]
+    bands = json.dumps([places[start : start + rows] for start in range(0, n_bins, rows)])
+    # All bands in one expression would make a method too long for the JVM to compile.
+    banded = signed.select("line_id", "copies", once(F.array(*bins, "any_bin")).alias("minima"))
+    banded = banded.withColumn("band", F.explode_outer(F.from_json(F.lit(bands), "array<array<array<int>>>")))
+    choices = [[f"minima[band[{row}][{turn}]]" for turn in range(_BORROWINGS + 2)] for row in range(rows)]
+    filled = ", ".join(f"coalesce({', '.join(options)})" for options in choices)
+    return banded.selectExpr("line_id", "copies", f"xxhash64(band[0][0], {filled}) AS bucket")
 
 
 def _bucket_members(signatures: DataFrame, work: Location) -> DataFrame:
     """``bucket`` and ``line_id`` for buckets of several lines, with the bucket's ``size`` and ``pivot``."""
-    members = signatures.select("line_id", "copies", F.explode("buckets").alias("bucket"))
+    # Nearly all buckets hold one line, so they are only counted before any pivot is chosen.
+    shared = stage(signatures.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), work)
+    members = stage(lookup(signatures, shared.select("bucket"), ["bucket"], "semi"), work)
     # The hash settles ties the same way in every band, so that the bands propose the same pairs.
     standing = F.col("copies") + F.pmod(F.xxhash64("line_id"), F.lit(_LOW_32_BITS)) / _LOW_32_BITS
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.max_by("line_id", standing).alias("pivot"))
-    shared = stage(buckets.where("size > 1"), work)
     hot = HotKeys.from_counts(shared, ["bucket"], "size")
-    return lookup_join(members.drop("copies"), shared, ["bucket"], "inner", hot)
+    return lookup_join(members.drop("copies"), buckets, ["bucket"], "inner", hot)
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -139,10 +154,9 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) ->
     for end in ("one", "other"):
         text = lines.select(F.col("line_id").alias(end), F.col("line").alias(f"{end}_line"))
         beside = lookup_join(beside, text, [end], "inner", HotKeys.measure(pairs, [end]))
-    sets = named({end: similarity.shingle_set(F.col(f"{end}_line")) for end in ("one", "other")})
-    total = F.size("sets.one") + F.size("sets.other")
-    differing = total - 2 * F.size(F.array_intersect("sets.one", "sets.other"))
-    return beside.withColumn("sets", once(sets)).where(similarity.allows(differing, total)).select("one", "other")
+    sets = named({end: similarity.shingles(F.col(f"{end}_line")) for end in ("one", "other")})
+    shared, united = (F.size(combine("sets.one", "sets.other")) for combine in (F.array_intersect, F.array_union))
+    return beside.withColumn("sets", once(sets)).where(similarity.is_reached(shared, united)).select("one", "other")
 
 
 def _parity_sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -150,7 +164,9 @@ def _parity_sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     Shared shingles cancel, so two sketches differ in no more bits than their lines differ in shingles.
     """
-    shingles = lines.select("line_id", F.explode_outer(similarity.shingle_set(F.col("line"))).alias("shingle"))
+    # Inside the generator the set would be built without generated code.
+    sets = lines.select("line_id", similarity.shingle_set(F.col("line")).alias("shingles"))
+    shingles = sets.select("line_id", F.explode_outer("shingles").alias("shingle"))
     flips = shingles.selectExpr(
         "line_id", f"pmod(shingle >> 6, {_SKETCH_WORDS}) AS word", "shiftleft(1L, int(shingle & 63)) AS bit"
     )

@@ -1,10 +1,12 @@
 import random
+import re
 from fractions import Fraction
 
 import pytest
 
 from featureloom.llm import line_dedup
 from featureloom.llm.line_dedup import LineSimilarity, dedup_lines
+from featureloom.session import configured
 from tests.comparison import assert_has, by_key
 from tests.llm.corpora import ODD_TEXTS, components, documents, edited, invent, split, untidy
 
@@ -60,3 +62,11 @@ def test_the_default_bands_find_nearly_every_pair_at_the_threshold():
     assert LineSimilarity().recall(0.8) > 0.99
     with pytest.raises(ValueError):
         LineSimilarity(threshold=0)
+
+
+@pytest.mark.parametrize("bands", [10, 16])
+def test_signatures_take_no_method_too_long_for_the_jvm_to_compile(spark, capsys, bands):
+    lines = spark.range(3).selectExpr("id AS line_id", "id + 1 AS copies", "repeat(string(id), 20) AS line")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        line_dedup._signatures(lines, LineSimilarity(bands=bands)).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
