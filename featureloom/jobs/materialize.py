@@ -19,32 +19,46 @@ from featureloom.sources.stores import EVENT_DATES, EventStore, History, OnlineS
 from featureloom.sources.table import BatchId, Layout, Table
 
 
+def _last_activity(events: DataFrame) -> DataFrame:
+    return events.groupBy("entity_id").agg(F.max("event_ts").alias("event_ts"))
+
+
+def _snapshots_at(anchor: datetime | None, last: DataFrame, store: EventStore) -> DataFrame:
+    """The snapshots of ``store``, from each entity's ``last`` activity and the dates of the window alone."""
+    recent = store.current().where(F.col(EVENT_DATES.column) >= instant(anchor).cast("date") - 1)
+    return entity_features(recent, anchor, activity=last)
+
+
+def first_snapshots(store: EventStore, work: Location) -> DataFrame:
+    """The snapshots of ``store``, from one pass over its older dates. ``work`` must outlast the result."""
+    last = staged(_last_activity(store.current()), work)
+    return _snapshots_at(newest(last, "event_ts"), last, store)
+
+
 def advanced_snapshots(previous: DataFrame, arrived: DataFrame, store: EventStore, work: Location) -> DataFrame:
     """The snapshots of ``store``, given the ``previous`` ones and the events that have ``arrived`` in it since.
 
-    Only the dates that those events touch and the dates of the window are read. Older ones are searched
+    Only the dates that appends have touched, once, and the dates of the window are read. Older ones are searched
     only if a correction has withdrawn some entity's last activity. ``work`` must outlast the result.
     """
-    activity = ["entity_id", "event_ts"]
-    ids = arrived.select("event_id")
-    copies, winners = (rows.select("event_id", *activity).join(ids, "event_id", "semi") for rows in store.contest())
-    both = stack(copies.withColumn("stands", F.lit(False)), winners.withColumn("stands", F.lit(True)))
-    versions = both.groupBy("event_id", *activity).agg(F.bool_or("stands").alias("stands"))
-    before, standing = F.max("last_active_ts"), F.max(F.when(F.col("stands"), F.col("event_ts")))
-    withdrawn = F.max(F.when(~F.col("stands"), F.col("event_ts")))
-    is_doubtful = F.coalesce((withdrawn >= before) & (standing.isNull() | (standing < before)), F.lit(False))
-    by_entity = stack(versions, previous.select("entity_id", "last_active_ts")).groupBy("entity_id")
-    last = staged(by_entity.agg(F.greatest(before, standing).alias("event_ts"), is_doubtful.alias("is_doubtful")), work)
-
-    events, doubtful = store.current(), last.where("is_doubtful").select("entity_id")
+    if arrived.isEmpty():
+        return previous
+    touched, untouched, untouched_dates = store.contest()
+    before, standing = F.max("last_active_ts"), F.max("event_ts")
+    # Activity on a touched date counts only if it is found there again.
+    is_touched = before.isNotNull() & ~before.cast("date").cast("string").isin(untouched_dates)
+    is_doubtful = F.coalesce(is_touched & (standing.isNull() | (standing < before)), F.lit(False))
+    known = F.greatest(F.when(~is_touched, before), standing)
+    both = stack(touched.select("entity_id", "event_ts"), previous.select("entity_id", "last_active_ts"))
+    last = staged(both.groupBy("entity_id").agg(known.alias("event_ts"), is_doubtful.alias("is_doubtful")), work)
+
+    doubtful = last.where("is_doubtful").select("entity_id")
     if not doubtful.isEmpty():
-        searched = events.groupBy("entity_id").agg(F.max("event_ts").alias("event_ts"))
-        last = staged(stack(last.where("NOT is_doubtful"), searched.join(doubtful, "entity_id", "semi")), work)
+        last = stack(last, staged(_last_activity(untouched).join(doubtful, "entity_id", "semi"), work))
     # Events without an entity move the anchor too, so it may lie beyond the last activity.
     since = instant(newest(last, "event_ts") or datetime.min).cast("date")
-    anchor = newest(events.where(F.col(EVENT_DATES.column) >= since), "event_ts")
-    recent = events.where(F.col(EVENT_DATES.column) >= instant(anchor).cast("date") - 1)
-    return entity_features(recent, anchor, activity=last)
+    anchor = newest(stack(last, untouched.where(F.col(EVENT_DATES.column) >= since)), "event_ts")
+    return _snapshots_at(anchor, last, store)
 
 
 def store_snapshots(

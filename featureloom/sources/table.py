@@ -170,10 +170,11 @@ class Table:
         winners = self._resolve(manifest)
         return stack(winners, self._scan(untouched).drop(_COMMIT)) if untouched else winners
 
-    def contest(self) -> tuple[DataFrame, DataFrame]:
-        """:meth:`stored` and :meth:`current`, for only the parts that appends have touched."""
+    def contest(self) -> tuple[DataFrame, DataFrame, list[str]]:
+        """The :meth:`current` rows of the parts that appends have touched, those of the others, and their names."""
         manifest = self._manifest()
-        return self._scan(self._contested_folders(manifest) + manifest.appended).drop(_COMMIT), self._resolve(manifest)
+        untouched = _outside(manifest.settled, manifest.contested)
+        return self._resolve(manifest), self._scan(untouched).drop(_COMMIT), list(map(_part_of, untouched))
 
     def version(self) -> str | None:
         """The newest completed commit, if any."""
@@ -261,8 +262,10 @@ class Table:
             return set()
         if parts is None or self.layout.key_fixes_part or not untouched:
             return set(map(_part_of, written))
-        new = self._scan(written)
-        rivals = self._scan(untouched).join(new.select(key), key, "semi")
+        # Hashes are smaller to shuffle than keys, and a collision only adds a part that needed no resolving.
+        hashed = [F.xxhash64(*key).alias("key_hash"), parts.column]
+        new = self._scan(written).select(hashed)
+        rivals = self._scan(untouched).select(hashed).join(new.select("key_hash"), "key_hash", "semi")
         return {part_name(part) for (part,) in stack(new, rivals).select(parts.column).distinct().collect()}
 
     @staticmethod

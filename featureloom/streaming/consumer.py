@@ -10,10 +10,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from featureloom.jobs.ingest import Consumed, route
-from featureloom.jobs.materialize import advanced_snapshots, store_snapshots
+from featureloom.jobs.materialize import advanced_snapshots, first_snapshots, store_snapshots
 from featureloom.operators.rows import cached
 from featureloom.plans import messages
-from featureloom.plans.features import entity_features
 from featureloom.settings import DEFAULTS, Settings
 from featureloom.sources.scratch import working_folder
 from featureloom.sources.stores import Stores
@@ -65,7 +64,7 @@ class Refresher:
             if can_advance:
                 snapshots = advanced_snapshots(self._snapshots, messages.valid(decoded), events, work)
             else:
-                snapshots = entity_features(events.current())
+                snapshots = first_snapshots(events, work)
             self._snapshots = store_snapshots(snapshots, self.stores.history, self.stores.online, self.settings, batch)
         self._events_version = events.version()
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import BooleanType
 from featureloom import schemas
 from featureloom.functions.times import ceil_to, from_micros, instant, seconds_between, to_micros
 from featureloom.operators.rows import latest_per_key, stack
-from featureloom.operators.skew import lookup_join
+from featureloom.operators.skew import HotKeys, lookup_join
 from featureloom.plans import messages, reconciliation, serving
 from featureloom.plans.quality import lag_status
 from featureloom.schemas import COUNT, NUMBER, TEXT, TIME
@@ -121,7 +121,8 @@ class _Watcher:
 
 def _with_service(arrivals: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add whether each arrival ``is_open``: whether its event, as last corrected, has yet to be served."""
-    served = lookup_join(messages.last_arrivals(arrivals), pairs, ["entity_id"])
+    hot = HotKeys.measure(arrivals, ["entity_id"])
+    served = lookup_join(messages.last_arrivals(arrivals), pairs, ["entity_id"], hot=hot)
     states = served.selectExpr("event_id", "(served_as_of >= event_ts) IS NOT TRUE AS is_open")
     return lookup_join(arrivals, states, ["event_id"])
 

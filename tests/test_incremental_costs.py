@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+from featureloom.jobs import materialize
 from featureloom.jobs.materialize import advanced_snapshots
 from featureloom.plans.features import entity_features
 from featureloom.plans.serving import servable
@@ -75,6 +76,29 @@ def test_snapshots_advance_without_reading_old_dates_unless_a_correction_needs_t
     assert_same_rows(advanced_snapshots(previous, fresh, stores.events, folder), expected)
 
 
+def test_advancing_resolves_the_touched_dates_once_and_the_window_once(spark, folder, stores, monkeypatch):
+    withdrawn, only_one = event("click", at(days=-3), entity_id="bob"), event("click", at(days=-3), entity_id="gone")
+    older = [event("click", at(days=-days), entity_id=name) for days, name in [(9, "bob"), (9, "idle"), (3, "cy")]]
+    stores.events.seed(frame(spark, "raw_events", [*older, withdrawn, only_one, event()]))
+    previous = staged(entity_features(stores.events.current()))
+    moved = frame(spark, "raw_events", [withdrawn | {"event_ts": at(days=-12)}, only_one | {"entity_id": "idle"}])
+    stores.events.put(moved)
+    expected = records(entity_features(stores.events.current()))
+
+    def is_resolving(rows):
+        return "row_number" in rows._jdf.queryExecution().optimizedPlan().toString()
+
+    passes = []
+    for name in ("staged", "newest"):
+        action = getattr(materialize, name)
+        monkeypatch.setattr(
+            materialize, name, lambda rows, other, run=action: passes.append(is_resolving(rows)) or run(rows, other)
+        )
+    snapshots = advanced_snapshots(previous, moved, stores.events, folder)
+    assert sum(passes) == 1 and is_resolving(snapshots)
+    assert_same_rows(snapshots, expected)
+
+
 def test_a_one_row_batch_reads_only_its_bucket_of_the_rolling_state(spark, folder):
     state = RollingState(folder / "state")
     state.add(frame(spark, "raw_events", [event(entity_id=name) for name in ["ann", *"bcdefgh"]]), BatchId("stream", 0))
