@@ -1,6 +1,6 @@
 """Passages that documents repeat from earlier documents, exactly or with edits, by collinear chaining.
 
-1. Every word k-mer that occurs more than once is a seed. Each occurrence of a seed is joined to its first
+1. Every word k-mer that occurs more than once is a seed. Each occurrence of a seed is matched with its first
    occurrence, so a passage in a million documents makes a million matches.
 2. The matches of each pair of documents are chained under gap costs.
 3. Each chain is aligned on excerpts of both texts and extended outwards, on wider excerpts for as long as
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from featureloom.functions.evaluation import named, once
+from featureloom.llm.blocks import from_blocks, to_blocks
 from featureloom.llm.chaining import (
     EXTENSION_WORDS,
     Match,
@@ -46,30 +47,40 @@ from featureloom.llm.corpus import packed, texts, unpacked
 from featureloom.llm.joins import lookup
 from featureloom.llm.staging import stage
 from featureloom.llm.text import WORD, words
-from featureloom.llm.word_arrays import CHUNK_BYTES, chunks, hashed_tokens, run_starts, sequence_hashes
+from featureloom.llm.word_arrays import (
+    CHUNK_BYTES,
+    chunks,
+    is_first_use,
+    run_starts,
+    sequence_hashes,
+    token_hashes,
+    token_spans,
+    value_codes,
+)
 from featureloom.operators.skew import HotKeys, lookup_join
 from featureloom.sources.files import Location
 from featureloom.sources.scratch import working_folder
 
 _EXCERPTS_PER_BUNDLE = 256
 _KMERS_PER_BUCKET = 1_000_000
+_MAX_USES_SENT_HOME = 4
 _TILE_SIDE = 4096
 _SAMPLES_PER_TILE = 64
 _COMMON_SAMPLES = 16
 _MAX_COMMON_ENDS = 1 << 18
 _WORD_PAIR_SLOTS = 4096
 _BYTES_PER_WORD = 6
-_MANY_WORDS = 200_000
+_SMALL_CHUNK_BYTES = 1 << 20
 _MIN_PASS_WORDS = 50_000_000
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 _LONG = pa.int64()
-_SEED = [("seed", _LONG), ("position", _LONG), ("reach", _LONG), ("is_open", pa.bool_())]
-_WINDOW = [*_SEED, ("period", _LONG)]
+_WINDOW = [("seed", _LONG), ("position", _LONG), ("reach", _LONG), ("is_open", pa.bool_()), ("period", _LONG)]
 _PASSAGE = [(name, pa.float64() if name == "similarity" else _LONG) for name in Passage._fields]
 _PAIR = [("doc_id", _LONG), ("source_doc_id", _LONG)]
-_SEEDS = pa.schema([("doc_id", _LONG), *_SEED])
-_BLOCKS = pa.schema([("bucket", _LONG), ("kmers", _LONG), ("block", pa.binary())])
+_MATCHES = pa.schema([*_PAIR, ("x", _LONG), ("y", _LONG), ("reach", _LONG)])
+_SEEDS = pa.schema([*_MATCHES, ("seed", _LONG), ("has_strays", pa.bool_())])
+_BLOCKS = pa.schema([("bucket", _LONG), ("block", pa.binary())])
 _MEMBER = [("seed", _LONG), ("doc_id", _LONG), ("position", _LONG), ("is_open", pa.bool_())]
 _ENDS = pa.schema([*_MEMBER, ("low", _LONG), ("high", _LONG), ("group", _LONG)])
 _PASSAGES = pa.schema([*_PAIR, *_PASSAGE])
@@ -110,21 +121,20 @@ class PassageRule:
         return min(int(round(self.edit_cost, 9)) + 1, self.seed_words)
 
 
-def _window_hashes(batch: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each word of the texts: the hash of the window there, its text, its position, and the words left."""
-    distinct, places, lengths = hashed_tokens(batch)
-    if len(places) > _MANY_WORDS:
-        # Arrow would keep the room of the split words for itself, on top of what NumPy takes next.
-        pa.default_memory_pool().release_unused()
-    hashes = singles = np.concatenate([distinct[places], np.zeros(width - 1, np.uint64)])
+def _window_hashes(
+    tokens: tuple[np.ndarray, np.ndarray], width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each of the :func:`token_hashes`: the hash of the window there, its text, its position, the words left."""
+    singles, lengths = tokens
+    hashes = singles = np.concatenate([singles, np.zeros(width - 1, np.uint64)])
     for bit in reversed(range(width.bit_length() - 1)):
         half = width >> (bit + 1)
         hashes = hashes[:-half] * np.uint64(pow(int(_HASH_BASE), half, 1 << 64)) + hashes[half:]
         if width >> bit & 1:
             hashes = hashes[:-1] * _HASH_BASE + singles[2 * half :]
     rows = np.repeat(np.arange(len(lengths)), lengths)
-    positions = np.arange(len(places)) - (np.cumsum(lengths) - lengths)[rows]
-    return hashes.view(np.int64), rows, positions, lengths[rows] - 1 - positions
+    positions = np.arange(len(rows)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return hashes.view(np.int64), rows, positions, np.repeat(lengths - 1, lengths) - positions
 
 
 def _clustered(
@@ -158,98 +168,107 @@ def _periodic(
     return order[is_first], reach, any_open, np.where(reach > 0, steps[is_last], width)
 
 
-def _deflated(table: np.ndarray) -> bytes:
-    """Rows of longs, compressed with like bytes next to each other."""
-    return pa.compress(table.view(np.uint8).T.ravel(), "zstd", asbytes=True)
-
-
-def _inflated(block: bytes, rows: int, columns: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(block, 8 * rows * columns, "zstd"), np.uint8)
-    return planes.reshape(-1, rows).T.copy().view(np.int64)
-
-
 def _blocks(targets: np.ndarray, columns: list[np.ndarray], buckets: int) -> pa.RecordBatch:
-    """The rows of ``columns`` as one compressed block for each bucket among their ``targets``."""
-    order = np.argsort(targets.astype(np.min_scalar_type(buckets)), kind="stable")
+    """The rows of ``columns`` as one block for each bucket among their ``targets``. Target ``buckets`` is nowhere."""
+    targets = targets.astype(np.min_scalar_type(buckets))
+    order = np.argsort(targets, kind="stable")[: np.count_nonzero(targets < buckets)]
     starts = np.flatnonzero(run_starts(targets[order]))
-    table = np.empty((len(order), len(columns)), np.int64)
-    for number, column in enumerate(columns):
-        table[:, number] = column[order]
-    bounds = pairwise([*starts, len(order)])
-    return _batch([(targets[order[start]], end - start, _deflated(table[start:end])) for start, end in bounds], _BLOCKS)
-
-
-def _columns(bucket: pa.Table, count: int) -> np.ndarray:
-    """The ``count`` columns of a bucket's :func:`_blocks`."""
-    bounds = np.cumsum([0, *bucket["kmers"].to_pylist()]).tolist()
-    columns = np.empty((count, bounds[-1]), np.int64)
-    for block, (start, end) in zip(bucket["block"], pairwise(bounds)):
-        columns[:, start:end] = _inflated(block.as_py(), end - start, count).T
-    return columns
+    return pa.record_batch([targets[order[starts]].tolist(), to_blocks(columns, order, starts)], schema=_BLOCKS)
 
 
 def _bucket_count(rows: DataFrame, kmers: int) -> int:
     return kmers // _KMERS_PER_BUCKET + int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each hash occurs more than once, and whether it has occurred before."""
+def _is_repeated(hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash occurs more than once."""
     # Sorting finds the repeated values quickly, and only the hashes that share their slots need comparing.
     ordered, is_taken = np.sort(hashes), np.zeros(1 << len(hashes).bit_length(), bool)
     is_taken[ordered[~run_starts(ordered)] & (len(is_taken) - 1)] = True
     close = np.flatnonzero(is_taken[hashes & (len(is_taken) - 1)])
-    codes = pa.array(hashes[close]).dictionary_encode().indices.to_numpy()
-    is_repeated, is_later = np.zeros((2, len(hashes)), bool)
+    codes, is_repeated = value_codes(hashes[close]), np.zeros(len(hashes), bool)
     is_repeated[close] = np.bincount(codes)[codes] > 1
-    is_later[close] = np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
-    return is_repeated, is_later
+    return is_repeated
+
+
+def _dealt_kmers(chunk: pa.RecordBatch, buckets: int, rule: PassageRule) -> pa.RecordBatch:
+    """The k-mers of documents as :func:`_blocks`, each for its home, which is the bucket of its hash."""
+    chunk = chunk.sort_by("doc_id")
+    hashes, rows, positions, words_left = _window_hashes(token_hashes(chunk["text"]), rule.seed_words)
+    is_whole = words_left >= rule.seed_words
+    again = np.flatnonzero(_is_repeated(hashes) & is_whole)
+    firsts, reaches = _clustered(rows[again], hashes[again], positions[again], rule.min_words)
+    firsts, reach = again[firsts], np.zeros(len(hashes), np.int32)
+    codes, (is_frequent, is_stray) = value_codes(hashes[firsts]), np.zeros((2, len(hashes)), bool)
+    reach[firsts], is_frequent[firsts] = reaches, np.bincount(codes)[codes] > _MAX_USES_SENT_HOME
+    # Only the first and last use of a frequent k-mer go home. The others stray anywhere, so no bucket grows hot.
+    is_stray[firsts] = is_frequent[firsts] & ~is_first_use(codes) & ~is_first_use(value_codes(codes[::-1]))[::-1]
+    targets = (hashes >> 32).astype(np.uint32) % np.uint32(buckets)
+    unfolded = np.where(is_stray[firsts], firsts % buckets, targets[firsts])
+    targets[~is_whole], targets[again], targets[firsts] = buckets, buckets, unfolded
+    columns = [chunk["doc_id"].to_numpy()[rows], hashes, positions, reach, is_frequent, is_stray]
+    return _blocks(targets, columns, buckets)
+
+
+def _repeated_kmers(bucket: pa.Table) -> pa.Table:
+    """The rows of :func:`_seeds` in one bucket of :func:`_dealt_kmers`."""
+    _, hashes, *_, is_stray = columns = from_blocks(bucket["block"].to_pylist(), 6)
+    kept = np.flatnonzero(_is_repeated(hashes) | (is_stray > 0))
+    doc_ids, hashes, positions, reach, is_frequent, is_stray = columns.take(kept, axis=1)
+    codes, is_stray, highest = value_codes(hashes), is_stray > 0, np.iinfo(np.int64).max
+
+    def least(values: np.ndarray) -> np.ndarray:
+        by_code = np.full(len(codes), highest)
+        np.minimum.at(by_code, codes, values)
+        return by_code[codes]
+
+    source_ids = least(doc_ids)
+    ys = least(np.where(doc_ids == source_ids, positions, highest))
+    is_shared = np.bincount(codes, doc_ids > source_ids)[codes] > 0
+    is_later = (doc_ids > source_ids) | (positions > ys) | (reach > 0)
+    source_ids, ys = (pa.array(column, mask=is_stray) for column in (source_ids, ys))
+    found = pa.table([doc_ids, source_ids, positions, ys, reach, hashes, (is_frequent > 0) & ~is_stray], schema=_SEEDS)
+    return found.filter(is_stray | (is_shared & is_later))
 
 
 def _seeds(docs: DataFrame, corpus_words: int, rule: PassageRule) -> DataFrame:
-    """All k-mers that occur more than once. They meet in compressed blocks, so that only these become rows."""
+    """The repeats of all k-mers that documents share. K-mers meet in compressed blocks, so only these become rows.
+
+    Each stands at ``x`` in its document and first occurs at ``y`` in ``source_doc_id``. Strays lack these two;
+    if their k-mer is shared, a row that ``has_strays`` holds them.
+    """
     buckets = _bucket_count(docs, corpus_words)
 
-    def deal(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, rows, positions, words_left = _window_hashes(chunk["text"], rule.seed_words)
-        is_whole = words_left >= rule.seed_words
-        hashes, rows, positions = hashes[is_whole], rows[is_whole], positions[is_whole]
-        again = np.flatnonzero(_repeats(hashes)[0])
-        firsts, reaches = _clustered(rows[again], hashes[again], positions[again], rule.min_words)
-        firsts, reach = again[firsts], np.zeros(len(hashes), np.int32)
-        is_folded, is_repeated, is_later = np.zeros((3, len(hashes)), bool)
-        is_folded[again], is_folded[firsts], reach[firsts] = True, False, reaches
-        is_repeated[firsts], is_later[firsts] = _repeats(hashes[firsts])
-        # One occurrence tells a k-mer's bucket about it. The others go anywhere, so no bucket grows hot.
-        targets = (np.where(is_later, np.arange(len(hashes)), hashes) % buckets)[~is_folded]
-        rows, hashes, positions, *marks = (part[~is_folded] for part in (rows, hashes, positions, reach, is_repeated))
-        return _blocks(targets, [chunk["doc_id"].to_numpy()[rows], hashes, positions, *marks], buckets)
-
-    def keep_repeated(bucket: pa.Table) -> pa.Table:
-        doc_ids, hashes, positions, reach, is_repeated = _columns(bucket, len(_SEEDS))
-        kept = np.flatnonzero(_repeats(hashes)[0] | (is_repeated > 0) | (reach > 0))
-        columns = [doc_ids[kept], hashes[kept], positions[kept], reach[kept], np.ones(len(kept), bool)]
-        return pa.table(columns, schema=_SEEDS)
-
-    dealt = docs.mapInArrow(lambda batches: map(deal, chunks(batches)), from_arrow_schema(_BLOCKS))
-    return dealt.groupBy("bucket").applyInArrow(keep_repeated, from_arrow_schema(_SEEDS))
-
-
-def _matches(seeds: DataFrame, work: Location) -> DataFrame:
-    """Per document and source, the ordered ``matches`` of open seeds with their first occurrences.
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_dealt_kmers(chunk, buckets, rule) for chunk in chunks(batches))
+
+    dealt = docs.mapInArrow(deal, from_arrow_schema(_BLOCKS))
+    return dealt.groupBy("bucket").applyInArrow(_repeated_kmers, from_arrow_schema(_SEEDS))
+
+
+def _seed_matches(seeds: DataFrame, work: Location) -> DataFrame:
+    """The written ``seeds``, with the first occurrences of the strays looked up."""
+    source = ("source_doc_id", "y")
+    firsts = stage(seeds.where("has_strays").select("seed", *source).distinct(), work)
+    strays = stage(lookup(seeds.where("y IS NULL").drop("has_strays", *source), firsts, ["seed"]), work)
+    return seeds.where("y IS NOT NULL").drop("has_strays").unionByName(strays)
+
+
+def _window_matches(seeds: DataFrame, work: Location) -> DataFrame:
+    """Per document and source, the ordered ``matches`` of open windows with their first occurrences.
 
     A document's positions are shared out among its sources, so no list is longer than the document.
-    Matches of windows also have their ``period`` and the ``common_reach`` of both occurrences, others their ``seed``.
+    Each match has its ``period`` and the ``common_reach`` of both occurrences.
     """
-    first = [F.col("doc_id"), F.col("position")]
-    match = {"x": F.col("position"), "y": F.col("first.position"), "reach": F.col("reach")}
-    if "period" in seeds.columns:
-        first += [(-F.col("reach")).alias("minus_reach"), F.col("period")]
-        common_reach = F.expr("if(period = first.period, least(reach, -first.minus_reach), 0)")
-        match |= {"period": F.col("period"), "common_reach": common_reach}
-    else:
-        match["seed"] = F.col("seed")
+    match = {
+        "x": F.col("position"),
+        "y": F.col("first.position"),
+        "reach": F.col("reach"),
+        "period": F.col("period"),
+        "common_reach": F.expr("if(period = first.period, least(reach, -first.minus_reach), 0)"),
+    }
     owners = seeds.groupBy("seed").agg(
-        F.min(F.struct(*first)).alias("first"),
+        F.min(F.struct("doc_id", "position", (-F.col("reach")).alias("minus_reach"), "period")).alias("first"),
         F.max(F.when(F.col("is_open"), F.col("doc_id"))).alias("last_doc_id"),
         F.count("*").alias("occurrences"),
     )
@@ -262,7 +281,7 @@ def _matches(seeds: DataFrame, work: Location) -> DataFrame:
 
 
 def _each_pair(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """The two ids of each row of :func:`_matches`, and a list for each field of its matches."""
+    """The two ids of each row of :func:`_window_matches`, and a list for each field of its matches."""
     columns = [column.to_numpy() for column in batch["matches"].flatten().flatten()]
     bounds = pairwise(np.cumsum([0, *batch["matches"].value_lengths().to_numpy()]))
     for doc_id, source_id, (start, end) in zip(batch["doc_id"].to_pylist(), batch["source_doc_id"].to_pylist(), bounds):
@@ -273,25 +292,56 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
-def _chains(matches: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each chain's excerpts in both documents, and its ``runs`` measured from the starts of these."""
+def _chained(matches: pa.Table, rule: PassageRule) -> Iterator[tuple]:
+    """The rows of :func:`_chains` for all ``matches`` of some documents."""
     margin = max(rule.min_words, EXTENSION_WORDS + 2 * rule.seed_words)
+    doc_ids, source_ids, xs, *_ = columns = [matches[name].to_numpy() for name in _MATCHES.names]
+    order = np.lexsort((xs.astype(np.min_scalar_type(xs.max())), source_ids, doc_ids))
+    doc_ids, source_ids, xs, ys, reaches = (column[order] for column in columns)
+    firsts = np.flatnonzero(run_starts(doc_ids, source_ids, xs - ys) | (np.diff(xs, prepend=0) > rule.min_words))
+    all_runs = np.column_stack([xs[firsts], ys[firsts], np.maximum.reduceat(xs, firsts) - xs[firsts]])
+    doc_ids, source_ids, reached = doc_ids[firsts], source_ids[firsts], np.maximum.reduceat(xs + reaches, firsts)
+    for low, high in pairwise([*np.flatnonzero(run_starts(doc_ids, source_ids)).tolist(), len(firsts)]):
+        last_seeds = dict(zip(map(tuple, all_runs[low:high].tolist()), reached[low:high].tolist()))
+        for links in collinear_chains(list(last_seeds), rule.seed_words, rule.gap_cost, 2 * rule.min_words):
+            end = max(map(last_seeds.get, links)) + margin
+            start, source_start = max(links[0][0] - margin, 0), max(links[0][1] - margin, 0)
+            source_end = end - links[-1][0] + links[-1][1]
+            local = [[x - start, y - source_start, length] for x, y, length in links]
+            yield doc_ids.item(low), source_ids.item(low), start, end, source_start, source_end, end - margin, local
+
+
+def _chains(matches: DataFrame, max_rows: int, rule: PassageRule) -> DataFrame:
+    """Each chain's excerpts in both documents, and its ``runs`` measured from the starts of these.
+
+    The ``matches``, up to ``max_rows`` of them, are dealt by document, which has at most one for each of its words.
+    """
 
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for doc_id, source_id, xs, ys, reaches, *_ in _each_pair(batch):
-                runs = merge_diagonals(((x, y, 0) for x, y in zip(xs, ys)), rule.min_words)
-                for links in collinear_chains(runs, rule.seed_words, rule.gap_cost, 2 * rule.min_words):
-                    inside = (range(bisect_left(xs, x), bisect_right(xs, x + length)) for x, _, length in links)
-                    end = max(xs[i] + reaches[i] for places in inside for i in places) + margin
-                    start, source_start = max(links[0][0] - margin, 0), max(links[0][1] - margin, 0)
-                    source_end = end - links[-1][0] + links[-1][1]
-                    local = [[x - start, y - source_start, length] for x, y, length in links]
-                    found.append((doc_id, source_id, start, end, source_start, source_end, end - margin, local))
-            yield _batch(found, _CHAINS)
-
-    return matches.mapInArrow(chain, from_arrow_schema(_CHAINS)).withColumn("chain_id", F.monotonically_increasing_id())
+    def chain(bucket: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_batch(list(_chained(bucket, rule)), _CHAINS)])
+
+    # Each match may become a chain, which takes far more room than a k-mer.
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(_bucket_count(matches, 8 * max_rows)))
+    by_bucket = matches.select(*_MATCHES.names, bucket.alias("bucket")).groupBy("bucket")
+    chains = by_bucket.applyInArrow(chain, from_arrow_schema(_CHAINS))
+    return chains.withColumn("chain_id", F.monotonically_increasing_id())
+
+
+def _cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each of the ``requests`` of a document, with the part of its ``text`` that holds the words."""
+    for chunk in chunks(batches, size=_SMALL_CHUNK_BYTES):
+        data, starts, _, lengths = token_spans(chunk["text"])
+        rows = np.repeat(np.arange(len(chunk)), chunk["requests"].value_lengths().to_numpy())
+        requests = pa.RecordBatch.from_struct_array(chunk["requests"].flatten())
+        requests = requests.add_column(0, "doc_id", chunk["doc_id"].take(rows))
+        bases, counts = (np.cumsum(lengths) - lengths)[rows], lengths[rows] - 1
+        lows, highs = (starts[bases + np.minimum(requests[side].to_numpy(), counts)] for side in ("start", "end"))
+        # The excerpts of a popular text can take many times its room.
+        parts = np.flatnonzero(run_starts(np.cumsum(highs - lows) // CHUNK_BYTES))
+        for first, last in pairwise([*parts, len(rows)]):
+            spans = zip(lows[first:last].tolist(), highs[first:last].tolist())
+            excerpts = pa.array([str(data[low:high], "utf-8", "replace") for low, high in spans], chunk["text"].type)
+            yield requests[first:last].append_column("text", excerpts)
 
 
 def _excerpts(requests: DataFrame, docs: DataFrame, work: Location) -> DataFrame:
@@ -304,9 +354,8 @@ def _excerpts(requests: DataFrame, docs: DataFrame, work: Location) -> DataFrame
     bundles = bundles.agg(F.collect_list(request).alias("requests"))
     wanted = lookup(docs, counts.select("doc_id"), ["doc_id"], "semi")
     with_text = lookup_join(bundles, wanted, ["doc_id"], "inner", HotKeys.from_counts(popular, ["doc_id"], "count"))
-    split = with_text.select("doc_id", "requests", once(words(F.col("text"))).alias("words"))
-    excerpt = F.expr("concat_ws(' ', slice(words, start + 1, end - start))")
-    return split.select("doc_id", "words", F.inline("requests")).withColumn("text", excerpt).drop("words")
+    schema = with_text.select("doc_id", F.inline("requests"), "text").schema
+    return with_text.select("doc_id", "requests", "text").mapInArrow(_cut_excerpts, schema)
 
 
 def _with_excerpts(chains: DataFrame, docs: DataFrame, work: Location) -> DataFrame:
@@ -363,8 +412,8 @@ def _aligned(chains: DataFrame, rule: PassageRule) -> DataFrame:
     width = rule.min_words
 
     def align_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            hashes, rows, positions, words_left = _window_hashes(chunk["text"], width)
+        for chunk in chunks(batches, size=_SMALL_CHUNK_BYTES):
+            hashes, rows, positions, words_left = _window_hashes(token_hashes(chunk["text"]), width)
             is_new, is_open, passages, widened = words_left >= width, np.ones(len(rows), bool), [], []
             for base, chain in zip(np.flatnonzero(positions == 0), chunk.to_pylist(), strict=True):
                 blocks, found, wider = _align_chain(chain, rule)
@@ -388,9 +437,9 @@ def _aligned(chains: DataFrame, rule: PassageRule) -> DataFrame:
     return chains.mapInArrow(align_chains, from_arrow_schema(_ALIGNED))
 
 
-def _fully_aligned(matches: DataFrame, docs: DataFrame, rule: PassageRule, work: Location) -> DataFrame:
-    """:func:`_aligned` for the chains of ``matches``, each widened until its score drops or its texts end."""
-    chains, finished = stage(_chains(matches, rule), work), []
+def _fully_aligned(chains: DataFrame, docs: DataFrame, rule: PassageRule, work: Location) -> DataFrame:
+    """:func:`_aligned` for ``chains``, each widened until its score drops or its texts end."""
+    chains, finished = stage(chains, work), []
     while not finished or not chains.isEmpty():
         if len(finished) == 1:
             wanted = chains.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
@@ -426,18 +475,17 @@ def _exact_passages(matches: DataFrame, rule: PassageRule) -> DataFrame:
     return matches.mapInArrow(merge, from_arrow_schema(_PASSAGES))
 
 
-def _unexplained(
-    seeds: DataFrame, matches: DataFrame, passages: DataFrame, rule: PassageRule, work: Location
-) -> DataFrame:
+def _unexplained(matches: DataFrame, passages: DataFrame, rule: PassageRule, work: Location) -> DataFrame:
     """The ``size`` occurrences of each seed that a later document holds outside its ``passages``, where it ``is_open``.
 
     A seed that always follows the same open seed is left to that one.
     """
-    spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    later = matches.where("doc_id != source_doc_id").join(spans, "doc_id", "left")
-    is_inside = f"exists(spans, span -> span.start <= hit.x AND hit.x + {rule.seed_words} <= span.end)"
-    left_over = later.selectExpr(f"explode_outer(filter(matches, hit -> {is_inside} IS NOT TRUE).seed) AS seed")
-    seeds = lookup(seeds, stage(left_over.distinct(), work), ["seed"], "semi")
+    spans = stage(passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), work)
+    later = lookup(matches.where("doc_id != source_doc_id").select("doc_id", "x", "seed"), spans, ["doc_id"], "left")
+    is_inside = f"exists(spans, span -> span.start <= x AND x + {rule.seed_words} <= span.end)"
+    left_over = stage(later.where(f"{is_inside} IS NOT TRUE").select("seed").distinct(), work)
+    both_ends = "stack(2, doc_id, x, source_doc_id, y) AS (doc_id, position)"
+    seeds = lookup(matches, left_over, ["seed"], "semi").selectExpr("seed", both_ends).distinct()
     in_order = Window.partitionBy("doc_id").orderBy("position")
     before = F.when(F.lag("position").over(in_order) == F.col("position") - 1, F.lag("seed").over(in_order))
     covered = F.expr("coalesce(array_max(filter(spans, span -> span.start <= position).end), 0)")
@@ -465,7 +513,7 @@ def _passes(members: DataFrame, keys: str, corpus_words: int, rule: PassageRule)
 
 def _ends(excerpts: pa.RecordBatch, rule: PassageRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words that could end a passage: a hash of them, their seed and side; their excerpt; their offset."""
-    hashes, rows, positions, words_left = _window_hashes(excerpts["text"], rule.end_words)
+    hashes, rows, positions, words_left = _window_hashes(token_hashes(excerpts["text"]), rule.end_words)
     is_whole = words_left >= rule.end_words
     hashes, rows = hashes[is_whole], rows[is_whole]
     offsets = positions[is_whole] - (excerpts["position"].to_numpy() - excerpts["start"].to_numpy())[rows]
@@ -507,8 +555,8 @@ def _shared_ends(excerpts: DataFrame, rule: PassageRule) -> DataFrame:
         return _blocks(targets, [seeds, *member, *extent, ends, nearer], buckets)
 
     def keep_shared(bucket: pa.Table) -> pa.Table:
-        columns = _columns(bucket, len(_ENDS) + 1)
-        shared = np.flatnonzero(_repeats(columns[-2])[0] | (columns[-2] == columns[0]))
+        columns = from_blocks(bucket["block"].to_pylist(), len(_ENDS) + 1)
+        shared = np.flatnonzero(_is_repeated(columns[-2]) | (columns[-2] == columns[0]))
         seeds, doc_ids, positions, is_open, low, high, ends, nearer = columns[:, shared[columns[-2, shared].argsort()]]
         is_first = run_starts(ends)
 
@@ -566,22 +614,44 @@ def _tiled(members: DataFrame) -> DataFrame:
     return dealt.selectExpr("seed", tile, "block", "other", "doc_id", "position", "is_open")
 
 
-def _sharing_ends(texts: pa.Array, members: list[dict], rule: PassageRule) -> Iterator[tuple[int, np.ndarray]]:
-    """Each open member of a tile, with the earlier ones that have both ends of some passage around its seed.
+def _asked_ends(
+    tokens: tuple[np.ndarray, np.ndarray], members: list[dict], rule: PassageRule
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words that recur in a tile and could start or end a passage around the seed of one of its open members.
+
+    Returns a code, the member and the position for each use of these, and whether each member could have a passage.
+    """
+    blocks, xs, is_open = np.array([(m["block"], m["position"] - m["start"], m["is_open"]) for m in members]).T
+    hashes, rows, positions, words_left = _window_hashes(tokens, rule.end_words)
+    hashes += (blocks // 2)[rows]
+    shared = np.flatnonzero(_is_repeated(hashes) & (words_left >= rule.end_words))
+    codes, rows, positions = value_codes(hashes[shared]), rows[shared], positions[shared]
+    bounds = np.searchsorted(rows, np.arange(len(members) + 1))
+    x, first, last = xs[rows], positions[bounds[rows]], positions[bounds[rows + 1] - 1]
+
+    def spans_a_passage(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (start <= x) & (end + rule.end_words >= np.maximum(start + rule.min_words, x + rule.seed_words))
+
+    is_asked = (is_open[rows] > 0) & (spans_a_passage(positions, last) | spans_a_passage(first, positions))
+    kept = np.flatnonzero(np.bincount(codes, is_asked)[codes])
+    return codes[kept], rows[kept], positions[kept], np.bincount(rows[is_asked], minlength=len(members)) > 0
+
+
+def _sharing_ends(
+    tokens: tuple[np.ndarray, np.ndarray], members: list[dict], rule: PassageRule
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each open member, with the earlier ones of its tile that have both ends of some passage around its seed.
 
     Sets of members are the bits of an integer, so those that share only a short line are never paired.
     """
-    hashes, rows, positions, words_left = _window_hashes(texts, rule.end_words)
-    codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
-    shared = np.flatnonzero((np.bincount(codes)[codes] > 1) & (words_left >= rule.end_words))
-    codes, positions = codes[shared], positions[shared]
-    bounds = pairwise(np.searchsorted(rows[shared], np.arange(len(members) + 1)).tolist())
-    del hashes, rows, words_left, shared
+    codes, rows, positions, is_asking = _asked_ends(tokens, members, rule)
+    starts = np.flatnonzero(run_starts(rows))
     holders, blocks, firsts, seen = defaultdict(int), defaultdict(int), {}, set()
-    for number, (member, (low, high)) in enumerate(zip(members, bounds)):
+    for number, (low, high) in zip(rows[starts].tolist(), pairwise([*starts.tolist(), len(rows)])):
+        member = members[number]
         own, x, bit = codes[low:high].tolist(), member["position"] - member["start"], 1 << number
-        earlier = blocks[member["other"]] & (firsts.setdefault(member["doc_id"], bit) - 1)
-        if member["is_open"] and earlier:
+        earlier = blocks[member["other"]] & (firsts.setdefault((member["block"] // 2, member["doc_id"]), bit) - 1)
+        if is_asking[number] and earlier:
             places, sets = positions[low:high].tolist(), [holders[code] for code in own]
             onwards, found = [*accumulate(reversed(sets), or_, initial=0)][::-1], 0
             for place, starting in zip(places[: bisect_right(places, x)], sets):
@@ -597,12 +667,12 @@ def _sharing_ends(texts: pa.Array, members: list[dict], rule: PassageRule) -> It
                 holders[code] |= bit
 
 
-def _word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _word_pairs(tokens: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The slots of all pairs of adjacent words, where each text's begin, and which slots each text fills."""
-    hashes, rows = _window_hashes(texts, 2)[:2]
-    slots, present = (hashes % _WORD_PAIR_SLOTS).astype(np.uint16), np.zeros((len(texts), _WORD_PAIR_SLOTS), bool)
+    (hashes, rows, *_), count = _window_hashes(tokens, 2), len(tokens[1])
+    slots, present = hashes.astype(np.uint16) % _WORD_PAIR_SLOTS, np.zeros((count, _WORD_PAIR_SLOTS), bool)
     present[rows, slots] = True
-    return slots, np.searchsorted(rows, np.arange(len(texts) + 1)), present
+    return slots, np.searchsorted(rows, np.arange(count + 1)), present
 
 
 def _candidates(texts: pa.Array, members: list[dict], rule: PassageRule) -> Iterator[tuple[int, np.ndarray]]:
@@ -610,9 +680,9 @@ def _candidates(texts: pa.Array, members: list[dict], rule: PassageRule) -> Iter
 
     An edit spoils at most two such pairs, which bounds the score of any alignment from above.
     """
-    miss, pairs = max(1 - rule.edit_cost, (1 - rule.edit_cost) / 2), None
-    for number, others in _sharing_ends(texts, members, rule):
-        slots, bounds, present = pairs = pairs or _word_pairs(texts)
+    miss, tokens, pairs = max(1 - rule.edit_cost, (1 - rule.edit_cost) / 2), token_hashes(texts), None
+    for number, others in _sharing_ends(tokens, members, rule):
+        slots, bounds, present = pairs = pairs or _word_pairs(tokens)
         own, x = slots[bounds[number] : bounds[number + 1] - 2], members[number]["position"] - members[number]["start"]
         scores = np.zeros((len(others), len(own) + 1))
         np.cumsum(np.where(present[others[:, None], own], 1, miss), axis=1, out=scores[:, 1:])
@@ -621,11 +691,31 @@ def _candidates(texts: pa.Array, members: list[dict], rule: PassageRule) -> Iter
         yield number, others[(scores[:, ends - 1] + 1 >= lowest).any(axis=1)]
 
 
-def _search_tile(tile: pa.Table, rule: PassageRule) -> Iterator[tuple]:
-    """For each open occurrence of a seed, the first earlier one from which a passage extends around it."""
-    tile = tile.sort_by([("doc_id", "ascending"), ("position", "ascending")])
-    members = tile.select(["doc_id", "position", "start", "block", "other", "is_open", "text"]).to_pylist()
-    for number, others in _candidates(tile["text"].combine_chunks(), members, rule):
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut excerpts that are ordered by tile into tables of about a chunk, without cutting any tile."""
+    held: list[pa.RecordBatch] = []
+    for chunk in chunks(batches, size=_SMALL_CHUNK_BYTES):
+        last = np.flatnonzero(run_starts(chunk["seed"].to_numpy(), chunk["tile"].to_numpy()))[-1]
+        if last or (held and any(held[-1][key][-1] != chunk[key][0] for key in ("seed", "tile"))):
+            yield pa.Table.from_batches([*held, chunk[:last]])
+            held = []
+        held.append(chunk[last:])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _search_tiles(tiles: pa.Table, rule: PassageRule) -> Iterator[tuple]:
+    """For each open occurrence of a seed, the first earlier one in its tile from which a passage extends around it.
+
+    Most tiles are tiny, so many are searched at once. The n-th has the blocks ``2 * n`` and ``2 * n + 1``.
+    """
+    tiles = tiles.sort_by([(name, "ascending") for name in ("seed", "tile", "doc_id", "position")])
+    seed, tile, block, other = (tiles[name].to_numpy() for name in ("seed", "tile", "block", "other"))
+    lower = 2 * np.cumsum(run_starts(seed, tile))
+    fields = {name: tiles[name].to_numpy() for name in ("doc_id", "position", "start", "is_open", "text")}
+    fields |= {"block": lower + (block > other), "other": lower + (other > block)}
+    members = [dict(zip(fields, values)) for values in zip(*(column.tolist() for column in fields.values()))]
+    for number, others in _candidates(tiles["text"].combine_chunks(), members, rule):
         member = members[number]
         one, x = member["text"].encode().lower().split(), member["position"] - member["start"]
         for source in map(members.__getitem__, others):
@@ -639,18 +729,18 @@ def _search_tile(tile: pa.Table, rule: PassageRule) -> Iterator[tuple]:
 
 
 def _partners(members: DataFrame, docs: DataFrame, corpus_words: int, rule: PassageRule, work: Location) -> DataFrame:
-    """The earliest result of :func:`_search_tile` for each open one of the written ``members``.
+    """The earliest result of :func:`_search_tiles` for each open one of the written ``members``.
 
     Tiles are searched in passes, so that the excerpts on disk never take much more room than the corpus.
     """
 
-    def search(tile: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_batch(list(_search_tile(tile, rule)), _PARTNERS)])
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_batch(list(_search_tiles(tiles, rule)), _PARTNERS) for tiles in _whole_tiles(batches))
 
     found = []
     for requests in _passes(members, "seed, tile", corpus_words, rule):
-        excerpts = _excerpts(requests, docs, work)
-        found.append(stage(excerpts.groupBy("seed", "tile").applyInArrow(search, from_arrow_schema(_PARTNERS)), work))
+        excerpts = _excerpts(requests, docs, work).repartition("seed", "tile").sortWithinPartitions("seed", "tile")
+        found.append(stage(excerpts.mapInArrow(search, from_arrow_schema(_PARTNERS)), work))
     earliest = F.min(F.struct("source_doc_id", "y", *Passage._fields)).alias("earliest")
     return reduce(DataFrame.union, found).groupBy("doc_id", "x").agg(earliest).select("doc_id", "x", "earliest.*")
 
@@ -660,9 +750,8 @@ def _partner_passages(partners: DataFrame, docs: DataFrame, rule: PassageRule, w
     single = partners.select(_PASSAGES.names)
     if partners.isEmpty():
         return single
-    match = F.struct("x", "y", F.lit(0).alias("reach"))
-    matches = partners.groupBy("doc_id", "source_doc_id").agg(F.sort_array(F.collect_list(match)).alias("matches"))
-    aligned = _fully_aligned(matches, docs, rule, work)
+    chains = _chains(partners.withColumn("reach", F.lit(0)), partners.count(), rule)
+    aligned = _fully_aligned(chains, docs, rule, work)
     return single.unionByName(aligned.select("doc_id", "source_doc_id", F.inline("passages")))
 
 
@@ -693,12 +782,12 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     with working_folder(spark, "passages") as work:
         with working_folder(spark, "seeds") as seeding:
             seeds = stage(_seeds(docs, corpus_words, rule), seeding)
-            matches = stage(_matches(seeds, seeding), seeding)
-            aligned = _fully_aligned(matches, docs, rule, seeding)
+            matches = _seed_matches(seeds, seeding)
+            aligned = _fully_aligned(_chains(matches, seeds.count(), rule), docs, rule, seeding)
             chained = aligned.select("doc_id", "source_doc_id", F.inline("passages"))
-            exact = _exact_passages(_matches(aligned.select("doc_id", F.inline("seeds")), seeding), rule)
+            exact = _exact_passages(_window_matches(aligned.select("doc_id", F.inline("seeds")), seeding), rule)
             found = stage(_outermost(chained.unionByName(exact)), work)
-            members = stage(_unexplained(seeds, matches, found, rule, seeding), work)
+            members = stage(_unexplained(matches, found, rule, seeding), work)
         tiles = stage(_tiled(_regrouped(members, docs, corpus_words, rule, work)), work)
         partners = stage(_partners(tiles, docs, corpus_words, rule, work), work)
         return stage(_outermost(found.unionByName(_partner_passages(partners, docs, rule, work))))

@@ -13,6 +13,9 @@ import xxhash
 # A task handles this much text at a time, about a million words.
 CHUNK_BYTES = 6 << 20
 
+# The arrays for this much text stay in the processor's cache.
+_CACHED_BYTES = 1 << 18
+
 
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
@@ -39,6 +42,52 @@ def hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, encoded.indices.to_numpy(), pc.list_value_length(tokens).to_numpy().astype(np.int64)
 
 
+def token_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Find the words of texts without copying each, and end each text with one empty token.
+
+    Returns the bytes of all texts, each token's start and size in these, and each text's number of tokens.
+    """
+    # The dot holds the place of the empty token, and the spaces let eight bytes be read from any token.
+    ending, space = pa.scalar(".".ljust(8), pa.large_string()), pa.scalar(" ", pa.large_string())
+    _, offsets, values = pc.binary_join_element_wise(texts.cast(pa.large_string()), ending, space).buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    data = np.frombuffer(values, np.uint8, offsets[-1])
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    edges = np.flatnonzero(np.diff(in_word, prepend=False))
+    starts, sizes = edges[::2].copy(), edges[1::2] - edges[::2]
+    bounds = np.searchsorted(starts, offsets)
+    sizes[bounds[1:] - 1] = 0
+    return data, starts, sizes, np.diff(bounds)
+
+
+def _span_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash for each span of ``data``: the sum over its pieces of eight bytes, each hashed with the bytes left."""
+    pieces = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    def hashed(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return sequence_hashes([pieces[places] << (8 * np.maximum(8 - left, 0)).view(np.uint64), left])
+
+    hashes, longer = hashed(starts, sizes), np.flatnonzero(sizes > 8)
+    further = (sizes[longer] - 1) // 8
+    owners = np.repeat(longer, further)
+    skips = 8 * (np.arange(1, len(owners) + 1) - np.repeat(np.cumsum(further) - further, further))
+    np.add.at(hashes, owners, hashed(starts[owners] + skips, sizes[owners] - skips))
+    return hashes
+
+
+def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every token of :func:`token_spans`, A to Z in lower case, and each text's number of tokens.
+
+    It is quicker than :func:`hashed_tokens` where the distinct tokens are not needed, and gives other hashes.
+    """
+    hashes, lengths = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for part in chunks([pa.record_batch({"text": texts})], size=_CACHED_BYTES):
+        *spans, counts = token_spans(pc.ascii_lower(part["text"]))
+        hashes.append(_span_hashes(*spans))
+        lengths.append(counts)
+    return np.concatenate(hashes), np.concatenate(lengths)
+
+
 def sequence_hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
     """One 64-bit hash for each position across equally long ``columns`` of 64-bit integers, in their order."""
     hashes = np.uint64(0x9E3779B97F4A7C15)
@@ -58,6 +107,16 @@ def shifted(values: np.ndarray, width: int) -> list[np.ndarray]:
     return [values[skip : skip + count] for skip in range(width)]
 
 
+def value_codes(values: np.ndarray) -> np.ndarray:
+    """The number of each value among the distinct ones, in the order of their first occurrences."""
+    return pa.array(values).dictionary_encode().indices.to_numpy()
+
+
+def is_first_use(codes: np.ndarray) -> np.ndarray:
+    """Whether each of the :func:`value_codes` has not occurred before."""
+    return np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Whether each position is the first, or differs from the one before it in any of the ``columns``."""
     starts = np.zeros(len(columns[0]), bool)

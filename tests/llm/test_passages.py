@@ -9,6 +9,7 @@ from featureloom.llm import passages as passages_module
 from featureloom.llm import queries
 from featureloom.llm.chaining import Passage, best_stretches, collinear_chains, common_words
 from featureloom.llm.passages import remove_passages, repeated_passages
+from featureloom.llm.staging import stage
 from tests.builders import read_table
 from tests.comparison import assert_has, by_key, records
 from tests.llm.corpora import ODD_TEXTS, documents, edited, invent, split, untidy
@@ -211,3 +212,39 @@ def test_a_tile_without_partners_takes_little_memory_for_each_word():
     found, (_, peak) = list(candidates), tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert not found and peak / (200 * len(texts)) < 80
+
+
+def test_seeds_learn_their_first_occurrence_without_a_join_unless_they_are_frequent(spark, folder):
+    rare, frequent = ([f"{name}{place}" for place in range(12)] for name in ("rare", "frequent"))
+    texts = {n: [*(f"own{n}x{i}" for i in range(20 - n)), *(rare if n < 3 else frequent)] for n in range(12)}
+    docs = documents(spark, [" ".join(words) for words in texts.values()]).select("doc_id", "text")
+    latest_first = docs.coalesce(1).sortWithinPartitions("doc_id", ascending=False)
+    seeds = stage(passages_module._seeds(latest_first, 0, passages_module.PassageRule()), folder)
+    assert {row["doc_id"] for row in records(seeds) if row["source_doc_id"] is None} == set(range(4, 12))
+    matches = passages_module._seed_matches(seeds, folder).select("doc_id", "x", "source_doc_id", "y")
+    sources = {1: 0, 2: 0} | dict.fromkeys(range(4, 12), 3)
+    assert sorted(map(tuple, matches.collect())) == [
+        (n, 20 - n + skip, source, 20 - source + skip) for n, source in sources.items() for skip in range(5)
+    ]
+
+
+@pytest.mark.parametrize("batch_rows", [1, 2, 7, 1000])
+def test_small_tiles_are_searched_together_but_never_mixed_or_cut(batch_rows):
+    text = " ".join(f"word{place}" for place in range(60))
+    member = {"tile": 0, "block": 0, "other": 0, "position": 20, "start": 0, "is_open": True, "text": text}
+    excerpts = pa.Table.from_pylist([member | {"seed": n // 3, "doc_id": 299 - n} for n in range(300)])
+    tables = list(passages_module._whole_tiles(iter(excerpts.to_batches(batch_rows))))
+    found = [row[:2] for tiles in tables for row in passages_module._search_tiles(tiles, passages_module.PassageRule())]
+    assert len(tables) <= 300 // batch_rows + 2
+    assert sorted(found) == [(n, n - n % 3) for n in range(300) if n % 3]
+
+
+def test_excerpts_hold_the_requested_words_in_batches_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(passages_module, "CHUNK_BYTES", 2000)
+    texts = [text or "" for text in ODD_TEXTS]
+    requests = [{"start": start, "end": start + size} for start in (0, 1, 2, 299, 400) for size in (1, 3, 300)]
+    docs = pa.record_batch({"doc_id": range(len(texts)), "requests": [requests] * len(texts), "text": texts})
+    batches = list(passages_module._cut_excerpts(iter([docs[:4], docs[4:]])))
+    rows = pa.Table.from_batches(batches).to_pylist()
+    assert len(rows) == len(texts) * len(requests) and max(batch["text"].nbytes for batch in batches) < 5000
+    assert all(split(row["text"]) == split(texts[row["doc_id"]])[row["start"] : row["end"]] for row in rows)

@@ -4,15 +4,19 @@ import random
 from collections import Counter
 from itertools import pairwise, product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from featureloom.llm import joins
+from featureloom.llm.blocks import from_blocks, to_blocks
 from featureloom.llm.corpus import texts, without
 from featureloom.llm.union_find import union_find
+from featureloom.llm.word_arrays import token_hashes
 from tests.builders import table_of
 from tests.comparison import values
-from tests.llm.corpora import components, documents, untidy
+from tests.llm.corpora import ODD_TEXTS, components, documents, split, untidy
 
 
 def test_each_id_is_one_document(spark):
@@ -52,3 +56,23 @@ def test_union_find_matches_brute_force(spark, folder, size):
     expected = components(sorted(set(sum(links, ()))), lambda *ends: frozenset(ends) in linked)
     found = union_find(table_of(spark, "a long, b long", links), folder).collect()
     assert sorted(map(tuple, found)) == [(node, root) for node, root in expected.items() if node != root]
+
+
+def test_tokens_hash_alike_just_if_they_are_equal():
+    draw = random.Random(2)
+    # Made-up words that differ only in their length, in one byte or in the order of their halves.
+    words = ["".join(draw.choices("aA\x00", k=draw.randint(1, 26))) for _ in range(40_000)]
+    all_texts = [*(text or "" for text in ODD_TEXTS), " ".join(words), "aaaaaaaabbbbbbbb bbbbbbbbaaaaaaaa .", "z" * 999]
+    hashes, lengths = token_hashes(pa.array(all_texts))
+    tokens = [token for text in all_texts for token in [*split(text), b""]]
+    assert lengths.tolist() == [len(split(text)) + 1 for text in all_texts]
+    assert len(set(zip(tokens, hashes.tolist(), strict=True))) == len(set(tokens)) == len(set(hashes.tolist()))
+
+
+def test_blocks_of_different_ranges_give_their_records_back():
+    small, wide = np.array([[1, 0, 256], [0, 0, 0]]), np.array([[-1, 2**63 - 1, 7], [2**40, 0, -(2**63)]])
+    order, starts = np.array([2, 0, 1]), np.array([0, 1])
+    parts = [small, wide, small * 0, -small.astype(np.int32), small > 0]
+    blocks = [block for part in parts for block in to_blocks(part, order, starts)]
+    assert (from_blocks(blocks, 2) == np.hstack([part[:, order] for part in parts])).all()
+    assert from_blocks(to_blocks(small[:, :0], order[:0], starts[:0]), 2).shape == (2, 0)
