@@ -16,14 +16,14 @@ import numpy as np
 import pyarrow as pa
 
 from featureloom.llm.task_files import open_folder
-from featureloom.llm.word_arrays import run_starts, sequence_hashes
+from featureloom.llm.word_arrays import is_first_use, run_starts, sequence_hashes, sorting_order, value_codes
 
 _BUCKET_ENTRIES = 32
 _MAX_OPEN_SHARDS = 4096
 
 
 def _buckets(hashes: np.ndarray, count: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
+    return ((hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -47,10 +47,11 @@ class Shard:
         """A shard of distinct ``hashes``, each with a column of ``counts``. ``whole_keys`` stores all 64 bits."""
         n_buckets = len(hashes) // _BUCKET_ENTRIES + 1
         buckets, keys = _buckets(hashes, n_buckets), hashes.astype(np.uint64 if whole_keys else np.uint32)
-        order = np.argsort(keys if whole_keys else buckets << 32 | keys)
-        _, examples, codes = np.unique(sequence_hashes(counts), return_index=True, return_inverse=True)
-        directory = np.searchsorted(buckets[order], np.arange(n_buckets + 1)).astype(np.uint32)
-        narrow_codes = codes[order].astype(np.min_scalar_type(len(examples)))
+        order = sorting_order(keys if whole_keys else (buckets << 32 | keys).view(np.uint64))
+        codes = value_codes(sequence_hashes(counts))
+        examples = np.flatnonzero(is_first_use(codes))
+        directory = np.cumsum(np.bincount(buckets + 1, minlength=n_buckets + 1)).astype(np.uint32)
+        narrow_codes = codes.astype(np.min_scalar_type(len(examples)))[order]
         return cls(directory, keys[order], narrow_codes, counts[:, examples].T.ravel())
 
     def write(self, folder_uri: str, number: int) -> None:
@@ -70,17 +71,19 @@ class Shard:
         batch = pa.ipc.open_file(pa.memory_map(f"{folder}/{number}.arrow")).get_batch(0)
         return cls(*(column.values.to_numpy() for column in batch.columns))
 
-    def get(self, hashes: np.ndarray, width: int) -> np.ndarray:
-        """One row of ``width`` counts for each hash, by binary search in its bucket; zeros if it is absent."""
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the ``hashes`` that are stored, and their codes, by binary search in their buckets."""
         if not len(self.keys):
-            return np.zeros((len(hashes), width), np.int64)
+            return np.empty(0, np.int64), self.codes
         wanted, buckets = hashes.astype(self.keys.dtype), _buckets(hashes, len(self.directory) - 1)
-        place, end = self.directory[buckets].astype(np.int64), self.directory[buckets + 1].astype(np.int64)
-        for bit in reversed(range(int((end - place).max()).bit_length())):
-            further = place + (1 << bit)
-            place = np.where((further < end) & (self.keys.take(further, mode="clip") <= wanted), further, place)
-        is_stored = (place < end) & (self.keys.take(place, mode="clip") == wanted)
-        return self.values.reshape(-1, width)[self.codes.take(place, mode="clip")] * is_stored[:, None]
+        place, last = self.directory.take(buckets).astype(np.int64), self.directory[1:].take(buckets) - np.int64(1)
+        is_filled = place <= last
+        for bit in reversed(range(int((last - place).max()).bit_length())):
+            # Multiplying spares the processor a branch that it could never predict.
+            place += (self.keys.take(np.minimum(place + (1 << bit), last)) <= wanted) * (1 << bit)
+        np.minimum(place, last, out=place)
+        stored = np.flatnonzero(is_filled & (self.keys.take(place) == wanted))
+        return stored, self.codes.take(place[stored])
 
 
 @dataclass
@@ -93,14 +96,25 @@ class MappedTable:
     _open: dict[int, Shard] = field(default_factory=dict)
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
-        """One row of counts for each hash; zeros if it is absent. Each shard is visited once."""
+        """One row of counts for each hash; zeros if it is absent."""
+        rows, codes = self.coded(hashes)
+        return rows.take(codes, axis=0)
+
+    def coded(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of counts, which most hashes share with others, and each hash's row. Each shard is visited once."""
         homes = (hashes % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
         order = np.argsort(homes, kind="stable")
-        counts = np.empty((len(hashes), self.width), np.int64)
+        parts, n_rows, codes = [np.zeros((1, self.width), np.int64)], 1, np.zeros(len(hashes), np.int64)
         for start, end in pairwise([*np.flatnonzero(run_starts(homes[order])), len(order)]):
             asked = order[start:end]
-            counts[asked] = self._shard(int(homes[asked[0]])).get(hashes[asked], self.width)
-        return counts
+            shard = self._shard(int(homes[asked[0]]))
+            rows, (stored, own) = shard.values.reshape(-1, self.width), shard.find(hashes.take(asked))
+            if len(rows) > len(own):
+                rows, own = rows.take(own, axis=0), np.arange(len(own))
+            codes[asked[stored]] = own + np.int64(n_rows)
+            parts.append(rows)
+            n_rows += len(rows)
+        return np.concatenate(parts), codes
 
     def _shard(self, number: int) -> Shard:
         shard = self._open.get(number) or Shard.map(self.folder, number)

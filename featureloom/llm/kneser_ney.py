@@ -74,24 +74,30 @@ def _opener(spark: SparkSession, uri: str, shards: int, width: int) -> Callable[
 
 
 def _probabilities(
+    ids: np.ndarray,
     stream: np.ndarray,
     tables: Sequence[MappedTable],
     all_discounts: Sequence[Sequence[float]],
     empty_context: Sequence[int],
     words: int,
 ) -> np.ndarray:
-    """The probability of each token of a stream of ids, interpolated from the uniform distribution upwards."""
-    places = np.flatnonzero(stream != START)
+    """The probability of each token of a stream of places in ``ids``, interpolated from the uniform one upwards."""
+    tokens = ids[stream]
+    places = np.flatnonzero(tokens != START)
     probabilities = np.full(len(places), 1 / (words + 1))
-    contexts = np.array([empty_context])
+    contexts, context_codes = np.array([empty_context]), 0
     for level, (table, discounts) in enumerate(zip(tables, all_discounts, strict=True), start=1):
-        entries = table.get(sequence_hashes(shifted(stream, level)))
-        counts, totals = entries[places - (level - 1), 0], contexts[:, 0]
-        kept = counts - np.array([0, *discounts])[np.minimum(counts, 3)]
-        handed_down = contexts[:, 1:] @ np.array(discounts)
+        if level == 1:
+            entries, codes = table.coded(sequence_hashes([ids]))
+            codes = codes[stream]
+        else:
+            entries, codes = table.coded(sequence_hashes(shifted(tokens, level)))
+        counts, totals = entries[:, 0], contexts[:, 0].take(context_codes)
+        kept = (counts - np.array([0, *discounts])[np.minimum(counts, 3)])[codes[places - (level - 1)]]
+        handed_down = (contexts[:, 1:] @ np.array(discounts))[context_codes]
         np.divide(kept + handed_down * probabilities, totals, out=probabilities, where=totals > 0)
         if level < len(tables):
-            contexts = entries[places - level, 1:]
+            contexts, context_codes = entries[:, 1:], codes[places - level]
     return probabilities
 
 
@@ -178,11 +184,12 @@ class KneserNeyModel:
         def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary, *tables = (open_table() for open_table in openers)
             for chunk in chunks(batches):
-                stream, counts, lengths = encode(chunk["text"], vocabulary, len(tables))
+                ids, counts, stream, lengths = encode(chunk["text"], vocabulary, len(tables))
+                places = stream[(ids != START)[stream]]
                 per_token = {
-                    "n_known": (counts > 0).astype(np.int64),
-                    "unigram_score": np.log10((counts + 1) / (tokens + words + 1)),
-                    "score": np.log10(_probabilities(stream, tables, discounts, empty_context, words)),
+                    "n_known": (counts > 0)[places].astype(np.int64),
+                    "unigram_score": np.log10((counts + 1) / (tokens + words + 1))[places],
+                    "score": np.log10(_probabilities(ids, stream, tables, discounts, empty_context, words)),
                 }
                 sums = {
                     name: np.add.reduceat(values, np.cumsum(lengths) - lengths) for name, values in per_token.items()

@@ -10,16 +10,16 @@ A matrix of records has one column per record: first the rows of its key, then t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featureloom.llm.blocks import from_blocks, to_blocks
 from featureloom.llm.hash_arrays import MappedTable, Shard
-from featureloom.llm.word_arrays import chunks, hashed_tokens, run_starts, sequence_hashes, shifted
+from featureloom.llm.word_arrays import chunks, hashed_tokens, run_starts, sequence_hashes, shifted, sorting_order
 
 UNKNOWN, START, _FIRST_WORD = 0, 1, 2
 
@@ -32,28 +32,23 @@ _TALLY_WIDTH = 6
 _BLOCKS = "shard long, block binary, tally array<long>"
 
 
-def _summed(records: np.ndarray, key_rows: int) -> tuple[np.ndarray, np.ndarray]:
+def _summed(records: Sequence[np.ndarray], key_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys' hashes, and one record for each with its counts added up."""
     hashes = sequence_hashes(records[:key_rows])
-    order = np.argsort(hashes)
-    starts = np.flatnonzero(run_starts(hashes[order]))
-    examples = order[starts]
-    merged = np.empty((len(records), len(starts)), np.int64)
+    order = sorting_order(hashes)
+    later = np.flatnonzero(~run_starts(hashes.take(order)))
+    repeats, originals = order[later], order[np.maximum.accumulate((later - 1) * (np.diff(later, prepend=-1) > 1))]
+    # Most keys occur once, so records stay in their order and only the repeats are moved.
+    is_kept = np.ones(len(hashes), bool)
+    is_kept[repeats] = False
+    kept, targets = np.flatnonzero(is_kept), np.cumsum(is_kept)[originals] - 1
+    merged = np.zeros((len(records), len(kept)), np.int64)
     for row, values in enumerate(records):
-        merged[row] = values[examples] if row < key_rows else np.add.reduceat(values[order], starts)
-    return hashes[examples], merged
-
-
-def _packed(records: np.ndarray) -> bytes:
-    # Ids and counts are mostly small, so their bytes compress far better sorted by significance.
-    planes = np.ascontiguousarray(records).view(np.uint8).reshape(len(records), -1, 8).transpose(2, 0, 1)
-    return records.shape[1].to_bytes(4, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def _unpacked(block: bytes, rows: int) -> np.ndarray:
-    count = int.from_bytes(block[:4], "little")
-    planes = np.frombuffer(pa.decompress(block[4:], 8 * rows * count, "zstd"), np.uint8).reshape(8, rows, count)
-    return np.ascontiguousarray(planes.transpose(1, 2, 0)).view(np.int64).reshape(rows, count)
+        if values.any():
+            merged[row] = values[kept]
+            if row >= key_rows:
+                np.add.at(merged[row], targets, values[repeats].astype(np.int64, copy=False))
+    return hashes[kept], merged
 
 
 def _rows(shards: list[int | None], blocks: list[bytes | None], tally: list[int] | None = None) -> pa.RecordBatch:
@@ -63,14 +58,14 @@ def _rows(shards: list[int | None], blocks: list[bytes | None], tally: list[int]
     )
 
 
-def _dealt(records: np.ndarray, key_rows: int, shards: int) -> pa.RecordBatch:
+def _dealt(records: Sequence[np.ndarray], key_rows: int, shards: int) -> pa.RecordBatch:
     """The summed ``records`` as one block per shard."""
     hashes, records = _summed(records, key_rows)
-    homes = (hashes % np.uint64(shards)).astype(np.int64)
-    order = np.argsort(homes << 32 | records[0] & 0xFFFFFFFF)
-    starts = np.flatnonzero(run_starts(homes[order]))
-    blocks = [_packed(records.take(order[start:end], axis=1)) for start, end in pairwise([*starts, len(order)])]
-    return _rows(homes[order[starts]].tolist(), blocks)
+    homes = hashes % np.uint64(shards)
+    order = sorting_order(homes << np.uint64(32) | records[0].astype(np.uint32))
+    sizes = np.bincount(homes.view(np.int64))
+    filled = np.flatnonzero(sizes)
+    return _rows(filled.tolist(), to_blocks(records, order, (np.cumsum(sizes) - sizes)[filled]))
 
 
 def _tallied(counts: np.ndarray) -> pa.RecordBatch:
@@ -84,8 +79,8 @@ def _for_each_shard(
     """Call ``finish`` with the number and the records of each of the ``shards``, even of one that has none."""
 
     def gather(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (_unpacked(block, rows) for batch in batches for block in batch["block"].drop_null().to_pylist())
-        yield from finish(key[0].as_py(), np.concatenate([np.empty((rows, 0), np.int64), *parts], axis=1))
+        parts = [block for batch in batches for block in batch["block"].drop_null().to_pylist()]
+        yield from finish(key[0].as_py(), from_blocks(parts, rows))
 
     every_shard = blocks.sparkSession.range(shards.start, shards.stop, shards.step, 1).toDF("shard")
     wanted = blocks.where(F.col("shard") % shards.step == shards.start)
@@ -117,15 +112,18 @@ def count_words(docs: DataFrame, shards: int, folder_uri: str) -> DataFrame:
     return _for_each_shard(docs.select("text").mapInArrow(deal, _BLOCKS), range(shards), 2, finish)
 
 
-def encode(texts: pa.Array, vocabulary: MappedTable, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts as one stream of ids, with ``order - 1`` times ``START`` before each text.
+def encode(
+    texts: pa.Array, vocabulary: MappedTable, order: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Texts as one stream of tokens, with ``order - 1`` times ``START`` before each text.
 
-    Also returns the training count of every token but those, and each text's number of such tokens.
+    Returns the ids and training counts of the distinct tokens, the stream as places among these, and each
+    text's number of tokens without ``START``.
     """
     hashes, places, lengths = hashed_tokens(texts)
-    ids, counts = vocabulary.get(sequence_hashes([hashes])).T
-    stream = np.insert(ids[places], np.repeat(np.cumsum(lengths) - lengths, order - 1), START)
-    return stream, counts[places], lengths
+    ids, counts = np.vstack([vocabulary.get(sequence_hashes([hashes])), [START, 0]]).T.copy()
+    stream = np.insert(places, np.repeat(np.cumsum(lengths) - lengths, order - 1), len(hashes))
+    return ids, counts, stream.astype(np.int64), lengths
 
 
 def deal_ngrams(docs: DataFrame, order: int, shards: int, vocabulary: Callable[[], MappedTable]) -> DataFrame:
@@ -134,9 +132,10 @@ def deal_ngrams(docs: DataFrame, order: int, shards: int, vocabulary: Callable[[
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary()
         for chunk in chunks(batches):
-            columns = shifted(encode(chunk["text"], words, order)[0], order)
-            records = np.stack([*columns, np.ones_like(columns[0])]).compress(columns[-1] != START, axis=1)
-            yield _dealt(records, order, shards)
+            ids, _, stream, _ = encode(chunk["text"], words, order)
+            columns = shifted(ids[stream], order)
+            is_token = columns[-1] != START
+            yield _dealt([column[is_token] for column in (*columns, is_token)], order, shards)
 
     return docs.select("text").mapInArrow(deal, _BLOCKS)
 
@@ -151,15 +150,17 @@ def count_order(blocks: DataFrame, order: int, width: int, wave: range, folder_u
     def finish(shard: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
         hashes, records = _summed(records, order)
         Shard.build(hashes, records[order:]).write(folder_uri, shard)
-        *ids, counts = records[: order + 1].compress(records[order] > 0, axis=1)
+        is_counted = records[order] > 0
+        *ids, counts = (values[is_counted] for values in records[: order + 1])
+        del hashes, records
         # An n-gram that reaches back beyond the start of a text only stands in for its suffix.
         is_padded = ids[1] == START if order > 1 else np.zeros(len(counts), bool)
         yield _tallied(counts[~is_padded])
         if order > 1:
-            none = np.zeros_like(counts)
+            none = np.zeros(len(counts), bool)
             as_suffix = [*ids[1:], np.where(is_padded, counts, 1), *[none] * CONTEXT_WIDTH]
-            yield _dealt(np.stack(as_suffix), order - 1, shards)
+            yield _dealt(as_suffix, order - 1, shards)
             as_context = [*ids[:-1], none, counts, counts == 1, counts == 2, counts > 2]
-            yield _dealt(np.stack(as_context).compress(~is_padded, axis=1), order - 1, shards)
+            yield _dealt([values[~is_padded] for values in as_context], order - 1, shards)
 
     return _for_each_shard(blocks, wave, order + width, finish)

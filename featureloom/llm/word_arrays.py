@@ -107,6 +107,23 @@ def shifted(values: np.ndarray, width: int) -> list[np.ndarray]:
     return [values[skip : skip + count] for skip in range(width)]
 
 
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """What a stable ``argsort`` gives for unsigned 64-bit ``keys``, but several times as fast."""
+    # NumPy sorts values far faster than places, so each place travels in the low bits of its key.
+    place_bits = len(keys).bit_length()
+    dropped = max(int(keys.max(initial=0)).bit_length() + place_bits - 64, 0)
+    tagged = keys >> np.uint64(dropped)
+    tagged <<= np.uint64(place_bits)
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = tagged.view(np.int64) & ((1 << place_bits) - 1)
+    if dropped:
+        is_first = run_starts(tagged >> np.uint64(place_bits))
+        tied = np.flatnonzero(~(is_first & np.roll(is_first, -1)))
+        order[tied] = order[tied][np.argsort(keys[order[tied]], kind="stable")]
+    return order
+
+
 def value_codes(values: np.ndarray) -> np.ndarray:
     """The number of each value among the distinct ones, in the order of their first occurrences."""
     return pa.array(values).dictionary_encode().indices.to_numpy()

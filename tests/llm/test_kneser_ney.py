@@ -4,11 +4,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from featureloom.llm import queries
 from featureloom.llm.hash_arrays import MappedTable, Shard
 from featureloom.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel, estimate_discounts
+from featureloom.llm.word_arrays import sorting_order
 from tests.builders import read_table
 from tests.comparison import assert_has, by_key, only
 from tests.llm.corpora import ODD_TEXTS, documents, invent, split, untidy
@@ -129,3 +131,33 @@ def test_hash_arrays_return_what_was_stored_and_nothing_else(tmp_path, size, who
     table = MappedTable(str(tmp_path), 3, 2)
     assert (table.get(stored) == counts.T).all()
     assert not table.get(absent).any()
+
+
+def test_scoring_looks_up_a_word_once_and_shares_equal_rows_of_counts(spark, folder, monkeypatch):
+    text = " ".join(["one", "two", "three"] * 1000)
+    docs, tasks, sizes = documents(spark, [text]), [], []
+    model = KneserNeyModel.train(docs, folder.path, order=2)
+    map_in_arrow, coded = type(docs).mapInArrow, MappedTable.coded
+
+    def noting_task(rows, task, schema):
+        tasks.append(task)
+        return map_in_arrow(rows, task, schema)
+
+    def noting_sizes(table, hashes):
+        rows, codes = coded(table, hashes)
+        sizes.append((len(hashes), len(rows)))
+        return rows, codes
+
+    monkeypatch.setattr(type(docs), "mapInArrow", noting_task)
+    monkeypatch.setattr(MappedTable, "coded", noting_sizes)
+    model.score(docs)
+    (scores,) = tasks[0]([pa.record_batch({"doc_id": [0], "text": [text]})])
+    assert_has(scores.to_pylist()[0], **TextbookModel([text], 2).describe(text))
+    assert [asked for asked, _ in sizes] == [4, 5, 3001] and max(rows for _, rows in sizes) < 10
+
+
+@pytest.mark.parametrize("size", [0, 1, 5000])
+@pytest.mark.parametrize("mask", [2**64 - 1, 2**63 + 7, 255, 0])
+def test_the_sorting_order_is_stable_whichever_bits_differ(size, mask):
+    keys = np.random.default_rng(size).integers(2**64, size=size, dtype=np.uint64) & np.uint64(mask)
+    assert sorting_order(keys).tolist() == np.argsort(keys, kind="stable").tolist()
