@@ -35,6 +35,7 @@ from featureloom.sources.scratch import working_folder
 _CHARACTER_BYTES = 4
 _BORROWINGS = 6
 _SKETCH_WORDS = 32
+_SKETCH = [f"sketch{word}" for word in range(_SKETCH_WORDS)]
 _TILE_SIDE = 512
 _LOW_32_BITS = (1 << 32) - 1
 
@@ -123,13 +124,13 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
     bins = [f"bin{number}" for number in range(n_bins)]
     minima = (F.expr(f"min(rank) FILTER (WHERE bin = {number}) AS {name}") for number, name in enumerate(bins))
-    signed = binned.groupBy("line_id", "copies").agg(*minima, F.min("rank").alias("any_bin"))
+    signed = binned.groupBy("line_id", "copies").agg(*minima)
 
     draw, rows = random.Random(similarity.seed), similarity.band_rows
     places = [[number, *draw.choices(range(n_bins), k=_BORROWINGS), n_bins] for number in range(n_bins)]
     bands = json.dumps([places[start : start + rows] for start in range(0, n_bins, rows)])
     # All bands in one expression would make a method too long for the JVM to compile.
-    banded = signed.select("line_id", "copies", once(F.array(*bins, "any_bin")).alias("minima"))
+    banded = signed.select("line_id", "copies", once(F.array(*bins, F.array_min(F.array(*bins)))).alias("minima"))
     banded = banded.withColumn("band", F.explode_outer(F.from_json(F.lit(bands), "array<array<array<int>>>")))
     choices = [[f"minima[band[{row}][{turn}]]" for turn in range(_BORROWINGS + 2)] for row in range(rows)]
     filled = ", ".join(f"coalesce({', '.join(options)})" for options in choices)
@@ -156,11 +157,15 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) ->
         beside = lookup_join(beside, text, [end], "inner", HotKeys.measure(pairs, [end]))
     sets = named({end: similarity.shingles(F.col(f"{end}_line")) for end in ("one", "other")})
     shared, united = (F.size(combine("sets.one", "sets.other")) for combine in (F.array_intersect, F.array_union))
-    return beside.withColumn("sets", once(sets)).where(similarity.is_reached(shared, united)).select("one", "other")
+    # The union bounds the intersection, so that most dissimilar pairs are refused without building both.
+    measured = beside.withColumn("sets", once(sets)).withColumn("united", once(united))
+    most_shared = F.expr("size(sets.one) + size(sets.other) - united")
+    could_reach, reaches = (similarity.is_reached(size, F.col("united")) for size in (most_shared, shared))
+    return measured.where(could_reach & reaches).select("one", "other")
 
 
 def _parity_sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``line_id``, its number of ``shingles``, and a ``sketch`` in which each shingle flips one bit.
+    """``line_id``, its number of ``shingles``, and the words of a sketch in which each shingle flips one bit.
 
     Shared shingles cancel, so two sketches differ in no more bits than their lines differ in shingles.
     """
@@ -170,8 +175,8 @@ def _parity_sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     flips = shingles.selectExpr(
         "line_id", f"pmod(shingle >> 6, {_SKETCH_WORDS}) AS word", "shiftleft(1L, int(shingle & 63)) AS bit"
     )
-    sketch = F.array(*(F.expr(f"bit_xor(if(word = {word}, bit, 0L))") for word in range(_SKETCH_WORDS)))
-    return flips.groupBy("line_id").agg(F.count("*").alias("shingles"), sketch.alias("sketch"))
+    sketch = (F.expr(f"bit_xor(if(word = {word}, bit, 0L)) AS {name}") for word, name in enumerate(_SKETCH))
+    return flips.groupBy("line_id").agg(F.count("*").alias("shingles"), *sketch)
 
 
 def _unsettled_members(members: DataFrame, roots: DataFrame, work: Location) -> DataFrame:
@@ -196,13 +201,14 @@ def _open_pairs(unsettled: DataFrame, sketches: DataFrame, similarity: LineSimil
 
     def side(rows: DataFrame, name: str, is_left: bool) -> DataFrame:
         tile = tiles(F.col("line_id"), F.lit(is_left), F.col("strays"), F.col("size"), _TILE_SIDE)
-        fields = ("line_id", "root", "main", "shingles", "sketch")
+        # Checks for nulls and array bounds would make the comparison too long for the JVM to compile.
+        fields = ("line_id", "root", "main", "shingles", *(F.coalesce(word, F.lit(0)).alias(word) for word in _SKETCH))
         return rows.select("bucket", tile.alias("tile"), *fields).alias(name)
 
     one, other = side(sketched.where("root != main"), "one", True), side(sketched, "other", False)
     same_tile = F.expr("one.bucket = other.bucket AND one.tile = other.tile")
     is_open = F.expr("other.root = other.main OR other.root < one.root")
-    differing = F.expr(" + ".join(f"bit_count(one.sketch[{i}] ^ other.sketch[{i}])" for i in range(_SKETCH_WORDS)))
+    differing = F.expr(" + ".join(f"bit_count(one.{word} ^ other.{word})" for word in _SKETCH))
     possible = one.join(
         other, same_tile & is_open & similarity.allows(differing, F.expr("one.shingles + other.shingles"))
     )
@@ -234,8 +240,13 @@ def surviving_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
     """
     with working_folder(docs.sparkSession, "line-dedup") as work:
         lines = stage(_distinct_lines(texts(docs)), work)
-        rooted = find(lines.drop("line"), _components(lines, similarity, work), "line_id", "root")
-        components = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("copies").alias("lines"))
+        roots, counted = _components(lines, similarity, work), lines.selectExpr("line_id", "first", "copies AS lines")
+        linked = stage(roots.selectExpr("explode(array(node, root)) AS line_id", "root").distinct(), work)
+        # Nearly every line is a component by itself and needs no grouping.
+        count = linked.count()
+        alone, rooted = (lookup(counted, linked, ["line_id"], how, max_rows=count) for how in ("anti", "inner"))
+        united = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("lines").alias("lines"))
+        components = alone.drop("line_id").unionByName(united.drop("root"))
         return stage(components.select("first.doc_id", "first.line_no", "lines"))
 
 

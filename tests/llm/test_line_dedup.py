@@ -6,6 +6,7 @@ import pytest
 
 from featureloom.llm import line_dedup
 from featureloom.llm.line_dedup import LineSimilarity, dedup_lines
+from featureloom.llm.staging import stage
 from featureloom.session import configured
 from tests.comparison import assert_has, by_key
 from tests.llm.corpora import ODD_TEXTS, components, documents, edited, invent, split, untidy
@@ -70,3 +71,13 @@ def test_signatures_take_no_method_too_long_for_the_jvm_to_compile(spark, capsys
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         line_dedup._signatures(lines, LineSimilarity(bands=bands)).explain("codegen")
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_comparing_sketches_takes_no_method_too_long_for_the_jvm_to_compile(spark, folder, capsys):
+    lines = spark.range(3).selectExpr("id AS line_id", "repeat(string(id), 20) AS line")
+    sketches = stage(line_dedup._parity_sketches(lines, LineSimilarity()), folder)
+    members = lines.selectExpr("line_id", "0L AS bucket", "line_id AS root", "0L AS main", "2L AS strays", "3L AS size")
+    unsettled = stage(members, folder)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        line_dedup._open_pairs(unsettled, sketches, LineSimilarity()).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
