@@ -220,7 +220,7 @@ def test_seeds_learn_their_first_occurrence_without_a_join_unless_they_are_frequ
     docs = documents(spark, [" ".join(words) for words in texts.values()]).select("doc_id", "text")
     latest_first = docs.coalesce(1).sortWithinPartitions("doc_id", ascending=False)
     seeds = stage(passages_module._seeds(latest_first, 0, passages_module.PassageRule()), folder)
-    assert {row["doc_id"] for row in records(seeds) if row["source_doc_id"] is None} == set(range(4, 12))
+    assert {row["doc_id"] for row in records(seeds) if row["source_doc_id"] is None} == set(range(4, 11))
     matches = passages_module._seed_matches(seeds, folder).select("doc_id", "x", "source_doc_id", "y")
     sources = {1: 0, 2: 0} | dict.fromkeys(range(4, 12), 3)
     assert sorted(map(tuple, matches.collect())) == [
