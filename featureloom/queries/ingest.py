@@ -19,7 +19,7 @@ from featureloom.sources.scratch import scratch_folder, staged
 from featureloom.sources.stores import Stores
 from featureloom.sources.topics import FolderTopic
 from featureloom.streaming.consumer import Storer, consume
-from featureloom.streaming.ledger import Ledger, take_records
+from featureloom.streaming.ledger import Ledger, record_keys, take_records
 from featureloom.streaming.runner import StreamRun
 
 
@@ -71,18 +71,22 @@ def consume_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.events.current().selectExpr(*schemas.EVENT.names, origin)
 
 
-def _consume_with_limits(topic: FolderTopic, stores: Stores, *limits: int | None) -> Ledger:
+def _consume_with_limits(
+    topic: FolderTopic, stores: Stores, *limits: int | None, keys: DataFrame | None = None
+) -> Ledger:
     run = StreamRun(stores.checkpoint("consume"))
     for number, limit in enumerate(limits, start=1):
-        log.info("run %d consumed %d records", number, take_records(topic, run, Storer(stores), limit))
+        log.info("run %d consumed %d records", number, take_records(topic, run, Storer(stores), limit, keys))
     return Ledger(run.checkpoint)
 
 
 def consume_in_runs(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Consume ``limit`` records, then half of all, then the rest; return which run took each, and its fate."""
     stores, topic = scratch_stores(spark, data_dir), message_topic(spark, data_dir)
-    half = topic.records().select(*schemas.RECORD_KEY).distinct().count() // 2
-    return _consume_with_limits(topic, stores, limit, half, None).outcomes(stores.events.current())
+    with cached(record_keys(topic)) as keys:
+        half = keys.count() // 2
+        ledger = _consume_with_limits(topic, stores, limit, half, None, keys=keys)
+    return ledger.outcomes(stores.events.current())
 
 
 def consume_resume(spark: SparkSession, data_dir: str, limit: int = 1) -> DataFrame:

@@ -7,6 +7,7 @@ every record that has been taken, and notes for each partition the offset up to
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.types import IntegerType
 
 from featureloom import schemas
 from featureloom.operators.rows import cached
+from featureloom.operators.skew import LOWEST
 from featureloom.operators.timeline import over_preceding
 from featureloom.plans import messages
 from featureloom.schemas import COUNT, RECORD_KEY, TEXT
@@ -32,6 +34,20 @@ def _up_to(offsets: Mapping[int, int]) -> Column:
     return F.expr(f"(message_offset <= map({pairs})[partition_id]) IS TRUE" if offsets else "false")
 
 
+def _between(start: Mapping[int, int], stops: Mapping[int, int]) -> Column:
+    """Whether a record lies beyond its partition's ``start``, if it has one, and at or before its stop."""
+    if not stops:
+        return F.lit(False)
+    # Only the plain range reaches a file scan, which then skips the row groups outside it.
+    least, greatest = min(start.get(partition, LOWEST) for partition in stops), max(stops.values())
+    return F.col("message_offset").between(least, greatest) & _up_to(stops) & ~_up_to(start)
+
+
+def record_keys(topic: Topic) -> DataFrame:
+    """The partition and offset of each record that ``topic`` holds now, once each."""
+    return topic.records().select(*RECORD_KEY).distinct()
+
+
 def _last_offsets(records: DataFrame) -> dict[int, int]:
     return dict(records.groupBy("partition_id").agg(F.max("message_offset")).collect())
 
@@ -46,10 +62,28 @@ class Ledger(Table):
         """For each partition, the offset up to which all records have been taken."""
         return dict(self.notes().get("position", []))
 
-    def untaken(self, records: DataFrame) -> DataFrame:
-        """The ``records`` that no run has taken. Only entries from their least offset on are read."""
-        least = records.agg(F.min("message_offset")).collect()[0][0]
-        return records.join(self.stored().where(F.col("message_offset") >= F.lit(least)), list(RECORD_KEY), "anti")
+    def reached(self) -> dict[int, int]:
+        """For each partition, the greatest offset taken. Only a ledger that has never noted them is scanned."""
+        noted = self.notes().get("reached")
+        if noted is None and self.exists():
+            return _last_offsets(self.stored())
+        return dict(noted or [])
+
+    def untaken(self, records: DataFrame, beyond: Mapping[int, int] | None = None) -> DataFrame:
+        """The ``records`` that no run has taken; with ``beyond``, only those after their partition's offset in it.
+
+        A record past all taken ones is new without a lookup. For the others, only their range of entries is read.
+        """
+        beyond, reached = beyond or {}, self.reached()
+        records = records.where(~_up_to(beyond))
+        if reached == beyond:
+            return records
+        doubtful = records.where(_up_to(reached))
+        least, greatest = doubtful.agg(F.min("message_offset"), F.max("message_offset")).collect()[0]
+        if least is None:
+            return records
+        entries = self.stored().where(F.col("message_offset").between(least, greatest))
+        return records.join(entries, list(RECORD_KEY), "anti")
 
     def outcomes(self, events: DataFrame) -> DataFrame:
         """The entries, each ``quarantined``, ``stored`` or ``replaced`` by what the store's ``events`` are now."""
@@ -58,27 +92,35 @@ class Ledger(Table):
         return self.stored().join(stored, list(RECORD_KEY), "left").withColumn("outcome", outcome)
 
 
-def _stops(topic: Topic, ledger: Ledger, limit: int) -> dict[int, int]:
+def _stops(topic: Topic, ledger: Ledger, limit: int, keys: DataFrame | None) -> dict[int, int]:
     """The offsets up to which the partitions hold exactly ``limit`` untaken records, or all if fewer."""
-    waiting = ledger.untaken(topic.records().select(*RECORD_KEY).where(~_up_to(ledger.position()))).distinct()
+    waiting = ledger.untaken(keys or record_keys(topic), ledger.position()).withColumn("earlier", F.lit(1))
     order = [F.col("message_offset"), F.col("partition_id")]
-    with cached(waiting.withColumn("earlier", F.lit(1))) as records:
+    with nullcontext(waiting) if keys else cached(waiting) as records:
         return _last_offsets(over_preceding(records, [], order, {"earlier": F.sum}).where(f"nvl(earlier, 0) < {limit}"))
 
 
-def take_records(topic: Topic, run: StreamRun, handle: Handler, limit: int | None = None) -> int:
+def take_records(
+    topic: Topic, run: StreamRun, handle: Handler, limit: int | None = None, keys: DataFrame | None = None
+) -> int:
     """Pass the topic's untaken records to ``handle``, decoded and each once; return how many there were.
 
     With a ``limit`` the run takes exactly that many, or all that remain, each partition's in the order of
     their offsets. It decodes no others and then stops, even if ``run`` would keep going. A record enters
     the ledger after it has been handled, so ``handle`` may see it again after a crash.
+
+    A caller that has the topic's :func:`record_keys` cached can pass them as ``keys``, to spare a limited run a scan.
     """
     ledger = Ledger(run.checkpoint)
     number, position, count = ledger.notes().get("run", 0) + 1, ledger.position(), 0
+    # A run without a limit also takes a record that has turned up behind the position.
+    start, reached = {} if limit is None else dict(position), ledger.reached()
 
     def take(rows: DataFrame, batch: BatchId) -> None:
         nonlocal count
-        with cached(messages.decode(messages.once_each(ledger.untaken(rows)))) as decoded:
+        if count == limit:
+            return
+        with cached(messages.decode(messages.once_each(ledger.untaken(rows, start)))) as decoded:
             partitions = decoded.groupBy("partition_id").agg(F.count("*"), F.max("message_offset")).collect()
             if not partitions:
                 return
@@ -86,17 +128,19 @@ def take_records(topic: Topic, run: StreamRun, handle: Handler, limit: int | Non
             entries = decoded.withColumns(
                 {"run_number": F.lit(number), "event_id": F.expr("if(reason IS NULL, event_id, NULL)")}
             )
-            ledger.append(entries, batch, {"run": number})
-        for partition, records, last in partitions:
-            count += records
-            position[partition] = max(last, position.get(partition, last))
+            for partition, records, last in partitions:
+                count += records
+                position[partition] = max(last, position.get(partition, last))
+                reached[partition] = max(last, reached.get(partition, last))
+            ledger.append(entries, batch, {"run": number, "reached": sorted(reached.items())})
 
     if limit is None:
         run.for_each_batch(topic.stream(), take)
     else:
         # Spark's position must not move past records that this run leaves unread, so it gets one of its own.
-        wanted = _up_to(_stops(topic, ledger, limit)) & ~_up_to(position)
+        wanted = _between(start, _stops(topic, ledger, limit, keys))
         with working_folder(run.checkpoint.spark, "limited-run") as checkpoint:
             StreamRun(checkpoint).for_each_batch(topic.stream().where(wanted), take)
-    ledger.append(ledger.stored().limit(0), notes={"run": number, "position": sorted(position.items())})
+    notes = {"run": number, "position": sorted(position.items()), "reached": sorted(reached.items())}
+    ledger.append(ledger.stored().limit(0), notes=notes)
     return count

@@ -1,12 +1,15 @@
 """Streams that stop, restart, replay a batch and get their rows out of order."""
 
+import json
 import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from featureloom.jobs.ingest import Consumed
+from featureloom.operators.rows import cached
 from featureloom.plans import serving
 from featureloom.session import configured
 from featureloom.sources.datasets import TABLES
@@ -18,7 +21,7 @@ from featureloom.streaming import aggregates, consumer, requests
 from featureloom.streaming.feature_service import INBOX, INBOX_ORDER, FeatureService, inbox_rows
 from featureloom.streaming.gap_alerts import watch_gaps
 from featureloom.streaming.hot_entities import hot_entities
-from featureloom.streaming.ledger import Ledger, take_records
+from featureloom.streaming.ledger import Ledger, record_keys, take_records
 from featureloom.streaming.rolling_features import RollingState, rolling_features
 from featureloom.streaming.runner import StreamRun
 from featureloom.streaming.topic_quality import monitor_topic
@@ -106,6 +109,55 @@ def test_runs_take_exactly_their_limit_and_a_failed_one_takes_nothing(spark, fol
     assert [number for _, number in ledger] == [1] * 10 + [2] * 20 + [3] * 10
 
 
+class CountedTopic:
+    """The topic of a feed, which counts the records that its stream delivers and the reads of its backlog."""
+
+    def __init__(self, spark, feed):
+        self.topic = FolderTopic(Location(spark, str(feed.path)), files_per_batch=1)
+        self.delivered, self.backlog_reads = spark.sparkContext.accumulator(0), 0
+
+    def records(self):
+        self.backlog_reads += 1
+        return self.topic.records()
+
+    def stream(self):
+        delivered = self.delivered
+        counted = F.udf(lambda key: delivered.add(1) or key, "string", useArrow=False)
+        return self.topic.stream().withColumn("message_key", counted("message_key"))
+
+
+def test_limited_runs_share_the_keys_and_read_their_own_records_once(spark, folder, run):
+    feed = Feed(folder, "event_messages")
+    for _ in range(3):
+        feed.deliver(*(message(payload(), partition_id=n % 2) for n in range(4)))
+    topic = CountedTopic(spark, feed)
+    assert take_records(topic, run, lambda *_: None, limit=3) == topic.delivered.value == 3
+    with cached(record_keys(topic)) as keys:
+        assert [take_records(topic, run, lambda *_: None, limit, keys) for limit in (1, 0, 4)] == [1, 0, 4]
+    assert (topic.delivered.value, topic.backlog_reads) == (8, 2)
+
+
+@pytest.mark.parametrize("is_noted", [True, False])
+def test_runs_take_late_repeated_and_empty_records_once_after_a_crash(spark, folder, run, is_noted):
+    feed, ledger = Feed(folder, "event_messages"), Ledger(run.checkpoint)
+    topic = FolderTopic(Location(spark, str(feed.path)), files_per_batch=1)
+    log = [message(payload() if n % 3 else None, message_offset=n, message_key=None) for n in range(8)]
+    feed.deliver(log[2], log[6])
+    feed.deliver(log[1], log[2], log[3], log[3], log[5])
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        take_records(topic, run, lambda _, batch: 1 / (1 - batch.number))
+    if not is_noted:
+        manifest = ledger.location / ledger.version() / "_manifest.json"
+        manifest.write_text(json.dumps(json.loads(manifest.read_text()) | {"notes": {"run": 1}}))
+    assert take_records(topic, run, lambda *_: None, limit=2) == 2
+
+    feed.deliver()
+    feed.deliver(*log)
+    assert take_records(topic, run, lambda *_: None) == 4
+    taken = sorted(values(ledger.stored(), "message_offset", "run_number"))
+    assert taken == list(enumerate([3, 2, 1, 2, 3, 3, 1, 3]))
+
+
 def test_two_publishes_never_share_a_position(spark, folder):
     topic = FolderTopic(folder / "topic")
     for value in ("first", "second"):
