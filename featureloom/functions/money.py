stream_feature_service: read each batch and its events fewer times

Symptom: Serving 1.5 million events and requests read 50 million rows.
Evidence: Each micro-batch was scanned ten times, mostly for its few requests, and all stored events of its entities were copied and scanned eight more times, including those that no window could hold.
Fix: Requests and arrivals per entity are set aside once, so a batch is scanned three times; anchors are found before the state is joined, so only events that a window can hold are handed on and the features need no second join; day and hour spans come from one scan, and the search for huge prices skips ordinary row groups.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2113 -> 1886 s, shuffle 6.00 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 6.99 -> 5.00 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 271 -> 237 MB; at 6 GB of input CPU 7182 -> 5717 s, shuffle 37.56 -> 34.61 GB, spill 0.00 -> 0.00 GB, read 42.01 -> 29.58 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2063 -> 1628 s, shuffle 5.85 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 6.91 -> 4.93 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 320 -> 320 MB.

@@ -41,6 +41,11 @@ def _whole_place(price: Column, place: int) -> Column:
     return (scaled - scaled % 1).cast(_WHOLE)
 
 
+def exceeds_one_place(price: Column) -> Column:
+    """Whether ``price`` is too large for the first place, or not finite."""
+    return (price >= _PLACE) | (price <= -_PLACE)
+
+
 def places_needed(events: DataFrame) -> int:
     """How many places hold the whole part of the largest ``price`` of ``events``."""
     largest = events.agg(F.max(F.abs(finite(F.col("price"))))).collect()[0][0]

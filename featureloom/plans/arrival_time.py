@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom import schemas
+from featureloom.functions import money
 from featureloom.functions.times import DAY, to_micros
 from featureloom.operators.rows import stack
 from featureloom.operators.skew import HIGHEST, HotKeys, lookup_join
@@ -68,10 +69,11 @@ def _by_timeline(requests: DataFrame, events: DataFrame, spent: Mapping[str, Col
     probes = anchored.where("as_of_ts IS NOT NULL")
 
     stays = staged(_stays(events, probes), work)
-    days = stays.where("is_day")
+    is_day = F.col("is_day")
     amounts = day_amounts(spent) | {"events_24h": F.expr("1L"), "value": F.col("category"), "first": F.col("event_ts")}
-    hours = stays.where("NOT is_day").withColumn("clicks_1h", F.expr("1L"))
-    spans = stack(days.withColumns(amounts), hours, _session_spans(days, work))
+    of_days = {name: F.when(is_day, amount) for name, amount in amounts.items()}
+    counted = stays.withColumns(of_days | {"clicks_1h": F.when(~is_day, F.expr("1L"))})
+    spans = stack(counted, _session_spans(stays.where(is_day), work))
 
     slices = slice_timelines(ENTITY, probes, stays.withColumn(AT, F.explode(F.array("start", "end"))))
     return stack(span_features(probes, spans, list(spent), slices, "events_24h"), anchored.where("as_of_ts IS NULL"))
@@ -97,7 +99,9 @@ def answers_on_arrival(requests: DataFrame, events: DataFrame, work: Location) -
     They come from the attributable ``events`` ingested up to ``request_ts``, with windows that end at the
     newest of those. Without any, the source is ``missing`` and the rest is null. ``work`` must outlast the result.
     """
-    named, spent, hot = requests.dropna(subset=ENTITY), spend_terms(events), HotKeys.measure(events, ENTITY)
+    named, hot = requests.dropna(subset=ENTITY), HotKeys.measure(events, ENTITY)
+    # Ordinary prices add no term, and with this filter a file scan skips the row groups that hold no others.
+    spent = spend_terms(events.where(money.exceeds_one_place(F.col("price"))))
     popular = staged(named.groupBy(ENTITY).count().where(F.col("count") > _MAX_JOINED_REQUESTS), work)
     parts = [requests.where("entity_id IS NULL")]
     if not popular.isEmpty():

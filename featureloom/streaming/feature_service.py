@@ -16,7 +16,7 @@ from featureloom.plans.arrival_time import answers_on_arrival
 from featureloom.plans.features import INPUT_COLUMNS, attributable
 from featureloom.schemas import COUNT, LOOKUP_REQUEST, TEXT, TIME
 from featureloom.sources.files import Location
-from featureloom.sources.scratch import working_folder
+from featureloom.sources.scratch import staged, working_folder
 from featureloom.sources.table import BatchId, Dates, Layout, Table
 from featureloom.streaming.rolling_features import MIN_EVICTION_ROWS, ROLLING_FEATURES, RollingState
 from featureloom.streaming.runner import StreamRun
@@ -61,10 +61,13 @@ class FeatureService:
     def _take(self, rows: DataFrame, batch: BatchId) -> None:
         arrived = rows.where("request_id IS NULL").withColumnRenamed("arrived_at", "ingested_at")
         asked = rows.where("request_id IS NOT NULL").selectExpr("request_id", "entity_id", "arrived_at AS request_ts")
-        self._state.add(arrived, batch)
         with working_folder(self.answers.location.spark, "service") as work:
-            events = self._state.of_entities(rows, work)
-            changed = self._state.features(events).join(arrived.select("entity_id").distinct(), "entity_id", "semi")
+            # No filter reaches the source of a micro-batch, so every use of ``rows`` reads all of it.
+            requests, arrivals = staged(asked, work), staged(arrived.groupBy("entity_id").count(), work)
+            self._state.add(arrived, batch, arrivals.agg(F.sum("count")).collect()[0][0] or 0)
+            events = self._state.of_entities(arrivals, work, requests)
+            changed = self._state.features(events)
             written = self.offline.append(changed.withColumn("batch_number", F.lit(batch.number)), batch)
             self.online.upsert(written, batch)
-            self.answers.append(answers_on_arrival(asked, events, work), batch)
+            asked_about = events.where("is_asked").drop("is_asked", "as_of_ts")
+            self.answers.append(answers_on_arrival(requests, asked_about, work), batch)

@@ -7,12 +7,13 @@ hot entity's whole day in one task; a table spreads it over many.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from featureloom import schemas
-from featureloom.functions.times import DAY
+from featureloom.functions.times import DAY, interval
+from featureloom.operators.rows import stack
 from featureloom.operators.skew import HotKeys, lookup_join
 from featureloom.plans.features import INPUT_COLUMNS, attributable, in_window, window_features
 from featureloom.sources.files import Location
@@ -28,10 +29,18 @@ ROLLING_FEATURES = schemas.struct(
 MIN_EVICTION_ROWS = 1_000_000
 
 
-def _inside_windows(events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """The ``events`` within a day of their entity's newest, which is added as ``as_of_ts``."""
-    anchors = events.groupBy("entity_id").agg(F.max("event_ts").alias("as_of_ts"))
-    return lookup_join(events, anchors, ["entity_id"], "inner", hot).where(in_window(F.col("as_of_ts"), DAY))
+def _anchors(events: DataFrame, first_anchor: Column, *others: Column) -> DataFrame:
+    """For each entity, its number of ``events`` and the aggregates ``first_anchor`` and ``others``."""
+    by_entity = events.groupBy("entity_id")
+    return by_entity.agg(F.count("event_ts").alias("events"), first_anchor.alias("first_anchor"), *others)
+
+
+def _inside_windows(events: DataFrame, anchors: DataFrame, work: Location) -> DataFrame:
+    """The ``events`` from a day before their entity's first anchor on, with the other columns of its ``anchors``."""
+    anchors = staged(anchors, work)
+    hot = HotKeys.from_counts(anchors, ["entity_id"], "events")
+    anchored = lookup_join(events, anchors.drop("events"), ["entity_id"], "inner", hot)
+    return anchored.where(F.col("event_ts") >= F.col("first_anchor") - interval(DAY)).drop("first_anchor")
 
 
 class RollingState(Table):
@@ -41,34 +50,48 @@ class RollingState(Table):
         schema = StructType([schemas.INGESTED_EVENT[name] for name in (*INPUT_COLUMNS, *extra_columns)])
         super().__init__(location, Layout(schema, parts=ENTITY_BUCKETS, cluster=["entity_id"]))
         self._min_eviction_rows = min_eviction_rows
-        self._hot = HotKeys()
 
-    def add(self, events: DataFrame, batch: BatchId) -> None:
+    def add(self, events: DataFrame, batch: BatchId, count: int | None = None) -> None:
         """Append ``events``. Whenever the state has doubled, those that have left their window go first.
 
         An anchor only moves forward, so they are never needed again, and on average evicting costs a
-        batch as much as its own rows.
+        batch as much as its own rows. A caller that knows the ``count`` of ``events`` spares them a pass.
         """
         if self.has_taken(batch):
             return
         kept, added = (self.notes().get(name, 0) for name in ("kept", "added"))
         if added >= max(kept, self._min_eviction_rows):
-            self.overwrite(_inside_windows(self.stored()))
+            with working_folder(self.location.spark, "eviction") as work:
+                self.overwrite(_inside_windows(self.stored(), _anchors(self.stored(), F.max("event_ts")), work))
             kept, added = self.stored().count(), 0
-        self.append(events, batch, {"kept": kept, "added": added + events.count()})
+        self.append(events, batch, {"kept": kept, "added": added + (events.count() if count is None else count)})
+
+    def of_entities(self, rows: DataFrame, work: Location, requests: DataFrame | None = None) -> DataFrame:
+        """The events in the windows of the entities in ``rows``, with their ``as_of_ts``, as a table in ``work``.
 
-    def of_entities(self, rows: DataFrame, work: Location) -> DataFrame:
-        """The events of the entities in ``rows``, as a table in ``work``. Only their buckets are read."""
-        entities = staged(rows.select("entity_id").distinct(), work)
+        With ``requests``, for which the state must keep ``ingested_at``, the table also holds all events that
+        their answers can depend on, marked ``is_asked``. Only the buckets of these entities are read.
+        """
+        wanted = rows.select("entity_id", F.lit(None).cast(schemas.TIME).alias("request_ts"))
+        by_entity = (stack(wanted, requests) if requests else wanted).groupBy("entity_id")
+        is_changed = F.bool_or(F.isnull("request_ts")).alias("is_changed")
+        entities = staged(by_entity.agg(is_changed, F.min("request_ts").alias("request_ts")), work)
         nearby = self.stored().where(ENTITY_BUCKETS.holding(entities)).drop(ENTITY_BUCKETS.column)
-        # One batch's hot entities are a good guess for the next one's.
-        events = staged(lookup_join(nearby, entities, ["entity_id"], "semi", self._hot), work)
-        self._hot = HotKeys.measure(events, ["entity_id"])
-        return events
+
+        first_anchor = newest = F.max("event_ts")
+        is_asked = F.count("request_ts") > 0
+        if requests:
+            # No answer is anchored before the newest event that had arrived by the earliest request.
+            has_arrived = F.col("ingested_at") <= entities.select(F.min("request_ts")).scalar()
+            known = F.coalesce(F.max(F.when(has_arrived, F.col("event_ts"))), F.min("event_ts"))
+            first_anchor = F.when(is_asked, known).otherwise(newest)
+        as_of = F.when(F.bool_or("is_changed"), newest).alias("as_of_ts")
+        anchors = _anchors(stack(nearby, entities), first_anchor, as_of, is_asked.alias("is_asked"))
+        return staged(_inside_windows(nearby, anchors.join(entities, "entity_id", "semi"), work), work)
 
     def features(self, events: DataFrame) -> DataFrame:
-        """The :data:`ROLLING_FEATURES` of the entities whose ``events`` came from :meth:`of_entities`."""
-        return window_features(_inside_windows(events, self._hot)).select(*ROLLING_FEATURES.names)
+        """The :data:`ROLLING_FEATURES` of the entities in whose ``events`` :meth:`of_entities` set ``as_of_ts``."""
+        return window_features(events.where(in_window(F.col("as_of_ts"), DAY))).select(*ROLLING_FEATURES.names)
 
 
 def rolling_features(

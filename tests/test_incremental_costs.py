@@ -110,6 +110,24 @@ def test_a_one_row_batch_reads_only_its_bucket_of_the_rolling_state(spark, folde
     assert values(state.features(state.of_entities(row, folder / "work")), "entity_id", "events_24h") == [("ann", 2)]
 
 
+def test_the_rolling_state_hands_on_only_the_events_that_a_window_can_hold(spark, folder):
+    hours = {"changed": [-25, -24, 0], "asked": [-55, -54, -30, 0], "joined_later": [-28, 0], "idle": [0]}
+    events = [event("click", at(hours=hour), entity_id=name) for name, own in hours.items() for hour in own]
+    state = RollingState(folder / "state", "ingested_at")
+    state.add(frame(spark, "raw_events", events), BatchId("stream", 0))
+    asked = [
+        {"request_id": hour, "entity_id": name, "request_ts": at(hours=hour)}
+        for name, hour in [("asked", -29), ("joined_later", -27), (None, -1)]
+    ]
+    changed, requests = frame(spark, "raw_events", events[:1]), frame(spark, "lookup_requests", asked)
+    needed = state.of_entities(changed, folder / "work", requests)
+    expected = {"asked": [-54, -30, 0], "changed": [-24, 0], "joined_later": [-28, 0]}
+    assert sorted(values(needed, "entity_id", "event_ts")) == [
+        (name, at(hours=hour)) for name, own in expected.items() for hour in own
+    ]
+    assert values(state.features(needed), "entity_id", "events_24h") == [("changed", 2)]
+
+
 def test_a_single_lookup_reads_only_its_bucket_of_the_served_values(spark, folder):
     history = frame(spark, "feature_snapshots", [snapshot(name) for name in ["ann", *"bcdefgh"]])
     served = ServedValues(folder / "served", servable(history, frame(spark, "online_features", [])))

@@ -109,6 +109,11 @@ def test_runs_take_exactly_their_limit_and_a_failed_one_takes_nothing(spark, fol
     assert [number for _, number in ledger] == [1] * 10 + [2] * 20 + [3] * 10
 
 
+def counting(rows, column, reads):
+    """``rows``, with one added to ``reads`` whenever the text ``column`` of a row is computed."""
+    return rows.withColumn(column, F.udf(lambda text: reads.add(1) or text, "string", useArrow=False)(column))
+
+
 class CountedTopic:
     """The topic of a feed, which counts the records that its stream delivers and the reads of its backlog."""
 
@@ -121,9 +126,7 @@ class CountedTopic:
         return self.topic.records()
 
     def stream(self):
-        delivered = self.delivered
-        counted = F.udf(lambda key: delivered.add(1) or key, "string", useArrow=False)
-        return self.topic.stream().withColumn("message_key", counted("message_key"))
+        return counting(self.topic.stream(), "message_key", self.delivered)
 
 
 def test_limited_runs_share_the_keys_and_read_their_own_records_once(spark, folder, run):
@@ -208,6 +211,26 @@ def test_the_service_answers_once_with_the_values_of_the_moment(spark, folder, r
     assert_has(only(service.online.current()), as_of_ts=at(hours=24), events_24h=2)
 
 
+def test_the_service_reads_a_batch_three_times_and_answers_odd_requests(spark, folder, run):
+    twice = event("purchase", price=2.0**100, session_id=None, category=None)
+    events = [twice, twice, event(None, entity_id=""), event(entity_id=None), event("click", None)]
+    asked = [(1, "ann", NOON), (1, "ann", NOON), (2, "", NOON), (3, None, NOON), (4, "new", NOON), (5, "ann", None)]
+    lookups = table_of(spark, "request_id long, entity_id string, request_ts timestamp_ntz", asked)
+    append_in_order(inbox_rows(frame(spark, "raw_events", events), lookups), folder / "inbox", *INBOX_ORDER)
+    reads = spark.sparkContext.accumulator(0)
+    inbox = counting(file_stream(folder / "inbox", INBOX), "entity_id", reads)
+    service = FeatureService(folder / "service")
+    assert values(service.serve(inbox, run), "request_id", "source", "events_24h", "purchase_value_24h") == [
+        (1, "online", 2, 2.0**101),
+        (1, "online", 2, 2.0**101),
+        (2, "online", 1, 0.0),
+        (3, "missing", None, None),
+        (4, "missing", None, None),
+    ]
+    assert values(service.online.current(), "entity_id", "events_24h") == [("", 1), ("ann", 2)]
+    assert reads.value == 3 * spark.read.parquet((folder / "inbox").path).count()
+
+
 def test_materializing_follows_corrections_and_absorbs_a_replay(folder, stores, run):
     feed = Feed(folder, "event_messages")
     feed.deliver(message(payload(event_id="x", event_ts=at(hours=1))))
