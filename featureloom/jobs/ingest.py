@@ -17,7 +17,7 @@ from featureloom.sources.exports import write_parquet
 from featureloom.sources.files import Location
 from featureloom.sources.scratch import staged
 from featureloom.sources.stores import PROVENANCE, EventStore, Stores
-from featureloom.sources.table import BatchId
+from featureloom.sources.table import BatchId, Parts, part_name
 
 
 class PartitionHalted(RuntimeError):
@@ -42,20 +42,24 @@ class Consumed:
 
 
 def route(
-    decoded: DataFrame, stores: Stores, gate: Settings | None = None, batch: BatchId | None = None
+    decoded: DataFrame,
+    stores: Stores,
+    gate: Settings | None = None,
+    batch: BatchId | None = None,
+    touched: Parts | None = None,
 ) -> Consumed:
     """Upsert the valid ``decoded`` records into the event store and quarantine the others.
 
     Every schema version is accepted unless ``gate`` says which are supported; the rest are then
     kept whole, apart from the invalid records, until :func:`upgrade_versions` replays them. The
-    records are read several times, so they should be cached.
+    records are read several times, so they should be cached. ``touched`` is as for ``Table.append``.
     """
     is_valid = F.isnull("reason")
     passes = messages.is_supported(gate) if gate else F.lit(True)
     counts = decoded.agg(*map(F.count_if, [is_valid & passes, is_valid & ~passes, ~is_valid])).collect()[0]
     unsupported = decoded.where(is_valid & ~passes).withColumn("reason", F.lit("unsupported_version"))
     writes = [
-        lambda: stores.events.put(decoded.where(is_valid & passes), batch),
+        lambda: stores.events.put(decoded.where(is_valid & passes), batch, touched),
         lambda: stores.unsupported.hold(unsupported, batch),
         lambda: stores.invalid.hold(decoded.where(~is_valid), batch),
     ]
@@ -86,14 +90,25 @@ def ingest_strictly(records: DataFrame, store: EventStore, *, fail_on_halt: bool
     return report
 
 
+def _dates_of(changes: DataFrame) -> dict[str, bool]:
+    """The old and new dates of ``changes``, each with whether all its events arrived after their stored rows."""
+    times = F.expr("explode(if(action = 'inserted', array(event_ts), array(event_ts, old_event_ts)))")
+    by_date = changes.withColumn("time", times).groupBy(F.col("time").cast("date"))
+    found = by_date.agg(F.expr("every(is_newer IS NOT FALSE)")).collect()
+    return {part_name(day): all_newer for day, all_newer in found}
+
+
 def merge_backlog(records: DataFrame, stores: Stores) -> DataFrame:
     """Merge ``records`` into the event store in one batch; return what that did to each event id."""
+    was_compact = stores.events.is_compact()
     with cached(messages.decode(records)) as decoded:
         incoming = messages.last_arrivals(messages.valid(decoded))
-        changes = staged(messages.merge_changes(incoming, stores.events.current()))
-        route(decoded, stores)
-    stores.events.compact()
-    return changes
+        changes = staged(messages.merge_changes(incoming, stores.events.current(), mark_newer=True))
+        # The report has met every stored row that is at stake, so the store need not search for them again.
+        dates = _dates_of(changes)
+        route(decoded, stores, touched=set(dates))
+    stores.events.compact(settled_can_win=not (was_compact and all(dates.values())))
+    return changes.drop("is_newer")
 
 
 def upgrade_versions(stores: Stores, settings: Settings = DEFAULTS) -> DataFrame:

@@ -153,17 +153,18 @@ def _arrival(events: DataFrame) -> Column:
     return named(dict(zip(schemas.ARRIVAL.names, parts)))
 
 
-def merge_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def merge_changes(incoming: DataFrame, stored: DataFrame, *, mark_newer: bool = False) -> DataFrame:
     """Whether each ``incoming`` event, one per id, is new to the store, replaces its row or leaves it.
 
-    Attributes are not compared, because equal attributes can be spelled in many ways.
+    Attributes are not compared, because equal attributes can be spelled in many ways. ``mark_newer`` adds
+    ``is_newer``: whether the event arrived after the stored row, or null if there is none.
     """
     before = stored.select("event_id", F.struct(*_COMPARED, _arrival(stored).alias("arrival")).alias("old"))
     old = F.col("old")
     differing = (F.when(~F.col(name).eqNullSafe(old[name]), name) for name in _COMPARED)
     changed = F.when(old["arrival"] <= _arrival(incoming), F.concat_ws(",", *differing)).otherwise("")
     action = F.when(old.isNull(), "inserted").when(changed == "", "unchanged").otherwise("replaced")
-    return incoming.join(before, "event_id", "left").select(
+    changes = incoming.join(before, "event_id", "left").select(
         "event_id",
         action.alias("action"),
         changed.alias("changed_columns"),
@@ -171,4 +172,6 @@ def merge_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
         "event_ts",
         old["entity_id"].alias("old_entity_id"),
         old["event_ts"].alias("old_event_ts"),
+        (old["arrival"] < _arrival(incoming)).alias("is_newer"),
     )
+    return changes if mark_newer else changes.drop("is_newer")

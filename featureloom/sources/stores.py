@@ -12,7 +12,7 @@ from featureloom import schemas
 from featureloom.functions.times import MICROSECOND, from_micros, instant
 from featureloom.operators.rows import stack
 from featureloom.sources.files import Location
-from featureloom.sources.table import BatchId, Dates, Layout, Notes, Table
+from featureloom.sources.table import BatchId, Dates, Layout, Notes, Parts, Table
 
 EVENT_DATES = Dates("event_date", "event_ts")
 EVENT_CLUSTER = ("entity_id", "event_type")
@@ -45,9 +45,9 @@ class EventStore(Table):
         """Make ``events``, which must have distinct ids, the content of the store."""
         self.overwrite(self._completed(events))
 
-    def put(self, events: DataFrame, batch: BatchId | None = None) -> None:
+    def put(self, events: DataFrame, batch: BatchId | None = None, touched: Parts | None = None) -> None:
         """Upsert flat ``events`` along with whichever arrival columns they have."""
-        self.upsert(self._completed(events), batch)
+        self.upsert(self._completed(events), batch, touched)
 
     def revise(self, events: DataFrame) -> None:
         """Replace rows read from :meth:`current` by the repaired ``events``."""
@@ -83,11 +83,13 @@ class History(Table):
         )
         super().__init__(location, layout)
 
-    def append(self, rows: DataFrame, batch: BatchId | None = None, notes: Notes | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, batch: BatchId | None = None, notes: Notes | None = None, touched: Parts | None = None
+    ) -> DataFrame:
         """Add ``rows`` that have their ``write_seq`` already, such as those of an imported history."""
         if notes is None:
             notes = {"write_seq": max(self.last_write_seq(), rows.agg(F.max("write_seq")).collect()[0][0] or 0)}
-        return super().append(rows, batch, notes)
+        return super().append(rows, batch, notes, touched)
 
     def record(self, snapshots: DataFrame, batch: BatchId | None = None) -> DataFrame:
         """Append ``snapshots`` as the newest write and return them as stored."""

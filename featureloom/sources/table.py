@@ -30,6 +30,8 @@ _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 # A few JSON values that a table's owner saves in the same step as a write, such as a counter.
 Notes = Mapping[str, Any]
+# Dates or buckets, as ``part_name`` spells them.
+Parts = set[str]
 
 
 class BatchId(NamedTuple):
@@ -193,12 +195,22 @@ class Table:
         """Whether the table is missing or has no rows."""
         return not self.exists() or self.stored().isEmpty()
 
+    def is_compact(self) -> bool:
+        """Whether no appended rows are waiting for :meth:`compact`."""
+        return not self._manifest().appended
+
     def has_taken(self, batch: BatchId | None) -> bool:
         """Whether ``batch`` has been written already."""
         return batch is not None and self._manifest().batches.get(batch.stream, -1) >= batch.number
 
-    def append(self, rows: DataFrame, batch: BatchId | None = None, notes: Notes | None = None) -> DataFrame:
-        """Add ``rows`` and return them as written. A replayed ``batch`` is returned but not added."""
+    def append(
+        self, rows: DataFrame, batch: BatchId | None = None, notes: Notes | None = None, touched: Parts | None = None
+    ) -> DataFrame:
+        """Add ``rows`` and return them as written. A replayed ``batch`` is returned but not added.
+
+        The stored keys are searched for the parts that ``rows`` affect, unless the caller names them as ``touched``.
+        Those must include, for each key, the part of its best new row and that of its current row.
+        """
         if self.has_taken(batch):
             return rows
         before = self._manifest()
@@ -206,15 +218,15 @@ class Table:
             self.compact()
             before = self._manifest()
         commit, written = self._write(rows, in_parts=self.layout.key_fixes_part)
-        contested = sorted({*before.contested, *self._parts_touched(before, written)})
+        contested = sorted({*before.contested, *(touched or self._parts_touched(before, written))})
         self._publish(commit, replace(before, appended=before.appended + written, contested=contested), batch, notes)
         return self._scan(written).drop(_COMMIT)
 
-    def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: BatchId | None = None, touched: Parts | None = None) -> None:
         """Let ``rows`` compete for their keys. Only they are written; readers pick the winners."""
         if not self.layout.key:
             raise ValueError(f"{self.location.path} has no key to upsert by")
-        self.append(rows, batch)
+        self.append(rows, batch, touched=touched)
 
     def overwrite(self, rows: DataFrame, batch: BatchId | None = None, notes: Notes | None = None) -> None:
         """Make ``rows``, which must have distinct keys, the whole table, unless this is a replay."""
@@ -235,14 +247,15 @@ class Table:
         self._publish(commit, replace(before, settled=settled, appended=appended, contested=contested), notes=notes)
         return self._scan(written).drop(_COMMIT)
 
-    def compact(self) -> None:
+    def compact(self, *, settled_can_win: bool = True) -> None:
         """Leave one stored row per key, rewriting only the parts that appended rows affect.
 
-        In a log without a key this merely gathers the appended rows into their parts.
+        In a log without a key this merely gathers the appended rows into their parts. A caller that knows every
+        appended key to outrank its settled row can turn off ``settled_can_win``, which spares those parts a scan.
         """
         before = self._manifest()
         if before.appended:
-            commit, written = self._write(self._resolve(before))
+            commit, written = self._write(self._resolve(before, settled_can_win))
             settled = _outside(before.settled, before.contested) + written
             self._publish(commit, replace(before, settled=settled, appended=[], contested=[]))
 
@@ -272,7 +285,7 @@ class Table:
     def _contested_folders(manifest: _Manifest) -> list[str]:
         return sorted(set(manifest.settled) - set(_outside(manifest.settled, manifest.contested)))
 
-    def _resolve(self, manifest: _Manifest) -> DataFrame:
+    def _resolve(self, manifest: _Manifest, settled_can_win: bool = True) -> DataFrame:
         """The winners in the contested parts. Only appended keys are ranked; other rows pass unsorted."""
         key, order = list(self.layout.key), [*self.layout.precedence, _COMMIT]
         new, settled = self._scan(manifest.appended), self._contested_folders(manifest)
@@ -283,7 +296,7 @@ class Table:
         old, keys = self._scan(settled), new.select(key).distinct()
         # A settled row without any precedence loses to every later write, so it need not be fetched.
         can_win = " OR ".join(f"{name} IS NOT NULL" for name in self.layout.precedence) or "false"
-        rivals = stack(new, old.where(can_win).join(keys, key, "semi"))
+        rivals = stack(new, old.where(can_win).join(keys, key, "semi")) if settled_can_win else new
         return stack(latest_per_key(rivals, key, order), old.join(keys, key, "anti")).drop(_COMMIT)
 
     def _scan(self, folders: list[str]) -> DataFrame:

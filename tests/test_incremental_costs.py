@@ -2,7 +2,9 @@
 
 from pathlib import Path
 
-from featureloom.jobs import materialize
+from pyspark.sql import DataFrameWriter
+
+from featureloom.jobs import ingest, materialize
 from featureloom.jobs.materialize import advanced_snapshots
 from featureloom.plans.features import entity_features
 from featureloom.plans.serving import servable
@@ -12,7 +14,7 @@ from featureloom.sources.scratch import staged
 from featureloom.sources.table import BatchId
 from featureloom.streaming.requests import ServedValues
 from featureloom.streaming.rolling_features import ENTITY_BUCKETS, RollingState
-from tests.builders import at, event, frame, snapshot
+from tests.builders import at, event, frame, message, payload, snapshot
 from tests.comparison import assert_same_rows, records, values
 
 
@@ -41,6 +43,24 @@ def test_reading_the_event_store_shuffles_only_the_touched_dates(spark, stores):
     assert values(stores.events.current(), "price") == [1.0, None]
 
 
+def test_a_merge_scans_the_store_once_and_again_only_the_dates_that_it_rewrites(spark, stores, monkeypatch):
+    stores.events.seed(frame(spark, "raw_events", [event(event_id="x"), event("click", at(days=-9))]))
+    backlog = frame(spark, "event_messages", [message(payload(event_id="x", event_ts=at(days=1)))])
+    scanned = []
+
+    def note_scans(rows):
+        leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+        for leaf in range(leaves.size()):
+            scanned.extend(shuffled_paths(leaves.apply(leaf), is_shuffled=True))
+
+    collect, write = type(backlog).collect, DataFrameWriter.parquet
+    monkeypatch.setattr(type(backlog), "collect", lambda rows: note_scans(rows) or collect(rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: note_scans(writer._df) or write(writer, path))
+    ingest.merge_backlog(backlog, stores)
+    assert [sum(f"event_date=2026-04-{day}" in paths for paths in scanned) for day in (15, 24)] == [1, 2]
+    assert sorted(values(stores.events.stored(), "event_ts")) == [at(days=-9), at(days=1)]
+
+
 def test_a_write_neither_scans_the_history_nor_lists_its_commits(spark, stores, monkeypatch):
     stores.history.append(frame(spark, "feature_snapshots", [snapshot(write_seq=41)]))
     spoil(stores.history, lambda _: False)

@@ -77,6 +77,31 @@ def test_merging_twice_changes_nothing(spark, stores):
     assert values(messages.merge_changes(outdated, stores.events.current()), "action") == ["unchanged"]
 
 
+def test_merging_moves_events_off_their_dates_even_if_null_or_stored_twice(spark, stores):
+    twice, other = event(event_id="twice", event_ts=at(days=-2)), event(event_id="other", event_ts=at(days=-2))
+    stores.events.seed(frame(spark, "raw_events", [twice, twice, other, event(event_id="", event_ts=None)]))
+    assert ingest.merge_backlog(topic_of(spark), stores).isEmpty()
+    first, last = message(payload(event_id="twice", event_ts=at(days=-7))), message(payload(event_id="twice"))
+    changes = ingest.merge_backlog(topic_of(spark, first, last, last, payload(event_id=""), None), stores)
+    assert values(changes, "event_id", "action") == [("", "replaced"), ("twice", "replaced"), ("twice", "replaced")]
+    stored = values(stores.events.stored(), "event_id", "event_ts")
+    assert stored == [("", NOON), ("other", at(days=-2)), ("twice", NOON)]
+    assert values(stores.invalid.current(), "reason") == ["json"]
+
+
+@pytest.mark.parametrize("loser", ["outdated", "redelivered", "appended before"])
+def test_merging_keeps_a_stored_row_that_outranks_its_rival(spark, stores, loser):
+    older, newer = message(payload(event_id="x", event_ts=at(days=-1))), message(payload(event_id="x"))
+    ingest.ingest(topic_of(spark, newer), stores)
+    stores.events.revise(stores.events.current().fillna({"price": 7.0}))
+    stores.events.compact()
+    if loser == "appended before":
+        ingest.ingest(topic_of(spark, older), stores)
+    rivals = {"outdated": [older], "redelivered": [newer]}.get(loser, [])
+    ingest.merge_backlog(topic_of(spark, *rivals, payload(event_id="y")), stores)
+    assert values(stores.events.stored(), "event_id", "event_ts", "price") == [("x", NOON, 7.0), ("y", NOON, None)]
+
+
 def test_the_gate_trims_its_setting_but_not_the_events(spark, stores):
     records = topic_of(spark, *(payload(schema_version=v) for v in ["1.0.0", "1.1.0", "1.0.0 ", "", None]))
     consumed = ingest.ingest(records, stores, gate=Settings(supported_versions=" 1.1.0,, 1.0.0 "))
